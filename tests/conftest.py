@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import time
 from pathlib import Path
@@ -27,7 +28,9 @@ def spark(tmp_path_factory):
         # Far from UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[4]", settings)
+    # Started from elsewhere, Spark's Python workers can't import the package, as on a cluster.
+    with contextlib.chdir(scratch):
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

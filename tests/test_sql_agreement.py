@@ -10,6 +10,7 @@ from shopsignal.browsing import queries as browsing
 from shopsignal.browsing import sql as browsing_sql
 from shopsignal.catalog import queries as catalog
 from shopsignal.catalog import sql as catalog_sql
+from shopsignal.cli import archive_queries
 from shopsignal.customers import queries as customers
 from shopsignal.customers import sql as customers_sql
 from shopsignal.interest import queries as interest
@@ -134,3 +135,11 @@ def test_fixed_columns(spark, archive_dir, query, sql):
 @pytest.mark.parametrize(("query", "sql"), _cases(FULLY_STATED + PARTLY_STATED))
 def test_odd_rows_give_every_query_something_to_return(odd_dir, query, sql):
     assert len(run_sql(odd_dir, sql)) > 0
+
+
+_UNSTATED = [query for query in archive_queries().values() if query not in dict(FULLY_STATED + PARTLY_STATED)]
+
+
+@pytest.mark.parametrize("query", _UNSTATED, ids=lambda query: query.__name__)
+def test_estimates_and_models_run_on_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).dropna().collect() == []
