@@ -7,6 +7,8 @@ pieces of bounded size; tasks score each piece as a matrix and emit only every m
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,31 +22,41 @@ from shopsignal.operators.topk import list_by_position, top_per_key
 from shopsignal.session import materialize, spread
 
 _MATCH_SCHEMA = "left string, right string, shared long, sizes long, exact boolean"
+_SEATS_PER_PACK = 2_000
 
 
-def _best_matches(bucket: pa.Table, n: int) -> pa.Table:
-    bucket = bucket.sort_by("owner").combine_chunks()
-    lengths, sizes = to_numpy(pc.list_value_length(bucket["sketch"])), to_numpy(bucket["size"])
-    members = np.repeat(np.arange(len(bucket)), lengths)
-    products = to_numpy(pc.list_flatten(bucket["sketch"]).combine_chunks().dictionary_encode().indices)
+def _best_in_piece(products: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
+    """Rows of left members, right members and overlaps, given all members' products one after another."""
+    members = np.repeat(np.arange(len(sizes)), lengths)
+    _, products, holders = np.unique(products, return_inverse=True, return_counts=True)
     # Only products that two members have can add to an overlap.
-    is_common = np.bincount(products) > 1
-    incidence = np.zeros((len(bucket), is_common.sum()), np.float32)
-    used = is_common[products]
-    incidence[members[used], (np.cumsum(is_common) - 1)[products[used]]] = 1
-
-    shared = (incidence @ incidence.T).astype(np.int64)
+    columns, common = np.cumsum(holders > 1), (holders > 1)[products]
+    incidence = np.zeros((len(sizes), columns[-1]), np.float32)
+    incidence[members[common], columns[products[common]] - 1] = 1
+    shared = incidence @ incidence.T
     np.fill_diagonal(shared, 0)
-    best = np.argsort(-shared / (sizes[:, None] + sizes - shared), axis=1, kind="stable")[:, :n]
+    best = np.argpartition(-shared / (sizes[:, None] + sizes - shared), min(n, len(sizes) - 1), axis=1)[:, :n]
     left, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
-    right, whole = best[left, place], lengths == sizes
+    return np.stack([left, best[left, place], shared[left, best[left, place]].astype(np.int64)])
+
+
+def _best_matches(seats: pa.Table, n: int) -> pa.Table:
+    seats = seats.sort_by([("piece", "ascending"), ("owner", "ascending")]).combine_chunks()
+    lengths, sizes = to_numpy(pc.list_value_length(seats["sketch"])), to_numpy(seats["size"])
+    products = to_numpy(pc.list_flatten(seats["sketch"]).combine_chunks().dictionary_encode().indices)
+    offsets, starts = np.append(0, np.cumsum(lengths)), np.unique(to_numpy(seats["piece"]), return_index=True)[1]
+    found = [
+        _best_in_piece(products[offsets[a] : offsets[b]], lengths[a:b], sizes[a:b], n) + [[a], [a], [0]]
+        for a, b in pairwise([*starts, len(seats)])
+    ]
+    left, right, shared = np.hstack(found)
     return pa.table(
         {
-            "left": bucket["owner"].take(left),
-            "right": bucket["owner"].take(right),
-            "shared": shared[left, right],
+            "left": seats["owner"].take(left),
+            "right": seats["owner"].take(right),
+            "shared": shared,
             "sizes": sizes[left] + sizes[right],
-            "exact": whole[left] & whole[right],
+            "exact": (lengths == sizes)[left] & (lengths == sizes)[right],
         }
     )
 
@@ -83,13 +95,12 @@ def lookalike_customers(
         F.explode(F.slice("sketch", 1, buckets_per_customer)).alias("bucket"),
     )
     pieces = number_rows(seats, ["bucket"], ["size", "signature", "owner"], "seat").select(
-        "owner", "bucket", F.ceil(F.col("seat") / bucket_size).alias("piece")
-    )
-    matches = (
-        spread(pieces.join(sketches, "owner"), "bucket", "piece")
-        .groupBy("bucket", "piece")
-        .applyInArrow(lambda piece: _best_matches(piece, n), _MATCH_SCHEMA)
+        "owner", F.xxhash64("bucket", F.ceil(F.col("seat") / bucket_size)).alias("piece")
     )
+    # Most pieces are tiny, so they are handed to Python in packs.
+    packs = 1 + sketches.count() * buckets_per_customer // _SEATS_PER_PACK
+    packed = spread(pieces.join(sketches, "owner").withColumn("pack", F.pmod("piece", F.lit(packs))), "pack")
+    matches = packed.groupBy("pack").applyInArrow(lambda pack: _best_matches(pack, n), _MATCH_SCHEMA)
 
     order = [_jaccard().desc(), "right"]
     best = materialize(top_per_key(matches.distinct(), ["left"], order, n).drop("position"))

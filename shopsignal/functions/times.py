@@ -54,8 +54,8 @@ def parse_event_time(text: Column) -> Column:
     for place, symbol in enumerate(_LAYOUT, start=1):
         if not symbol.isalpha():
             well_formed &= F.substring(raw, place, 1) == symbol.encode()
-    since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.when(well_formed, F.timestamp_seconds(since_epoch.cast("interval second").cast("long")))
+    # A timestamp without a zone converts to Unix time as UTC.
+    return F.when(well_formed, F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz"))))
 
 
 def time_slot(time: Column, seconds: int) -> Column:

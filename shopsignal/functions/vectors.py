@@ -12,12 +12,14 @@ from shopsignal.schemas import EMBEDDING_SIZE
 
 def is_embedding(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
     """Whether ``vector`` holds exactly ``size`` finite numbers."""
-    return (F.size(vector) == size) & F.forall(vector, lambda x: F.abs(x) < math.inf)
+    # NaN sorts above infinity, and a search that misses gives null if any element is null.
+    finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, F.lit(-math.inf).cast("float"))
+    return ((F.size(vector) == size) & finite).eqNullSafe(True)
 
 
 def has_direction(vector: Column) -> Column:
     """Whether any element differs from zero."""
-    return F.exists(vector, lambda x: x != 0)
+    return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
 
 
 def norm(vector: Column) -> Column:
@@ -45,4 +47,5 @@ def vector_sum(column: str, size: int, weight: str = "1") -> Column:
 
 def vector_mean(column: str, size: int) -> Column:
     """Aggregate: the mean of a group's vectors."""
-    return F.expr(f"array({', '.join(f'avg({column}[{place}])' for place in range(size))})")
+    means = (f"sum(double({column}[{place}])) / count(*)" for place in range(size))
+    return F.expr(f"array({', '.join(means)})")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,7 +13,10 @@ from pyspark.sql import functions as F
 from shopsignal.functions.vectors import distance, vector_mean
 from shopsignal.session import materialize
 
-_POINTS_PER_TASK = 50_000
+_POINTS_PER_TASK = 5_000
+_MAX_TASKS = 4_096
+# Fitting stops when no centre moves further than this. It suits vectors of length about 1.
+_SETTLED = 2e-3
 _SEED = 7
 
 
@@ -25,34 +27,31 @@ class Clustering(NamedTuple):
     centres: DataFrame
 
 
-def _fit(points: DataFrame, key: str, count: int, k: int, max_passes: int) -> KMeansModel:
-    # Seeding draws per partition, so the layout is made to depend on the rows alone.
-    layout = points.repartition(math.ceil(count / _POINTS_PER_TASK), key).sortWithinPartitions(key)
-    return KMeans(k=k, maxIter=max_passes, tol=1e-3, seed=_SEED, predictionCol="cluster").fit(layout)
-
+def _with_features(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector("vector"))
 
-def assign_clusters(points: DataFrame, key: str, k: int, max_passes: int) -> tuple[DataFrame, np.ndarray]:
-    """Add ``cluster``, the number of the fitted centre nearest to ``vector``, and return the centres too.
 
-    There are at most ``k`` centres, and none for empty input.
-    """
-    points = materialize(points)
-    count = points.count()
-    if count == 0:
-        return points.withColumn("cluster", F.lit(0)), np.empty((0, 1))
-    featured = points.withColumn("features", array_to_vector("vector"))
-    model = _fit(featured.select(key, "features"), key, count, max(k, 2), max_passes)
-    return model.transform(featured).drop("features"), np.array(model.clusterCenters())
+def fit_kmeans(points: DataFrame, key: str, k: int, max_passes: int, seeding: str = "k-means||") -> KMeansModel | None:
+    """Fit about ``k`` centres to materialized rows with a unique ``key`` and a ``vector``; None without rows."""
+    tasks = min(math.ceil(points.count() / _POINTS_PER_TASK), _MAX_TASKS)
+    if tasks == 0:
+        return None
+    # Seeding draws per partition, so the layout is made to depend on the rows alone.
+    layout = points.select(key, "vector").repartition(tasks, key).sortWithinPartitions(key)
+    estimator = KMeans(k=max(k, 2), maxIter=max_passes, tol=_SETTLED, initMode=seeding, seed=_SEED)
+    return estimator.setPredictionCol("cluster").fit(_with_features(layout))
 
 
 def cluster(points: DataFrame, key: str, k: int, max_passes: int = 100) -> Clustering:
     """Split rows with a unique ``key`` and a ``vector`` into at most ``k`` groups around their means."""
-    assigned, fitted = assign_clusters(points, key, k, max_passes)
-    centres = materialize(
-        assigned.groupBy("cluster").agg(
-            vector_mean("vector", fitted.shape[1]).alias("centre"), F.count("*").alias("cluster_size")
-        )
-    )
+    points = materialize(points)
+    model = fit_kmeans(points, key, k, max_passes)
+    if model is None:
+        assigned, size = points.withColumn("cluster", F.lit(0)), 1
+    else:
+        assigned, size = model.transform(_with_features(points)).drop("features"), model.numFeatures
+    means = vector_mean("vector", size).alias("centre")
+    centres = materialize(assigned.groupBy("cluster").agg(means, F.count("*").alias("cluster_size")))
     # ``centres`` has at most k rows.
     members = assigned.join(F.broadcast(centres), "cluster")
     return Clustering(members.withColumn("distance", distance(F.col("vector"), F.col("centre"))), centres)

@@ -37,7 +37,7 @@ NO_FLOOR = float("-inf")
 class Tiling:
     """Memory bounds of a search. They decide how the work is cut, never what it returns."""
 
-    broadcast_bytes: int = 32 << 20
+    broadcast_bytes: int = 128 << 20
     items_per_tile: int = 32_768
     queries_per_tile: int = 16_384
 

@@ -27,8 +27,8 @@ _TRIAL_QUERIES = 500
 
 def _probes_for_recall(placed: DataFrame, cells: DataFrame, k: int, recall: float, tiling: Tiling) -> int:
     """How many cells hold the share ``recall`` of the true neighbours of some products used as queries."""
-    trials = placed.groupBy("vector").agg(F.min("item").alias("query"))
-    trials = materialize(trials.orderBy(F.xxhash64("query")).limit(_TRIAL_QUERIES))
+    trials = placed.select(F.col("item").alias("query"), "vector").orderBy(F.hash("query")).limit(_TRIAL_QUERIES)
+    trials = materialize(trials.dropDuplicates(["vector"]))
     truth = similarity_topk(trials, placed, k + 1, tiling=tiling).where("query <> item")
     routes = CellMap(cells).nearest(trials, MAX_CELLS).select("query", "clusters")
     found = truth.join(placed.select("item", "cluster"), "item").join(routes, "query")

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the legacy INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Events compress well, so even a few megabytes of them are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -67,3 +69,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if not is_local(spark):
         tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
+
+
+def widen(scan: DataFrame) -> DataFrame:
+    """``spread`` a scan that has fewer splits than there are cores. A large one is left unshuffled."""
+    return spread(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan

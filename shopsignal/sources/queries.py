@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopsignal import schemas, tables
-from shopsignal.session import scratch_path
+from shopsignal.session import scratch_path, widen
 from shopsignal.sources import csv_files, json_lines
 from shopsignal.sources.archive import Archive, as_event_file
 from shopsignal.sources.inspection import report_size
@@ -60,5 +60,5 @@ def profiles_export_csv(spark: SparkSession, data_dir: str, target: str | None =
 def clickstream_export_jsonl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the clickstream as JSON Lines, and return what a reader of the files gets."""
     folder = target or scratch_path(spark, "export")
-    path = json_lines.export_jsonl(as_event_file(Archive(spark, data_dir).raw_events()), folder)
+    path = json_lines.export_jsonl(as_event_file(widen(Archive(spark, data_dir).raw_events())), folder)
     return json_lines.read_exported_events(spark, path)

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.session import scratch_path
+from shopsignal.session import scratch_path, widen
 from shopsignal.sources import csv_files
 from shopsignal.sources.archive import as_event_file
 from shopsignal.sources.files import FileSystem, file_stream, join_path
@@ -60,12 +60,12 @@ class LandingFolder:
 
     def put_events(self, events: DataFrame) -> None:
         """Deliver raw events as CSV, all at once."""
-        self._put(as_event_file(events), csv_files.EVENT_FILES)
+        self._put(as_event_file(widen(events)), csv_files.EVENT_FILES)
 
     def deliver_events(self, events: DataFrame, deliveries: int = DELIVERIES) -> Iterator[int]:
         """Deliver raw events as CSV, in the order in which they landed."""
         timetable = Timetable.spanning(events, "landed_at", deliveries)
-        numbered = as_event_file(events.withColumn(_DELIVERY, timetable.delivery("landed_at")))
+        numbered = as_event_file(widen(events).withColumn(_DELIVERY, timetable.delivery("landed_at")))
         staging = scratch_path(self._spark, "staging")
         numbered.write.partitionBy(_DELIVERY).options(**csv_files.WRITE_OPTIONS).csv(staging)
         return self._hand_over(staging, csv_files.EVENT_FILES, deliveries)
@@ -73,7 +73,7 @@ class LandingFolder:
     def deliver_rows(self, rows: DataFrame, arrival: str, timetable: Timetable) -> Iterator[int]:
         """Deliver any rows as Parquet, in the order of the timestamp ``arrival``."""
         staging = scratch_path(self._spark, "staging")
-        rows.withColumn(_DELIVERY, timetable.delivery(arrival)).write.partitionBy(_DELIVERY).parquet(staging)
+        widen(rows).withColumn(_DELIVERY, timetable.delivery(arrival)).write.partitionBy(_DELIVERY).parquet(staging)
         return self._hand_over(staging, "rows*", timetable.deliveries)
 
     def deliver_text_files(self, lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[int]:
