@@ -54,9 +54,13 @@ class ShopperTables:
 
     def restricted_to(self, customers: DataFrame) -> ShopperTables:
         """The same tables with only the rows of ``customers``."""
-        sources = (self.profiles, self.interest, self.enriched)
-        trimmed = (rows and lookup(rows, customers, "customer_id", how="left_semi") for rows in sources)
-        return ShopperTables(*trimmed, self.as_of)
+        sources = {"profiles": self.profiles, "interest": self.interest, "enriched": self.enriched}
+        trimmed = {
+            name: lookup(rows, customers, "customer_id", how="left_semi")
+            for name, rows in sources.items()
+            if rows is not None
+        }
+        return replace(self, **trimmed)
 
 
 def identify(requests: DataFrame, pattern: str = CUSTOMER_ID_PATTERN) -> DataFrame:

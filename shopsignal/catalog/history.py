@@ -1,16 +1,17 @@
 """What changed between versions of the catalog.
 
 The versions are a base catalog, whose ``uploaded_at`` counts as null, and then each full upload. Windows
-here run over the upload times or over one product's versions, so they hold at most one row per upload.
+here run over one product's versions, so they hold at most one row per upload.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopsignal import tables
-from shopsignal.catalog.uploads import resolve_repeats
+from shopsignal.catalog.uploads import resolve_repeats, upload_times
 from shopsignal.schemas import PRODUCT_ATTRIBUTES, PRODUCT_COLUMNS
 from shopsignal.sources.warehouse import Warehouse
 
@@ -45,10 +46,10 @@ def catalog_history(products: DataFrame, uploads: DataFrame) -> DataFrame:
     ``version`` numbers a product's rows from 1. A product that is dropped and comes back starts a new row.
     """
     listings = products.unionByName(resolve_repeats(uploads), allowMissingColumns=True)
-    times = products.select(F.lit(None).cast("timestamp")).union(uploads.select("uploaded_at")).distinct()
-    successor = F.lead("valid_from").over(Window.orderBy(F.asc_nulls_first("valid_from")))
-    calendar = times.toDF("valid_from").withColumn("valid_to", successor)
-    # The calendar has one row per upload, whatever their size.
+    # The calendar has one row per upload, and ``upload_times`` checks their number.
+    times, kind = upload_times(uploads), pa.timestamp("us", "UTC")
+    bounds = {"valid_from": pa.array([None, *times], kind), "valid_to": pa.array([*times, None], kind)}
+    calendar = products.sparkSession.createDataFrame(pa.table(bounds))
     periods = listings.join(F.broadcast(calendar), F.col("uploaded_at").eqNullSafe(F.col("valid_from")))
 
     timeline, attributes = _product_timeline(), F.struct(*PRODUCT_ATTRIBUTES)

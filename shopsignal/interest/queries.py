@@ -27,11 +27,9 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.top_categories(scores.category_interest(Archive(spark, data_dir).events()))
 
 
-def interest_merge_daily(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = SNAPSHOT_TIME
-) -> DataFrame:
+def interest_merge_daily(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Store the scores as they stood a day before ``as_of``, then merge in everything that landed since."""
-    events, warehouse = Archive(spark, data_dir).events(), Warehouse(spark, target)
+    events, warehouse = Archive(spark, data_dir).events(), Warehouse(spark)
     yesterday = as_of - timedelta(days=1)
     is_new = F.col("landed_at") >= instant(yesterday)
     merge_delivery(warehouse, events.where(~is_new), "history")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from shopsignal.customers.profiles import current_profiles
 from shopsignal.functions.intent import as_score, intent_points, is_type
 from shopsignal.functions.times import during, instant
-from shopsignal.interest.scores import INTEREST_KEY, category_interest, interest_totals, top_categories
+from shopsignal.interest.scores import INTEREST_KEY, interest_totals
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordered import as_of_join
-from shopsignal.operators.topk import leader, list_by_position
+from shopsignal.operators.topk import leader, list_by_position, top_per_key
 from shopsignal.session import materialize
 
 _WEEK = timedelta(days=7)
@@ -90,27 +90,31 @@ def interest_backtest(
     The same is counted for one ranking shared by everybody, which is the bar that personal scores must clear.
     """
     time, deepest = F.col("event_timestamp"), max(depths)
-    usable = events.dropna(subset=INTEREST_KEY)
-    history = category_interest(usable.where(time < instant(cutoff)))
-    personal = (
-        top_categories(history, deepest).groupBy("customer_id").agg(list_by_position(F.col("category")).alias("own"))
-    )
-    by_reach = [F.desc("count"), "category"]
-    common = history.groupBy("category").count().orderBy(*by_reach).limit(deepest)
-    common = common.select("category", F.row_number().over(Window.orderBy(*by_reach)).alias("common"))
-
-    carted = usable.where(is_type("add_to_cart") & during(time, cutoff, end)).select(*INTEREST_KEY).distinct()
-    targets = (
-        carted.join(personal, "customer_id")
-        .join(F.broadcast(common), "category", "left")
-        .withColumn("personal", F.array_position("own", F.col("category")))
+    is_history = time < instant(cutoff)
+    pairs = materialize(
+        events.dropna(subset=INTEREST_KEY)
+        .groupBy(*INTEREST_KEY)
+        .agg(
+            F.bool_or(is_history).alias("has_history"),
+            F.sum(F.when(is_history, intent_points())).alias("points"),
+            F.bool_or(is_type("add_to_cart") & during(time, cutoff, end)).alias("carted"),
+        )
     )
+    history = pairs.where("has_history")
+    own_first = top_per_key(history, ["customer_id"], [F.desc_nulls_last("points"), "category"], deepest)
+    own = own_first.groupBy("customer_id").agg(list_by_position(F.col("category")).alias("own"))
+    widest = history.groupBy("category").count().orderBy(F.desc("count"), "category").take(deepest)
+    common = F.lit([row.category for row in widest]).cast("array<string>")
+
+    category = F.col("category")
+    places = {"personal": F.array_position("own", category), "common": F.array_position(common, category)}
+    targets = pairs.where("carted").join(own, "customer_id").withColumns(places)
     rows = (
         F.struct(
             F.lit(k).alias("k"),
             F.count("*").alias("targets"),
             F.count_if(F.col("personal").between(1, k)).alias("personal_hits"),
-            F.count_if(F.col("common") <= k).alias("common_hits"),
+            F.count_if(F.col("common").between(1, k)).alias("common_hits"),
         )
         for k in depths
     )

@@ -18,6 +18,7 @@ from shopsignal.operators.topk import top_per_key
 from shopsignal.session import materialize, spread
 
 SHORT_SESSION_PRODUCTS = 256
+MAX_LISTED_SESSIONS = 10_000
 
 
 def _short_session_counts(members: DataFrame) -> DataFrame:
@@ -28,20 +29,26 @@ def _short_session_counts(members: DataFrame) -> DataFrame:
     return pairs.groupBy("left", "right").agg(F.count("*").alias("shared"))
 
 
-def _with_long_sessions(counts: DataFrame, members: DataFrame, n: int, min_shared: int) -> DataFrame:
-    memberships = members.select("product_id", "session_id").toDF("owner", "element")
-    vectors = (
-        memberships.groupBy(F.col("owner").alias("item"))
+def _long_session_partners(memberships: DataFrame, n: int, min_shared: int) -> DataFrame:
+    """Pairs, smaller id first, that include every product's ``n`` best partners by long sessions alone."""
+    eligible = materialize(with_group_size(memberships, "owner", "sessions").where(F.col("sessions") >= min_shared))
+    is_listable = F.col("sessions") <= MAX_LISTED_SESSIONS
+    vectors = materialize(
+        eligible.where(is_listable)
+        .groupBy(F.col("owner").alias("item"))
         .agg(F.collect_list("element").alias("tokens"))
-        .where(F.size("tokens") >= min_shared)
         .withColumns({"counts": F.array_repeat(F.lit(1), F.size("tokens")), "norm": F.lit(1.0)})
     )
-    vectors, counts = materialize(vectors), materialize(counts)
-    partners = (
-        sparse_topk(vectors.withColumnRenamed("item", "query"), vectors, n + 1)
-        .where((F.col("query") != F.col("item")) & (F.col("score") >= min_shared))
-        .select(F.least("query", "item"), F.greatest("query", "item"))
-    )
+    searched = sparse_topk(vectors.withColumnRenamed("item", "query"), vectors, n + 1).select("query", "item")
+    # The few products with too many sessions to list are simply tried against everything that they meet.
+    everywhere = eligible.where(~is_listable).select(F.col("owner").alias("query"), "element")
+    met = lookup(eligible, everywhere, "element", how="inner").select("query", "owner")
+    return searched.union(met).where("query <> item").select(F.least("query", "item"), F.greatest("query", "item"))
+
+
+def _with_long_sessions(counts: DataFrame, members: DataFrame, n: int, min_shared: int) -> DataFrame:
+    memberships, counts = members.select("product_id", "session_id").toDF("owner", "element"), materialize(counts)
+    partners = _long_session_partners(memberships, n, min_shared)
     candidates = counts.select("left", "right").union(partners).distinct()
     both = counts.union(count_shared(candidates, memberships))
     return both.groupBy("left", "right").agg(F.sum("shared").alias("shared"))

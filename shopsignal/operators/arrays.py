@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Scores computed at a time: 8 MB of doubles, which bounds a task's memory whatever the batch size.
-_CHUNK_SCORES = 1 << 20
+# Scores computed at a time: 32 MB of doubles, which bounds a task's memory whatever the batch size.
+_CHUNK_SCORES = 1 << 22
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

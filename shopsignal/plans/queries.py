@@ -16,6 +16,7 @@ from shopsignal.plans.search_setup import set_up_search
 from shopsignal.sources.archive import Archive
 from shopsignal.sources.replay import LandingFolder
 from shopsignal.sources.warehouse import Warehouse
+from shopsignal.streaming.ingest import CLOCK_AHEAD
 
 
 def _landed_at_once(archive: Archive) -> LandingFolder:
@@ -41,7 +42,7 @@ def interest_refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_interest(warehouse, landing.path, multiline=True)
     landing.put_products(latest_upload(archive.uploads()).drop("uploaded_at"))
     refresh_interest(warehouse, landing.path, full_refresh=True, multiline=True)
-    return warehouse.read(tables.SILVER_EVENTS)
+    return warehouse.read(tables.SILVER_EVENTS).drop(CLOCK_AHEAD)
 
 
 def search_setup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -28,8 +28,9 @@ def product_index_sync(
     """Bring the index level with the newest upload; ``embedded_now`` marks the rows that needed a new vector."""
     archive, warehouse = Archive(spark, data_dir), Warehouse(spark, target)
     build_index(warehouse, product_catalog(archive.products()), embedder)
-    newest = product_catalog(resolve_repeats(latest_upload(archive.uploads())))
-    return sync_index(warehouse, newest, embedder).rows.drop("embedded_at")
+    uploads = archive.uploads()
+    newest = archive.products() if uploads.isEmpty() else resolve_repeats(latest_upload(uploads))
+    return sync_index(warehouse, product_catalog(newest), embedder).rows.drop("embedded_at")
 
 
 def product_search(spark: SparkSession, data_dir: str, embedder: Embedder = TokenCounts()) -> DataFrame:

@@ -17,7 +17,7 @@ _DESCRIBED_VERSIONS = f"SELECT *, {DESCRIPTION} AS description FROM ({VERSIONED_
 _LATEST_INDEX = _EMBEDDED.format(
     products=f"""
 SELECT * EXCLUDE (uploaded_at, v) FROM ({_DESCRIBED_VERSIONS})
-WHERE uploaded_at = (SELECT max(uploaded_at) FROM ({VERSION_TIMES}))
+WHERE v = (SELECT max(v) FROM ({VERSION_TIMES}))
 """
 )
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -51,17 +55,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/shopsignal-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them back, in ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a new folder in shared scratch space, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
+    _short_lived.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` created inside it, and nothing else.
+
+    Streams wrap each batch in this, so that their scratch space doesn't grow for as long as they run.
+    """
+    created: list[str] = []
+    outer = _short_lived.set(created)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, created):
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition over all cores, ahead of a step that costs far more than its input's size suggests."""
     spark = rows.sparkSession

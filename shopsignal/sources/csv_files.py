@@ -23,7 +23,8 @@ WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "dateFormat": "yyyy-MM-dd"}
 
 
 def _read_options(multiline: bool) -> dict[str, object]:
-    return {**_DIALECT, "multiLine": True, "lineSep": "\n"} if multiline else _DIALECT
+    # The parser fails on a line with more than ``maxColumns`` fields, so junk lines get plenty of room.
+    return {**_DIALECT, "maxColumns": 1 << 18, **({"multiLine": True, "lineSep": "\n"} if multiline else {})}
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -36,7 +37,7 @@ def _typed(schema: T.StructType) -> list[Column]:
 
 def require_files(spark: SparkSession, landing: str, pattern: str) -> None:
     """Fail if nothing in ``landing`` matches, so that a missed delivery can't empty a table."""
-    if not FileSystem(spark, str(landing)).glob(join_path(landing, pattern)):
+    if not any(FileSystem(spark, str(landing)).glob(join_path(landing, pattern))):
         raise FileNotFoundError(f"There is no {pattern} in {landing}.")
 
 
@@ -51,7 +52,7 @@ def read_csv(
     reader = spark.read.options(**_read_options(multiline))
     if schema is None:
         return reader.csv(pattern, inferSchema=True)
-    if not FileSystem(spark, pattern).glob(pattern):
+    if not any(FileSystem(spark, pattern).glob(pattern)):
         return spark.createDataFrame([], schema)
     return reader.schema(_as_text(schema)).csv(pattern).select(_typed(schema))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -40,9 +41,11 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
+    def glob(self, pattern: str, reverse: bool = False) -> Iterator[str]:
         """The files and folders that match ``pattern``, in name order."""
-        return sorted(found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or [])
+        found = self._system.globStatus(self._path(pattern)) or []
+        for place in sorted(range(len(found)), reverse=reverse):
+            yield found[place].getPath().toString()
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""

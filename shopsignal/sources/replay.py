@@ -84,7 +84,7 @@ class LandingFolder:
         staging = scratch_path(self._spark, "staging")
         in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").drop("line_no")
         in_order.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(staging)
-        parts = self._files.glob(join_path(staging, "file_name=*", "part-*"))
+        parts = list(self._files.glob(join_path(staging, "file_name=*", "part-*")))
         for number in range(deliveries):
             for part in parts[number::deliveries]:
                 name = unquote(posixpath.basename(posixpath.dirname(part)).removeprefix("file_name="))

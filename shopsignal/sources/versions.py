@@ -7,6 +7,8 @@ write goes to a new numbered subfolder, and a marker file written last makes it
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from itertools import islice
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -32,10 +34,13 @@ class VersionedFolder:
         self.root = str(root)
         self._files = FileSystem(spark, self.root)
 
+    def paths(self) -> Iterator[str]:
+        """All numbered subfolders, newest first, abandoned and unfinished ones included."""
+        return self._files.glob(join_path(self.root, _FOLDERS), reverse=True)
+
     def next_path(self) -> str:
-        """An unused subfolder, numbered after all others, abandoned ones included."""
-        taken = self._files.glob(join_path(self.root, _FOLDERS))
-        number = int(taken[-1][-_DIGITS:]) + 1 if taken else 1
+        """An unused subfolder, numbered after all others."""
+        number = int(next(self.paths(), "0")[-_DIGITS:]) + 1
         return join_path(self.root, f"v{number:0{_DIGITS}d}")
 
     def publish(self, path: str, **notes: Any) -> Version:
@@ -45,8 +50,6 @@ class VersionedFolder:
 
     def current(self, back: int = 0) -> Version | None:
         """The newest published version, or the one ``back`` before it; None if there is no such version."""
-        markers = self._files.glob(join_path(self.root, _FOLDERS, _MARKER))
-        if back >= len(markers):
-            return None
-        marker = markers[-1 - back]
-        return Version(marker.removesuffix(f"/{_MARKER}"), json.loads(self._files.read_text(marker)))
+        published = (path for path in self.paths() if self._files.exists(join_path(path, _MARKER)))
+        path = next(islice(published, back, None), None)
+        return Version(path, json.loads(self._files.read_text(join_path(path, _MARKER)))) if path else None

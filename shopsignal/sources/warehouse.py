@@ -58,7 +58,7 @@ class Warehouse:
     def read_previous(self, name: str) -> DataFrame | None:
         """The table as it was before the last write, or None if that was the first."""
         version = self._folder(name).current(back=1)
-        return version and self._load(version)
+        return self._load(version) if version else None
 
     def read_stream(self, name: str) -> DataFrame:
         """The rows that a ``stream_writer`` appends to the table, as a stream."""
@@ -103,6 +103,11 @@ class Warehouse:
                 raise ValueError(f"Table {name} spans several folders; use read() instead.")
             self._register(name, version)
 
+    def superseded(self, name: str) -> list[str]:
+        """The table's folders that its current version no longer needs, for your retention job to remove."""
+        version = self._current(name)
+        return [path for path in self._folder(name).paths() if path < version.path and path not in _parts(version)]
+
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, join_path(self.root, name))
 
@@ -126,7 +131,7 @@ class Warehouse:
         return _publish(folder, path, rows.schema, properties, on_top_of, keys)
 
     def _load(self, version: Version) -> DataFrame:
-        parts = [join_path(posixpath.dirname(version.path), part) for part in version.notes["parts"]]
+        parts = _parts(version)
         rows = self.spark.read.schema(_schema(version)).parquet(*parts)
         if len(parts) == 1 or not version.notes["keys"]:
             return rows
@@ -135,14 +140,18 @@ class Warehouse:
         return rows.withColumn("_part", part).withColumn("_age", age).where("_age = 1").drop("_part", "_age")
 
     def _register(self, name: str, version: Version) -> None:
-        # The entry is an external table, so dropping it leaves the files alone.
-        table = f"{self.namespace}.{name}"
-        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({n}) LOCATION {p}", n=self.namespace, p=self.root)
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"The name {table} is taken by a table that this warehouse did not create.")
-            self.spark.sql("DROP TABLE IDENTIFIER({table})", table=table)
-        self.spark.catalog.createTable(table, version.path, "parquet", _schema(version))
+        spark, table, schema = self.spark, f"{self.namespace}.{name}", _schema(version)
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {path}", name=self.namespace, path=self.root)
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, version.path, "parquet", schema)
+        elif spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"The name {table} is taken by a table that this warehouse did not create.")
+        elif spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {path}", name=table, path=version.path)
+        else:
+            # Dropping an external table removes only its entry, not its files.
+            spark.sql("DROP TABLE IDENTIFIER({name})", name=table)
+            spark.catalog.createTable(table, version.path, "parquet", schema)
 
 
 def _publish(
@@ -157,6 +166,10 @@ def _publish(
     return folder.publish(path, schema=schema.jsonValue(), parts=parts, keys=list(keys), properties=properties)
 
 
+def _parts(version: Version) -> list[str]:
+    return [join_path(posixpath.dirname(version.path), part) for part in version.notes["parts"]]
+
+
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.notes["schema"]).toNullable()
 

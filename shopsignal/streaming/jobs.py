@@ -10,26 +10,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.session import is_local
+from shopsignal.session import is_local, short_lived_steps
 from shopsignal.sources.warehouse import Warehouse
 
 # Takes a micro-batch and the stored table (None before its first write), and returns the rows to write.
 Update = Callable[[DataFrame, DataFrame | None], DataFrame]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# On a cluster, state can outgrow the executors' memory, so it is kept on disk and saved incrementally.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
-def _state_sized_for(spark: SparkSession) -> Iterator[None]:
-    """On one machine, give a new stream a state partition per core instead of Spark's default of 200."""
-    untuned = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
-    if untuned:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a stream starts, fill in the state settings that the session leaves open."""
+    one_partition_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = one_partition_per_core if is_local(spark) else LARGE_STATE_SETTINGS
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        if untuned:
-            spark.conf.unset(_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -58,15 +66,20 @@ class StreamJob:
         return self.warehouse.read(self.table)
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        with _state_sized_for(self.warehouse.spark):
+        with _state_defaults(self.warehouse.spark):
             return self.writer.trigger(**trigger).start()
 
 
 def append_stream(
-    warehouse: Warehouse, table: str, stream: DataFrame, source: str = "", reset: bool = False
+    warehouse: Warehouse,
+    table: str,
+    stream: DataFrame,
+    source: str = "",
+    reset: bool = False,
+    partition_by: Sequence[str] = (),
 ) -> StreamJob:
-    """Append a stream to a table with Spark's file sink. See ``Warehouse.stream_writer`` for the arguments."""
-    writer = warehouse.stream_writer(table, stream, source, reset)
+    """Append a stream to a table with Spark's file sink. ``Warehouse.stream_writer`` explains starting afresh."""
+    writer = warehouse.stream_writer(table, stream, source, reset).partitionBy(*partition_by)
     refresh = partial(warehouse.spark.catalog.refreshTable, f"{warehouse.namespace}.{table}")
     return StreamJob(warehouse, table, writer, refresh)
 
@@ -81,11 +94,15 @@ def for_each_batch(
 ) -> StreamJob:
     """Pass each micro-batch and its number to ``handle``, which may get its last batch again after a stop."""
 
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_steps(warehouse.spark):
+            handle(batch, number)
+
     def create_if_never_fed() -> None:
         if not warehouse.exists(table) or warehouse.properties(table).get("source", "") != source:
             handle(warehouse.spark.createDataFrame([], stream.schema), -1)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
     writer = writer.option("checkpointLocation", warehouse.checkpoint(table, source))
     return StreamJob(warehouse, table, writer, create_if_never_fed)
 

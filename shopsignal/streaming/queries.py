@@ -13,9 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal import tables
-from shopsignal.assistant.context import ShopperTables, customer_context
+from shopsignal.assistant.queries import customer_context
 from shopsignal.catalog.descriptions import product_catalog
-from shopsignal.customers.profiles import known_customers
 from shopsignal.search.index import build_index
 from shopsignal.sources.archive import SNAPSHOT_TIME, Archive
 from shopsignal.sources.replay import LandingFolder, Replay
@@ -47,7 +46,7 @@ def clickstream_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, events = Warehouse(spark), _replayed_events(spark, data_dir)
     bronze = append_stream(warehouse, tables.BRONZE_EVENTS, events.stream)
     silver = ingest.enrich_bronze(warehouse, Archive(spark, data_dir).products())
-    return silver.follow(bronze.run() for _ in events)
+    return silver.follow(bronze.run() for _ in events).drop(ingest.CLOCK_AHEAD)
 
 
 def enrich_changing_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +115,8 @@ def index_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_stream(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """One response per chat request, given as requests arrive from a context table and index built once."""
     archive, warehouse = Archive(spark, data_dir), Warehouse(spark)
-    customers = known_customers(archive.profiles(), archive.raw_events())
-    context = warehouse.replace(
-        tables.CUSTOMER_CONTEXT, customer_context(customers, ShopperTables.derived_from(archive, as_of))
-    )
-    index = build_index(warehouse, product_catalog(archive.products()))
+    customer_context(spark, data_dir, warehouse.root, as_of)
+    build_index(warehouse, product_catalog(archive.products()))
     requests = Replay(archive.requests(), "requested_at")
-    responses = serving.answer_requests(warehouse, requests.stream, context, index).follow(requests)
+    responses = serving.answer_requests(warehouse, requests.stream).follow(requests)
     return responses.select("request_id", "customer_id", "search_text", "retrieved", "recommended", "role", "reply")

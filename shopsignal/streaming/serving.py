@@ -16,7 +16,7 @@ from shopsignal.catalog.descriptions import product_catalog
 from shopsignal.catalog.uploads import resolve_repeats, upload_times
 from shopsignal.functions.times import instant, seconds_between, time_slot
 from shopsignal.search.embedders import Embedder, TokenCounts
-from shopsignal.search.index import ProductIndex, sync_index, synced_to
+from shopsignal.search.index import open_index, sync_index, synced_to
 from shopsignal.sources.archive import with_event_timestamp
 from shopsignal.sources.warehouse import Warehouse
 from shopsignal.streaming.jobs import StreamJob, append_batches, append_stream, for_each_batch
@@ -26,15 +26,18 @@ OFFER_CARTS = "live_offer_carts"
 
 
 def answer_requests(
-    warehouse: Warehouse, requests: DataFrame, context: DataFrame, index: ProductIndex, model: ChatModel | None = None
+    warehouse: Warehouse, requests: DataFrame, embedder: Embedder = TokenCounts(), model: ChatModel | None = None
 ) -> StreamJob:
-    """Append one response per ``request_id``. A retry is dropped before any work, however late it comes."""
+    """Append one response per ``request_id``. A retry is dropped before any work, however late it comes.
+
+    Each batch uses the warehouse's context table and product index as they are at that moment.
+    """
 
     def responses(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         waiting = identify(batch)
         if stored is not None:
             waiting = waiting.join(stored, "request_id", "left_anti")
-        return answer(waiting, context, index, model)
+        return answer(waiting, warehouse.read(tables.CUSTOMER_CONTEXT), open_index(warehouse, embedder), model)
 
     return append_batches(warehouse, LIVE_RESPONSES, requests, responses)
 

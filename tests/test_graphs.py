@@ -8,8 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shopsignal.merchandising import queries, sql
-from shopsignal.merchandising.cobrowsing import cobrowsed_products
+from shopsignal.merchandising import cobrowsing, queries, sql
 from shopsignal.operators import components
 from shopsignal.operators.joins import count_shared
 from shopsignal.operators.pagerank import pagerank
@@ -60,9 +59,10 @@ def test_browse_rank(spark, data_dir):
     assert list(ranked.moves_out) == list(moves.source.value_counts().reindex(products, fill_value=0))
 
 
-@pytest.mark.parametrize("short_session", [1, 6])
-def test_long_sessions_count_in_full(spark, data_dir, short_session):
-    found = cobrowsed_products(Archive(spark, data_dir).raw_events(), short_session=short_session)
+@pytest.mark.parametrize(("short_session", "listed"), [(1, 10_000), (6, 10_000), (6, 20)])
+def test_long_sessions_count_in_full(spark, data_dir, monkeypatch, short_session, listed):
+    monkeypatch.setattr(cobrowsing, "MAX_LISTED_SESSIONS", listed)
+    found = cobrowsing.cobrowsed_products(Archive(spark, data_dir).raw_events(), short_session=short_session)
     assert_same_rows(found, run_sql(data_dir, sql.SESSION_PARTNERS))
 
 

@@ -131,6 +131,13 @@ def test_the_next_run_completes_a_stopped_one(warehouse, landing, table, full_re
     assert_same_rows(refresh_interest(warehouse, landing), RANKED)
 
 
+def test_future_dated_events_count_but_are_stored_apart(spark, warehouse, landing):
+    (landing / "clickstream_events_2.csv").write_text(HEADER + "e_9,c_00003,s,click,,tops,2999-01-01 00:00:00,0\n")
+    assert ("c_00003", "tops", 2.0, 1, datetime(2999, 1, 1), 1) in rows_of(refresh_interest(warehouse, landing))
+    for silver in (warehouse.read(tables.SILVER_EVENTS), spark.table(f"{warehouse.namespace}.{tables.SILVER_EVENTS}")):
+        assert rows_of(silver.groupBy("clock_ahead").count()) == [(False, 4), (True, 1)]
+
+
 def test_a_missing_product_file_stops_the_job(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh_interest(warehouse, tmp_path)

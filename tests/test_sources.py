@@ -7,6 +7,7 @@ import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,13 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, warehouse
         assert len({Path(file).parent for file in warehouse.read("lists").inputFiles()}) <= 2
 
 
+def test_only_folders_that_are_no_longer_read_count_as_superseded(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    warehouse.replace("numbers", spark.range(2))
+    warehouse.append("numbers", spark.range(3))
+    assert [Path(folder).name for folder in warehouse.superseded("numbers")] == ["v00000001"]
+
+
 def test_loading_twice_equals_loading_once_and_reports_the_size(spark, odd_dir, warehouse, caplog):
     once = rows_of(queries.profiles_load(spark, odd_dir, warehouse.root))
     with caplog.at_level("INFO", "shopsignal"):
@@ -115,6 +123,15 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(shared in file for file in session.materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_steps_remove_only_what_was_made_inside(spark):
+    outside = session.materialize(spark.range(3))
+    with session.short_lived_steps(spark):
+        inside = Path(urlparse(session.materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.parent.exists()
+    assert outside.count() == 3
+
+
 def test_only_a_local_session_may_lack_a_checkpoint_folder():
     def session_on(master):
         context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)

@@ -11,8 +11,8 @@ from shopsignal.sources.archive import Archive
 from shopsignal.sources.replay import LandingFolder, Replay, Timetable
 from shopsignal.sources.versions import VersionedFolder
 from shopsignal.streaming import ingest, live, queries, sql
-from shopsignal.streaming.jobs import StreamJob
-from tests.helpers import assert_same_rows, at, event, raw_events, rows_of, run_sql
+from shopsignal.streaming.jobs import LARGE_STATE_SETTINGS, StreamJob
+from tests.helpers import assert_same_rows, at, event, raw_events, rows_of, run_sql, settings
 from tests.test_sql_agreement import FULLY_STATED, PARTLY_STATED
 
 BATCH_BY_BATCH = [
@@ -73,6 +73,12 @@ def test_arrival_order_does_not_matter(spark, odd_dir, warehouse, track, expecte
     assert_same_rows(track(warehouse, replay.stream).follow(replay), run_sql(odd_dir, expected))
 
 
+@pytest.mark.parametrize("query", [queries.live_interest_stream, queries.offer_cart_stream], ids=["sums", "join"])
+def test_state_can_live_on_disk_as_on_a_cluster(spark, odd_dir, query):
+    with settings(spark, LARGE_STATE_SETTINGS):
+        assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, dict(FULLY_STATED)[query]))
+
+
 def test_a_running_job_merges_two_visits_when_a_late_event_bridges_them(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     raw_events(spark, [event(1, "20 10:00"), event(2, "20 11:00")]).write.parquet(inbox)
