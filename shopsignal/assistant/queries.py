@@ -13,6 +13,7 @@ from shopsignal.assistant import context, models, prompts, recommend, reply_log
 from shopsignal.assistant.context import ShopperTables
 from shopsignal.assistant.models import DRY_RUN_MODEL, ChatModel
 from shopsignal.catalog.descriptions import product_catalog
+from shopsignal.catalog.history import catalog_history
 from shopsignal.customers.profiles import current_profiles, known_customers
 from shopsignal.functions.chat import FIVE_DIGIT_ID_PATTERN, extract_customer_id
 from shopsignal.interest.scores import category_interest
@@ -186,3 +187,9 @@ def offer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often offered products reached the cart within a day, by serving day and list position."""
     archive = Archive(spark, data_dir)
     return reply_log.offer_attribution(archive.replies(), archive.events())
+
+
+def stale_offer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how often the assistant offered products that were not in the catalog at the time."""
+    archive = Archive(spark, data_dir)
+    return reply_log.stale_offers(archive.replies(), catalog_history(archive.products(), archive.uploads()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.assistant.models import extract_replies
 from shopsignal.assistant.template_reply import FEWEST_PICKS, MOST_PICKS
+from shopsignal.catalog.history import holds_at
 from shopsignal.customers.profiles import current_profiles
 from shopsignal.functions.intent import is_type
 from shopsignal.functions.text import has_text
@@ -58,6 +59,19 @@ def offer_attribution(replies: DataFrame, events: DataFrame, window: timedelta =
     return report.withColumn("conversion_rate", F.col("converted_offers") / F.col("offers"))
 
 
+def stale_offers(replies: DataFrame, history: DataFrame) -> DataFrame:
+    """Per serving day, the offers of products that ``catalog_history`` didn't list at that moment.
+
+    They come from a search index that lags behind the catalog, so their share shows how often to sync it.
+    """
+    shown, day = offers(replies), utc_day(F.col("served_at")).alias("served_day")
+    on_sale = lookup(shown, history, "product_id", how="inner").where(holds_at(F.col("served_at")))
+    listed = on_sale.groupBy(day).agg(F.count("*").alias("listed"))
+    days = shown.groupBy(day).agg(F.count("*").alias("offers")).join(listed, "served_day", "left")
+    stale = F.col("offers") - F.coalesce("listed", F.lit(0))
+    return days.withColumns({"stale_offers": stale, "stale_share": stale / F.col("offers")}).drop("listed")
+
+
 def audit_replies(replies: DataFrame, products: DataFrame, profiles: DataFrame) -> DataFrame:
     """Whether each successful reply kept the rules: three to five offered products, name, tier, no email.
 

@@ -1,6 +1,7 @@
 """What the assistant's stages return, in DuckDB SQL over the archive's tables. Tests compare the two."""
 
 from shopsignal.browsing.sql import RECENT_ACTIVITY, RECENT_BRANDS_AND_STYLES
+from shopsignal.catalog.sql import VERSION_TIMES, VERSIONED_PRODUCTS
 from shopsignal.customers.sql import CURRENT_PROFILES, KNOWN_CUSTOMERS
 from shopsignal.interest.sql import TOP_CATEGORIES
 from shopsignal.search.sql import TEXT_HITS, TEXT_HITS_OF, TOKEN_INDEX
@@ -173,3 +174,10 @@ SELECT served_at::DATE AS served_day, position, count(DISTINCT reply_id) AS offe
        converted_offers / offers AS conversion_rate
 FROM shown LEFT JOIN credits USING (reply_id, product_id) GROUP BY served_day, position
 """
+
+STALE_OFFERS_BY_DAY = f"""
+SELECT served_at::DATE AS served_day, count(*) AS offers, count(*) - count(p.v) AS stale_offers,
+       stale_offers / offers AS stale_share
+FROM (SELECT *, (SELECT count(*) FROM ({VERSION_TIMES}) WHERE uploaded_at <= served_at) AS v FROM ({OFFERS})) o
+LEFT JOIN ({VERSIONED_PRODUCTS}) p ON p.product_id = o.product_id AND p.v = o.v GROUP BY served_day
+"""

@@ -7,7 +7,7 @@ here run over one product's versions, so they hold at most one row per upload.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopsignal import tables
@@ -64,6 +64,12 @@ def catalog_history(products: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def holds_at(time: Column) -> Column:
+    """Whether a row of ``catalog_history`` was in force at ``time``."""
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
+
+
 def change_feed(history: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that each upload made, from the rows of ``catalog_history``."""
     timeline = _product_timeline()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.browsing.activity import RECENT
+from shopsignal.catalog.history import holds_at
 from shopsignal.functions.intent import is_type
 from shopsignal.functions.times import during, instant
 from shopsignal.operators.joins import lookup
@@ -53,7 +54,6 @@ def price_drop_alerts(events: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.max("event_timestamp").alias("saved_at"))
         .dropna(subset="saved_at")
     )
-    in_force = "(valid_from IS NULL OR valid_from <= saved_at) AND (valid_to IS NULL OR saved_at < valid_to)"
-    alerts = lookup(saved, dearer, "product_id", how="inner").where(in_force)
+    alerts = lookup(saved, dearer, "product_id", how="inner").where(holds_at(F.col("saved_at")))
     saving = (F.col("price_then") - F.col("price_now")).alias("saving")
     return alerts.select("customer_id", "product_id", "saved_at", "price_then", "price_now", saving)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.catalog.descriptions import product_catalog
 from shopsignal.catalog.uploads import latest_upload, resolve_repeats
-from shopsignal.search import cell_index, vector_search
+from shopsignal.search import cell_index, coverage, vector_search
 from shopsignal.search.embedders import TRIGRAM_MODEL, Embedder, TokenCounts
 from shopsignal.search.index import TRACKING_COLUMNS, build_index, sync_index, transient_index
 from shopsignal.search.text_search import search_products
@@ -74,8 +74,26 @@ def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.duplicate_listings(Archive(spark, data_dir).product_vectors())
 
 
+def distinct_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest different goods of each search's vector, with relisted products shown only once."""
+    archive, listings = Archive(spark, data_dir), duplicate_listing_groups(spark, data_dir)
+    return vector_search.nearest_goods(archive.searches(), archive.product_vectors(), listings)
+
+
 def product_vector_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the products into sixteen style groups, and store the groups' centres."""
     members, centres = vector_search.style_groups(Archive(spark, data_dir).product_vectors())
     Warehouse(spark, target).replace("product_style_centres", centres)
     return members
+
+
+def search_vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that shoppers search for but no description holds, to show where descriptions fall short."""
+    archive = Archive(spark, data_dir)
+    return coverage.vocabulary_gaps(archive.searches(), product_catalog(archive.products()))
+
+
+def product_embedding_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products to send back to the embedding model, and the vectors to withdraw."""
+    archive = Archive(spark, data_dir)
+    return coverage.embedding_gaps(archive.products(), archive.product_vectors())

@@ -99,3 +99,27 @@ reached AS (
 SELECT product_id, min(origin) AS group_id, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM reached GROUP BY product_id
 """
+
+NEAREST_DISTINCT_GOODS = f"""
+WITH goods AS (FROM ({USABLE_PRODUCT_VECTORS}) JOIN ({LISTING_GROUPS}) USING (product_id) WHERE product_id = group_id)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, product_id)::INT AS position,
+       product_id, score, group_size AS listings
+FROM (SELECT query_id, product_id, group_size, {COSINE} AS score FROM ({USABLE_QUERY_VECTORS}) a, goods b)
+QUALIFY position <= 10
+"""
+
+UNDESCRIBED_WORDS = f"""
+SELECT token, count(DISTINCT query_id) AS searches, count(DISTINCT product_id) AS named_products
+FROM (SELECT query_id, unnest({_WORDS_OF.format(text="query_text")}) AS token FROM search_queries)
+LEFT JOIN (SELECT product_id, unnest({_WORDS_OF.format(text="product_name")}) AS token FROM products_catalog)
+  USING (token)
+WHERE token NOT IN (SELECT unnest(tokens) FROM ({TOKEN_INDEX})) GROUP BY token
+"""
+
+VECTOR_PROBLEMS = f"""
+SELECT product_id, category,
+       CASE WHEN product_id NOT IN (SELECT product_id FROM product_vectors) THEN 'missing'
+            WHEN vector IS NULL THEN 'malformed' WHEN list_dot_product(vector, vector) = 0 THEN 'zero' END AS problem
+FROM products_catalog LEFT JOIN ({USABLE_PRODUCT_VECTORS}) USING (product_id) WHERE problem IS NOT NULL
+UNION ALL SELECT product_id, NULL, 'orphan' FROM product_vectors ANTI JOIN products_catalog USING (product_id)
+"""

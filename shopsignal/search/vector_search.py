@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shopsignal.functions.vectors import has_direction, is_embedding, unit
 from shopsignal.operators.components import label_groups
 from shopsignal.operators.dense_search import nearest_others, similarity_links, similarity_topk
+from shopsignal.operators.joins import lookup
 from shopsignal.operators.kmeans import Clustering, cluster
 from shopsignal.operators.tiles import Tiling
+from shopsignal.session import materialize
 
 
 def usable_vectors(rows: DataFrame, key: str, role: str = "item") -> DataFrame:
@@ -43,6 +45,14 @@ def duplicate_listings(vectors: DataFrame, threshold: float = 0.98, tiling: Tili
     return label_groups(vectors.select("product_id"), links)
 
 
+def nearest_goods(searches: DataFrame, vectors: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
+    """``nearest_products`` with each group of ``duplicate_listings`` standing as its first listing."""
+    firsts = listings.where("product_id = group_id").select("product_id", F.col("group_size").alias("listings"))
+    goods = materialize(vectors.join(firsts, "product_id"))
+    hits = lookup(nearest_products(searches, goods, k), goods, "product_id")
+    return hits.select("query_id", "position", "product_id", "score", "listings")
+
+
 def style_groups(vectors: DataFrame, groups: int = 16) -> Clustering:
     """Cluster products by the direction of their vectors."""
     points = directed_vectors(vectors, "product_id", "product_id").withColumn("vector", unit(F.col("vector")))

@@ -77,6 +77,9 @@ FULLY_STATED = [
     (search.vector_topk, search_sql.VECTOR_HITS),
     (search.similar_products, search_sql.NEIGHBOURS_IN_CATEGORY),
     (search.duplicate_listing_groups, search_sql.LISTING_GROUPS),
+    (search.distinct_product_search, search_sql.NEAREST_DISTINCT_GOODS),
+    (search.search_vocabulary_gaps, search_sql.UNDESCRIBED_WORDS),
+    (search.product_embedding_gaps, search_sql.VECTOR_PROBLEMS),
     (assistant.request_customer_ids, assistant_sql.IDENTIFIED_REQUESTS),
     (assistant.profile_lookup, assistant_sql.REQUESTED_PROFILES),
     (assistant.customer_context, assistant_sql.CONTEXT_RECORDS),
@@ -90,6 +93,7 @@ FULLY_STATED = [
     (assistant.model_reply_extract, assistant_sql.EXTRACTED_REPLIES),
     (assistant.reply_rule_audit, assistant_sql.RULE_CHECKS),
     (assistant.offer_attribution, assistant_sql.CONVERSION_BY_DAY_AND_POSITION),
+    (assistant.stale_offer_report, assistant_sql.STALE_OFFERS_BY_DAY),
     (customers.customer_identity_groups, customers_sql.HOUSEHOLDS),
     (customers.category_audiences, customers_sql.CATEGORY_AUDIENCES),
     (customers.winback_audience, customers_sql.LAPSED_MEMBERS_BROWSING),
