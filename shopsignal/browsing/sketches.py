@@ -1,4 +1,4 @@
-"""Traffic statistics from fixed-size sketches: one pass, and a shuffle that doesn't grow with the events."""
+"""Traffic statistics from fixed-size sketches: one pass, in which only the sketches are shuffled."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Counters per field of the frequent-items sketch, whose counts are then off by under 0.03% of the rows.
 _TRACKED_VALUES = 10_000
+_MERGE_GROUPS = 512
 
 
 def daily_reach_summaries(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -62,9 +63,13 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.005)
     if bar < share / 2:
         raise ValueError(f"A share of {share} is too small to tell from the sketch's error.")
     values = rows.unpivot([], list(fields), "field", "value").where(F.col("value").isNotNull())
-    sketched = values.groupBy("field").agg(
-        F.expr(f"approx_top_k(value, {int(2 / bar)}, {_TRACKED_VALUES})").alias("top"),
-        F.count("*").alias("total_rows"),
+    # Two levels of merging, so that no one task receives a sketch from every input partition.
+    partial = values.groupBy("field", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+        F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"), F.count("*").alias("rows")
+    )
+    sketched = partial.groupBy("field").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {int(2 / bar)})").alias("top"),
+        F.sum("rows").alias("total_rows"),
     )
     found = sketched.select("field", F.inline("top").alias("value", "estimated_rows"), "total_rows")
     return found.where(F.col("estimated_rows") >= bar * F.col("total_rows"))

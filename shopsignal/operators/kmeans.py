@@ -38,7 +38,8 @@ def fit_kmeans(points: DataFrame, key: str, k: int, max_passes: int, seeding: st
         return None
     # Seeding draws per partition, so the layout is made to depend on the rows alone.
     layout = points.select(key, "vector").repartition(tasks, key).sortWithinPartitions(key)
-    estimator = KMeans(k=max(k, 2), maxIter=max_passes, tol=_SETTLED, initMode=seeding, seed=_SEED)
+    # The block solver, which MLlib would pick for dense vectors, fails with fewer distinct points than k.
+    estimator = KMeans(k=max(k, 2), maxIter=max_passes, tol=_SETTLED, initMode=seeding, seed=_SEED, solver="row")
     return estimator.setPredictionCol("cluster").fit(_with_features(layout))
 
 

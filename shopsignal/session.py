@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Events compress well, so even a few megabytes of them are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # A stream repeats the same plans, which between them generate more classes than Spark caches by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from shopsignal import schemas
 from shopsignal.functions.parsing import json_type, parse_json_object
@@ -13,6 +14,10 @@ from shopsignal.sources.versions import VersionedFolder
 EVENT_FILES = "clickstream_events*.jsonl"
 
 
+def _key(field: StructField) -> str:
+    return schemas.EVENT_FILE_NAMES.get(field.name, field.name)
+
+
 def stream_event_lines(spark: SparkSession, landing: str, pattern: str = EVENT_FILES) -> DataFrame:
     """A stream of ``(line_text, source_file)`` for the non-blank lines of a landing folder's event files."""
     lines = file_stream(spark).text(join_path(landing, pattern))
@@ -28,9 +33,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """
     document = F.col("_document")
     fields = {
-        field.name: F.try_variant_get(
-            document, f"$.{schemas.EVENT_FILE_NAMES.get(field.name, field.name)}", field.dataType.simpleString()
-        )
+        field.name: F.try_variant_get(document, f"$.{_key(field)}", field.dataType.simpleString())
         for field in schemas.EVENT
     }
     duration_type = json_type(document, "$.duration_seconds")
@@ -53,5 +56,6 @@ def export_jsonl(rows: DataFrame, folder: str) -> str:
 
 def read_exported_events(spark: SparkSession, path: str) -> DataFrame:
     """The events of an export, each with ``key_count``, the number of keys in its line."""
-    events = parse_event_lines(spark.read.text(path).toDF("line_text"))
-    return events.select(*schemas.EVENT.names, F.size(F.json_object_keys("line_text")).alias("key_count"))
+    objects = spark.read.text(path).select(F.from_json("value", "map<string, string>").alias("fields"))
+    fields = (F.col("fields")[_key(field)].cast(field.dataType).alias(field.name) for field in schemas.EVENT)
+    return objects.select(*fields, F.size("fields").alias("key_count"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopsignal.session import is_local, short_lived_steps
+from shopsignal.sources.files import FileSystem, join_path
 from shopsignal.sources.warehouse import Warehouse
 
 # Takes a micro-batch and the stored table (None before its first write), and returns the rows to write.
@@ -24,6 +25,15 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BEFORE_FIRST_BATCH = -1
+
+
+class CheckpointMismatch(RuntimeError):
+    """A table and its stream's checkpoint disagree, so going on would lose or repeat rows."""
+
+    def __init__(self, table: str) -> None:
+        super().__init__(f"{table} or its checkpoint was changed from outside; restore it, or rebuild the table.")
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -99,12 +109,15 @@ def for_each_batch(
             handle(batch, number)
 
     def create_if_never_fed() -> None:
-        if not warehouse.exists(table) or warehouse.properties(table).get("source", "") != source:
-            handle(warehouse.spark.createDataFrame([], stream.schema), -1)
+        if warehouse.exists(table) and warehouse.properties(table).get("source", "") == source:
+            return
+        if any(FileSystem(warehouse.spark, checkpoint).glob(join_path(checkpoint, "commits", "*"))):
+            raise CheckpointMismatch(table)
+        handle(warehouse.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
-    writer = writer.option("checkpointLocation", warehouse.checkpoint(table, source))
-    return StreamJob(warehouse, table, writer, create_if_never_fed)
+    checkpoint = warehouse.checkpoint(table, source)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    return StreamJob(warehouse, table, writer.foreachBatch(handle_and_tidy), create_if_never_fed)
 
 
 def write_once(
@@ -118,13 +131,14 @@ def write_once(
     def handle(batch: DataFrame, number: int) -> None:
         recorded = warehouse.properties(table)
         continues = recorded.get("source") == source
-        if not continues or number > recorded["batch"]:
+        last = recorded["batch"] if continues else _BEFORE_FIRST_BATCH
+        if number in (last + 1, _BEFORE_FIRST_BATCH):
             write(table, update(batch, warehouse.read(table) if continues else None), source=source, batch=number)
-        elif number == recorded["batch"]:
+        elif number == last:
             # Stateful operators only save their state when their batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"The checkpoint of {table} is behind the table; restore it or use a new table.")
+            raise CheckpointMismatch(table)
 
     return handle
 

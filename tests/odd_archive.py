@@ -121,7 +121,7 @@ def _profiles(draw: random.Random) -> list[tuple]:
 
 def _vector(draw: random.Random) -> list[float | None] | None:
     if draw.random() < 0.2:
-        return draw.choice([None, [], [1.0] * 32, [0.0] * 64, [0.0] * 64, [math.nan] * 64, [math.inf] * 64, [None] * 64])
+        return draw.choice([None, [], [1.0] * 32, *([value] * 64 for value in (0.0, 0.0, math.nan, math.inf, None))])
     # Neighbouring angles are near copies, so they form chains whose ends aren't alike.
     angle, length = draw.randrange(24) * 0.17, draw.choice([1.0, 4.0])
     return [length * math.cos(angle), length * math.sin(angle)] + [0.0] * 62

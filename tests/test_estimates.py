@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 
 from shopsignal.browsing import queries as browsing
+from shopsignal.browsing.sketches import heavy_hitters
 from shopsignal.browsing.sql import EXACT_SHOPPER_REACH, EXACT_VALUE_COUNTS
 from shopsignal.customers import queries as customers
 from shopsignal.customers.lookalikes import lookalike_customers
 from shopsignal.customers.segments import customer_segments
 from shopsignal.customers.sql import ALL_CUSTOMER_OVERLAPS
+from shopsignal.operators.kmeans import cluster
 from shopsignal.search import queries as search
 from shopsignal.search.sql import USABLE_PRODUCT_VECTORS
 from shopsignal.sources.archive import Archive
@@ -50,6 +52,13 @@ def test_heavy_hitters(spark, data_dir):
     assert ((both.estimated_rows - both.true_rows).abs() <= 0.001 * both.total_rows)[listed].all()
 
 
+def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark):
+    value = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 251 = 1 THEN 'light' ELSE string(id) END AS value"
+    (found,) = heavy_hitters(spark.range(0, 600_000, numPartitions=12).selectExpr(value), ["value"]).collect()
+    assert (found.value, found.total_rows) == ("heavy", 600_000)
+    assert abs(found.estimated_rows - 3000) <= 600
+
+
 def checked_share_of_best(found: pd.DataFrame, data_dir: str) -> float:
     exact = frame(run_sql(data_dir, ALL_CUSTOMER_OVERLAPS))
     assert len(found.merge(exact, validate="one_to_one")) == len(found)
@@ -118,6 +127,14 @@ def test_customer_segments(spark, data_dir):
         assert centres.loc[segment, lead] == pytest.approx(centres.loc[segment].max())
 
 
+@pytest.mark.parametrize("distinct", [1, 3])
+def test_clustering_fewer_distinct_points_than_groups(spark, distinct):
+    rows = [(number, [1.0 + number % distinct, 1.0]) for number in range(12)]
+    members, centres = cluster(spark.createDataFrame(rows, "id int, vector array<double>"), "id", 8)
+    assert centres.count() == distinct
+    assert_same_rows(members.select("distance", "cluster_size"), [(0.0, 12 // distinct)] * 12)
+
+
 def test_segments_do_not_depend_on_partitioning(spark, sample_dir):
     events = Archive(spark, sample_dir).raw_events()
     assert_same_rows(customer_segments(events.repartition(7)), customer_segments(events))

@@ -34,7 +34,8 @@ def test_a_hot_key_is_spread_over_slices(rows):
 @pytest.mark.parametrize("how", [ordered.SUM, ordered.MAX], ids=["sum", "max"])
 @pytest.mark.parametrize("direction", [F.asc, F.desc])
 def test_running(rows, how, direction):
-    expected = rows.withColumn("value", how.aggregate("value").over(Window.partitionBy("key").orderBy(direction("time"))))
+    so_far = Window.partitionBy("key").orderBy(direction("time"))
+    expected = rows.withColumn("value", how.aggregate("value").over(so_far))
     assert_same_rows(ordered.running(rows, ["key"], [direction("time")], ["value"], how), expected)
 
 
@@ -58,5 +59,6 @@ def test_as_of_join_includes_facts_at_the_same_time(spark, rows, how, fold):
         values = [fact.value for fact in known if fact.key == key and fact.time <= time]
         return fold(values) if values else None
 
-    joined = ordered.as_of_join(spark.createDataFrame(probes, "n int, key string, time int"), facts, ["key"], "time", how)
+    asked = spark.createDataFrame(probes, "n int, key string, time int")
+    joined = ordered.as_of_join(asked, facts, ["key"], "time", how)
     assert_same_rows(joined, [(n, key, time, expected(key, time)) for n, key, time in probes])

@@ -7,12 +7,13 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shopsignal import cli, tables
 from shopsignal.catalog.history import published_changes
 from shopsignal.plans.refresh import refresh_interest
 from shopsignal.plans.scheduled import run_scheduled_job
-from shopsignal.streaming.jobs import StreamJob
+from shopsignal.streaming.jobs import CheckpointMismatch, StreamJob
 from tests.helpers import assert_same_rows, at, rows_of
 
 PRODUCTS = """\
@@ -138,6 +139,16 @@ def test_future_dated_events_count_but_are_stored_apart(spark, warehouse, landin
         assert rows_of(silver.groupBy("clock_ahead").count()) == [(False, 4), (True, 1)]
 
 
+def test_a_gold_table_replaced_from_outside_is_noticed_until_a_full_refresh(warehouse, landing):
+    warehouse.replace(tables.GOLD_INTEREST, refresh_interest(warehouse, landing))
+    with pytest.raises(CheckpointMismatch):
+        refresh_interest(warehouse, landing)
+    land_later_events(landing)
+    with pytest.raises(StreamingQueryException, match="changed from outside"):
+        refresh_interest(warehouse, landing)
+    assert_same_rows(refresh_interest(warehouse, landing, full_refresh=True), RANKED)
+
+
 def test_a_missing_product_file_stops_the_job(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh_interest(warehouse, tmp_path)

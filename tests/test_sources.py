@@ -89,7 +89,7 @@ def test_types_are_inferred_without_a_schema(spark, sample_dir):
 
 
 def test_other_programs_can_read_a_csv_export(spark, tmp_path):
-    rows = spark.createDataFrame([(' O"Neil, \\ Jr\n', date(2024, 1, 2), None, "x")], "a string, b date, c int, d string")
+    rows = spark.createDataFrame([(' O"Neil, \\ Jr\n', date(2024, 1, 2), None, 0)], "a string, b date, c int, d int")
     path = csv_files.export_csv(rows.coalesce(1), tmp_path, ["b", "a", "c"])
     (part,) = Path(path).glob("part-*")
     with part.open(newline="") as file:

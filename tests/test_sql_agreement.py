@@ -118,11 +118,15 @@ def _cases(pairs):
     return [pytest.param(query, sql, id=query.__name__) for query, sql in pairs]
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture
 def archive_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+on_every_archive = pytest.mark.parametrize("archive_dir", ["sample", "odd", "empty"], indirect=True)
+
+
+@on_every_archive
 @pytest.mark.parametrize(("query", "sql"), _cases(FULLY_STATED))
 def test_whole_result(spark, archive_dir, query, sql):
     expected, actual = run_sql(archive_dir, sql), query(spark, archive_dir)
@@ -130,6 +134,7 @@ def test_whole_result(spark, archive_dir, query, sql):
     assert_same_rows(actual, expected)
 
 
+@on_every_archive
 @pytest.mark.parametrize(("query", "sql"), _cases(PARTLY_STATED))
 def test_fixed_columns(spark, archive_dir, query, sql):
     expected = run_sql(archive_dir, sql)
