@@ -21,19 +21,21 @@ from shopsignal.operators.joins import lookup
 from shopsignal.operators.tiles import (
     NO_FLOOR,
     SCORE_STEP,
+    Measured,
     Tiling,
     best_hits,
     hit_schema,
-    match_broadcast,
-    match_tiled,
+    match,
     measure,
-    raise_floors,
     rank_hits,
+    with_floors,
 )
 from shopsignal.operators.topk import top_per_key
-from shopsignal.session import materialize
+from shopsignal.session import materialize, spread
 
+_VECTOR = ("tokens", "counts", "norm")
 _FILLER_CELL = -1
+_FIRST_CELLS = 4
 
 
 def _entries(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -50,11 +52,12 @@ def _postings_kernel(items: pa.Table) -> Callable[[pa.Table], Iterator[pa.Table]
     codes = to_numpy(pc.index_in(tokens, vocabulary))
     by_token = np.argsort(codes, kind="stable")
     columns, weights = columns[by_token], weights[by_token]
-    starts = np.searchsorted(codes[by_token], np.arange(len(vocabulary) + 2))
+    starts = np.searchsorted(codes[by_token], np.arange(len(vocabulary) + 1))
 
     def answer(queries: pa.Table) -> Iterator[pa.Table]:
-        rows, asked, emphasis = _entries(queries)
-        asked = to_numpy(pc.index_in(asked, vocabulary).fill_null(len(vocabulary)))
+        rows, words, emphasis = _entries(queries)
+        asked = to_numpy(pc.index_in(words, vocabulary).fill_null(-1))
+        rows, asked, emphasis = rows[asked >= 0], asked[asked >= 0], emphasis[asked >= 0]
         for chunk in row_chunks(len(queries), len(items)):
             scores = np.zeros((chunk.stop - chunk.start, len(items)))
             for entry in range(*np.searchsorted(rows, [chunk.start, chunk.stop])):
@@ -80,49 +83,55 @@ def _contenders(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     demand = queries.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("asks"))
     entries = F.sort_array(F.collect_list(F.struct("count", "asks", "token")), asc=False)
     reduced = (
-        lookup(_postings(items, "item"), demand, "token", how="inner")
+        lookup(_postings(items, "item"), materialize(demand), "token", how="inner")
         .groupBy("item", "norm")
         .agg(entries["token"].alias("tokens"), entries["count"].alias("counts"))
     )
     return top_per_key(reduced, ["tokens", "counts", "norm"], ["item"], k).drop("position")
 
 
-def _search_by_cells(queries: DataFrame, items: DataFrame, k: int, tiling: Tiling) -> DataFrame:
-    """Search each query's most promising cell first, then only the cells that could beat its result.
+def _measure(items: DataFrame) -> Measured:
+    return measure(items, F.octet_length(F.array_join("tokens", "")) + 16 * F.size("tokens"))
 
-    A cell is a run of similar items. No item in it can score more than the query's tokens do with the
-    cell's greatest weight for each (the block-max bound of Ding and Suel, 2011).
-    """
-    schema = hit_schema(queries, items)
-    queries = materialize(queries)
-    contenders = materialize(_contenders(queries, items, k))
-    cells = max(1, math.ceil(contenders.count() / tiling.items_per_tile))
-    runs = contenders.repartitionByRange(cells, "tokens", "item").withColumn("cell", F.spark_partition_id())
-    # A query with too few matches is filled up with the least ids, which score 0.
-    fillers = items.orderBy("item").limit(k).withColumn("cell", F.lit(_FILLER_CELL))
-    placed = materialize(runs.unionByName(fillers))
-
-    weight = F.col("count") / F.col("norm")
-    peaks = _postings(placed, "cell").where(F.col("cell") != _FILLER_CELL).groupBy("cell", "token")
-    bounds = materialize(
-        lookup(_postings(queries, "query"), peaks.agg(F.max(weight).alias("peak")), "token", how="inner")
-        .groupBy("query", "cell")
-        .agg(F.sum(weight * F.col("peak")).alias("bound"))
-        .union(queries.select("query", F.lit(_FILLER_CELL), F.lit(0.0)))
-    )
 
-    def visit(visits: DataFrame) -> DataFrame:
-        return match_tiled(visits, placed, _postings_kernel, schema, tiling)
+def _visit(visits: DataFrame, items: Measured, depth: int, tiling: Tiling) -> DataFrame:
+    asked = visits.select("query", *_VECTOR, "cell", "floor", F.lit(depth).alias("depth"))
+    return match(asked, items, _postings_kernel, hit_schema(asked, items.rows), tiling)
 
-    homes = bounds.groupBy("query").agg(F.max_by("cell", "bound").alias("cell"))
-    at_home = materialize(queries.join(homes, "query"))
-    home_hits = materialize(visit(at_home))
-    travelling = (
-        raise_floors(at_home.withColumnRenamed("cell", "home"), home_hits)
-        .join(bounds, "query")
-        .where((F.col("cell") != F.col("home")) & (F.col("bound") >= F.col("floor") - SCORE_STEP))
-    )
-    return home_hits.union(visit(materialize(travelling))).dropDuplicates(["query", "item"])
+
+def _peaks(placed: DataFrame) -> DataFrame:
+    """Each cell as an item that has, for every token, the greatest weight of any item in the cell."""
+    peaks = _postings(placed, "cell").groupBy("cell", "token").agg(F.max(F.col("count") / F.col("norm")).alias("peak"))
+    entries = F.collect_list(F.struct("token", "peak"))
+    vectors = peaks.groupBy("cell").agg(entries["token"], entries["peak"], F.lit(1.0))
+    return vectors.toDF("item", *_VECTOR).withColumn("cell", F.lit(0))
+
+
+def _search_by_cells(queries: DataFrame, items: DataFrame, k: int, tiling: Tiling) -> DataFrame:
+    """Search each query's most promising cells first, then only the cells that could beat their result.
+
+    A cell is a run of similar items, none of which can outscore the cell's ``_peaks`` (the block-max bound of
+    Ding and Suel, 2011). So finding the cells to visit is itself a search, over far fewer vectors.
+    """
+    queries, items = materialize(queries), materialize(spread(items, "item"))
+    # A query with too few matches is filled up with the least ids, so every query visits those.
+    fillers = materialize(items.orderBy("item").limit(k).withColumn("cell", F.lit(_FILLER_CELL)))
+    contenders = materialize(_contenders(queries, items, k).join(fillers, "item", "left_anti"))
+    count = contenders.count()
+    runs = contenders.repartitionByRange(1 + max(math.isqrt(count), count // tiling.items_per_tile), "tokens", "item")
+    runs = materialize(spread(runs.withColumn("cell", F.spark_partition_id()), "cell"))
+    placed, peaks = _measure(runs.unionByName(fillers)), _measure(materialize(_peaks(runs)))
+
+    def cells_for(asking: DataFrame, depth: int) -> DataFrame:
+        above_zero = asking.withColumn("floor", F.greatest(F.col("floor") - SCORE_STEP, F.lit(SCORE_STEP)))
+        return _visit(above_zero, peaks, depth, tiling).select("query", F.col("item").alias("cell"))
+
+    first = materialize(cells_for(queries, _FIRST_CELLS).union(queries.select("query", F.lit(_FILLER_CELL))))
+    found = materialize(rank_hits(_visit(queries.drop("cell").join(first, "query"), placed, k, tiling), k))
+    raised = materialize(with_floors(queries, found.where(F.col("position") == k)))
+    rest = materialize(cells_for(raised, peaks.count).join(first, ["query", "cell"], "left_anti"))
+    better = _visit(raised.drop("cell").join(rest, "query"), placed, k, tiling)
+    return found.unionByName(better, allowMissingColumns=True)
 
 
 def sparse_topk(queries: DataFrame, items: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
@@ -130,13 +139,8 @@ def sparse_topk(queries: DataFrame, items: DataFrame, k: int, tiling: Tiling = T
 
     Hits are ordered by score rounded to six decimals, then by item id; items scoring 0 are not left out.
     """
-    queries = queries.select(
-        "query", "tokens", "counts", "norm", F.lit(k).alias("depth"), F.lit(NO_FLOOR).alias("floor")
-    )
-    items = items.select("item", "tokens", "counts", "norm")
-    _, size = measure(items, F.octet_length(F.array_join("tokens", "")) + 8 * F.size("tokens"))
-    if size > tiling.broadcast_bytes:
-        return rank_hits(_search_by_cells(queries, items, k, tiling), k)
-    queries, items = (side.withColumn("cell", F.lit(0)) for side in (queries, items))
-    hits = match_broadcast(queries, items, _postings_kernel, hit_schema(queries, items))
-    return rank_hits(hits, k)
+    queries = queries.select("query", *_VECTOR, F.lit(0).alias("cell"), F.lit(NO_FLOOR).alias("floor"))
+    whole = _measure(items.select("item", *_VECTOR, F.lit(0).alias("cell")))
+    if whole.count <= tiling.scan_items:
+        return rank_hits(_visit(queries, whole, k, tiling), k)
+    return rank_hits(_search_by_cells(queries, whole.rows, k, tiling), k)

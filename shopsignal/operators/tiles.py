@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,39 +37,58 @@ NO_FLOOR = float("-inf")
 
 @dataclass(frozen=True)
 class Tiling:
-    """Memory bounds of a search. They decide how the work is cut, never what it returns."""
+    """Limits that decide how a search is cut up, never what it returns.
 
+    Up to ``scan_items`` items are simply all scored. Beyond that it pays to sort them into cells to skip.
+    """
+
+    scan_items: int = 100_000
     broadcast_bytes: int = 128 << 20
     items_per_tile: int = 32_768
     queries_per_tile: int = 16_384
 
 
-def measure(items: DataFrame, row_bytes: Column) -> tuple[int, int]:
-    """The number of rows in ``items`` and their total size, given each row's size without its id."""
+class Measured(NamedTuple):
+    """Items with their number and their size in a task's memory."""
+
+    rows: DataFrame
+    count: int
+    bytes: int
+
+
+def measure(items: DataFrame, row_bytes: Column) -> Measured:
+    """Count and weigh ``items``, given each row's size without its id."""
     size = row_bytes.cast("long") + F.octet_length(F.col("item").cast("string")) + 16
     count, total = items.agg(F.count("*"), F.sum(size)).first()
-    return count, total or 0
+    return Measured(items, count, total or 0)
+
+
+def match(visits: DataFrame, items: Measured, kernel: Kernel, schema: T.StructType, tiling: Tiling) -> DataFrame:
+    """The kernel's output for every visit. Both sides may be read twice, so they should be cheap to compute."""
+    if items.bytes <= tiling.broadcast_bytes:
+        return _match_broadcast(visits, items.rows, kernel, schema)
+    return _match_tiled(visits, items.rows, kernel, schema, tiling)
 
 
-def match_broadcast(visits: DataFrame, items: DataFrame, kernel: Kernel, schema: T.StructType) -> DataFrame:
-    """Send all ``items`` to every task. The caller must have checked their size with ``measure``."""
+def _match_broadcast(visits: DataFrame, items: DataFrame, kernel: Kernel, schema: T.StructType) -> DataFrame:
     shared = visits.sparkSession.sparkContext.broadcast(items.toArrow())
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = {cell: kernel(part.sort_by("item")) for cell, part in split_by(shared.value, "cell").items()}
+        cells = split_by(shared.value, "cell")
+        prepared = lru_cache(maxsize=1)(lambda cell: kernel(cells[cell].sort_by("item")))
         for batch in batches:
             for cell, queries in split_by(pa.table(batch), "cell").items():
                 if cell in cells:
-                    for found in cells[cell](queries):
+                    for found in prepared(cell)(queries):
                         yield from found.to_batches()
 
-    return spread(visits, "query").mapInArrow(answer, schema)
+    return spread(visits, "query").sortWithinPartitions("cell").mapInArrow(answer, schema)
 
 
-def match_tiled(
+def _match_tiled(
     visits: DataFrame, items: DataFrame, kernel: Kernel, schema: T.StructType, tiling: Tiling
 ) -> DataFrame:
-    """Shuffle both sides into tiles. Each side is read twice, so both should be cheap to recompute."""
+    """Split each cell's items into racks and its queries into lanes; a tile is one rack with one lane."""
 
     def pieces(rows: DataFrame, per_piece: int, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / per_piece).alias(f"{name}s"))
@@ -138,9 +159,9 @@ def best_hits(scores: np.ndarray, queries: pa.Table, item_ids: pa.ChunkedArray)
     )
 
 
-def raise_floors(queries: DataFrame, hits: DataFrame) -> DataFrame:
-    """Set each query's ``floor`` to a score that ``depth`` of its ``hits`` are known to reach."""
-    floors = hits.where("is_last").groupBy("query").agg(F.max("score").alias("floor"))
+def with_floors(queries: DataFrame, last_hits: DataFrame) -> DataFrame:
+    """Set each query's ``floor`` to the best score among its hits that are known to be in the last place."""
+    floors = last_hits.groupBy("query").agg(F.max("score").alias("floor"))
     return queries.drop("floor").join(floors, "query", "left").fillna(NO_FLOOR, ["floor"])
 
 

@@ -21,7 +21,13 @@ from shopsignal.search.text_search import attach_hits
 from shopsignal.sources.archive import Archive
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql
 
-NO_BROADCAST = Tiling(broadcast_bytes=0, items_per_tile=12, queries_per_tile=60)
+NO_BROADCAST = Tiling(scan_items=0, broadcast_bytes=0, items_per_tile=12, queries_per_tile=60)
+LARGE_SCALE = {
+    "tiled cells": NO_BROADCAST,
+    "broadcast cells": Tiling(scan_items=0, items_per_tile=40),
+    "tiled scan": Tiling(broadcast_bytes=0, items_per_tile=25, queries_per_tile=150),
+}
+on_every_large_scale_path = pytest.mark.parametrize("tiling", LARGE_SCALE.values(), ids=LARGE_SCALE)
 
 PRODUCTS = [
     ("p_1", "Acme Wide Leg", "denim", "Wide Leg", "Acme", 59.9),
@@ -34,31 +40,36 @@ def catalog_of(spark, products):
     return product_catalog(spark.createDataFrame(products, schemas.PRODUCT))
 
 
-def test_tiled_vector_search_is_exact(spark, data_dir):
+@on_every_large_scale_path
+def test_vector_search_is_exact(spark, data_dir, tiling):
     archive = Archive(spark, data_dir)
-    hits = vector_search.nearest_products(archive.searches(), archive.product_vectors(), tiling=NO_BROADCAST)
+    hits = vector_search.nearest_products(archive.searches(), archive.product_vectors(), tiling=tiling)
     assert_same_rows(hits, run_sql(data_dir, sql.VECTOR_HITS))
 
 
-def test_tiled_search_within_categories_is_exact(spark, data_dir):
+@on_every_large_scale_path
+def test_search_within_categories_is_exact(spark, data_dir, tiling):
     archive = Archive(spark, data_dir)
-    hits = vector_search.similar_products(archive.product_vectors(), archive.products(), tiling=NO_BROADCAST)
+    hits = vector_search.similar_products(archive.product_vectors(), archive.products(), tiling=tiling)
     assert_same_rows(hits, run_sql(data_dir, sql.NEIGHBOURS_IN_CATEGORY))
 
 
-def test_tiled_search_with_exclusions_is_exact(spark, data_dir):
+@on_every_large_scale_path
+def test_search_with_exclusions_is_exact(spark, data_dir, tiling):
     archive, activity = Archive(spark, data_dir), recent_activity(spark, data_dir)
-    hits = taste_recommendations(activity, archive.product_vectors(), archive.products(), tiling=NO_BROADCAST)
+    hits = taste_recommendations(activity, archive.product_vectors(), archive.products(), tiling=tiling)
     assert_same_rows(hits, run_sql(data_dir, NEAREST_TO_TASTE))
 
 
-def test_tiled_grouping_misses_no_link(spark, data_dir):
-    groups = vector_search.duplicate_listings(Archive(spark, data_dir).product_vectors(), tiling=NO_BROADCAST)
+@on_every_large_scale_path
+def test_grouping_misses_no_link(spark, data_dir, tiling):
+    groups = vector_search.duplicate_listings(Archive(spark, data_dir).product_vectors(), tiling=tiling)
     assert_same_rows(groups, run_sql(data_dir, sql.LISTING_GROUPS))
 
 
-def test_tiled_text_search_is_exact(spark, data_dir):
-    hits = queries.product_search(spark, data_dir, TokenCounts(NO_BROADCAST))
+@on_every_large_scale_path
+def test_text_search_is_exact(spark, data_dir, tiling):
+    hits = queries.product_search(spark, data_dir, TokenCounts(tiling))
     assert_same_rows(hits, run_sql(data_dir, sql.TEXT_HITS))
 
 
