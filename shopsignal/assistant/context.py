@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal import tables
-from shopsignal.browsing.activity import ACTIVITY_FIELDS, RECENT, freshest_values, recent_activity
-from shopsignal.browsing.enrichment import enrich_clickstream
+from shopsignal.browsing.activity import ACTIVITY_FIELDS, RECENT, enrich_recent, freshest_values, recent_activity
 from shopsignal.customers.profiles import current_profiles
 from shopsignal.functions.chat import CUSTOMER_ID_PATTERN, extract_customer_id, last_message
 from shopsignal.functions.text import join_text
@@ -44,7 +43,7 @@ class ShopperTables:
     @classmethod
     def browsing_in(cls, archive: Archive, as_of: datetime) -> ShopperTables:
         """Interest and enriched events computed from an archive's raw events, without profiles."""
-        enriched = enrich_clickstream(archive.events(as_of - RECENT), archive.products())
+        enriched = enrich_recent(archive.events(as_of - RECENT), archive.products(), as_of)
         return cls(None, category_interest(archive.events()), enriched, as_of)
 
     @classmethod
@@ -52,16 +51,6 @@ class ShopperTables:
         """All three tables, computed from an archive."""
         return replace(cls.browsing_in(archive, as_of), profiles=archive.profiles())
 
-    def restricted_to(self, customers: DataFrame) -> ShopperTables:
-        """The same tables with only the rows of ``customers``."""
-        sources = {"profiles": self.profiles, "interest": self.interest, "enriched": self.enriched}
-        trimmed = {
-            name: lookup(rows, customers, "customer_id", how="left_semi")
-            for name, rows in sources.items()
-            if rows is not None
-        }
-        return replace(self, **trimmed)
-
 
 def identify(requests: DataFrame, pattern: str = CUSTOMER_ID_PATTERN) -> DataFrame:
     """One row per request, retries counting once: its last ``message`` and the ``customer_id`` named in it."""
@@ -94,9 +83,14 @@ def customer_context(customers: DataFrame, sources: ShopperTables) -> DataFrame:
 
 
 def context_of_askers(identified: DataFrame, sources: ShopperTables) -> DataFrame:
-    """``customer_context`` for just the customers that the requests name."""
+    """``customer_context`` for just the customers that the requests name.
+
+    Events and profiles aren't trimmed to them first: that would shuffle a busy account's rows before their cut.
+    """
     askers = identified.select("customer_id").dropna().distinct()
-    return customer_context(askers, sources.restricted_to(askers))
+    if sources.interest is not None:
+        sources = replace(sources, interest=sources.interest.join(askers, "customer_id", "left_semi"))
+    return customer_context(askers, sources)
 
 
 def attach_context(identified: DataFrame, context: DataFrame) -> DataFrame:

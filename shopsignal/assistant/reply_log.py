@@ -16,6 +16,7 @@ from shopsignal.functions.text import has_text
 from shopsignal.functions.times import seconds_between, utc_day
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordered import MAX, as_of_join
+from shopsignal.session import materialize
 
 OFFER_KEY = ("customer_id", "product_id")
 
@@ -43,9 +44,9 @@ def offer_attribution(replies: DataFrame, events: DataFrame, window: timedelta =
     facts = shown.select(
         *OFFER_KEY, F.col("served_at").alias("time"), F.struct("served_at", "reply_id", "position").alias("offer")
     )
-    carts = lookup(cart_additions(events), shown.select(*OFFER_KEY).distinct(), *OFFER_KEY, how="left_semi")
+    carts = lookup(cart_additions(events).distinct(), shown.select(*OFFER_KEY).distinct(), *OFFER_KEY, how="inner")
     credited = (
-        as_of_join(carts.distinct().withColumnRenamed("carted_at", "time"), facts, OFFER_KEY, "time", MAX)
+        as_of_join(carts.withColumnRenamed("carted_at", "time"), facts, OFFER_KEY, "time", MAX)
         .where(seconds_between(F.col("offer.served_at"), F.col("time")) <= window.total_seconds())
         .groupBy("offer.reply_id", "offer.position")
         .agg(F.count("*").alias("carts"))
@@ -77,15 +78,16 @@ def audit_replies(replies: DataFrame, products: DataFrame, profiles: DataFrame)
 
     A check is null where the profile gives nothing to look for.
     """
-    calls = replies.dropDuplicates(["reply_id"])
+    extracted = extract_replies(replies.dropDuplicates(["reply_id"]))
+    calls = materialize(extracted.select("reply_id", "customer_id", "offered", "reply")).dropna(subset="reply")
     names = products.select("product_id", "product_name").where(has_text(F.col("product_name")))
-    offered = replies.select("reply_id", F.explode("offered").alias("product_id"))
+    offered = calls.select("reply_id", F.explode("offered").alias("product_id"))
     offered_names = (
         lookup(offered, names, "product_id", how="inner")
         .groupBy("reply_id")
         .agg(F.collect_set("product_name").alias("names"))
     )
-    answered = extract_replies(calls).where(F.col("reply").isNotNull()).join(offered_names, "reply_id", "left")
+    answered = calls.join(offered_names, "reply_id", "left")
 
     def mentions(field: str) -> Column:
         return F.col("reply").contains(F.nullif(F.trim(field), F.lit("")))

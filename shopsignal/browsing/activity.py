@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.browsing.enrichment import enrich_clickstream
 from shopsignal.functions.text import has_text
 from shopsignal.functions.times import instant
 from shopsignal.operators.topk import ascending, collect_ranked, top_per_key
@@ -53,6 +54,11 @@ def recent_activity(
     return newest.select("customer_id", "position", *ACTIVITY_FIELDS)
 
 
+def enrich_recent(events: DataFrame, products: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Just the enriched events that ``recent_activity`` needs. Cutting first keeps busy accounts out of the join."""
+    return enrich_clickstream(newest_events(filter_recent(events, as_of)), products)
+
+
 def freshest_values(activity: Column, field: str, events: int = FRESHEST_EVENTS, n: int = 5) -> Column:
     """Up to ``n`` distinct non-empty values of ``field`` in the first ``events`` records, newest first."""
     values = F.filter(F.slice(activity[field], 1, events), has_text)

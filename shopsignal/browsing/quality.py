@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ def faulty_events(events: DataFrame, products: DataFrame, profiles: DataFrame) -
     repeated = events.groupBy("event_id").agg(F.count("*").alias("copies")).where("copies > 1")
     checked = lookup(lookup(lookup(events, members, "customer_id"), listed, "product_id"), repeated, "event_id")
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in _rules().items())))
-    return checked.select(*LANDED_EVENT.names, broken.alias("broken_rules")).where(F.size("broken_rules") > 0)
+    return checked.where(reduce(or_, _rules().values())).select(*LANDED_EVENT.names, broken.alias("broken_rules"))
 
 
 def fault_report(events: DataFrame, faulty: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def enrich_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_activity(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each customer's twenty newest events of the last 48 hours, with product details."""
     archive = Archive(spark, data_dir)
-    enriched = enrichment.enrich_clickstream(archive.events(as_of - activity.RECENT), archive.products())
+    enriched = activity.enrich_recent(archive.events(as_of - activity.RECENT), archive.products(), as_of)
     return activity.recent_activity(enriched, as_of)
 
 

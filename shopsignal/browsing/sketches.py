@@ -1,4 +1,4 @@
-"""Traffic statistics from fixed-size sketches: one pass, in which only the sketches are shuffled."""
+"""Traffic statistics from fixed-size sketches: one pass over the events, in bounded memory."""
 
 from __future__ import annotations
 
@@ -24,11 +24,12 @@ _MERGE_GROUPS = 512
 def daily_reach_summaries(events: DataFrame, products: DataFrame) -> DataFrame:
     """Per brand and day, the number of signed-in events and a mergeable ``sketch`` of their shoppers."""
     brands = products.select("product_id", "brand").dropna()
-    branded = lookup(events.dropna(subset=["customer_id", "event_timestamp"]), brands, "product_id", how="inner")
+    day = utc_day(F.col("event_timestamp")).alias("event_day")
+    sightings = events.groupBy("product_id", "customer_id", day).count().dropna()
     # Ids are hashed first because the sketch would skip an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _REACH_PRECISION)
-    days = branded.groupBy("brand", utc_day(F.col("event_timestamp")).alias("event_day"))
-    return days.agg(F.count("*").alias("event_count"), sketch.alias("sketch"))
+    days = lookup(sightings, brands, "product_id", how="inner").groupBy("brand", "event_day")
+    return days.agg(F.sum("count").alias("event_count"), sketch.alias("sketch"))
 
 
 def shopper_reach(summaries: DataFrame) -> DataFrame:

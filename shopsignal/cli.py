@@ -99,8 +99,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from ``spark-submit`` or from Spark's own configuration."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, function in archive_queries().items():
-            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in archive_queries().items()}
+        print("\n".join(f"{name:32}{summary}" for name, summary in summaries.items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shopsignal").setLevel(logging.INFO)

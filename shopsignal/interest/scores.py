@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.intent import as_score, intent_points, intent_score, total_intent
+from shopsignal.functions.intent import as_score, intent_points, intent_score
 from shopsignal.functions.text import has_text
 from shopsignal.functions.times import fading
 from shopsignal.operators.joins import lookup
@@ -86,12 +86,21 @@ def decayed_interest(events: DataFrame, as_of: datetime, half_life_hours: float
 def brand_affinity(events: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """Every customer's ``n`` favourite brands by total intent, with the mean price that they looked at."""
     branded = products.select("product_id", "brand", "price").where(has_text(F.col("brand")))
-    seen = lookup(events.where(F.col("customer_id").isNotNull()), branded, "product_id", how="inner")
-    affinities = seen.groupBy("customer_id", "brand").agg(
-        total_intent().alias("affinity"),
-        F.count("*").alias("event_count"),
-        F.count_distinct("product_id").alias("products"),
-        F.avg("price").alias("mean_price"),
+    seen = (
+        events.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum(intent_points()).alias("points"), F.count("*").alias("events"))
+    )
+    price, count = F.col("price"), F.col("events")
+    affinities = (
+        lookup(seen, branded, "product_id", how="inner")
+        .groupBy("customer_id", "brand")
+        .agg(
+            as_score(F.sum("points")).alias("affinity"),
+            F.sum(count).alias("event_count"),
+            F.count("*").alias("products"),
+            F.try_divide(F.sum(price * count), F.sum(F.when(price.isNotNull(), count))).alias("mean_price"),
+        )
     )
     top = top_per_key(affinities, ["customer_id"], [F.desc_nulls_last("affinity"), "brand"], n)
     return top.select("customer_id", "position", *affinities.columns[1:])

@@ -37,10 +37,10 @@ def _counters() -> Column:
 def _with_features(shown: DataFrame, events: DataFrame) -> DataFrame:
     counter = ("feature", "subject")
     probes = shown.select("reply_id", "position", F.col("served_at").alias("time"), _counters())
-    facts = events.select(F.col("landed_at").alias("time"), _counters(), F.lit(1).alias("known"))
+    facts = events.select(F.col("landed_at").alias("time"), _counters()).groupBy(*counter, "time").count()
     relevant = lookup(facts, probes.select(*counter).distinct(), *counter, how="left_semi")
     counts = as_of_join(probes, relevant, counter, "time").groupBy("reply_id", "position")
-    features = (F.sum(F.when(F.col("feature") == name, F.col("known"))).alias(name) for name in _FAMILIARITY)
+    features = (F.sum(F.when(F.col("feature") == name, F.col("count"))).alias(name) for name in _FAMILIARITY)
     return shown.join(counts.agg(*features), ["reply_id", "position"])
 
 
@@ -48,8 +48,8 @@ def _with_outcomes(shown: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``opened``: whether the last event for the product by the window's end falls inside the window."""
     window_end = F.timestamp_micros(F.unix_micros("served_at") + OPENING_WINDOW // timedelta(microseconds=1))
     time = F.col("event_timestamp")
-    relevant = lookup(events, shown.select(*OFFER_KEY).distinct(), *OFFER_KEY, how="left_semi")
-    facts = relevant.select(*OFFER_KEY, time.alias("time"), time.alias("last_seen"))
+    sightings = events.select(*OFFER_KEY, time.alias("time"), time.alias("last_seen")).distinct()
+    facts = lookup(sightings, shown.select(*OFFER_KEY).distinct(), *OFFER_KEY, how="left_semi")
     seen = as_of_join(shown.withColumn("time", window_end), facts, OFFER_KEY, "time", MAX)
     return seen.withColumn("opened", F.coalesce(F.col("last_seen") >= F.col("served_at"), F.lit(False)))
 

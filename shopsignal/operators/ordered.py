@@ -36,6 +36,12 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return materialize(ranged).withColumn(_KEY, F.struct(*keys))
 
 
+def _at_cuts(sliced: DataFrame) -> DataFrame:
+    """The rows of the keys that end a slice, one key per slice. No other key can go on in the next."""
+    last_keys = sliced.groupBy(_SLICE).agg(F.max(_KEY).alias(_KEY))
+    return sliced.join(F.broadcast(last_keys), _KEY, "left_semi")
+
+
 def _with_borders(sliced: DataFrame, borders: DataFrame) -> DataFrame:
     # Only one key can straddle each cut, so ``borders`` has fewer rows than there are shuffle partitions.
     return sliced.join(F.broadcast(borders.select(_KEY, _SLICE, _BORDER)), [_KEY, _SLICE], "left")
@@ -52,7 +58,8 @@ def running(
     earlier = Window.partitionBy(_KEY).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(how.aggregate(name).over(earlier).alias(name) for name in columns))
     borders = (
-        sliced.groupBy(_KEY, _SLICE)
+        _at_cuts(sliced)
+        .groupBy(_KEY, _SLICE)
         .agg(*(how.aggregate(name).alias(name) for name in columns))
         .withColumn(_BORDER, F.when(F.count("*").over(earlier) > 0, carried))
         .where(F.col(_BORDER).isNotNull())
@@ -74,11 +81,11 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column
     """
     sliced = _in_slices(rows, keys, order)
     borders = (
-        sliced.groupBy(*keys, _SLICE)
+        _at_cuts(sliced)
+        .groupBy(_KEY, _SLICE)
         .agg(F.min_by(F.struct(column), F.struct(*order)).alias(_BORDER))
-        .withColumn(_BORDER, F.lead(_BORDER).over(Window.partitionBy(*keys).orderBy(_SLICE)))
+        .withColumn(_BORDER, F.lead(_BORDER).over(Window.partitionBy(_KEY).orderBy(_SLICE)))
         .where(F.col(_BORDER).isNotNull())
-        .withColumn(_KEY, F.struct(*keys))
     )
     in_slice = F.lead(F.struct(column)).over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
     following = F.coalesce(in_slice, F.col(_BORDER))[column]

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from shopsignal import schemas
 from shopsignal.functions.parsing import parse_field
-from shopsignal.sources.files import FileSystem, file_stream, join_path, source_file_name
+from shopsignal.sources.files import FileSystem, escape_glob, file_stream, join_path, source_file_name
 from shopsignal.sources.versions import VersionedFolder
 
 # Names in the landing folder. Each may be a file, or a folder of part files as Spark writes them.
@@ -50,11 +50,12 @@ def read_csv(
     file means no rows. ``multiline`` allows line breaks inside quotes, but then files cannot be split.
     """
     reader = spark.read.options(**_read_options(multiline))
+    paths = [escape_glob(path) for path in FileSystem(spark, pattern).glob(pattern)]
     if schema is None:
-        return reader.csv(pattern, inferSchema=True)
-    if not any(FileSystem(spark, pattern).glob(pattern)):
+        return reader.csv(paths or pattern, inferSchema=True)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return reader.schema(_as_text(schema)).csv(pattern).select(_typed(schema))
+    return reader.schema(_as_text(schema)).csv(paths).select(_typed(schema))
 
 
 def load_products(

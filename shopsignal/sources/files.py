@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -10,20 +11,32 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 def join_path(folder: str, *names: str) -> str:
     """A path inside ``folder``, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", path)
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that also takes files copied in with an old date, which Spark skips by default."""
     return spark.readStream.option("maxFileAge", "36500d")
 
 
 def source_file_name() -> Column:
-    """The name, without folders, of the file that a row was read from."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name, without folders, of the file that a stream's row was read from.
+
+    A name with a glob character fails the batch, because Spark would read the batch's other files twice.
+    """
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    refusal = F.concat(F.lit("Rename "), name, F.lit(" without glob characters, then rebuild the table."))
+    return F.when(name.rlike(_GLOB_CHARACTER), F.raise_error(refusal)).otherwise(name)
 
 
 class FileSystem:

@@ -110,8 +110,10 @@ def track_suggestions(warehouse: Warehouse, events: DataFrame, suggestions: Data
         return first_per_key(anchors, ["session_id"], prefer=[F.desc("anchor_at")])
 
     def suggested(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        looks = with_event_timestamp(batch).select(
-            "session_id", F.col("product_id").alias("anchor_id"), F.col("event_timestamp").alias("anchor_at")
+        looks = (
+            with_event_timestamp(batch)
+            .groupBy("session_id", F.col("product_id").alias("anchor_id"))
+            .agg(F.max("event_timestamp").alias("anchor_at"))
         )
         usable = lookup(looks.dropna(), suggestions, "anchor_id", how="left_semi")
         anchors = latest(_with_stored(latest(usable), stored, "session_id"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +61,17 @@ def sync_with_uploads(warehouse: Warehouse, uploads: DataFrame, embedder: Embedd
     return for_each_batch(warehouse, tables.PRODUCT_INDEX, uploads, apply)
 
 
+def _thinned(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies that lie close together. Unlike in a batch, Spark doesn't do so before it shuffles."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            yield batch.take(numbered.group_by(keys).aggregate([("row", "min")])["row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 def match_offers_to_carts(
     warehouse: Warehouse, replies: DataFrame, events: DataFrame, window: timedelta = timedelta(hours=1)
 ) -> StreamJob:
@@ -67,12 +81,14 @@ def match_offers_to_carts(
     as the window: that spreads a busy customer's state, and a cart only meets the offers of two slots.
     """
     seconds = int(window.total_seconds())
-    shown = offers(replies).withColumn("slot", time_slot(F.col("served_at"), seconds))
+    shown = offers(_thinned(replies.drop("response"), ["reply_id"]))
+    carts = cart_additions(with_event_timestamp(events))
     slot = time_slot(F.col("carted_at"), seconds)
-    carts = cart_additions(with_event_timestamp(events)).dropDuplicates()
     matches = (
-        carts.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .join(shown, [*OFFER_KEY, "slot"])
+        _thinned(carts, carts.columns)
+        .dropDuplicates()
+        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .join(shown.withColumn("slot", time_slot(F.col("served_at"), seconds)), [*OFFER_KEY, "slot"])
         .where(seconds_between(F.col("served_at"), F.col("carted_at")).between(0, seconds))
         .select("reply_id", "event_id", "product_id", "carted_at", "customer_id", "served_at", "position")
     )

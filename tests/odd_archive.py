@@ -178,7 +178,7 @@ def _landing_lines() -> list[tuple]:
             *("", "   ", "junk", '{"event_id":', '[{"event_id": "e_3"}]', "{} {}", "{}, {}", "{'event_id': 'e'}", "7"),
         ],
         "products_catalog_1.csv": [" ", "id,name", 'p_1,"32"" cut, wide",a\\,, Acme ,1e2', ",,,,,free", "p_1"],
-        "products_catalog_2.csv": ["id,name", "p_2,雨,b,c,d,-.5,surplus"],
+        "products_catalog [2].csv": ["id,name", "p_2,雨,b,c,d,-.5,surplus"],
         "customer_profiles.csv": [
             "header",
             'c_00001, ann@a.example ,Ann,"O""Neil, Jr",2022-01-31,gold,3,10.5,',

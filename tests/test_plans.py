@@ -149,6 +149,16 @@ def test_a_gold_table_replaced_from_outside_is_noticed_until_a_full_refresh(ware
     assert_same_rows(refresh_interest(warehouse, landing, full_refresh=True), RANKED)
 
 
+def test_a_file_name_that_would_make_spark_double_rows_is_refused(warehouse, landing):
+    awkward = landing / "clickstream_events[2].csv"
+    awkward.write_text(HEADER + LATER_EVENTS)
+    with pytest.raises(StreamingQueryException, match="without glob characters"):
+        refresh_interest(warehouse, landing)
+    assert warehouse.read(tables.BRONZE_EVENTS).isEmpty()
+    awkward.rename(landing / "clickstream_events_2.csv")
+    assert_same_rows(refresh_interest(warehouse, landing, full_refresh=True), RANKED)
+
+
 def test_a_missing_product_file_stops_the_job(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh_interest(warehouse, tmp_path)
