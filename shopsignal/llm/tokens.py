@@ -39,7 +39,8 @@ _KINDS = bytes(
 # The last byte but one in the UTF-8 of every white space character beyond ASCII.
 _WIDE_SPACE_MARKS = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
-_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+# The letters of Latin-1, which stay single letters under any change of case.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 _TRIAL_TEXT = "It's a test.\n\nTwo  spaces, e.g.,3.5 or 1,000... (ok)! A&b;  \nNaïve café,   end.\n 'x' y.z of the 世界 "
 
