@@ -68,12 +68,13 @@ class LineBlocks:
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
-    names: list[str]
+    names: str
     parent: _Element | None = None
     block: _Element | None = None
     container: _Element | None = None
     article: _Element | None = None
     depth: int = 0
+    is_leaf: bool = True
     is_furniture: bool = False
     has_headline: bool = False
     weight: int = 0
@@ -96,7 +97,7 @@ class _Page:
     """Reads markup forgivingly, in one pass, into runs of text that each know their element."""
 
     def __init__(self, markup: str) -> None:
-        root = _Element("", [])
+        root = _Element("", "")
         root.block = root.container = root
         self._elements, self._open, self._open_tags = [], [root], {}
         self._runs: list[tuple[int, str, _Element, bool, int]] = []
@@ -131,13 +132,14 @@ class _Page:
         if tag == "a" and "href" not in attributes.lower():
             return
         parent, is_container = self._open[-1], tag in _CONTAINERS
-        names = [name.lower() for name in _NAME_PARTS.findall(" ".join(_NAMING.findall(attributes)))]
+        names = " ".join(_NAMING.findall(attributes))
         element = _Element(tag, names, parent, depth=parent.depth + is_container, has_headline=tag in ("h1", "main"))
         element.block = element if is_block else parent.block
         element.container = element if is_container else parent.container
         element.article = element if tag == "article" else parent.article
-        is_marked = not _FURNITURE_NAMES.isdisjoint(names) or bool(attributes and _HIDDEN.search(attributes))
-        element.is_furniture = is_marked or tag in _FURNITURE or tag in _CONTROLS
+        parent.block.is_leaf &= not is_block
+        is_named = not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
+        element.is_furniture = is_named or tag in _FURNITURE or tag in _CONTROLS or bool(_HIDDEN.search(attributes))
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
@@ -182,13 +184,20 @@ class _Page:
         return lines
 
 
+def _blank_lines(previous: _Line, line: _Line) -> int:
+    """One for each container that ends or begins in between, unless those are just paragraphs or data cells."""
+    blocks = previous.block, line.block
+    if all(block.is_leaf for block in blocks) and line.block.resembles(previous.block):
+        return 0
+    one, other = ((block.parent if block.is_leaf and block.tag == "td" else block).container for block in blocks)
+    return 0 if one is other else line.distance
+
+
 def _bodies(lines: list[_Line], settings: LineBlocks) -> list[tuple[int, list[_Line]]]:
     """The lines between each rise of the window sums and their next dive to zero, with the highest sum."""
     column: list[_Line | None] = []
     for previous, line in zip([None, *lines], lines):
-        # Containers that repeat with bare text in them are the page's way of writing paragraphs or cells.
-        is_sibling = previous and (line.block.resembles(previous.block) or "td" in (line.block.tag, previous.block.tag))
-        column += [None] * (0 if is_sibling and line.distance <= 2 else line.distance) + [line]
+        column += [None] * (_blank_lines(previous, line) if previous else 0) + [line]
     padding = [0] * settings.window
     totals = list(accumulate([*padding, *(line.weight if line else 0 for line in column), *padding]))
     sums = [later - earlier for earlier, later in zip(totals, totals[settings.window :])]

@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     write_archives(widen(read_table(spark, data_dir, "pages")), folder, captured_at=F.current_timestamp())
     captures = resolve_revisits(build_capture_index(spark, folder))
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
