@@ -22,13 +22,17 @@ OFFER_KEY = ("customer_id", "product_id")
 
 
 def offers(replies: DataFrame) -> DataFrame:
-    """One row per signed-in reply and product in it, at its first ``position``. Works on streams too."""
-    signed_in = replies.select("reply_id", "served_at", "customer_id", "offered").dropna(subset="customer_id")
-    products = F.explode(F.array_distinct(F.array_compact("offered")))
-    listed = signed_in.dropDuplicates(["reply_id"]).withColumn("product_id", products)
+    """One row per reply and product in it, at its first ``position``. A reply logged twice counts once."""
+    calls = replies.select("reply_id", "served_at", "customer_id", "offered").dropDuplicates(["reply_id"])
+    listed = calls.withColumn("product_id", F.explode(F.array_distinct(F.array_compact("offered"))))
     return listed.withColumn("position", F.array_position("offered", F.col("product_id")).cast("int")).drop("offered")
 
 
+def signed_in_offers(replies: DataFrame) -> DataFrame:
+    """The ``offers`` whose outcome can be followed, because their customer is known."""
+    return offers(replies.dropna(subset="customer_id"))
+
+
 def cart_additions(events: DataFrame) -> DataFrame:
     """``(event_id, customer_id, product_id, carted_at)`` of the cart events that have all four."""
     carts = events.where(is_type("add_to_cart"))
@@ -40,7 +44,7 @@ def offer_attribution(replies: DataFrame, events: DataFrame, window: timedelta =
 
     Carts find that offer by a running maximum on a shared timeline, not by pairing with all earlier ones.
     """
-    shown = offers(replies)
+    shown = signed_in_offers(replies)
     facts = shown.select(
         *OFFER_KEY, F.col("served_at").alias("time"), F.struct("served_at", "reply_id", "position").alias("offer")
     )
@@ -64,6 +68,7 @@ def stale_offers(replies: DataFrame, history: DataFrame) -> DataFrame:
     """Per serving day, the offers of products that ``catalog_history`` didn't list at that moment.
 
     They come from a search index that lags behind the catalog, so their share shows how often to sync it.
+    Anonymous shoppers are served from the same index, so their offers count too.
     """
     shown, day = offers(replies), utc_day(F.col("served_at")).alias("served_day")
     on_sale = lookup(shown, history, "product_id", how="inner").where(holds_at(F.col("served_at")))

@@ -7,6 +7,8 @@ however many events they send.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shopsignal.functions.intent import is_type
 from shopsignal.functions.times import seconds_between, time_slot
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordered import running
-from shopsignal.operators.topk import Order
+from shopsignal.session import materialize
 
 MAX_SILENCE_SECONDS = 1800
 
@@ -66,9 +68,16 @@ def number_sessions_by_silence(events: DataFrame, max_silence: int = MAX_SILENCE
     return _labelled(numbered.select("event_id", "customer_id", "event_timestamp", "session_no"))
 
 
-def number_sessions(events: DataFrame, ends_session: Column, order_by: Order) -> DataFrame:
-    """Label events with a per-customer number that starts at 0 and rises after each ``ends_session`` row."""
-    ends = F.when(ends_session, 1).otherwise(0)
-    marked = events.withColumns({"_ends": ends, "session_no": ends})
-    counted = running(marked, ["customer_id"], order_by, ["session_no"])
-    return _labelled(counted.withColumn("session_no", F.col("session_no") - F.col("_ends")).drop("_ends"))
+def number_sessions(events: DataFrame, ends_session: Column, order_by: Sequence[str]) -> DataFrame:
+    """Label every row with a per-customer number that starts at 0 and rises after each ``ends_session`` event.
+
+    Rows that are equal in ``order_by`` are copies of one event: they share a label, and end one session at most.
+    """
+    identity = ["customer_id", *order_by]
+    ends = F.max(F.when(ends_session, 1).otherwise(0))
+    steps = materialize(events.groupBy(*identity).agg(ends.alias("_ends"), ends.alias("_ended")))
+    event = F.struct(*identity).alias("_event")
+    numbers = running(steps, ["customer_id"], order_by, ["_ended"]).select(
+        event, (F.col("_ended") - F.col("_ends")).alias("session_no")
+    )
+    return _labelled(lookup(events.select("*", event), numbers, "_event").drop("_event"))

@@ -29,6 +29,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((in_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
 
 
+def shifted(time: Column, by: timedelta) -> Column:
+    """``time`` moved by an exact duration."""
+    return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))
+
+
 def during(time: Column, start: datetime, end: datetime) -> Column:
     """Whether ``time`` is at or after ``start`` and before ``end``."""
     return (time >= instant(start)) & (time < instant(end))

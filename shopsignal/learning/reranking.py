@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.assistant.reply_log import OFFER_KEY, offers
-from shopsignal.functions.times import instant
+from shopsignal.assistant.reply_log import OFFER_KEY, signed_in_offers
+from shopsignal.functions.times import instant, shifted
 from shopsignal.learning.logistic import fit_logistic, log_counts
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordered import MAX, as_of_join
@@ -46,7 +46,7 @@ def _with_features(shown: DataFrame, events: DataFrame) -> DataFrame:
 
 def _with_outcomes(shown: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``opened``: whether the last event for the product by the window's end falls inside the window."""
-    window_end = F.timestamp_micros(F.unix_micros("served_at") + OPENING_WINDOW // timedelta(microseconds=1))
+    window_end = shifted(F.col("served_at"), OPENING_WINDOW)
     time = F.col("event_timestamp")
     sightings = events.select(*OFFER_KEY, time.alias("time"), time.alias("last_seen")).distinct()
     facts = lookup(sightings, shown.select(*OFFER_KEY).distinct(), *OFFER_KEY, how="left_semi")
@@ -59,7 +59,7 @@ def rerank_offers(replies: DataFrame, events: DataFrame, products: DataFrame, cu
 
     Features only count events that had landed when an offer was served, so neither step has hindsight.
     """
-    shown = lookup(offers(replies), products.select("product_id", "category"), "product_id")
+    shown = lookup(signed_in_offers(replies), products.select("product_id", "category"), "product_id")
     described = materialize(_with_features(materialize(shown), events))
     is_past = F.col("served_at") < instant(cutoff)
     training = _with_outcomes(described.where(is_past), events.where(F.col("landed_at") < instant(cutoff)))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from shopsignal import schemas
 from shopsignal.browsing.quality import faulty_events
+from shopsignal.browsing.visits import number_sessions
 from shopsignal.catalog.queries import catalog_upload_validate
 from shopsignal.customers.profiles import lookup_profile
 from shopsignal.customers.queries import profiles_masked
 from shopsignal.customers.sql import CLEANED_ADDRESSES, CURRENT_PROFILES
+from shopsignal.functions.intent import is_type
 from shopsignal.interest.merge import MERGED_INTEREST, merge_delivery
 from shopsignal.sources.archive import Archive
 from tests.helpers import assert_same_rows, event, frame, rows_of, run_sql, timed_events
@@ -74,3 +76,10 @@ def test_looking_up_one_profile(spark, odd_dir):
     (expected,) = run_sql(odd_dir, f"FROM ({CURRENT_PROFILES}) ORDER BY customer_id LIMIT 1").to_pylist()
     assert_same_rows(lookup_profile(profiles, expected["customer_id"]), [expected])
     assert lookup_profile(profiles, "' OR '1' = '1").isEmpty()
+
+
+def test_copies_of_an_event_share_a_mission_and_a_repeated_cart_ends_one(spark):
+    cart = event(2, "30 12:01", event_type="add_to_cart")
+    events = timed_events(spark, [event(1), event(1), cart, cart, event(3, "30 12:02", event_type=None)])
+    numbered = number_sessions(events, is_type("add_to_cart"), ["event_timestamp", "event_id", "event_type"])
+    assert [number for _, number in rows_of(numbered.select("event_id", "session_no"))] == [0, 0, 0, 0, 1]
