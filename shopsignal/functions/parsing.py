@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,15 @@ def parse_json_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.transform(F.array(wrapped), unwrap)[0])
 
 
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, the ``parse_json_object`` of the column ``text``. Of a repeated key, the last value counts.
+
+    Spark rejects repeated keys unless a session setting allows them, so this turns that setting on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, parse_json_object(F.col(text)))
+
+
 def json_value(document: Column, path: str) -> Column:
     """The variant at ``path``, or null if there is nothing there."""
     return F.try_variant_get(document, path, "variant")

@@ -2,37 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from shopsignal import schemas
 from shopsignal.functions.parsing import parse_field
+from shopsignal.sources.exports import replace_export
 from shopsignal.sources.files import FileSystem, escape_glob, file_stream, join_path, source_file_name
-from shopsignal.sources.versions import VersionedFolder
 
 # Names in the landing folder. Each may be a file, or a folder of part files as Spark writes them.
 EVENT_FILES = "clickstream_events*.csv"
 PRODUCT_FILES = "products_catalog*.csv"
 PROFILE_FILES = "customer_profiles*.csv"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "dateFormat": "yyyy-MM-dd"}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+WRITE_OPTIONS = {**_DIALECT, "header": True, "emptyValue": "", "dateFormat": "yyyy-MM-dd"}
 
+# The parser fails on a line with more than ``maxColumns`` fields, so junk lines get plenty of room.
+_PARSE_OPTIONS = {**_DIALECT, "maxColumns": 1 << 18}
+_MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
-def _read_options(multiline: bool) -> dict[str, object]:
-    # The parser fails on a line with more than ``maxColumns`` fields, so junk lines get plenty of room.
-    return {**_DIALECT, "maxColumns": 1 << 18, **({"multiLine": True, "lineSep": "\n"} if multiline else {})}
 
+def _is_first_line() -> Column:
+    """Whether a row is the first that is left of its file. Only a number for the file crosses to Python."""
 
-def _as_text(schema: T.StructType) -> T.StructType:
-    return schemas.record(**dict.fromkeys(schema.names, T.StringType()))
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.append(files[-1], batch)
+            yield pa.array((files[1:] != 0) & (files[1:] != files[:-1]))
 
+    file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    return F.arrow_udf(opens_file, "boolean").asNondeterministic()(file)
 
-def _typed(schema: T.StructType) -> list[Column]:
-    return [parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+
+def _records(
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    schema: T.StructType,
+    multiline: bool,
+    *of_file: Column,
+) -> DataFrame:
+    """The typed fields of every record after a file's header, followed by the columns ``of_file``.
+
+    Spark's CSV source also skips lines of tabs as blank, so single lines are read as text and then parsed.
+    """
+    as_text = schemas.record(**dict.fromkeys(schema.names, T.StringType()))
+    if multiline:
+        rows, fields = reader.options(header=True, **_PARSE_OPTIONS, **_MULTILINE).csv(paths, as_text), F.struct("*")
+    else:
+        rows = reader.text(paths).where(F.trim("value") != "").where(~_is_first_line())
+        fields = F.from_csv("value", as_text.toDDL(), _PARSE_OPTIONS)
+    typed = (parse_field(F.col("_fields")[field.name], field.dataType).alias(field.name) for field in schema)
+    return rows.select(fields.alias("_fields"), *of_file).select(*typed, "*").drop("_fields")
 
 
 def require_files(spark: SparkSession, landing: str, pattern: str) -> None:
@@ -46,16 +74,16 @@ def read_csv(
 ) -> DataFrame:
     """Read the files matching ``pattern``, inferring names and types unless ``schema`` is given.
 
-    With a schema, fields bind by position, a value that doesn't read as its type is null, and no matching
-    file means no rows. ``multiline`` allows line breaks inside quotes, but then files cannot be split.
+    Fields bind by position, and a value that doesn't read as its type is null. With a schema, no matching file
+    means no rows. ``multiline`` allows line breaks inside quotes, but then files cannot be split.
     """
-    reader = spark.read.options(**_read_options(multiline))
     paths = [escape_glob(path) for path in FileSystem(spark, pattern).glob(pattern)]
     if schema is None:
-        return reader.csv(paths or pattern, inferSchema=True)
-    if not paths:
+        reader = spark.read.options(header=True, **_PARSE_OPTIONS, **(_MULTILINE if multiline else {}))
+        schema = reader.csv(paths or pattern, inferSchema=True).schema
+    if not paths or not schema:
         return spark.createDataFrame([], schema)
-    return reader.schema(_as_text(schema)).csv(paths).select(_typed(schema))
+    return _records(spark.read, paths, schema, multiline)
 
 
 def load_products(
@@ -76,18 +104,15 @@ def stream_clickstream_csv(
     spark: SparkSession, landing: str, pattern: str = EVENT_FILES, multiline: bool = False
 ) -> DataFrame:
     """A stream of the event files in a landing folder: one row per line, with its ``source_file``."""
-    reader = file_stream(spark).options(**_read_options(multiline)).schema(_as_text(schemas.EVENT))
-    lines = reader.csv(join_path(landing, pattern))
-    return lines.select(*_typed(schemas.EVENT), source_file_name().alias("source_file"))
+    source = source_file_name().alias("source_file")
+    return _records(file_stream(spark), join_path(landing, pattern), schemas.EVENT, multiline, source)
 
 
 def export_csv(rows: DataFrame, folder: str, columns: Sequence[str] | None = None) -> str:
-    """Write ``columns`` of ``rows`` as the new current export under ``folder``, and return its path.
+    """``replace_export`` in ``folder`` with the ``columns`` of ``rows``. Empty input gives no data files."""
 
-    It replaces the earlier export only once it is complete. Empty input gives an export without data files.
-    """
-    exports = VersionedFolder(rows.sparkSession, folder)
-    path = exports.next_path()
-    if not rows.isEmpty():
-        rows.select(*(columns or rows.columns)).write.options(**WRITE_OPTIONS).csv(path)
-    return exports.publish(path).path
+    def write(path: str) -> None:
+        if not rows.isEmpty():
+            rows.select(*(columns or rows.columns)).write.options(**WRITE_OPTIONS).csv(path)
+
+    return replace_export(rows.sparkSession, folder, write)

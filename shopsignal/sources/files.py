@@ -25,18 +25,22 @@ def escape_glob(path: str) -> str:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that also takes files copied in with an old date, which Spark skips by default."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A stream reader that takes every file exactly once.
 
+    By default Spark skips files that were copied in with an old date. And if a name holds a glob character, it
+    lists the batch's other files twice, except in a recursive lookup, which lists each path once.
+    """
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
-def source_file_name() -> Column:
-    """The name, without folders, of the file that a stream's row was read from.
 
-    A name with a glob character fails the batch, because Spark would read the batch's other files twice.
-    """
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    refusal = F.concat(F.lit("Rename "), name, F.lit(" without glob characters, then rebuild the table."))
-    return F.when(name.rlike(_GLOB_CHARACTER), F.raise_error(refusal)).otherwise(name)
+def percent_decoded(text: Column) -> Column:
+    """``text`` with its ``%XX`` escapes undone. A plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def source_file_name() -> Column:
+    """The name, without folders, of the file that a row was read from."""
+    return percent_decoded(F.col("_metadata.file_name"))
 
 
 class FileSystem:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from shopsignal import schemas
-from shopsignal.functions.parsing import json_type, parse_json_object
+from shopsignal.functions.parsing import json_type, with_json_object
+from shopsignal.sources.exports import replace_export
 from shopsignal.sources.files import file_stream, join_path, source_file_name
-from shopsignal.sources.versions import VersionedFolder
 
 EVENT_FILES = "clickstream_events*.jsonl"
 
@@ -29,7 +29,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Add the event columns found in ``line_text``, and ``is_valid``.
 
     A line is valid if it is one JSON object whose duration is absent, null or a 32-bit integer. Keys are
-    case-sensitive, absent ones give null, and unknown ones are ignored.
+    case-sensitive, absent ones give null, unknown ones are ignored, and of repeated ones the last counts.
     """
     document = F.col("_document")
     fields = {
@@ -39,19 +39,13 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     duration_type = json_type(document, "$.duration_seconds")
     has_integer = (duration_type == "BIGINT") & fields["duration_seconds"].isNotNull()
     is_valid = document.isNotNull() & ((duration_type == "VOID") | has_integer)
-    parsed = lines.withColumn("_document", parse_json_object(F.col("line_text")))
+    parsed = with_json_object(lines, "line_text", "_document")
     return parsed.withColumns({**fields, "is_valid": is_valid}).drop("_document")
 
 
 def export_jsonl(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as the new current export under ``folder``, and return its path.
-
-    Every object has every key, so null is written out. The earlier export is replaced only on success.
-    """
-    exports = VersionedFolder(rows.sparkSession, folder)
-    path = exports.next_path()
-    rows.write.json(path, ignoreNullFields=False)
-    return exports.publish(path).path
+    """``replace_export`` in ``folder`` with ``rows``. Every object has every key, so null is written out."""
+    return replace_export(rows.sparkSession, folder, lambda path: rows.write.json(path, ignoreNullFields=False))
 
 
 def read_exported_events(spark: SparkSession, path: str) -> DataFrame:

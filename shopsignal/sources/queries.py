@@ -25,9 +25,11 @@ EXPORTED_PROFILE_COLUMNS = (
 )
 
 
-def _restored_landing(spark: SparkSession, data_dir: str) -> str:
-    landing = LandingFolder(spark)
-    next(landing.deliver_text_files(Archive(spark, data_dir).landing_lines(), deliveries=1))
+def _restored_landing(spark: SparkSession, data_dir: str, pattern: str) -> str:
+    """A landing folder with the archived files that begin like ``pattern``; no others can match it."""
+    landing, lines = LandingFolder(spark), Archive(spark, data_dir).landing_lines()
+    related = lines.where(lines["file_name"].startswith(pattern.partition("*")[0]))
+    next(landing.deliver_text_files(related, deliveries=1))
     return landing.path
 
 
@@ -35,7 +37,7 @@ def products_load(
     spark: SparkSession, data_dir: str, target: str | None = None, schema: StructType | None = schemas.PRODUCT
 ) -> DataFrame:
     """Replace the bronze product table with the landed product files. Without a schema, types are inferred."""
-    products = csv_files.load_products(spark, _restored_landing(spark, data_dir), schema)
+    products = csv_files.load_products(spark, _restored_landing(spark, data_dir, csv_files.PRODUCT_FILES), schema)
     return Warehouse(spark, target).replace(tables.BRONZE_PRODUCTS, products)
 
 
@@ -43,7 +45,7 @@ def profiles_load(
     spark: SparkSession, data_dir: str, target: str | None = None, schema: StructType | None = schemas.PROFILE
 ) -> DataFrame:
     """Replace the bronze profile table with the landed profile files, and log its size."""
-    profiles = csv_files.load_profiles(spark, _restored_landing(spark, data_dir), schema)
+    profiles = csv_files.load_profiles(spark, _restored_landing(spark, data_dir, csv_files.PROFILE_FILES), schema)
     stored = Warehouse(spark, target).replace(tables.BRONZE_PROFILES, profiles)
     report_size(tables.BRONZE_PROFILES, stored)
     return stored

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopsignal.session import scratch_path, widen
 from shopsignal.sources import csv_files
 from shopsignal.sources.archive import as_event_file
-from shopsignal.sources.files import FileSystem, file_stream, join_path
+from shopsignal.sources.files import FileSystem, file_stream, join_path, percent_decoded
 
 DELIVERIES = 3
 _DELIVERY = "delivery"
@@ -79,7 +79,8 @@ class LandingFolder:
     def deliver_text_files(self, lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[int]:
         """Restore the files kept as ``(file_name, line_no, line_text)`` rows, a share per delivery.
 
-        A file is written by one task, which streams its sorted lines and spills if it has to.
+        A file is written by one task, which streams its sorted lines and spills if it has to. Hadoop paths
+        can't hold a colon, so that is escaped in the name; ``with_archived_names`` undoes it.
         """
         staging = scratch_path(self._spark, "staging")
         in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").drop("line_no")
@@ -88,7 +89,7 @@ class LandingFolder:
         for number in range(deliveries):
             for part in parts[number::deliveries]:
                 name = unquote(posixpath.basename(posixpath.dirname(part)).removeprefix("file_name="))
-                self._files.move(part, join_path(self.path, name))
+                self._files.move(part, join_path(self.path, name.replace("%", "%25").replace(":", "%3A")))
             yield number
 
     def _put(self, rows: DataFrame, pattern: str) -> None:
@@ -103,6 +104,11 @@ class LandingFolder:
             yield number
 
 
+def with_archived_names(rows: DataFrame) -> DataFrame:
+    """Rows read from ``deliver_text_files``, with each ``source_file`` named as in the archive."""
+    return rows.withColumn("source_file", percent_decoded(F.col("source_file")))
+
+
 class Replay:
     """``rows`` as a ``stream`` that grows by one delivery at each step of iterating over this object.
 

@@ -167,6 +167,11 @@ def _landing_lines() -> list[tuple]:
     files = {
         "clickstream_events_a.csv": ["", "  ", header, *events, "", "junk", "#e,c", ",,,", header, "1,2,3,4,5,6,7,8,9"],
         "clickstream_events b+c%20.csv": ["other,names", events[0], events[0]],
+        "clickstream_events[1].csv": [header, "\t", " \t\t", events[1]],
+        "clickstream_events {a,b}* 10:30.csv": ["\t", header],
+        "clickstream_events[1].jsonl": ['{"event_id": "e_4", "x": 1, "x": {"y": 2, "y": 3}}'],
+        "notes 10:30.txt": ["a stray"],
+        "products_catalog 10:30.txt": ["another stray"],
         "clickstream_events.csv": [header],
         "clickstream_events_blank.csv": [""],
         "Clickstream_events_a.csv": [header, events[0]],
@@ -177,7 +182,7 @@ def _landing_lines() -> list[tuple]:
             *('{"Event_ID": "e_2", "category": "soir\\u00e9e\\n", "extra": {"event_id": 1}, "session_id": ""}', "{}"),
             *("", "   ", "junk", '{"event_id":', '[{"event_id": "e_3"}]', "{} {}", "{}, {}", "{'event_id': 'e'}", "7"),
         ],
-        "products_catalog_1.csv": [" ", "id,name", 'p_1,"32"" cut, wide",a\\,, Acme ,1e2', ",,,,,free", "p_1"],
+        "products_catalog_1.csv": [" ", "id,name", 'p_1,"32"" cut, wide",a\\,, Acme ,1e2', ",,,,,free", "p_1", "\t"],
         "products_catalog [2].csv": ["id,name", "p_2,雨,b,c,d,-.5,surplus"],
         "customer_profiles.csv": [
             "header",
