@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.browsing.enrichment import enrich_clickstream
+from shopsignal.browsing.silver import EVENT_DATE
 from shopsignal.functions.text import has_text
-from shopsignal.functions.times import instant
+from shopsignal.functions.times import instant, utc_day
 from shopsignal.operators.topk import ascending, collect_ranked, top_per_key
 
 RECENT = timedelta(hours=48)
@@ -33,10 +34,13 @@ ACTIVITY_FIELDS = (
 def filter_recent(events: DataFrame, as_of: datetime | None = None, period: timedelta = RECENT) -> DataFrame:
     """Signed-in events no older than ``period`` at ``as_of``, which defaults to the present.
 
-    There is no upper bound, so a device whose clock runs ahead still counts.
+    There is no upper bound, so a device whose clock runs ahead still counts. Of the stored silver table, older
+    days are not read.
     """
-    start = (as_of or datetime.now(UTC)) - period
-    return events.where(F.col("customer_id").isNotNull() & (F.col("event_timestamp") >= instant(start)))
+    start = instant((as_of or datetime.now(UTC)) - period)
+    if EVENT_DATE in events.columns:
+        events = events.where(F.col(EVENT_DATE).isNull() | (F.col(EVENT_DATE) >= utc_day(start)))
+    return events.where(F.col("customer_id").isNotNull() & (F.col("event_timestamp") >= start))
 
 
 def newest_events(events: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
@@ -54,9 +58,11 @@ def recent_activity(
     return newest.select("customer_id", "position", *ACTIVITY_FIELDS)
 
 
-def enrich_recent(events: DataFrame, products: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def enrich_recent(
+    events: DataFrame, products: DataFrame, as_of: datetime | None = None, period: timedelta = RECENT
+) -> DataFrame:
     """Just the enriched events that ``recent_activity`` needs. Cutting first keeps busy accounts out of the join."""
-    return enrich_clickstream(newest_events(filter_recent(events, as_of)), products)
+    return enrich_clickstream(newest_events(filter_recent(events, as_of, period)), products)
 
 
 def freshest_values(activity: Column, field: str, events: int = FRESHEST_EVENTS, n: int = 5) -> Column:

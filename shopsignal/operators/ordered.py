@@ -27,13 +27,14 @@ class Accumulation(NamedTuple):
 
 
 SUM = Accumulation(F.sum, lambda a, b: F.coalesce(a + b, a, b))
+MIN = Accumulation(F.min, F.least)
 MAX = Accumulation(F.max, F.greatest)
 
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     # Range bounds come from a sample, so the slice numbers are written down before they are used twice.
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return materialize(ranged).withColumn(_KEY, F.struct(*keys))
+    return materialize(ranged).withColumn(_KEY, F.struct(*keys) if keys else F.col(_SLICE) >= 0)
 
 
 def _at_cuts(sliced: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def running(
 ) -> DataFrame:
     """Replace each of ``columns`` with its aggregate over the key's rows up to and including this one.
 
-    ``order`` should tell a key's rows apart, since rows that tie in it stay in one slice.
+    ``order`` should tell a key's rows apart, since rows that tie in it stay in one slice. Without ``keys``, all
+    rows form one sequence.
     """
     sliced = _in_slices(rows, keys, order)
     earlier = Window.partitionBy(_KEY).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -93,12 +95,13 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column
 
 
 def as_of_join(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, how: Accumulation = SUM
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, how: Accumulation = SUM, ahead: bool = False
 ) -> DataFrame:
     """Give each probe the aggregate of its key's facts at or before its ``time``, null if there are none.
 
-    Every column of ``facts`` other than the keys and the time is aggregated, and null keys match each
-    other. Probes and facts are merged on one timeline, so no probe is ever paired with single facts.
+    Looking ``ahead``, it is the facts at or after that time. Every column of ``facts`` other than the keys and
+    the time is aggregated, and null keys match each other. Probes and facts are merged on one timeline, so no
+    probe is ever paired with single facts.
     """
     values = [name for name in facts.columns if name not in (*keys, time)]
     labels = [name for name in probes.columns if name not in (*keys, time)]
@@ -106,5 +109,5 @@ def as_of_join(
     timeline = probes.withColumn(_IS_PROBE, F.lit(True)).unionByName(
         steps.withColumn(_IS_PROBE, F.lit(False)), allowMissingColumns=True
     )
-    totals = running(timeline, keys, [time, _IS_PROBE, *labels], values, how)
+    totals = running(timeline, keys, [F.desc(time) if ahead else time, _IS_PROBE, *labels], values, how)
     return totals.where(_IS_PROBE).select(*probes.columns, *values)

@@ -6,10 +6,11 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+_owner: ContextVar[ExitStack | None] = ContextVar("owner", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,33 +66,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    _short_lived.get([]).append(path)
+    if owner := _owner.get():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        owner.callback(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete, folder, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def short_lived_steps(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the folders that ``materialize`` created inside it, and nothing else.
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of checked size. Without an owner, Spark frees it once no frame refers to it."""
+    shared = spark.sparkContext.broadcast(value)
+    if owner := _owner.get():
+        owner.callback(shared.destroy)
+    return shared
 
-    Streams wrap each batch in this, so that their scratch space doesn't grow for as long as they run.
-    """
-    created: list[str] = []
-    outer = _short_lived.set(created)
+
+@contextmanager
+def owned_by(owner: ExitStack) -> Iterator[None]:
+    """Let closing ``owner`` free what ``materialize`` and ``share`` create inside the block, and nothing else."""
+    outer = _owner.set(owner)
     try:
         yield
     finally:
-        _short_lived.reset(outer)
-        for folder in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, created):
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _owner.reset(outer)
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Free the block's scratch folders and broadcasts on leaving it.
+
+    Streams wrap each batch in this, so that neither piles up for as long as they run.
+    """
+    with ExitStack() as owner, owned_by(owner):
+        yield
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to use all cores, and on a cluster as many as a shuffle has."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition over all cores, ahead of a step that costs far more than its input's size suggests."""
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not is_local(spark):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def widen(scan: DataFrame) -> DataFrame:

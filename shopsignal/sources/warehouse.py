@@ -4,28 +4,29 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shopsignal.session import scratch_path
+from shopsignal.session import scratch_path, task_count
 from shopsignal.sources.files import FileSystem, join_path
+from shopsignal.sources.layouts import REMOVED, Keyed, Plain
 from shopsignal.sources.versions import Version, VersionedFolder
 
-# An upserted table is rewritten as one folder once reading it would mean merging more than this many.
-MAX_UPSERT_PARTS = 12
+# Whenever this many of a table's folders hold equally many writes, they are rewritten as one. A million writes
+# thus leave at most 30 folders to read, and no row is rewritten more than ten times.
+MERGED_AT_ONCE = 4
 
 
 class Warehouse:
     """Named tables that change all at once or not at all, and outlive the session.
 
-    The folders are the truth: a new session needs only the same ``root``. Tables that consist of one folder
-    are also entered in Spark's catalog under ``namespace``, for SQL. Without a ``root`` the tables go to a
-    new folder in the session's scratch space.
+    The folders are the truth: a new session needs only the same ``root``. Tables are also entered in Spark's
+    catalog under ``namespace``, for SQL. Without a ``root`` they go to a new folder in scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, namespace: str | None = None) -> None:
@@ -53,44 +54,51 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. The frame is unaffected by later writes."""
-        return self._load(self._current(name))
+        return self._load(name, self._current(name))
 
     def read_previous(self, name: str) -> DataFrame | None:
-        """The table as it was before the last write, or None if that was the first."""
+        """The table as it was before the last ``replace``, or None if that was the first."""
         version = self._folder(name).current(back=1)
-        return self._load(version) if version else None
+        return self._load(name, version) if version else None
 
     def read_stream(self, name: str) -> DataFrame:
         """The rows that a ``stream_writer`` appends to the table, as a stream."""
         version = self._current(name)
         return self.spark.readStream.schema(_schema(version)).parquet(version.path)
 
-    def replace(self, name: str, rows: DataFrame, **properties: Any) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Plain = Plain(), **properties: Any) -> DataFrame:
         """Make ``rows`` the table's whole content and return the stored table. They may derive from it."""
-        version = self._write(name, rows, properties)
+        version = self._write(name, rows, _new_notes(rows.schema, layout, properties), writes=0)
+        self._register(name, version)
+        return self._load(name, version)
+
+    def append(
+        self, name: str, rows: DataFrame, layout: Plain | Keyed = Plain(), afresh: bool = False, **properties: Any
+    ) -> None:
+        """Add ``rows`` to the table. The first write, or one ``afresh``, settles its columns and ``layout``."""
+        base = None if afresh else self._folder(name).current()
+        notes = base.notes | {"properties": properties} if base else _new_notes(rows.schema, layout, properties)
+        version, writes = self._write(name, rows, notes, writes=1), 1
+        while len(peers := [part for part, held in version.notes["parts"].items() if held == writes]) >= MERGED_AT_ONCE:
+            others = {part: held for part, held in version.notes["parts"].items() if held != writes}
+            writes *= MERGED_AT_ONCE
+            version = self._write(name, self._scan(name, version, peers), version.notes | {"parts": others}, writes)
         self._register(name, version)
-        return self._load(version)
-
-    def append(self, name: str, rows: DataFrame, **properties: Any) -> None:
-        """Add ``rows`` to the table."""
-        self._write(name, rows, properties, self._folder(name).current())
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], **properties: Any) -> None:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], afresh: bool = False, **properties: Any) -> None:
         """Let ``rows`` take the place of all stored rows with the same ``keys``, writing only ``rows``."""
-        version = self._write(name, rows, properties, self._folder(name).current(), keys)
-        if len(version.notes["parts"]) > MAX_UPSERT_PARTS:
-            self._write(name, self._load(version), properties)
+        self.append(name, rows, Keyed(keys, task_count(self.spark)), afresh, **properties)
 
-    def stream_writer(self, name: str, stream: DataFrame, source: str, reset: bool = False) -> DataStreamWriter:
+    def stream_writer(self, name: str, stream: DataFrame, reset: bool = False) -> DataStreamWriter:
         """A writer that appends ``stream`` to the table exactly once, going on from where it last stopped.
 
-        The table and its checkpoint share a folder, so they can only start afresh together. They do so on
-        ``reset``, and whenever ``source``, which names where the stream comes from, has changed.
+        The table and its checkpoint share a folder, so on ``reset`` they can only start afresh together.
         """
         folder = self._folder(name)
         version = folder.current()
-        if reset or version is None or version.notes["properties"].get("source") != source:
-            version = _publish(folder, folder.next_path(), stream.schema, {"source": source})
+        if reset or version is None or not version.notes["properties"].get("streamed"):
+            path, notes = folder.next_path(), _new_notes(stream.schema, Plain(), {"streamed": True})
+            version = folder.publish(path, **notes | {"parts": {posixpath.basename(path): 0}})
         self._register(name, version)
         options = {"path": version.path, "checkpointLocation": join_path(version.path, "_checkpoint")}
         return stream.writeStream.format("parquet").options(**options)
@@ -98,15 +106,13 @@ class Warehouse:
     def attach(self, *names: str) -> None:
         """Enter stored tables in the catalog of a new session, as ``namespace.name``."""
         for name in names:
-            version = self._current(name)
-            if len(version.notes["parts"]) > 1:
-                raise ValueError(f"Table {name} spans several folders; use read() instead.")
-            self._register(name, version)
+            self._register(name, self._current(name))
 
     def superseded(self, name: str) -> list[str]:
         """The table's folders that its current version no longer needs, for your retention job to remove."""
         version = self._current(name)
-        return [path for path in self._folder(name).paths() if path < version.path and path not in _parts(version)]
+        older = (path for path in self._folder(name).paths() if path < version.path)
+        return [path for path in older if posixpath.basename(path) not in version.notes["parts"]]
 
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, join_path(self.root, name))
@@ -117,57 +123,40 @@ class Warehouse:
             raise LookupError(f"There is no table {name} under {self.root}.")
         return version
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        properties: dict[str, Any],
-        on_top_of: Version | None = None,
-        keys: Sequence[str] = (),
-    ) -> Version:
+    def _entry(self, name: str) -> str:
+        if not self.spark.catalog.databaseExists(self.namespace):
+            statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {path}"
+            self.spark.sql(statement, name=self.namespace, path=self.root)
+        return f"{self.namespace}.{name}"
+
+    def _pattern(self, name: str, parts: Collection[str]) -> str:
+        return join_path(self.root, name, ("{%s}" if len(parts) > 1 else "%s") % ",".join(parts))
+
+    def _write(self, name: str, rows: DataFrame, notes: dict[str, Any], writes: int) -> Version:
+        """Publish ``rows`` as one more of the parts in ``notes``, standing for that many ``writes``."""
         folder = self._folder(name)
         path = folder.next_path()
-        rows.write.parquet(path)
-        return _publish(folder, path, rows.schema, properties, on_top_of, keys)
-
-    def _load(self, version: Version) -> DataFrame:
-        parts = _parts(version)
-        rows = self.spark.read.schema(_schema(version)).parquet(*parts)
-        if len(parts) == 1 or not version.notes["keys"]:
-            return rows
-        part = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        age = F.rank().over(Window.partitionBy(*version.notes["keys"]).orderBy(F.desc("_part")))
-        return rows.withColumn("_part", part).withColumn("_age", age).where("_age = 1").drop("_part", "_age")
+        _layout(notes).write(rows, self._entry(name), path)
+        return folder.publish(path, **notes | {"parts": notes["parts"] | {posixpath.basename(path): writes}})
+
+    def _scan(self, name: str, version: Version, parts: Collection[str]) -> DataFrame:
+        return _layout(version.notes).read(self.spark, self._entry(name), self._pattern(name, parts), _schema(version))
+
+    def _load(self, name: str, version: Version) -> DataFrame:
+        rows = self._scan(name, version, version.notes["parts"])
+        return rows.where(~rows[REMOVED]).drop(REMOVED) if REMOVED in rows.columns else rows
 
     def _register(self, name: str, version: Version) -> None:
-        spark, table, schema = self.spark, f"{self.namespace}.{name}", _schema(version)
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {path}", name=self.namespace, path=self.root)
-        if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, version.path, "parquet", schema)
-        elif spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"The name {table} is taken by a table that this warehouse did not create.")
-        elif spark.table(table).schema.simpleString() == schema.simpleString():
-            spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {path}", name=table, path=version.path)
-        else:
-            # Dropping an external table removes only its entry, not its files.
-            spark.sql("DROP TABLE IDENTIFIER({name})", name=table)
-            spark.catalog.createTable(table, version.path, "parquet", schema)
-
-
-def _publish(
-    folder: VersionedFolder,
-    path: str,
-    schema: StructType,
-    properties: dict[str, Any],
-    on_top_of: Version | None = None,
-    keys: Sequence[str] = (),
-) -> Version:
-    parts = [*(on_top_of.notes["parts"] if on_top_of else []), posixpath.basename(path)]
-    return folder.publish(path, schema=schema.jsonValue(), parts=parts, keys=list(keys), properties=properties)
-
-
-def _parts(version: Version) -> list[str]:
-    return [join_path(posixpath.dirname(version.path), part) for part in version.notes["parts"]]
+        folders = self._pattern(name, version.notes["parts"])
+        _layout(version.notes).register(self.spark, self._entry(name), folders, _schema(version))
+
+
+def _new_notes(schema: StructType, layout: Plain | Keyed, properties: dict[str, Any]) -> dict[str, Any]:
+    return {"schema": schema.jsonValue(), "layout": asdict(layout), "parts": {}, "properties": properties}
+
+
+def _layout(notes: dict[str, Any]) -> Plain | Keyed:
+    return (Keyed if "keys" in notes["layout"] else Plain)(**notes["layout"])
 
 
 def _schema(version: Version) -> StructType:

@@ -8,15 +8,21 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopsignal.operators.topk import Order, first_per_key
 from shopsignal.session import is_local, short_lived_steps
 from shopsignal.sources.files import FileSystem, join_path
 from shopsignal.sources.warehouse import Warehouse
 
-# Takes a micro-batch and the stored table (None before its first write), and returns the rows to write.
+# Both return the rows to write for a micro-batch. The second also takes the table, None before its first write.
+Derive = Callable[[DataFrame], DataFrame]
 Update = Callable[[DataFrame, DataFrame | None], DataFrame]
 
+# Takes a micro-batch and its number.
+Handler = Callable[[DataFrame, int], None]
+
 # On a cluster, state can outgrow the executors' memory, so it is kept on disk and saved incrementally.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +32,7 @@ LARGE_STATE_SETTINGS = {
 }
 
 _BEFORE_FIRST_BATCH = -1
+_SO_FAR = "_rows_so_far"
 
 
 class CheckpointMismatch(RuntimeError):
@@ -80,50 +87,41 @@ class StreamJob:
             return self.writer.trigger(**trigger).start()
 
 
-def append_stream(
-    warehouse: Warehouse,
-    table: str,
-    stream: DataFrame,
-    source: str = "",
-    reset: bool = False,
-    partition_by: Sequence[str] = (),
-) -> StreamJob:
-    """Append a stream to a table with Spark's file sink. ``Warehouse.stream_writer`` explains starting afresh."""
-    writer = warehouse.stream_writer(table, stream, source, reset).partitionBy(*partition_by)
+def append_stream(warehouse: Warehouse, table: str, stream: DataFrame, reset: bool = False) -> StreamJob:
+    """Append a stream to a table with Spark's file sink, so that other streams can follow the table."""
     refresh = partial(warehouse.spark.catalog.refreshTable, f"{warehouse.namespace}.{table}")
-    return StreamJob(warehouse, table, writer, refresh)
+    return StreamJob(warehouse, table, warehouse.stream_writer(table, stream, reset), refresh)
 
 
 def for_each_batch(
-    warehouse: Warehouse,
-    table: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-    source: str = "",
+    warehouse: Warehouse, tables: Sequence[str], stream: DataFrame, handle: Handler, source: str = ""
 ) -> StreamJob:
-    """Pass each micro-batch and its number to ``handle``, which may get its last batch again after a stop."""
+    """Pass each micro-batch to ``handle``, which maintains ``tables`` and may get its last batch again after a stop.
+
+    An aggregating stream passes only changed groups. The first table keeps the checkpoint. A new ``source``, which
+    names where the stream comes from, starts over.
+    """
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
-        with short_lived_steps(warehouse.spark):
+        with short_lived_steps():
             handle(batch, number)
 
     def create_if_never_fed() -> None:
-        if warehouse.exists(table) and warehouse.properties(table).get("source", "") == source:
-            return
-        if any(FileSystem(warehouse.spark, checkpoint).glob(join_path(checkpoint, "commits", "*"))):
-            raise CheckpointMismatch(table)
-        handle(warehouse.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        for table in tables:
+            if not warehouse.exists(table) or warehouse.properties(table).get("source", "") != source:
+                if any(FileSystem(warehouse.spark, checkpoint).glob(join_path(checkpoint, "commits", "*"))):
+                    raise CheckpointMismatch(table)
+                handle_and_tidy(warehouse.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
-    checkpoint = warehouse.checkpoint(table, source)
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return StreamJob(warehouse, table, writer.foreachBatch(handle_and_tidy), create_if_never_fed)
+    checkpoint = warehouse.checkpoint(tables[0], source)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return StreamJob(warehouse, tables[0], writer.foreachBatch(handle_and_tidy), create_if_never_fed)
 
 
 def write_once(
-    warehouse: Warehouse, table: str, write: Callable[..., object], update: Update, source: str = ""
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that stores ``update``'s rows with ``write``, a writing method of the warehouse.
+    warehouse: Warehouse, table: str, write: Callable[..., object], derive: Derive | None = None, source: str = ""
+) -> Handler:
+    """Store each batch, or what ``derive`` makes of it, with ``write``, such as the warehouse's ``append``.
 
     The batch's number is published together with its rows, so a batch that comes again is skipped.
     """
@@ -133,7 +131,7 @@ def write_once(
         continues = recorded.get("source") == source
         last = recorded["batch"] if continues else _BEFORE_FIRST_BATCH
         if number in (last + 1, _BEFORE_FIRST_BATCH):
-            write(table, update(batch, warehouse.read(table) if continues else None), source=source, batch=number)
+            write(table, derive(batch) if derive else batch, afresh=not continues, source=source, batch=number)
         elif number == last:
             # Stateful operators only save their state when their batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -143,14 +141,53 @@ def write_once(
     return handle
 
 
-def append_batches(warehouse: Warehouse, table: str, stream: DataFrame, update: Update) -> StreamJob:
-    """Append what ``update`` makes of each micro-batch."""
-    return for_each_batch(warehouse, table, stream, write_once(warehouse, table, warehouse.append, update))
+def upsert_once(
+    warehouse: Warehouse, table: str, keys: Sequence[str], update: Update | None = None, source: str = ""
+) -> Handler:
+    """``write_once`` for upserting each batch, or what ``update`` makes of it and the stored table."""
+
+    def merged(batch: DataFrame) -> DataFrame:
+        continues = warehouse.properties(table).get("source") == source
+        return update(batch, warehouse.read(table) if continues else None)
+
+    return write_once(warehouse, table, partial(warehouse.upsert, keys=keys), merged if update else None, source)
+
+
+def append_batches(warehouse: Warehouse, table: str, stream: DataFrame, derive: Derive) -> StreamJob:
+    """Append what ``derive`` makes of each micro-batch."""
+    return for_each_batch(warehouse, [table], stream, write_once(warehouse, table, warehouse.append, derive))
 
 
 def upsert_batches(
-    warehouse: Warehouse, table: str, stream: DataFrame, keys: Sequence[str], update: Update = lambda batch, _: batch
+    warehouse: Warehouse, table: str, stream: DataFrame, keys: Sequence[str], update: Update | None = None
 ) -> StreamJob:
-    """Upsert what ``update`` makes of each micro-batch. An aggregating stream passes only changed groups."""
-    handle = write_once(warehouse, table, partial(warehouse.upsert, keys=keys), update)
-    return for_each_batch(warehouse, table, stream, handle, output_mode="update")
+    """Run ``upsert_once`` on a stream."""
+    return for_each_batch(warehouse, [table], stream, upsert_once(warehouse, table, keys, update))
+
+
+def with_key_counts(stream: DataFrame, key: str) -> DataFrame:
+    """A stream for update mode whose batches also hold, for each non-null ``key`` in them, its rows so far.
+
+    The counts live in Spark's state store. Unlike ``dropDuplicates``, they combine a hot key before the shuffle,
+    and they leave the choice among a batch's copies to ``first_of_new_keys``.
+    """
+    counts = stream.dropna(subset=key).groupBy(key).agg(F.count("*").alias(_SO_FAR))
+    return stream.unionByName(counts, allowMissingColumns=True)
+
+
+def first_of_new_keys(batch: DataFrame, key: str, prefer: Order = ()) -> DataFrame:
+    """From a materialized batch of ``with_key_counts``, the ``first_per_key`` rows of keys that are new in it."""
+    is_row = F.col(_SO_FAR).isNull()
+    new = batch.groupBy(key).agg((F.max(_SO_FAR) == F.count_if(is_row)).alias("is_new")).where("is_new")
+    firsts = first_per_key(batch.where(is_row).drop(_SO_FAR), [key], prefer)
+    return firsts.join(new.select(key), key).select(*firsts.columns)
+
+
+def with_stored(new: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """``new`` together with the rows of the same ``key``, null included, in a table that is bucketed by it."""
+    if stored is None:
+        return new
+    stored, keys, is_null = stored.select(*new.columns), new.select(key), F.col(key).isNull()
+    # A null-safe join would shuffle the table, so null is looked up on its own.
+    without_key = stored.where(is_null).where(keys.where(is_null).exists())
+    return new.union(stored.join(keys, key, "left_semi").select(*new.columns)).union(without_key)

@@ -1,7 +1,8 @@
 """Tables that follow the event stream. Each batch writes only the rows that it changed.
 
 The jobs take a stream of raw events. Aggregates live in Spark's state store and are combined before the
-shuffle; lists are merged with the stored rows of the customers in the batch. Earlier events are never reread.
+shuffle. Lists are merged with the stored rows of the keys in the batch, from tables that are bucketed by those
+keys and so never shuffled. Earlier events are never reread.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.browsing.activity import filter_recent, newest_events
-from shopsignal.browsing.visits import merge_visits, visit_pieces
+from shopsignal.browsing.visits import MAX_SILENCE_SECONDS, merge_visits, visit_pieces
 from shopsignal.functions.intent import is_type
 from shopsignal.functions.times import seconds_between
 from shopsignal.interest.scores import INTEREST_KEY, category_interest
@@ -22,8 +23,9 @@ from shopsignal.operators.topk import first_per_key, list_by_position
 from shopsignal.search.vector_search import usable_vectors
 from shopsignal.session import materialize
 from shopsignal.sources.archive import with_event_timestamp
+from shopsignal.sources.layouts import REMOVED
 from shopsignal.sources.warehouse import Warehouse
-from shopsignal.streaming.jobs import StreamJob, upsert_batches
+from shopsignal.streaming.jobs import StreamJob, upsert_batches, with_stored
 
 LIVE_INTEREST = "live_category_interest"
 LIVE_ACTIVITY = "live_activity"
@@ -31,17 +33,10 @@ LIVE_VISITS = "live_visits"
 LIVE_TRAFFIC = "live_category_traffic"
 LIVE_SUGGESTIONS = "live_session_suggestions"
 
+_VISIT_KEY = ("customer_id", "started_at")
 _ACTIVITY_COLUMNS = ("event_id", "event_type", "product_id", "category", "event_timestamp")
 
 
-def _with_stored(new: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """``new`` together with the stored rows of the same keys."""
-    if stored is None:
-        return new
-    new = materialize(new)
-    return new.unionByName(stored.select(*new.columns).join(new, key, "left_semi"))
-
-
 def track_interest(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep every signed-in customer's category scores. There is no watermark, so late events all count."""
     scores = category_interest(with_event_timestamp(events).where(F.col("customer_id").isNotNull()))
@@ -53,7 +48,7 @@ def track_activity(warehouse: Warehouse, events: DataFrame, as_of: datetime | No
 
     def newest(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         recent = filter_recent(with_event_timestamp(batch), as_of).select("customer_id", *_ACTIVITY_COLUMNS)
-        merged = newest_events(_with_stored(newest_events(recent), stored, "customer_id"))
+        merged = newest_events(with_stored(materialize(newest_events(recent)), stored, "customer_id"))
         return merged.select("customer_id", "position", *_ACTIVITY_COLUMNS)
 
     return upsert_batches(warehouse, LIVE_ACTIVITY, events, ["customer_id"], newest)
@@ -63,12 +58,22 @@ def track_visits(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep each customer's visits. An event, however late, can still extend one or join two into one.
 
     Spark's session windows can't do that: they close at the watermark, and gather a customer in one task.
+    Only the stored visits around the time that a customer's new events span are merged and written again.
     """
 
     def merged(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return merge_visits(_with_stored(visit_pieces(with_event_timestamp(batch)), stored, "customer_id"))
+        pieces = materialize(visit_pieces(with_event_timestamp(batch)))
+        if stored is None:
+            return merge_visits(pieces).withColumn(REMOVED, F.lit(False))
+        spans = pieces.groupBy("customer_id").agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
+        gaps = seconds_between(F.col("ended_at"), F.col("first")), seconds_between(F.col("last"), F.col("started_at"))
+        nearby = stored.join(spans, "customer_id").where(F.greatest(*gaps) <= MAX_SILENCE_SECONDS)
+        nearby = materialize(nearby.select(*pieces.columns))
+        visits = merge_visits(pieces.union(nearby)).withColumn(REMOVED, F.lit(False))
+        # A stored visit goes if no visit begins at its start any more.
+        return first_per_key(visits.union(nearby.withColumn(REMOVED, F.lit(True))), _VISIT_KEY, prefer=[REMOVED])
 
-    return upsert_batches(warehouse, LIVE_VISITS, events, ["customer_id"], merged)
+    return upsert_batches(warehouse, LIVE_VISITS, events, _VISIT_KEY, merged)
 
 
 def track_traffic(warehouse: Warehouse, events: DataFrame, max_delay: timedelta = timedelta(hours=48)) -> StreamJob:
@@ -116,7 +121,7 @@ def track_suggestions(warehouse: Warehouse, events: DataFrame, suggestions: Data
             .agg(F.max("event_timestamp").alias("anchor_at"))
         )
         usable = lookup(looks.dropna(), suggestions, "anchor_id", how="left_semi")
-        anchors = latest(_with_stored(latest(usable), stored, "session_id"))
+        anchors = latest(with_stored(materialize(latest(usable)), stored, "session_id"))
         return lookup(anchors, suggestions, "anchor_id").select(*looks.columns, "suggestions")
 
     return upsert_batches(warehouse, LIVE_SUGGESTIONS, events, ["session_id"], suggested)

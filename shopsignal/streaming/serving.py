@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,35 +12,49 @@ from shopsignal import tables
 from shopsignal.assistant.context import identify
 from shopsignal.assistant.models import ChatModel
 from shopsignal.assistant.recommend import answer
-from shopsignal.assistant.reply_log import OFFER_KEY, cart_additions, offers
+from shopsignal.assistant.reply_log import OFFER_KEY, cart_additions, signed_in_offers
 from shopsignal.catalog.descriptions import product_catalog
-from shopsignal.catalog.uploads import resolve_repeats, upload_times
-from shopsignal.functions.times import instant, seconds_between, time_slot
+from shopsignal.catalog.uploads import each_upload, resolve_repeats
+from shopsignal.functions.times import seconds_between, shifted, time_slot, utc_day
+from shopsignal.operators.joins import lookup
 from shopsignal.search.embedders import Embedder, TokenCounts
-from shopsignal.search.index import open_index, sync_index, synced_to
+from shopsignal.search.index import LiveIndex, sync_index, synced_to
+from shopsignal.session import materialize
 from shopsignal.sources.archive import with_event_timestamp
+from shopsignal.sources.layouts import Plain, partition_day
 from shopsignal.sources.warehouse import Warehouse
-from shopsignal.streaming.jobs import StreamJob, append_batches, append_stream, for_each_batch
+from shopsignal.streaming.jobs import (
+    StreamJob,
+    append_batches,
+    first_of_new_keys,
+    for_each_batch,
+    with_key_counts,
+    write_once,
+)
 
 LIVE_RESPONSES = "live_assistant_responses"
 OFFER_CARTS = "live_offer_carts"
+PAST_OFFERS_AND_CARTS = "past_offers_and_carts"
 
 
 def answer_requests(
-    warehouse: Warehouse, requests: DataFrame, embedder: Embedder = TokenCounts(), model: ChatModel | None = None
+    warehouse: Warehouse,
+    requests: DataFrame,
+    embedder: Embedder = TokenCounts(),
+    model: ChatModel | None = None,
+    num_results: int = 10,
 ) -> StreamJob:
     """Append one response per ``request_id``. A retry is dropped before any work, however late it comes.
 
     Each batch uses the warehouse's context table and product index as they are at that moment.
     """
+    index = LiveIndex(warehouse, embedder, num_results)
 
-    def responses(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        waiting = identify(batch)
-        if stored is not None:
-            waiting = waiting.join(stored, "request_id", "left_anti")
-        return answer(waiting, warehouse.read(tables.CUSTOMER_CONTEXT), open_index(warehouse, embedder), model)
+    def responses(batch: DataFrame) -> DataFrame:
+        waiting = identify(first_of_new_keys(materialize(batch), "request_id"))
+        return answer(waiting, warehouse.read(tables.CUSTOMER_CONTEXT), index.current(), model, num_results)
 
-    return append_batches(warehouse, LIVE_RESPONSES, requests, responses)
+    return append_batches(warehouse, LIVE_RESPONSES, with_key_counts(requests, "request_id"), responses)
 
 
 def sync_with_uploads(warehouse: Warehouse, uploads: DataFrame, embedder: Embedder = TokenCounts()) -> StreamJob:
@@ -52,44 +64,61 @@ def sync_with_uploads(warehouse: Warehouse, uploads: DataFrame, embedder: Embedd
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        reached = synced_to(warehouse)
-        for time in upload_times(batch):
-            if reached is None or time > reached:
-                upload = resolve_repeats(batch.where(F.col("uploaded_at") == instant(time)))
-                sync_index(warehouse, product_catalog(upload), embedder, time)
+        for time, upload in each_upload(batch, after=synced_to(warehouse)):
+            sync_index(warehouse, product_catalog(resolve_repeats(upload)), embedder, time)
 
-    return for_each_batch(warehouse, tables.PRODUCT_INDEX, uploads, apply)
+    return for_each_batch(warehouse, [tables.PRODUCT_INDEX], uploads, apply)
 
 
-def _thinned(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop the copies that lie close together. Unlike in a batch, Spark doesn't do so before it shuffles."""
+def _with_past(new: DataFrame, past: DataFrame, window: timedelta) -> DataFrame:
+    """``new`` offers and carts with the past ones that they might match or repeat, each once, marked ``is_new``."""
+    time = F.col("time")
+    around = F.explode(F.sequence(utc_day(shifted(time, -window)), utc_day(shifted(time, window))))
+    days = [day for (day,) in new.select(around).distinct().collect()]
+    nearby = past.where(F.col("day").isin(days) | F.col("day").isNull())
+    related = lookup(nearby, new.select(*OFFER_KEY).distinct(), *OFFER_KEY, how="left_semi")
+    both = new.withColumn("is_new", F.lit(True)).union(related.select(*new.columns, F.lit(False)))
+    return materialize(both.groupBy(*new.columns).agg(F.bool_and("is_new").alias("is_new")))
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            yield batch.take(numbered.group_by(keys).aggregate([("row", "min")])["row_min"].combine_chunks())
 
-    return stream.mapInArrow(first_copies, stream.schema)
+def _new_matches(known: DataFrame, window: timedelta) -> DataFrame:
+    """Time is part of the join key, in slots as long as the window, so a cart only meets the offers of two."""
+    seconds = int(window.total_seconds())
+    slot, offer = time_slot(F.col("time"), seconds), F.struct("reply_id", "time", "position", "is_new")
+    shown = known.dropna(subset="reply_id").select(*OFFER_KEY, slot.alias("slot"), offer.alias("offer"))
+    carts = known.dropna(subset="event_id").withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    return (
+        lookup(carts, shown, *OFFER_KEY, "slot", how="inner")
+        .where(seconds_between(F.col("offer.time"), F.col("time")).between(0, seconds))
+        .where("is_new OR offer.is_new")
+        .select("offer.reply_id", "event_id", "product_id", "time", "customer_id", "offer.time", "offer.position")
+        .toDF("reply_id", "event_id", "product_id", "carted_at", "customer_id", "served_at", "position")
+    )
 
 
 def match_offers_to_carts(
     warehouse: Warehouse, replies: DataFrame, events: DataFrame, window: timedelta = timedelta(hours=1)
 ) -> StreamJob:
-    """Append each offered product that reached its customer's cart within ``window``, by joining two streams.
+    """Append each offered product that reached its customer's cart within ``window``.
 
-    There is no watermark, so no match is lost to a late side. Time is part of the join key, in slots as long
-    as the window: that spreads a busy customer's state, and a cart only meets the offers of two slots.
+    No match may be lost to a late side, so a join of the streams would keep both in state for ever. Instead they
+    are appended to a table partitioned by day, and a batch is joined only with the days that it touches.
     """
-    seconds = int(window.total_seconds())
-    shown = offers(_thinned(replies.drop("response"), ["reply_id"]))
-    carts = cart_additions(with_event_timestamp(events))
-    slot = time_slot(F.col("carted_at"), seconds)
-    matches = (
-        _thinned(carts, carts.columns)
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .join(shown.withColumn("slot", time_slot(F.col("served_at"), seconds)), [*OFFER_KEY, "slot"])
-        .where(seconds_between(F.col("served_at"), F.col("carted_at")).between(0, seconds))
-        .select("reply_id", "event_id", "product_id", "carted_at", "customer_id", "served_at", "position")
-    )
-    return append_stream(warehouse, OFFER_CARTS, matches)
+
+    def matches(new: DataFrame) -> DataFrame:
+        if not warehouse.exists(PAST_OFFERS_AND_CARTS):
+            return _new_matches(new.withColumn("is_new", F.lit(True)), window)
+        return _new_matches(_with_past(new, warehouse.read(PAST_OFFERS_AND_CARTS), window), window)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        shown = signed_in_offers(batch.dropna(subset="reply_id")).withColumnRenamed("served_at", "time")
+        carted = batch.select(*carts.columns).dropna().distinct().withColumnRenamed("carted_at", "time")
+        new = materialize(shown.unionByName(carted, allowMissingColumns=True))
+        # Matches go first, so that a repeated batch never finds itself in the past.
+        write_once(warehouse, OFFER_CARTS, warehouse.append, matches)(new, number)
+        remember = write_once(warehouse, PAST_OFFERS_AND_CARTS, partial(warehouse.append, layout=by_day))
+        remember(new.withColumn("day", partition_day(new, "time")), number)
+
+    carts, by_day = cart_additions(with_event_timestamp(events)), Plain(["day"], [*OFFER_KEY, "time"])
+    both = replies.drop("response").unionByName(carts, allowMissingColumns=True)
+    return for_each_batch(warehouse, [OFFER_CARTS, PAST_OFFERS_AND_CARTS], both, handle)

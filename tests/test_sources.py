@@ -16,9 +16,8 @@ from shopsignal import schemas, session, tables
 from shopsignal.sources import csv_files, json_lines, queries
 from shopsignal.sources import warehouse as warehouse_module
 from shopsignal.sources.inspection import preview, row_count
-from shopsignal.sources.versions import VersionedFolder
 from shopsignal.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 
 
 def failing(spark):
@@ -59,7 +58,7 @@ def test_somebody_elses_table_is_not_taken_over(spark, tmp_path):
 
 
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr(warehouse_module, "MERGED_AT_ONCE", 2)
     expected = {}
     for change in [{"a": [1, 2], None: [3], "b": [4]}, {"a": [5]}, {None: [6, 7]}, {}, {"c": [8], "a": [9, 9]}]:
         rows = [(key, value) for key in change for value in change[key]]
@@ -69,6 +68,13 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, warehouse
         assert len({Path(file).parent for file in warehouse.read("lists").inputFiles()}) <= 2
 
 
+def test_appended_tables_keep_few_folders_and_all_their_rows(spark, warehouse):
+    for number in range(30):
+        warehouse.append("numbers", spark.range(number, number + 1))
+    assert len({Path(file).parent for file in warehouse.read("numbers").inputFiles()}) == 1 + 3 + 2
+    assert rows_of(spark.table(f"{warehouse.namespace}.numbers")) == [(number,) for number in range(30)]
+
+
 def test_only_folders_that_are_no_longer_read_count_as_superseded(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     warehouse.replace("numbers", spark.range(2))
@@ -96,18 +102,36 @@ def test_other_programs_can_read_a_csv_export(spark, tmp_path):
         assert list(csv.reader(file)) == [["b", "a", "c"], ["2024-01-02", ' O"Neil, \\ Jr\n', ""]]
 
 
+def test_only_a_files_first_line_is_its_header_however_the_file_is_split(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n  \nname\n" + "name\n\t\n \n" * 300)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}):
+        rows = csv_files.read_csv(spark, f"{tmp_path}/*.csv", schemas.PRODUCT[:1])
+        assert rows_of(rows.groupBy("product_id").count()) == [("\t", 600), ("name", 600)]
+
+
+@pytest.mark.parametrize("export", [csv_files.export_csv, json_lines.export_jsonl], ids=["csv", "jsonl"])
+def test_an_export_folder_holds_only_the_newest_export_and_other_folders_are_refused(spark, tmp_path, export):
+    export(spark.range(7_000, 7_003), tmp_path / "out")
+    export(spark.range(8_000, 8_002), tmp_path / "out")
+    content = "".join(part.read_text() for part in (tmp_path / "out").rglob("part-*"))
+    assert (content.count("700"), content.count("800")) == (0, 2)
+    with pytest.raises(FileExistsError):
+        export(spark.range(1), tmp_path)
+
+
 def test_an_empty_export_replaces_the_earlier_one_without_a_data_file(spark, tmp_path):
     csv_files.export_csv(spark.range(3), tmp_path)
     path = csv_files.export_csv(spark.range(0), tmp_path)
     assert not list(Path(path).glob("part-*"))
-    assert csv_files.read_csv(spark, VersionedFolder(spark, tmp_path).current().path, spark.range(0).schema).isEmpty()
+    assert csv_files.read_csv(spark, str(tmp_path), spark.range(0).schema).isEmpty()
 
 
 def test_a_json_export_writes_nulls_and_survives_a_failed_successor(spark, tmp_path):
     path = json_lines.export_jsonl(spark.createDataFrame([(None, "", 7)], "a string, b string, c int"), tmp_path)
     with pytest.raises(Exception, match="stopped"):
         json_lines.export_jsonl(failing(spark), tmp_path)
-    assert VersionedFolder(spark, tmp_path).current().path.endswith(path)
+    assert path == str(tmp_path)
     assert json.loads("".join(part.read_text() for part in Path(path).glob("part-*"))) == {"a": None, "b": "", "c": 7}
 
 
@@ -125,10 +149,11 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
 
 def test_short_lived_steps_remove_only_what_was_made_inside(spark):
     outside = session.materialize(spark.range(3))
-    with session.short_lived_steps(spark):
+    with session.short_lived_steps():
         inside = Path(urlparse(session.materialize(outside).inputFiles()[0]).path)
-        assert inside.exists()
-    assert not inside.parent.exists()
+        broadcast_file = Path(session.share(spark, [1, 2])._path)
+        assert inside.exists() and broadcast_file.exists()
+    assert not inside.parent.exists() and not broadcast_file.exists()
     assert outside.count() == 3
 
 
