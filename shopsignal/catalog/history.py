@@ -6,13 +6,15 @@ here run over one product's versions, so they hold at most one row per upload.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopsignal import tables
-from shopsignal.catalog.uploads import resolve_repeats, upload_times
+from shopsignal.catalog.uploads import resolve_repeats
+from shopsignal.operators.joins import lookup
+from shopsignal.operators.ordered import with_next
 from shopsignal.schemas import PRODUCT_ATTRIBUTES, PRODUCT_COLUMNS
+from shopsignal.session import materialize
 from shopsignal.sources.warehouse import Warehouse
 
 
@@ -46,11 +48,12 @@ def catalog_history(products: DataFrame, uploads: DataFrame) -> DataFrame:
     ``version`` numbers a product's rows from 1. A product that is dropped and comes back starts a new row.
     """
     listings = products.unionByName(resolve_repeats(uploads), allowMissingColumns=True)
-    # The calendar has one row per upload, and ``upload_times`` checks their number.
-    times, kind = upload_times(uploads), pa.timestamp("us", "UTC")
-    bounds = {"valid_from": pa.array([None, *times], kind), "valid_to": pa.array([*times, None], kind)}
-    calendar = products.sparkSession.createDataFrame(pa.table(bounds))
-    periods = listings.join(F.broadcast(calendar), F.col("uploaded_at").eqNullSafe(F.col("valid_from")))
+    # Inside a struct, the base catalog's null time matches itself.
+    upload = F.struct("uploaded_at").alias("upload")
+    times = products.select().unionByName(uploads.select("uploaded_at"), allowMissingColumns=True).distinct()
+    calendar = with_next(times, [], ["uploaded_at"], "uploaded_at", "valid_to").select(upload, "valid_to")
+    dated = listings.select(*PRODUCT_COLUMNS, upload, F.col("uploaded_at").alias("valid_from"))
+    periods = lookup(dated, materialize(calendar), "upload")
 
     timeline, attributes = _product_timeline(), F.struct(*PRODUCT_ATTRIBUTES)
     adjoins = F.lag("valid_to").over(timeline) == F.col("valid_from")

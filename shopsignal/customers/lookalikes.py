@@ -1,8 +1,8 @@
 """Customers who browse the same products, found by MinHash buckets rather than by comparing everybody.
 
 Products are ordered by a hash, and a customer joins the buckets of their first few products in that order
-(Broder, 1997). The more two sets overlap, the likelier they meet. A popular product's bucket is split into
-pieces of bounded size; tasks score each piece as a matrix and emit only every member's best matches.
+(Broder, 1997). The more two sets overlap, the likelier they meet. A popular product's bucket is cut into
+overlapping pieces of bounded size. Buckets only propose: all who meet are compared on their whole sets.
 """
 
 from __future__ import annotations
@@ -12,57 +12,66 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.arrays import to_numpy
-from shopsignal.operators.joins import count_shared
-from shopsignal.operators.ordered import number_rows
-from shopsignal.operators.topk import list_by_position, top_per_key
+from shopsignal.operators.joins import count_shared, lookup
+from shopsignal.operators.ordered import running
+from shopsignal.operators.topk import top_per_key
 from shopsignal.session import materialize, spread
 
-_MATCH_SCHEMA = "left string, right string, shared long, sizes long, exact boolean"
+_MATCH_SCHEMA = "left string, right string, shared long, sizes long"
 _SEATS_PER_PACK = 2_000
 
+# A large set takes several seats, so that a piece's products are bounded too, but always leaves room for others.
+_PRODUCTS_PER_SEAT = 64
+_FEWEST_MEMBERS = 16
 
-def _best_in_piece(products: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
-    """Rows of left members, right members and overlaps, given all members' products one after another."""
-    members = np.repeat(np.arange(len(sizes)), lengths)
+
+def _best_in_piece(products: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
+    """Rows of left members, right members and overlaps, given all members' products one after another.
+
+    They are each member's ``n`` best matches, and with an overlap of 0 the pairs of members who came without a list.
+    """
+    members = np.repeat(np.arange(len(lengths)), lengths)
     _, products, holders = np.unique(products, return_inverse=True, return_counts=True)
     # Only products that two members have can add to an overlap.
     columns, common = np.cumsum(holders > 1), (holders > 1)[products]
-    incidence = np.zeros((len(sizes), columns[-1]), np.float32)
+    incidence = np.zeros((len(lengths), (holders > 1).sum()), np.float32)
     incidence[members[common], columns[products[common]] - 1] = 1
     shared = incidence @ incidence.T
     np.fill_diagonal(shared, 0)
-    best = np.argpartition(-shared / (sizes[:, None] + sizes - shared), min(n, len(sizes) - 1), axis=1)[:, :n]
-    left, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
-    return np.stack([left, best[left, place], shared[left, best[left, place]].astype(np.int64)])
+    similarity = shared / np.maximum(lengths[:, None] + lengths - shared, 1)
+    best = np.argpartition(-similarity, min(n, len(lengths) - 1), axis=1)[:, :n]
+    wanted = np.logical_or.outer(lengths == 0, lengths == 0)
+    np.put_along_axis(wanted, best, True, axis=1)
+    np.fill_diagonal(wanted, False)
+    return np.stack([*np.nonzero(wanted), shared[wanted].astype(np.int64)])
 
 
 def _best_matches(seats: pa.Table, n: int) -> pa.Table:
     seats = seats.sort_by([("piece", "ascending"), ("owner", "ascending")]).combine_chunks()
-    lengths, sizes = to_numpy(pc.list_value_length(seats["sketch"])), to_numpy(seats["size"])
-    products = to_numpy(pc.list_flatten(seats["sketch"]).combine_chunks().dictionary_encode().indices)
+    lengths, sizes = to_numpy(pc.list_value_length(seats["products"]).fill_null(0)), to_numpy(seats["size"])
+    products = to_numpy(seats["products"].chunk(0).flatten().dictionary_encode().indices)
     offsets, starts = np.append(0, np.cumsum(lengths)), np.unique(to_numpy(seats["piece"]), return_index=True)[1]
     found = [
-        _best_in_piece(products[offsets[a] : offsets[b]], lengths[a:b], sizes[a:b], n) + [[a], [a], [0]]
+        _best_in_piece(products[offsets[a] : offsets[b]], lengths[a:b], n) + [[a], [a], [0]]
         for a, b in pairwise([*starts, len(seats)])
     ]
     left, right, shared = np.hstack(found)
-    return pa.table(
-        {
-            "left": seats["owner"].take(left),
-            "right": seats["owner"].take(right),
-            "shared": shared,
-            "sizes": sizes[left] + sizes[right],
-            "exact": (lengths == sizes)[left] & (lengths == sizes)[right],
-        }
-    )
+    owners = {"left": seats["owner"].take(left), "right": seats["owner"].take(right)}
+    return pa.table(owners | {"shared": shared, "sizes": sizes[left] + sizes[right]})
 
 
-def _jaccard() -> Column:
-    return F.col("shared") / (F.col("sizes") - F.col("shared"))
+def _pieces(buckets: DataFrame, bucket_size: int) -> DataFrame:
+    """Each ``(owner, piece)``. Whoever sits in the last quarter of a piece also sits in the next."""
+    width = F.least(F.ceil(F.col("size") / _PRODUCTS_PER_SEAT), F.lit(max(1, bucket_size // _FEWEST_MEMBERS)))
+    # Sets of like size can overlap most, and equal sets have equal digests, so buckets are cut in that order.
+    seats = running(buckets.withColumn("seat", width), ["element"], ["size", "digest", "owner"], ["seat"])
+    numbers = (F.ceil((F.col("seat") + lead) / bucket_size) for lead in (0, bucket_size // 4))
+    placed = seats.withColumn("number", F.explode(F.array_distinct(F.array(*numbers))))
+    return placed.select("owner", "size", F.xxhash64("element", "number").alias("piece"))
 
 
 def lookalike_customers(
@@ -71,45 +80,29 @@ def lookalike_customers(
     min_products: int = 5,
     buckets_per_customer: int = 16,
     bucket_size: int = 512,
-    sketch_size: int = 512,
+    longest_list: int = 2048,
 ) -> DataFrame:
     """For each customer with ``min_products`` products, about the ``n`` others of highest Jaccard similarity.
 
-    A neighbour can be missed, but every returned overlap is exact. Buckets see at most ``sketch_size``
-    products of a customer, so matches involving a larger set are counted again in full afterwards.
+    A neighbour can be missed, but every overlap is counted in full before any is chosen. Sets of up to
+    ``longest_list`` products are compared as matrices inside tasks, and larger ones by joins.
     """
     sets = materialize(events.select("customer_id", "product_id").dropna().distinct().toDF("owner", "element"))
-    sizes = sets.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_products)
-    sketches = materialize(
-        top_per_key(sets, ["owner"], [F.xxhash64("element")], sketch_size)
-        .groupBy("owner")
-        .agg(list_by_position(F.col("element")).alias("sketch"))
-        .join(sizes, "owner")
-    )
-
-    # Sets of like size can overlap most, and equal sets have equal hashes, so buckets are cut in that order.
-    seats = sketches.select(
-        "owner",
-        "size",
-        F.xxhash64(F.slice("sketch", 1, 2)).alias("signature"),
-        F.explode(F.slice("sketch", 1, buckets_per_customer)).alias("bucket"),
-    )
-    pieces = number_rows(seats, ["bucket"], ["size", "signature", "owner"], "seat").select(
-        "owner", F.xxhash64("bucket", F.ceil(F.col("seat") / bucket_size)).alias("piece")
-    )
+    owners = sets.groupBy("owner").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("element")).alias("digest"))
+    owners = materialize(owners.where(F.col("size") >= min_products))
+    listable = lookup(sets, owners.where(F.col("size") <= longest_list), "owner", how="left_semi")
+    lists = listable.groupBy("owner").agg(F.collect_list("element").alias("products"))
+    buckets = top_per_key(sets, ["owner"], [F.xxhash64("element")], buckets_per_customer).join(owners, "owner")
+    seats = _pieces(buckets, bucket_size).join(lists, "owner", "left")
+
     # Most pieces are tiny, so they are handed to Python in packs.
-    packs = 1 + sketches.count() * buckets_per_customer // _SEATS_PER_PACK
-    packed = spread(pieces.join(sketches, "owner").withColumn("pack", F.pmod("piece", F.lit(packs))), "pack")
-    matches = packed.groupBy("pack").applyInArrow(lambda pack: _best_matches(pack, n), _MATCH_SCHEMA)
-
-    order = [_jaccard().desc(), "right"]
-    best = materialize(top_per_key(matches.distinct(), ["left"], order, n).drop("position"))
-    estimated = best.where("NOT exact").drop("shared")
-    recounted = estimated.join(count_shared(estimated, sets), ["left", "right"])
-    return top_per_key(best.where("exact").unionByName(recounted), ["left"], order, n).select(
-        F.col("left").alias("customer_id"),
-        "position",
-        F.col("right").alias("lookalike_id"),
-        F.col("shared").alias("shared_products"),
-        _jaccard().alias("similarity"),
-    )
+    packs = 1 + owners.count() * buckets_per_customer // _SEATS_PER_PACK
+    packed = spread(seats.withColumn("pack", F.pmod("piece", F.lit(packs))), "pack").groupBy("pack")
+    matches = materialize(packed.applyInArrow(lambda pack: _best_matches(pack, n), _MATCH_SCHEMA).distinct())
+    uncounted = matches.where("shared = 0").drop("shared")
+    counted = matches.where("shared > 0").unionByName(uncounted.join(count_shared(uncounted, sets), ["left", "right"]))
+
+    rated = counted.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+    best = top_per_key(rated, ["left"], [F.desc("similarity"), "right"], n)
+    ordered = best.select("left", "position", "right", "shared", "similarity")
+    return ordered.toDF("customer_id", "position", "lookalike_id", "shared_products", "similarity")

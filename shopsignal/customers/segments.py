@@ -6,28 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.interest.scores import INTEREST_KEY
-from shopsignal.operators.kmeans import cluster
+from shopsignal.operators.joins import lookup
+from shopsignal.operators.kmeans import assign_clusters, sparse_features
+from shopsignal.operators.ordered import number_rows
+from shopsignal.operators.topk import leader
 from shopsignal.session import materialize
 
-# Each category is a dimension of the mix, and every task holds the list of them.
-MAX_CATEGORIES = 10_000
 
-
-def customer_segments(events: DataFrame, segments: int = 8) -> DataFrame:
-    """Each customer's k-means ``segment``, their ``distance`` from its centre, and its ``lead_category``."""
+def _mixes(events: DataFrame) -> tuple[DataFrame, int]:
+    """Each customer's ``mix``, a list of their categories and shares, and the number of categories in all."""
     counts = materialize(events.dropna(subset=INTEREST_KEY).groupBy(*INTEREST_KEY).count())
-    names = sorted(row.category for row in counts.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"There are over {MAX_CATEGORIES} categories; clean or group them first.")
-    categories = F.lit(names).cast("array<string>")
-
-    customers = counts.groupBy("customer_id").agg(
-        F.sum("count").alias("event_count"),
-        F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
-    )
-    mix = F.transform(categories, lambda name: F.coalesce(F.col("counts")[name], F.lit(0)) / F.col("event_count"))
-    members = cluster(customers.withColumn("vector", mix).drop("counts"), "customer_id", segments).members
-    lead = F.element_at(categories, F.array_position("centre", F.array_max("centre")).cast("int"))
-    return members.select(
-        "customer_id", "event_count", F.col("cluster").alias("segment"), "distance", lead.alias("lead_category")
+    axes = materialize(number_rows(counts.select("category").distinct(), [], ["category"], "number"))
+    entry = F.struct((F.col("number") - 1).alias("axis"), "category", "count")
+    customers = lookup(counts, axes, "category").groupBy("customer_id")
+    totals = customers.agg(F.sum("count").alias("event_count"), F.sort_array(F.collect_list(entry)).alias("mix"))
+    mix = F.transform("mix", lambda part: part.withField("share", part["count"] / F.col("event_count")))
+    return materialize(totals.withColumn("mix", mix)), axes.count()
+
+
+def customer_segments(events: DataFrame, segments: int = 8, max_passes: int = 100) -> DataFrame:
+    """Each customer's k-means ``segment``, their ``distance`` from its centre, and its ``lead_category``.
+
+    Every category is a dimension. Mixes are sparse and centres are tables, so there may be any number of them.
+    """
+    mixes, dimensions = _mixes(events)
+    points = mixes.withColumn("features", sparse_features(dimensions, F.col("mix.axis"), F.col("mix.share")))
+    members = assign_clusters(points, "customer_id", segments, max_passes).withColumnRenamed("cluster", "segment")
+    members = materialize(members)
+    shares = members.select("customer_id", "event_count", "segment", F.inline("mix"))
+
+    # Both broadcasts have one row per segment.
+    sizes = F.broadcast(members.groupBy("segment").agg(F.count("*").alias("size")))
+    mean = F.sum(F.col("share") / F.col("size")).alias("mean")
+    centres = materialize(shares.join(sizes, "segment").groupBy("segment", "category").agg(mean))
+    summaries = centres.groupBy("segment").agg(
+        F.sum(F.col("mean") ** 2).alias("squared_length"), leader("category", "mean")["category"].alias("lead_category")
     )
+    # The squared distance is that of the centre from zero, corrected in the customer's own categories.
+    correction = F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean"))).alias("correction")
+    customers = lookup(shares, centres, "segment", "category").groupBy("customer_id", "event_count", "segment")
+    distance = F.sqrt(F.greatest(F.round(F.col("squared_length") + F.col("correction"), 14), F.lit(0.0)))
+    described = customers.agg(correction).join(F.broadcast(summaries), "segment")
+    return described.select("customer_id", "event_count", "segment", distance.alias("distance"), "lead_category")

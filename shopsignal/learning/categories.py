@@ -1,60 +1,71 @@
-"""Predict a product's category from its other details, to fill gaps and spot misfiled products."""
+"""Predict a product's category from its other details, to fill gaps and spot misfiled products.
+
+The model is a table of counts per clue and category, applied by joins. Every clue counts, however rare, and
+there may be any number of categories, since nothing is collected or held as a matrix.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.text import join_text, tokenize
+from shopsignal.operators.joins import lookup
+from shopsignal.operators.topk import leader
 from shopsignal.session import materialize
 
-# The model has one weight per category and clue, so its size is fixed by the commonest clues that it uses.
-_MODEL_CLUES = 1 << 16
+# How much more a clue counts that always points to one category than one that often does.
+_DECISIVENESS = 4
 
 
 def _clues() -> Column:
     facets = F.array(
         join_text("=", "style", F.col("subcategory")),
         join_text("=", "brand", F.col("brand")),
+        join_text("=", "line", F.col("brand"), F.col("subcategory")),
         join_text("=", "price", F.floor(F.log2("price")).cast("string")),
+        F.lit("any product"),
     )
     words = F.transform(tokenize(F.col("product_name")), lambda word: join_text("=", "word", word))
     return F.array_union(facets, words)
 
 
+def _fit(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each clue's ``weight`` and ``favourite`` category, and its ``vote`` for every category that it occurs with."""
+    counts = materialize(examples.groupBy("clue", "category").count())
+    seen = F.sum("count")
+    agreement = F.sum(F.col("count") ** 2) / (seen * (seen + 1.0))
+    clues = counts.groupBy("clue").agg(
+        seen.alias("seen"),
+        (agreement**_DECISIVENESS).alias("weight"),
+        leader("category", "count")["category"].alias("favourite"),
+    )
+    vote = (F.col("weight") * F.col("count") / F.col("seen")).alias("vote")
+    return clues, lookup(counts, clues, "clue").select("clue", "category", vote)
+
+
 def predict_categories(products: DataFrame, held_out: Column) -> DataFrame:
-    """Every product's ``predicted_category`` and its ``confidence``, by multinomial logistic regression.
+    """Every product's ``predicted_category`` and its ``confidence``, by a weighted vote of the product's clues.
+
+    A clue divides its vote as the training products that have it are divided. It weighs the more, the likelier
+    two of those are to agree. The winner among the clues' favourites has its share of the vote as confidence.
 
     The model learns from the products that have a category and aren't ``held_out``. Without any, both are null.
     """
-    is_training = F.col("category").isNotNull() & ~held_out
-    rows = materialize(
-        products.select("product_id", "category", is_training.alias("used_for_training"), _clues().alias("clues"))
-    )
-    training = rows.where("used_for_training").withColumnRenamed("category", "known")
-    examples, categories, only_category = training.agg(F.count("*"), F.count_distinct("known"), F.min("known")).first()
-    if categories < 2:
-        predicted, confidence = F.lit(only_category).cast("string"), F.when(F.lit(examples > 0), 1.0)
-    else:
-        # A penalty that shrinks with the data is a fixed prior on the weights: rare clues stay weak.
-        classifier = LogisticRegression(regParam=1 / examples, standardization=False, maxIter=40)
-        stages = [
-            StringIndexer(inputCol="known", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_MODEL_CLUES),
-            classifier,
-        ]
-        labels, vectorizer, model = Pipeline(stages=stages).fit(training).stages
-        rows = model.transform(vectorizer.transform(rows))
-        predicted = F.lit(list(labels.labelsArray[0]))[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
-    return rows.select(
-        "product_id",
-        "category",
-        "used_for_training",
-        predicted.alias("predicted_category"),
-        confidence.alias("confidence"),
+    rows = products.withColumn("used_for_training", F.col("category").isNotNull() & ~held_out)
+    given = ("product_id", "category", "used_for_training")
+    evidence = materialize(rows.select(*given, F.explode(_clues()).alias("clue")))
+    clues, votes = _fit(evidence.where("used_for_training"))
+    ballots = (
+        lookup(evidence, clues, "clue", how="inner")
+        .groupBy("product_id")
+        .agg(F.collect_list("clue").alias("clues"), F.collect_set("favourite").alias("favourites"), F.sum("weight"))
+        .withColumn("category", F.explode("favourites"))
+        .select("product_id", "category", F.col("sum(weight)").alias("weight"), F.explode("clues").alias("clue"))
     )
+    # Rounding keeps the order of a floating-point sum from splitting a tie.
+    share = F.round(F.sum(F.col("vote") / F.col("weight")), 9).alias("confidence")
+    tallies = lookup(ballots, votes, "clue", "category", how="inner").groupBy("product_id", "category").agg(share)
+    winners = tallies.groupBy("product_id").agg(leader("category", "confidence").alias("winner"))
+    predicted = F.col("winner.category").alias("predicted_category")
+    return rows.join(winners, "product_id", "left").select(*given, predicted, "winner.confidence")

@@ -1,16 +1,18 @@
-"""Repeatable k-means over array columns, on MLlib."""
+"""Repeatable k-means on MLlib."""
 
 from __future__ import annotations
 
 import math
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.vectors import distance, vector_mean
+from shopsignal.schemas import record
 from shopsignal.session import materialize
 
 _POINTS_PER_TASK = 5_000
@@ -27,30 +29,30 @@ class Clustering(NamedTuple):
     centres: DataFrame
 
 
-def _with_features(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector("vector"))
+def sparse_features(size: int, indices: Column, values: Column) -> Column:
+    """MLlib's sparse vector with ascending ``indices``. JSON is the one way to build it without leaving the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(field.alias(name) for name, field in fields.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), record(vector=VectorUDT()))["vector"]
 
 
-def fit_kmeans(points: DataFrame, key: str, k: int, max_passes: int, seeding: str = "k-means||") -> KMeansModel | None:
-    """Fit about ``k`` centres to materialized rows with a unique ``key`` and a ``vector``; None without rows."""
-    tasks = min(math.ceil(points.count() / _POINTS_PER_TASK), _MAX_TASKS)
+def assign_clusters(points: DataFrame, key: str, k: int, max_passes: int, seeding: str = "k-means||") -> DataFrame:
+    """Fit at most ``k`` centres to all rows, which have a ``key`` and ``features``, and add each one's ``cluster``."""
+    tasks = min(math.ceil(points.count() / _POINTS_PER_TASK), _MAX_TASKS) if k > 1 else 0
     if tasks == 0:
-        return None
+        return points.withColumn("cluster", F.lit(0)).drop("features")
     # Seeding draws per partition, so the layout is made to depend on the rows alone.
-    layout = points.select(key, "vector").repartition(tasks, key).sortWithinPartitions(key)
+    layout = points.repartition(tasks, key).sortWithinPartitions(key)
     # The block solver, which MLlib would pick for dense vectors, fails with fewer distinct points than k.
-    estimator = KMeans(k=max(k, 2), maxIter=max_passes, tol=_SETTLED, initMode=seeding, seed=_SEED, solver="row")
-    return estimator.setPredictionCol("cluster").fit(_with_features(layout))
+    estimator = KMeans(k=k, maxIter=max_passes, tol=_SETTLED, initMode=seeding, seed=_SEED, solver="row")
+    return estimator.setPredictionCol("cluster").fit(layout).transform(points).drop("features")
 
 
 def cluster(points: DataFrame, key: str, k: int, max_passes: int = 100) -> Clustering:
     """Split rows with a unique ``key`` and a ``vector`` into at most ``k`` groups around their means."""
     points = materialize(points)
-    model = fit_kmeans(points, key, k, max_passes)
-    if model is None:
-        assigned, size = points.withColumn("cluster", F.lit(0)), 1
-    else:
-        assigned, size = model.transform(_with_features(points)).drop("features"), model.numFeatures
+    assigned = assign_clusters(points.withColumn("features", array_to_vector("vector")), key, k, max_passes)
+    (size,) = points.select(F.size("vector")).first() or [1]
     means = vector_mean("vector", size).alias("centre")
     centres = materialize(assigned.groupBy("cluster").agg(means, F.count("*").alias("cluster_size")))
     # ``centres`` has at most k rows.
