@@ -24,7 +24,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Like ``to_matrix``, with every row that isn't all zero scaled to length 1."""
-    matrix = to_matrix(vectors)
+    return normalized(to_matrix(vectors))
+
+
+def normalized(matrix: np.ndarray) -> np.ndarray:
+    """Scale, in place, every row that isn't all zero to length 1."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return np.divide(matrix, lengths, out=matrix, where=lengths > 0)
 
@@ -35,6 +39,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from each ``starts[i]``, one range after another."""
+    ends = np.cumsum(counts, dtype=np.int64)
+    return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     """Cut the rows of a ``rows`` by ``columns`` score matrix into pieces of bounded size."""
     step = max(1, _CHUNK_SCORES // max(1, columns))

@@ -16,17 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.arrays import row_chunks, to_numpy
+from shopsignal.operators.arrays import ranges, row_chunks, to_numpy
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.tiles import (
     NO_FLOOR,
     SCORE_STEP,
-    Measured,
+    Items,
     Tiling,
     best_hits,
     hit_schema,
-    match,
-    measure,
     rank_hits,
     with_floors,
 )
@@ -36,6 +34,7 @@ from shopsignal.session import materialize, spread
 _VECTOR = ("tokens", "counts", "norm")
 _FILLER_CELL = -1
 _FIRST_CELLS = 4
+_DENSE_TOKENS = 32
 
 
 def _entries(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -47,23 +46,29 @@ def _entries(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 
 def _postings_kernel(items: pa.Table) -> Callable[[pa.Table], Iterator[pa.Table]]:
+    """The commonest tokens are scored by one matrix product, and the others' postings scattered on top."""
     columns, tokens, weights = _entries(items)
-    vocabulary = tokens.unique()
-    codes = to_numpy(pc.index_in(tokens, vocabulary))
-    by_token = np.argsort(codes, kind="stable")
+    vocabulary, lengths = pc.value_counts(tokens).sort("descending", "counts").flatten()
+    codes, lengths = to_numpy(pc.index_in(tokens, vocabulary)), to_numpy(lengths)
+    common = np.zeros((min(len(vocabulary), _DENSE_TOKENS), len(items)))
+    is_common = codes < len(common)
+    common[codes[is_common], columns[is_common]] = weights[is_common]
+    by_token, starts = np.argsort(codes, kind="stable"), np.cumsum(lengths) - lengths
     columns, weights = columns[by_token], weights[by_token]
-    starts = np.searchsorted(codes[by_token], np.arange(len(vocabulary) + 1))
 
     def answer(queries: pa.Table) -> Iterator[pa.Table]:
-        rows, words, emphasis = _entries(queries)
-        asked = to_numpy(pc.index_in(words, vocabulary).fill_null(-1))
-        rows, asked, emphasis = rows[asked >= 0], asked[asked >= 0], emphasis[asked >= 0]
+        owners, words, emphases = _entries(queries)
+        known = to_numpy(pc.index_in(words, vocabulary).fill_null(-1))
+        owners, emphases, known = owners[known >= 0], emphases[known >= 0], known[known >= 0]
         for chunk in row_chunks(len(queries), len(items)):
-            scores = np.zeros((chunk.stop - chunk.start, len(items)))
-            for entry in range(*np.searchsorted(rows, [chunk.start, chunk.stop])):
-                postings = slice(starts[asked[entry]], starts[asked[entry] + 1])
-                row = scores[rows[entry] - chunk.start]
-                np.add.at(row, columns[postings], emphasis[entry] * weights[postings])
+            own = slice(*np.searchsorted(owners, [chunk.start, chunk.stop]))
+            rows, asked, emphasis = owners[own] - chunk.start, known[own], emphases[own]
+            wanted, is_rare = np.zeros((chunk.stop - chunk.start, len(common))), asked >= len(common)
+            wanted[rows[~is_rare], asked[~is_rare]] = emphasis[~is_rare]
+            scores, counts = wanted @ common, lengths[asked] * is_rare
+            postings = ranges(starts[asked], counts)
+            places = np.repeat(rows * len(items), counts) + columns[postings]
+            np.add.at(scores.reshape(-1), places, np.repeat(emphasis, counts) * weights[postings])
             yield best_hits(scores, queries[chunk], items["item"])
 
     return answer
@@ -74,13 +79,13 @@ def _postings(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*keys, "norm", F.inline(entries))
 
 
-def _contenders(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """The items that can be in some result, reduced to the tokens that some query asks for.
+def _contenders(askers: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The items that can be in some result, reduced to the tokens that ``askers`` hold.
 
     Items that agree in those tokens and in their norm tie for every query, so only the ``k`` least ids of
     each such class can win. Tokens are listed heaviest first, which makes similar items sort together.
     """
-    demand = queries.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("asks"))
+    demand = askers.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("asks"))
     entries = F.sort_array(F.collect_list(F.struct("count", "asks", "token")), asc=False)
     reduced = (
         lookup(_postings(items, "item"), materialize(demand), "token", how="inner")
@@ -90,13 +95,13 @@ def _contenders(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     return top_per_key(reduced, ["tokens", "counts", "norm"], ["item"], k).drop("position")
 
 
-def _measure(items: DataFrame) -> Measured:
-    return measure(items, F.octet_length(F.array_join("tokens", "")) + 16 * F.size("tokens"))
+def _weighed(rows: DataFrame, tiling: Tiling) -> Items:
+    return Items(rows, F.octet_length(F.array_join("tokens", "")) + 16 * F.size("tokens"), tiling)
 
 
-def _visit(visits: DataFrame, items: Measured, depth: int, tiling: Tiling) -> DataFrame:
+def _visit(visits: DataFrame, items: Items, depth: int) -> DataFrame:
     asked = visits.select("query", *_VECTOR, "cell", "floor", F.lit(depth).alias("depth"))
-    return match(asked, items, _postings_kernel, hit_schema(asked, items.rows), tiling)
+    return items.match(asked, _postings_kernel, hit_schema(asked, items.rows))
 
 
 def _peaks(placed: DataFrame) -> DataFrame:
@@ -107,40 +112,58 @@ def _peaks(placed: DataFrame) -> DataFrame:
     return vectors.toDF("item", *_VECTOR).withColumn("cell", F.lit(0))
 
 
-def _search_by_cells(queries: DataFrame, items: DataFrame, k: int, tiling: Tiling) -> DataFrame:
-    """Search each query's most promising cells first, then only the cells that could beat their result.
+class SparseSearch:
+    """Items made ready, once, for any number of searches for the best ``k``.
 
-    A cell is a run of similar items, none of which can outscore the cell's ``_peaks`` (the block-max bound of
-    Ding and Suel, 2011). So finding the cells to visit is itself a search, over far fewer vectors.
+    Many items are sorted into cells: runs of similar ones, none of which can outscore the cell's ``_peaks`` (the
+    block-max bound of Ding and Suel, 2011). So finding the cells to visit is itself a search, over far fewer
+    vectors. If the ``only_queries`` are known beforehand, tokens that they lack are left out.
     """
-    queries, items = materialize(queries), materialize(spread(items, "item"))
-    # A query with too few matches is filled up with the least ids, so every query visits those.
-    fillers = materialize(items.orderBy("item").limit(k).withColumn("cell", F.lit(_FILLER_CELL)))
-    contenders = materialize(_contenders(queries, items, k).join(fillers, "item", "left_anti"))
-    count = contenders.count()
-    runs = contenders.repartitionByRange(1 + max(math.isqrt(count), count // tiling.items_per_tile), "tokens", "item")
-    runs = materialize(spread(runs.withColumn("cell", F.spark_partition_id()), "cell"))
-    placed, peaks = _measure(runs.unionByName(fillers)), _measure(materialize(_peaks(runs)))
-
-    def cells_for(asking: DataFrame, depth: int) -> DataFrame:
-        above_zero = asking.withColumn("floor", F.greatest(F.col("floor") - SCORE_STEP, F.lit(SCORE_STEP)))
-        return _visit(above_zero, peaks, depth, tiling).select("query", F.col("item").alias("cell"))
-
-    first = materialize(cells_for(queries, _FIRST_CELLS).union(queries.select("query", F.lit(_FILLER_CELL))))
-    found = materialize(rank_hits(_visit(queries.drop("cell").join(first, "query"), placed, k, tiling), k))
-    raised = materialize(with_floors(queries, found.where(F.col("position") == k)))
-    rest = materialize(cells_for(raised, peaks.count).join(first, ["query", "cell"], "left_anti"))
-    better = _visit(raised.drop("cell").join(rest, "query"), placed, k, tiling)
-    return found.unionByName(better, allowMissingColumns=True)
 
+    def __init__(
+        self, items: DataFrame, k: int, tiling: Tiling = Tiling(), only_queries: DataFrame | None = None
+    ) -> None:
+        self._k, self._peaks = k, None
+        self._items = _weighed(items.select("item", *_VECTOR, F.lit(0).alias("cell")), tiling)
+        if self._items.count <= tiling.scan_items:
+            return
+        items = materialize(spread(self._items.rows, "item"))
+        # A query with too few matches is filled up with the least ids, so every query visits those.
+        fillers = materialize(items.orderBy("item").limit(k).withColumn("cell", F.lit(_FILLER_CELL)))
+        askers = items if only_queries is None else only_queries
+        contenders = materialize(_contenders(askers, items, k).join(fillers, "item", "left_anti"))
+        count = contenders.count()
+        cells = 1 + max(math.isqrt(count), count // tiling.items_per_tile)
+        runs = contenders.repartitionByRange(cells, "tokens", "item").withColumn("cell", F.spark_partition_id())
+        runs = materialize(spread(runs, "cell"))
+        self._items = _weighed(runs.unionByName(fillers), tiling)
+        self._peaks = _weighed(materialize(_peaks(runs)), tiling)
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """Exactly the ``k`` best items of every query, as ``(query, position, item, score)``.
+
+        Hits are ordered by score rounded to six decimals, then by item id; items scoring 0 are not left out.
+        """
+        asked = queries.select("query", *_VECTOR, F.lit(0).alias("cell"), F.lit(NO_FLOOR).alias("floor"))
+        hits = self._search_cells(materialize(asked)) if self._peaks else _visit(asked, self._items, self._k)
+        return rank_hits(hits, self._k)
+
+    def _search_cells(self, queries: DataFrame) -> DataFrame:
+        """Search each query's most promising cells first, then only the cells that could beat their result."""
+        k, placed, peaks = self._k, self._items, self._peaks
+
+        def cells_for(asking: DataFrame, depth: int) -> DataFrame:
+            above_zero = asking.withColumn("floor", F.greatest(F.col("floor") - SCORE_STEP, F.lit(SCORE_STEP)))
+            return _visit(above_zero, peaks, depth).select("query", F.col("item").alias("cell"))
+
+        first = materialize(cells_for(queries, _FIRST_CELLS).union(queries.select("query", F.lit(_FILLER_CELL))))
+        found = materialize(rank_hits(_visit(queries.drop("cell").join(first, "query"), placed, k), k))
+        raised = materialize(with_floors(queries, found.where(F.col("position") == k)))
+        rest = materialize(cells_for(raised, peaks.count).join(first, ["query", "cell"], "left_anti"))
+        better = _visit(raised.drop("cell").join(rest, "query"), placed, k)
+        return found.unionByName(better, allowMissingColumns=True)
 
-def sparse_topk(queries: DataFrame, items: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
-    """Exactly the ``k`` best items of every query, as ``(query, position, item, score)``.
 
-    Hits are ordered by score rounded to six decimals, then by item id; items scoring 0 are not left out.
-    """
-    queries = queries.select("query", *_VECTOR, F.lit(0).alias("cell"), F.lit(NO_FLOOR).alias("floor"))
-    whole = _measure(items.select("item", *_VECTOR, F.lit(0).alias("cell")))
-    if whole.count <= tiling.scan_items:
-        return rank_hits(_visit(queries, whole, k, tiling), k)
-    return rank_hits(_search_by_cells(queries, whole.rows, k, tiling), k)
+def sparse_topk(queries: DataFrame, items: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
+    """Exactly the ``k`` best items of every query, from a ``SparseSearch`` made for just these queries."""
+    return SparseSearch(items, k, tiling, queries).nearest(queries)

@@ -9,9 +9,9 @@ number of items and of queries, so neither a crowded nor a popular cell ends up
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import lru_cache
-from typing import NamedTuple
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from shopsignal.operators.arrays import split_by, to_numpy
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.topk import top_per_key
 from shopsignal.schemas import record
-from shopsignal.session import materialize, spread
+from shopsignal.session import materialize, share, spread
 
 # A kernel prepares one cell's items, sorted by id, and returns the function that answers queries.
 Kernel = Callable[[pa.Table], Callable[[pa.Table], Iterator[pa.Table]]]
@@ -48,31 +48,28 @@ class Tiling:
     queries_per_tile: int = 16_384
 
 
-class Measured(NamedTuple):
-    """Items with their number and their size in a task's memory."""
-
-    rows: DataFrame
-    count: int
-    bytes: int
-
-
-def measure(items: DataFrame, row_bytes: Column) -> Measured:
-    """Count and weigh ``items``, given each row's size without its id."""
-    size = row_bytes.cast("long") + F.octet_length(F.col("item").cast("string")) + 16
-    count, total = items.agg(F.count("*"), F.sum(size)).first()
-    return Measured(items, count, total or 0)
+class Items:
+    """Rows with an ``item`` and a ``cell``, weighed once and ready to meet any number of queries.
 
+    ``row_bytes`` is each row's size in a task's memory, without its id.
+    """
 
-def match(visits: DataFrame, items: Measured, kernel: Kernel, schema: T.StructType, tiling: Tiling) -> DataFrame:
-    """The kernel's output for every visit. Both sides may be read twice, so they should be cheap to compute."""
-    if items.bytes <= tiling.broadcast_bytes:
-        return _match_broadcast(visits, items.rows, kernel, schema)
-    return _match_tiled(visits, items.rows, kernel, schema, tiling)
+    def __init__(self, rows: DataFrame, row_bytes: Column, tiling: Tiling) -> None:
+        size = row_bytes.cast("long") + F.octet_length(F.col("item").cast("string")) + 16
+        self.rows, self.tiling = rows, tiling
+        self.count, total = rows.agg(F.count("*"), F.sum(size)).first()
+        self.is_small = (total or 0) <= tiling.broadcast_bytes
+        # The broadcast is made on first use, but belongs to whoever owns what is made now.
+        self._shared = cache(partial(copy_context().run, lambda: share(rows.sparkSession, rows.toArrow())))
 
+    def match(self, visits: DataFrame, kernel: Kernel, schema: T.StructType) -> DataFrame:
+        """The kernel's output for every visit. Both sides may be read twice, so they should be cheap to compute."""
+        if self.is_small:
+            return _match_broadcast(visits, self._shared(), kernel, schema)
+        return _match_tiled(visits, self.rows, kernel, schema, self.tiling)
 
-def _match_broadcast(visits: DataFrame, items: DataFrame, kernel: Kernel, schema: T.StructType) -> DataFrame:
-    shared = visits.sparkSession.sparkContext.broadcast(items.toArrow())
 
+def _match_broadcast(visits: DataFrame, shared: Broadcast, kernel: Kernel, schema: T.StructType) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = split_by(shared.value, "cell")
         prepared = lru_cache(maxsize=1)(lambda cell: kernel(cells[cell].sort_by("item")))
@@ -134,7 +131,11 @@ def best_hits(scores: np.ndarray, queries: pa.Table, item_ids: pa.ChunkedArray)
 
     Ties in the rounded score go to the earlier column. ``is_last`` marks a hit in place ``depth``.
     """
-    depths, width = to_numpy(queries["depth"]), scores.shape[1]
+    depths, floors = to_numpy(queries["depth"]), to_numpy(queries["floor"])[:, None]
+    if floors.min() > NO_FLOOR:
+        contenders = np.flatnonzero((scores >= floors - SCORE_STEP).any(axis=0))
+        scores, item_ids = scores.take(contenders, axis=1), item_ids.take(contenders)
+    width = scores.shape[1]
     keep = min(int(depths.max()), width)
     # One number holds both sort keys: the rounded score, less a fraction that grows with the column.
     fraction = 0.5 ** width.bit_length()
@@ -147,7 +148,7 @@ def best_hits(scores: np.ndarray, queries: pa.Table, item_ids: pa.ChunkedArray)
 
     places = np.arange(1, keep + 1)
     rounded = np.ceil(best) + 0.0
-    wanted = (places <= depths[:, None]) & (rounded / SCORE_SCALE >= to_numpy(queries["floor"])[:, None])
+    wanted = (places <= depths[:, None]) & (rounded / SCORE_SCALE >= floors)
     columns = ((rounded - best)[wanted] / fraction).astype(np.int64)
     return pa.table(
         {
@@ -165,7 +166,12 @@ def with_floors(queries: DataFrame, last_hits: DataFrame) -> DataFrame:
     return queries.drop("floor").join(floors, "query", "left").fillna(NO_FLOOR, ["floor"])
 
 
-def rank_hits(hits: DataFrame, k: int) -> DataFrame:
-    """Merge the hits of all tiles into ``(query, position, item, score)``, ``k`` per query."""
+def rank_hits(hits: DataFrame, k: int, may_repeat: bool = False) -> DataFrame:
+    """Merge the hits of all tiles into ``(query, position, item, score)``, ``k`` per query.
+
+    If an item ``may_repeat`` in several tiles, its best score counts.
+    """
+    if may_repeat:
+        hits = hits.groupBy("query", "item").agg(F.max("score").alias("score"))
     ranked = top_per_key(hits.select("query", "item", "score"), ["query"], [F.desc("score"), "item"], k)
     return ranked.select("query", "position", "item", "score")

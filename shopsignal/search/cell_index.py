@@ -1,56 +1,45 @@
-"""Approximate vector search from a stored inverted-file index (Jégou, Douze and Schmid, 2011).
+"""Vector search from a stored two-level index (an inverted file, after Jégou, Douze and Schmid, 2011).
 
-Products are split into about the square root of their number of k-means cells, and a query is compared only
-with the products of its nearest cells. How many cells that takes depends on the embedding, so it is measured
-when the index is built rather than guessed.
+Every query chooses for itself what to search. The products nearest to it so far set an angle, and it searches
+the caps that come within that angle, counting the share ``slack`` of each cap's radius.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.cells import MAX_CELLS, CellMap, split_into_cells
-from shopsignal.operators.dense_search import similarity_topk, topk_in_clusters
+from shopsignal.functions.vectors import has_direction
+from shopsignal.operators.cells import place
+from shopsignal.operators.dense_search import DenseSearch
 from shopsignal.operators.tiles import Tiling
-from shopsignal.search.vector_search import directed_vectors
-from shopsignal.session import materialize
+from shopsignal.search.vector_search import HIT_COLUMNS, directed_vectors, usable_vectors
 from shopsignal.sources.warehouse import Warehouse
 
-# Rows without an ``item`` describe the cells. Keeping both in one table replaces them together.
 VECTOR_INDEX = "product_vector_index"
 
-_TRIAL_QUERIES = 500
-
-
-def _probes_for_recall(placed: DataFrame, cells: DataFrame, k: int, recall: float, tiling: Tiling) -> int:
-    """How many cells hold the share ``recall`` of the true neighbours of some products used as queries."""
-    trials = placed.select(F.col("item").alias("query"), "vector").orderBy(F.hash("query")).limit(_TRIAL_QUERIES)
-    trials = materialize(trials.dropDuplicates(["vector"]))
-    truth = similarity_topk(trials, placed, k + 1, tiling=tiling).where("query <> item")
-    routes = CellMap(cells).nearest(trials, MAX_CELLS).select("query", "clusters")
-    found = truth.join(placed.select("item", "cluster"), "item").join(routes, "query")
-    needed = found.agg(F.percentile(F.array_position("clusters", F.col("cluster")), recall)).first()[0]
-    return math.ceil(needed or 1)
-
-
-def build_cell_index(
-    warehouse: Warehouse, vectors: DataFrame, k: int = 10, recall: float = 0.97, tiling: Tiling = Tiling()
-) -> None:
-    """Store the product vectors by cell, tuned to find the share ``recall`` of the ``k`` nearest."""
-    items = directed_vectors(vectors, "product_id")
-    placed, cells = split_into_cells(items, math.isqrt(items.count()))
-    probes = _probes_for_recall(placed, cells, k, recall, tiling)
-    warehouse.replace(VECTOR_INDEX, placed.unionByName(cells, allowMissingColumns=True), probes=probes)
-
-
-def search_cell_index(warehouse: Warehouse, searches: DataFrame, k: int = 10, tiling: Tiling = Tiling()) -> DataFrame:
-    """About the ``k`` nearest products of every search. Scores are exact, and no result is short."""
-    stored = warehouse.read(VECTOR_INDEX)
-    cell_map = CellMap(stored.where(F.col("item").isNull()))
-    queries = directed_vectors(searches, "query_id", "query")
-    routed = cell_map.nearest(queries, warehouse.properties(VECTOR_INDEX)["probes"], min_items=k)
-    hits = topk_in_clusters(routed, stored.where(F.col("item").isNotNull()), k, tiling)
-    return hits.toDF("query_id", "position", "product_id", "score")
+# In many dimensions a cap's members lie mostly sideways of a query, so little of the radius brings them nearer.
+APPROXIMATE_SLACK = 0.3
+
+
+def stored_cells(warehouse: Warehouse, vectors: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+    """The stored placement of the usable product vectors. It is built anew only if they have changed."""
+    items = usable_vectors(vectors, "product_id")
+    content = list(items.agg(F.count("*"), F.bit_xor(F.xxhash64("item", "vector"))).first())
+    if warehouse.properties(VECTOR_INDEX).get("content") == content:
+        return warehouse.read(VECTOR_INDEX)
+    return warehouse.replace(VECTOR_INDEX, place(items, tiling), content=content)
+
+
+def search_exactly(cells: DataFrame, searches: DataFrame, k: int = 10, tiling: Tiling = Tiling()) -> DataFrame:
+    """The result of ``nearest_products``, from ``stored_cells``."""
+    queries = usable_vectors(searches, "query_id", "query")
+    return DenseSearch(cells, tiling=tiling).nearest(queries, k).toDF(*HIT_COLUMNS)
+
+
+def search_approximately(
+    cells: DataFrame, searches: DataFrame, k: int = 10, slack: float = APPROXIMATE_SLACK, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """About the ``k`` nearest products, leaving out all-zero vectors. Scores are exact, and no result is short."""
+    search = DenseSearch(cells.where(has_direction(F.col("vector"))), tiling=tiling)
+    return search.nearest(directed_vectors(searches, "query_id", "query"), k, slack=slack).toDF(*HIT_COLUMNS)

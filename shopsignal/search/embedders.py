@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -16,14 +17,18 @@ from pyspark.sql import functions as F
 from shopsignal.functions.text import tokenize
 from shopsignal.functions.vectors import norm
 from shopsignal.operators.arrays import to_lists
-from shopsignal.operators.dense_search import similarity_topk
-from shopsignal.operators.sparse_search import sparse_topk
+from shopsignal.operators.cells import place
+from shopsignal.operators.dense_search import DenseSearch
+from shopsignal.operators.sparse_search import SparseSearch
 from shopsignal.operators.tiles import Tiling
 from shopsignal.session import materialize, spread
 
 # Takes a batch of texts and returns one vector for each, all of one length.
 Encoder = Callable[[list[str]], ArrayLike]
 
+# Takes embedded rows with the id ``query``, and returns ``(query, position, item, score)``.
+Search = Callable[[DataFrame], DataFrame]
+
 
 class Embedder(Protocol):
     """An embedding and its search. ``name`` is stored with an index, so that vectors are never mixed."""
@@ -34,8 +39,11 @@ class Embedder(Protocol):
     def embed_text(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``columns``, the embedding of the column ``text``. Null counts as empty text."""
 
-    def nearest(self, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-        """``(query, position, item, score)`` for embedded rows with the ids ``query`` and ``item``."""
+    def arrange(self, items: DataFrame) -> DataFrame:
+        """Embedded rows with the id ``item``, with a ``placement`` to store if that would spare searches work."""
+
+    def prepare(self, items: DataFrame, k: int, only_queries: DataFrame | None = None) -> Search:
+        """A reusable search for the ``k`` nearest of such rows. It may be fitted to the ``only_queries`` to come."""
 
 
 @dataclass(frozen=True)
@@ -57,9 +65,13 @@ class TokenCounts:
             F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).alias("counts"),
         )
 
-    def nearest(self, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    def arrange(self, items: DataFrame) -> DataFrame:
+        return items
+
+    def prepare(self, items: DataFrame, k: int, only_queries: DataFrame | None = None) -> Search:
         length = norm(F.col("counts"))
-        return sparse_topk(queries.withColumn("norm", length), items.withColumn("norm", length), k, self.tiling)
+        search = SparseSearch(items.withColumn("norm", length), k, self.tiling, only_queries)
+        return lambda queries: search.nearest(queries.withColumn("norm", length))
 
 
 @dataclass(frozen=True)
@@ -91,9 +103,19 @@ class ModelEmbedder:
 
         return materialize(spread(rows).withColumn("embedding", embed(F.coalesce(text, F.lit("")))))
 
-    def nearest(self, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-        queries, items = (side.withColumnRenamed("embedding", "vector") for side in (queries, items))
-        return similarity_topk(queries, items, k, tiling=self.tiling)
+    def arrange(self, items: DataFrame) -> DataFrame:
+        if items.count() <= self.tiling.scan_items:
+            return items
+        placed = place(_as_vectors(items.select("item", "embedding")), self.tiling)
+        return items.join(placed.drop("vector"), "item")
+
+    def prepare(self, items: DataFrame, k: int, only_queries: DataFrame | None = None) -> Search:
+        search = DenseSearch(_as_vectors(items), tiling=self.tiling)
+        return lambda queries: search.nearest(_as_vectors(queries), k)
+
+
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("embedding", "vector")
 
 
 def _hash_trigrams(texts: list[str], size: int = 256) -> np.ndarray:
@@ -105,5 +127,17 @@ def _hash_trigrams(texts: list[str], size: int = 256) -> np.ndarray:
     return vectors
 
 
-# An offline stand-in for a language model. It tolerates misspellings but knows no synonyms.
+def _count_token_trigrams(texts: list[str], size: int = 256) -> np.ndarray:
+    vectors = np.zeros((len(texts), size))
+    for vector, text in zip(vectors, texts):
+        padded = f" {' '.join(re.findall('[A-Za-z0-9]+', text)).lower()} "
+        codes = np.frombuffer(padded.encode(), np.uint8).astype(np.int64)
+        slots = ((codes[:-2] * 31 + codes[1:-1]) * 31 + codes[2:]) % size
+        vector += np.bincount(slots[codes[1:-1] != ord(" ")], minlength=size)
+    return vectors
+
+
+# Offline stand-ins for a language model. They tolerate misspellings but know no synonyms. The second looks only
+# inside ASCII tokens, so word order doesn't matter to it.
 TRIGRAM_MODEL = ModelEmbedder("hashed-trigrams-256", lambda: _hash_trigrams)
+TOKEN_TRIGRAM_MODEL = ModelEmbedder("token-trigrams-256", lambda: _count_token_trigrams)

@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.times import in_utc, instant
-from shopsignal.search.embedders import Embedder, TokenCounts
-from shopsignal.session import materialize
+from shopsignal.schemas import PRODUCT_COLUMNS
+from shopsignal.search.embedders import Embedder, Search, TokenCounts
+from shopsignal.session import materialize, owned_by
 from shopsignal.sources.warehouse import Warehouse
 from shopsignal.tables import PRODUCT_INDEX
 
-# Whether the last build or sync embedded a row, and the time of the catalog version that it was embedded for.
-TRACKING_COLUMNS = ("embedded_now", "embedded_at")
+# Whether the last build or sync embedded a row, the time of the catalog version that it was embedded for, and in
+# a large index of dense vectors, its cell.
+TRACKING_COLUMNS = ("embedded_now", "embedded_at", "placement")
 
 
-class ProductIndex(NamedTuple):
+@dataclass(frozen=True)
+class ProductIndex:
     """Embedded catalog ``rows``, and the ``embedder`` that queries must go through to be compared with them."""
 
     rows: DataFrame
     embedder: Embedder
+    _searches: Mapping[int, Search] = field(default_factory=dict)
+
+    def prepared(self, k: int) -> ProductIndex:
+        """This index, made ready now for any number of searches of depth ``k``."""
+        return replace(self, _searches={k: self._prepare(k)})
+
+    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
+        """``(query, position, item, score)`` for embedded rows with the id ``query``."""
+        return (self._searches.get(k) or self._prepare(k, queries))(queries)
+
+    def _prepare(self, k: int, only_queries: DataFrame | None = None) -> Search:
+        return self.embedder.prepare(self.rows.withColumnRenamed("product_id", "item"), k, only_queries)
 
 
 def transient_index(catalog: DataFrame, embedder: Embedder = TokenCounts()) -> ProductIndex:
@@ -38,6 +55,27 @@ def open_index(warehouse: Warehouse, embedder: Embedder = TokenCounts()) -> Prod
     return ProductIndex(rows, embedder)
 
 
+class LiveIndex:
+    """The stored index for a long-running job: prepared once per version, which frees the version before."""
+
+    def __init__(self, warehouse: Warehouse, embedder: Embedder, k: int) -> None:
+        self._warehouse, self._embedder, self._k = warehouse, embedder, k
+        self._resources, self._version, self._index = ExitStack(), None, None
+
+    def current(self) -> ProductIndex:
+        """The index as it is now."""
+        if (version := self._warehouse.version(PRODUCT_INDEX)) != self._version:
+            self.close()
+            with owned_by(self._resources):
+                self._version, self._index = version, open_index(self._warehouse, self._embedder).prepared(self._k)
+        return self._index
+
+    def close(self) -> None:
+        """Free the broadcasts and scratch folders of the prepared version."""
+        self._version = None
+        self._resources.close()
+
+
 def synced_to(warehouse: Warehouse) -> datetime | None:
     """The time of the catalog version that the stored index was last synced to, if one was given."""
     recorded = warehouse.properties(PRODUCT_INDEX).get("catalog_time")
@@ -55,13 +93,31 @@ def _embedded(catalog: DataFrame, embedder: Embedder, catalog_time: datetime | N
     return embedder.embed_text(catalog, "description").withColumns({"embedded_now": F.lit(True), "embedded_at": stamp})
 
 
+def _store(warehouse: Warehouse, rows: DataFrame, embedder: Embedder, catalog_time: datetime | None) -> None:
+    arranged = embedder.arrange(rows.withColumnRenamed("product_id", "item")).withColumnRenamed("item", "product_id")
+    recorded_time = catalog_time and in_utc(catalog_time).isoformat()
+    warehouse.replace(PRODUCT_INDEX, arranged, embedding=embedder.name, catalog_time=recorded_time)
+
+
 def build_index(
     warehouse: Warehouse, catalog: DataFrame, embedder: Embedder = TokenCounts(), rebuild: bool = False
 ) -> ProductIndex:
     """Embed a described catalog and store it. An existing index is reused as it is, unless ``rebuild``."""
     if rebuild or not warehouse.exists(PRODUCT_INDEX):
         _require_key(catalog)
-        warehouse.replace(PRODUCT_INDEX, _embedded(catalog, embedder, None), embedding=embedder.name)
+        _store(warehouse, _embedded(catalog, embedder, None), embedder, None)
+    return open_index(warehouse, embedder)
+
+
+def switch_embedder(warehouse: Warehouse, embedder: Embedder) -> ProductIndex:
+    """Embed the stored index's products anew with ``embedder``, unless that is the one in use.
+
+    The old index goes on answering until the new one is complete.
+    """
+    stored = warehouse.read(PRODUCT_INDEX)
+    if warehouse.properties(PRODUCT_INDEX)["embedding"] != embedder.name:
+        catalog, catalog_time = stored.select(*PRODUCT_COLUMNS, "description"), synced_to(warehouse)
+        _store(warehouse, _embedded(catalog, embedder, catalog_time), embedder, catalog_time)
     return open_index(warehouse, embedder)
 
 
@@ -79,10 +135,5 @@ def sync_index(
     _require_key(matched)
     is_stale = F.col("embedded_now").isNull()
     fresh = _embedded(matched.where(is_stale).select(*catalog.columns), embedder, catalog_time)
-    warehouse.replace(
-        PRODUCT_INDEX,
-        fresh.unionByName(matched.where(~is_stale)),
-        embedding=embedder.name,
-        catalog_time=catalog_time and in_utc(catalog_time).isoformat(),
-    )
+    _store(warehouse, fresh.unionByName(matched.where(~is_stale)), embedder, catalog_time)
     return open_index(warehouse, embedder)

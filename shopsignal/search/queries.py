@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.catalog.descriptions import product_catalog
 from shopsignal.catalog.uploads import latest_upload, resolve_repeats
 from shopsignal.search import cell_index, coverage, vector_search
-from shopsignal.search.embedders import TRIGRAM_MODEL, Embedder, TokenCounts
-from shopsignal.search.index import TRACKING_COLUMNS, build_index, sync_index, transient_index
-from shopsignal.search.text_search import search_products
+from shopsignal.search.embedders import TOKEN_TRIGRAM_MODEL, TRIGRAM_MODEL, Embedder, TokenCounts
+from shopsignal.search.index import TRACKING_COLUMNS, build_index, switch_embedder, sync_index, transient_index
+from shopsignal.search.text_search import compare_indexes, search_products
 from shopsignal.sources.archive import Archive
 from shopsignal.sources.warehouse import Warehouse
+from shopsignal.tables import PRODUCT_INDEX
 
 
 def product_index_build(
@@ -30,7 +31,7 @@ def product_index_sync(
     build_index(warehouse, product_catalog(archive.products()), embedder)
     uploads = archive.uploads()
     newest = archive.products() if uploads.isEmpty() else resolve_repeats(latest_upload(uploads))
-    return sync_index(warehouse, product_catalog(newest), embedder).rows.drop("embedded_at")
+    return sync_index(warehouse, product_catalog(newest), embedder).rows.drop("embedded_at", "placement")
 
 
 def product_search(spark: SparkSession, data_dir: str, embedder: Embedder = TokenCounts()) -> DataFrame:
@@ -49,18 +50,31 @@ def semantic_product_search(spark: SparkSession, data_dir: str, model: Embedder
     return product_search(spark, data_dir, model)
 
 
-def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly the ten nearest product vectors of each search's vector."""
+def embedding_model_switch(
+    spark: SparkSession, data_dir: str, target: str | None = None, model: Embedder = TOKEN_TRIGRAM_MODEL
+) -> DataFrame:
+    """Move the stored index to ``model``, and compare each search's new hits with those by token counts."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse(spark, target)
+    catalog = product_catalog(archive.products())
+    before = transient_index(catalog) if warehouse.exists(PRODUCT_INDEX) else build_index(warehouse, catalog)
+    searches = archive.searches().select("query_id", "query_text")
+    return compare_indexes(searches, "query_text", before, switch_embedder(warehouse, model)).drop("query_text")
+
+
+def vector_topk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Exactly the ten nearest product vectors of each search's vector. A ``target`` keeps the index for reuse."""
     archive = Archive(spark, data_dir)
-    return vector_search.nearest_products(archive.searches(), archive.product_vectors())
+    if target is None:
+        return vector_search.nearest_products(archive.searches(), archive.product_vectors())
+    cells = cell_index.stored_cells(Warehouse(spark, target), archive.product_vectors())
+    return cell_index.search_exactly(cells, archive.searches())
 
 
 def vector_topk_approx(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """About the ten nearest products of each search, from a cell index that is built if it is missing."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse(spark, target)
-    if not warehouse.exists(cell_index.VECTOR_INDEX):
-        cell_index.build_cell_index(warehouse, archive.product_vectors())
-    return cell_index.search_cell_index(warehouse, archive.searches())
+    """About the ten nearest products of each search, from a stored index that is built if missing or stale."""
+    archive = Archive(spark, data_dir)
+    cells = cell_index.stored_cells(Warehouse(spark, target), archive.product_vectors())
+    return cell_index.search_approximately(cells, archive.searches())
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:

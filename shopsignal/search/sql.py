@@ -101,13 +101,36 @@ FROM reached GROUP BY product_id
 """
 
 NEAREST_DISTINCT_GOODS = f"""
-WITH goods AS (FROM ({USABLE_PRODUCT_VECTORS}) JOIN ({LISTING_GROUPS}) USING (product_id) WHERE product_id = group_id)
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, product_id)::INT AS position,
-       product_id, score, group_size AS listings
-FROM (SELECT query_id, product_id, group_size, {COSINE} AS score FROM ({USABLE_QUERY_VECTORS}) a, goods b)
+WITH grouped AS (FROM ({USABLE_PRODUCT_VECTORS}) JOIN ({LISTING_GROUPS}) USING (product_id))
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, group_id)::INT AS position,
+       group_id AS product_id, score, group_size AS listings
+FROM (SELECT query_id, group_id, group_size, max({COSINE}) AS score
+      FROM ({USABLE_QUERY_VECTORS}) a, grouped b GROUP BY ALL)
 QUALIFY position <= 10
 """
 
+# The 256 trigram counts of each row of {texts}, which has the columns ``id`` and ``text``.
+_TRIGRAM_VECTORS = f"""
+SELECT id, [len([slot FOR slot IN slots IF slot = wanted])::DOUBLE FOR wanted IN range(256)] AS vector
+FROM (SELECT id, flatten([[(961 * ord(t[i]) + 31 * ord(t[i + 1]) + ord(t[i + 2])) % 256 FOR i IN range(1, len(t) - 1)]
+                          FOR t IN [' ' || token || ' ' FOR token IN {_WORDS_OF.format(text="text")}]]) AS slots
+      FROM ({{texts}}) AS texts(id, text))
+"""
+
+HITS_BEFORE_AND_AFTER_SWITCH = f"""
+WITH earlier AS (SELECT query_id, list(product_id ORDER BY position) AS ids FROM ({TEXT_HITS}) GROUP BY query_id),
+scores AS (
+  SELECT a.id AS query_id, b.id, {COSINE} AS score
+  FROM ({_TRIGRAM_VECTORS.format(texts="SELECT query_id, query_text FROM search_queries")}) a,
+       ({_TRIGRAM_VECTORS.format(texts=f"SELECT product_id, description FROM ({DESCRIBED_PRODUCTS})")}) b),
+later AS (
+  SELECT query_id, arg_min(id, (-score, id), 10) AS ids, arg_min(score, (-score, id), 10) AS best
+  FROM scores GROUP BY query_id)
+SELECT query_id, coalesce(earlier.ids, []) AS old_ids, coalesce(later.ids, []) AS new_ids,
+       coalesce(best, []) AS new_scores, len(list_intersect(old_ids, new_ids))::INT AS shared
+FROM search_queries LEFT JOIN earlier USING (query_id) LEFT JOIN later USING (query_id)
+"""
+
 UNDESCRIBED_WORDS = f"""
 SELECT token, count(DISTINCT query_id) AS searches, count(DISTINCT product_id) AS named_products
 FROM (SELECT query_id, unnest({_WORDS_OF.format(text="query_text")}) AS token FROM search_queries)

@@ -22,9 +22,7 @@ def _keyed(queries: DataFrame, text: str) -> DataFrame:
 def _hits(keyed: DataFrame, text: str, index: ProductIndex, k: int, columns: Sequence[str]) -> DataFrame:
     """Hits per distinct text: popular searches are embedded and scored once, and only ids are ranked."""
     texts = keyed.select(F.col(_TEXT_KEY).alias("query"), F.coalesce(text, F.lit("")).alias("text")).distinct()
-    embedder = index.embedder
-    items = index.rows.select(F.col("product_id").alias("item"), *embedder.columns)
-    hits = embedder.nearest(embedder.embed_text(texts, "text"), items, k)
+    hits = index.nearest(index.embedder.embed_text(texts, "text"), k)
     named = hits.withColumnsRenamed({"query": _TEXT_KEY, "item": "product_id"})
     return lookup(named, index.rows, "product_id").select(_TEXT_KEY, "position", *columns, "score")
 
@@ -46,3 +44,15 @@ def attach_hits(queries: DataFrame, text: str, index: ProductIndex, k: int = 10)
     hits = _hits(keyed, text, index, k, PRODUCT_COLUMNS)
     listed = lookup(keyed, collect_ranked(hits, _TEXT_KEY, [*PRODUCT_COLUMNS, "score"], "hits"), _TEXT_KEY)
     return listed.withColumn("hits", F.coalesce("hits", F.array())).drop(_TEXT_KEY)
+
+
+def compare_indexes(queries: DataFrame, text: str, old: ProductIndex, new: ProductIndex, k: int = 10) -> DataFrame:
+    """Add each row's ``old_ids``, ``new_ids`` and ``new_scores``, and the number of hits ``shared`` by both."""
+    before = attach_hits(queries, text, old, k).withColumn("old_ids", F.col("hits.product_id")).drop("hits")
+    return attach_hits(before, text, new, k).select(
+        *queries.columns,
+        "old_ids",
+        F.col("hits.product_id").alias("new_ids"),
+        F.col("hits.score").alias("new_scores"),
+        F.size(F.array_intersect("old_ids", "hits.product_id")).alias("shared"),
+    )

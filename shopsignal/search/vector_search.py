@@ -13,6 +13,8 @@ from shopsignal.operators.kmeans import Clustering, cluster
 from shopsignal.operators.tiles import Tiling
 from shopsignal.session import materialize
 
+HIT_COLUMNS = ("query_id", "position", "product_id", "score")
+
 
 def usable_vectors(rows: DataFrame, key: str, role: str = "item") -> DataFrame:
     """The rows with a well-formed ``embedding``, as the columns ``role`` and ``vector``."""
@@ -27,7 +29,7 @@ def directed_vectors(rows: DataFrame, key: str, role: str = "item") -> DataFrame
 def nearest_products(searches: DataFrame, vectors: DataFrame, k: int = 10, tiling: Tiling = Tiling()) -> DataFrame:
     """Exactly the ``k`` nearest products of every search with a usable embedding."""
     queries, items = usable_vectors(searches, "query_id", "query"), usable_vectors(vectors, "product_id")
-    return similarity_topk(queries, items, k, tiling=tiling).toDF("query_id", "position", "product_id", "score")
+    return similarity_topk(queries, items, k, tiling=tiling).toDF(*HIT_COLUMNS)
 
 
 def similar_products(vectors: DataFrame, products: DataFrame, k: int = 10, tiling: Tiling = Tiling()) -> DataFrame:
@@ -45,12 +47,14 @@ def duplicate_listings(vectors: DataFrame, threshold: float = 0.98, tiling: Tili
     return label_groups(vectors.select("product_id"), links)
 
 
-def nearest_goods(searches: DataFrame, vectors: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
-    """``nearest_products`` with each group of ``duplicate_listings`` standing as its first listing."""
-    firsts = listings.where("product_id = group_id").select("product_id", F.col("group_size").alias("listings"))
-    goods = materialize(vectors.join(firsts, "product_id"))
-    hits = lookup(nearest_products(searches, goods, k), goods, "product_id")
-    return hits.select("query_id", "position", "product_id", "score", "listings")
+def nearest_goods(
+    searches: DataFrame, vectors: DataFrame, listings: DataFrame, k: int = 10, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """The nearest groups of ``duplicate_listings``, each named by its least id and scored by its best listing."""
+    listings = materialize(listings)
+    goods = vectors.join(listings, "product_id").select(F.col("group_id").alias("product_id"), "embedding")
+    hits = lookup(nearest_products(searches, materialize(goods.distinct()), k, tiling), listings, "product_id")
+    return hits.select(*HIT_COLUMNS, F.col("group_size").alias("listings"))
 
 
 def style_groups(vectors: DataFrame, groups: int = 16) -> Clustering:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +15,21 @@ from shopsignal.browsing.queries import recent_activity
 from shopsignal.catalog.descriptions import product_catalog
 from shopsignal.merchandising.picks import taste_recommendations
 from shopsignal.merchandising.sql import NEAREST_TO_TASTE
-from shopsignal.operators.cells import CellMap, split_into_cells
-from shopsignal.operators.dense_search import similarity_links, similarity_topk
+from shopsignal.operators import dense_kernels, dense_search
+from shopsignal.operators.cells import with_neighbouring_cells
+from shopsignal.operators.dense_search import DenseSearch, similarity_links, similarity_topk
 from shopsignal.operators.tiles import Tiling
 from shopsignal.search import cell_index, queries, sql, vector_search
 from shopsignal.search.embedders import TRIGRAM_MODEL, ModelEmbedder, TokenCounts
-from shopsignal.search.index import TRACKING_COLUMNS, build_index, open_index, sync_index, transient_index
-from shopsignal.search.text_search import attach_hits
+from shopsignal.search.index import (
+    TRACKING_COLUMNS,
+    build_index,
+    open_index,
+    switch_embedder,
+    sync_index,
+    transient_index,
+)
+from shopsignal.search.text_search import attach_hits, search_products
 from shopsignal.sources.archive import Archive
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql
 
@@ -82,9 +94,41 @@ def clumps(spark):
 
 
 def test_distant_cells_are_skipped(clumps):
-    _, cells = split_into_cells(clumps, 8)
-    routed = CellMap(cells).within_reach(clumps.withColumn("floor", F.lit(0.98)))
-    assert routed.agg(F.avg(F.size("clusters"))).first()[0] < 2
+    routed = with_neighbouring_cells(clumps, 0.98, Tiling(items_per_tile=100))
+    assert routed.agg(F.avg(F.size("neighbours"))).first()[0] < 2
+
+
+def test_a_query_visits_only_the_cells_that_have_a_cap_in_reach(clumps):
+    search = DenseSearch(clumps, tiling=Tiling(scan_items=0, items_per_tile=100))
+    asked = clumps.selectExpr("item AS query", "vector", "'' AS cell", "0.98D AS floor")
+    assert 400 <= search._cells.in_reach(asked, slack=1).count() < 400 * 2.5
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), NO_BROADCAST], ids=["broadcast", "tiled"])
+def test_a_query_that_excludes_nearly_everything_gets_what_is_left(spark, clumps, tiling):
+    asked = clumps.where("item < 2").withColumnRenamed("item", "query")
+    seen = spark.range(398).selectExpr("0 AS query", "int(id) AS item")
+    hits = frame(similarity_topk(asked, clumps, 3, exclude=seen, tiling=tiling)).groupby("query").item.agg(set)
+    assert hits[0] == {398, 399} and len(hits[1]) == 3 and max(hits[1]) < 50
+
+
+def test_exclusions_are_masked_before_a_task_chooses_its_hits():
+    items = pa.table({"item": range(100), "vector": [[1.0, number] for number in range(100)]})
+    asked = {"query": [7], "vector": [[1.0, 0.0]], "floor": [-np.inf], "depth": [2], "excluded": [list(range(90))]}
+    (hits,) = dense_kernels.scan(items)(pa.table(asked))
+    assert hits["item"].to_pylist() == [90, 91]
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), *LARGE_SCALE.values()], ids=["broadcast scan", *LARGE_SCALE])
+def test_a_good_scores_as_its_best_listing(spark, tiling):
+    def pointing(degrees):
+        return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))] + [0.0] * 62
+
+    rows = [*((f"p_{number:02d}", pointing(60 - number)) for number in range(61)), ("p_99", pointing(-30))]
+    vectors = spark.createDataFrame(rows, schemas.PRODUCT_VECTOR)
+    searches = spark.createDataFrame([(1, None, pointing(0))], schemas.SEARCH)
+    goods = vector_search.nearest_goods(searches, vectors, vector_search.duplicate_listings(vectors), 3, tiling)
+    assert_same_rows(goods, [(1, 1, "p_00", 1.0, 61), (1, 2, "p_99", 0.866025, 1)])
 
 
 def test_near_copies_yield_edges_in_proportion_to_their_number(clumps):
@@ -123,10 +167,37 @@ def test_the_cell_index_is_reused_and_only_partly_searched(spark, sample_dir, wa
     version = warehouse.version(cell_index.VECTOR_INDEX)
     queries.vector_topk_approx(spark, sample_dir, warehouse.root)
     assert warehouse.version(cell_index.VECTOR_INDEX) == version
-    cells = warehouse.read(cell_index.VECTOR_INDEX).where("item IS NULL").count()
-    assert warehouse.properties(cell_index.VECTOR_INDEX)["probes"] < 0.6 * cells
-    tiled = cell_index.search_cell_index(warehouse, Archive(spark, sample_dir).searches(), tiling=NO_BROADCAST)
+    cells, searches = warehouse.read(cell_index.VECTOR_INDEX), Archive(spark, sample_dir).searches()
+    tiled = cell_index.search_approximately(cells, searches, tiling=Tiling(broadcast_bytes=0, queries_per_tile=60))
     assert_same_rows(tiled, first)
+    hasty = cell_index.search_approximately(cells, searches, slack=0)
+    assert hasty.count() == first.count() and frame(hasty).score.sum() < frame(first).score.sum()
+
+
+def test_exact_search_shares_the_stored_cells_until_the_vectors_change(spark, sample_dir, odd_dir, warehouse):
+    queries.vector_topk_approx(spark, sample_dir, warehouse.root)
+    version = warehouse.version(cell_index.VECTOR_INDEX)
+    for folder in (sample_dir, odd_dir):
+        assert_same_rows(queries.vector_topk(spark, folder, warehouse.root), run_sql(folder, sql.VECTOR_HITS))
+        assert (warehouse.version(cell_index.VECTOR_INDEX) == version) == (folder == sample_dir)
+
+
+def test_a_large_index_of_model_vectors_is_stored_with_its_cells(spark, odd_dir, warehouse, monkeypatch):
+    archive, model = Archive(spark, odd_dir), replace(TRIGRAM_MODEL, tiling=Tiling(scan_items=0, items_per_tile=20))
+    index = build_index(warehouse, product_catalog(archive.products()), model)
+    monkeypatch.delattr(dense_search, "place")
+    hits = search_products(archive.searches().drop("embedding"), "query_text", index).drop("query_text")
+    assert_same_rows(hits, queries.semantic_product_search(spark, odd_dir))
+
+
+def test_a_switch_of_models_is_all_or_nothing_and_happens_once(spark, warehouse):
+    build_index(warehouse, catalog_of(spark, PRODUCTS))
+    with pytest.raises(Exception, match="one finite vector per text"):
+        switch_embedder(warehouse, ModelEmbedder("broken", lambda: lambda texts: []))
+    assert open_index(warehouse).rows.count() == switch_embedder(warehouse, TRIGRAM_MODEL).rows.count() == 3
+    version = warehouse.version(tables.PRODUCT_INDEX)
+    switch_embedder(warehouse, TRIGRAM_MODEL)
+    assert warehouse.version(tables.PRODUCT_INDEX) == version
 
 
 def test_search_by_model_equals_brute_force(spark, data_dir):
