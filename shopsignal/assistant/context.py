@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal import tables
-from shopsignal.browsing.activity import ACTIVITY_FIELDS, RECENT, enrich_recent, freshest_values, recent_activity
+from shopsignal.browsing.activity import ACTIVITY_FIELDS, enrich_recent, freshest_values, recent_activity
 from shopsignal.customers.profiles import current_profiles
 from shopsignal.functions.chat import CUSTOMER_ID_PATTERN, extract_customer_id, last_message
 from shopsignal.functions.text import join_text
@@ -25,6 +25,20 @@ PROFILE_FIELDS = ("first_name", "last_name", "loyalty_tier", "total_purchases",
 _LISTS = ("categories", "activity")
 
 
+@dataclass(frozen=True)
+class Depths:
+    """How many top categories and how many hours of activity are read, and how many products are retrieved."""
+
+    top_n: int = 5
+    hours: int = 48
+    num_results: int = 10
+
+    @property
+    def period(self) -> timedelta:
+        """How far activity looks back."""
+        return timedelta(hours=self.hours)
+
+
 @dataclass(frozen=True)
 class ShopperTables:
     """The tables that context is drawn from. Leaving one out leaves its part of the context out."""
@@ -41,15 +55,15 @@ class ShopperTables:
         return cls(*(warehouse.read(name) for name in names), as_of)
 
     @classmethod
-    def browsing_in(cls, archive: Archive, as_of: datetime) -> ShopperTables:
+    def browsing_in(cls, archive: Archive, as_of: datetime, depths: Depths = Depths()) -> ShopperTables:
         """Interest and enriched events computed from an archive's raw events, without profiles."""
-        enriched = enrich_recent(archive.events(as_of - RECENT), archive.products(), as_of)
+        enriched = enrich_recent(archive.events(as_of - depths.period), archive.products(), as_of, depths.period)
         return cls(None, category_interest(archive.events()), enriched, as_of)
 
     @classmethod
-    def derived_from(cls, archive: Archive, as_of: datetime) -> ShopperTables:
+    def derived_from(cls, archive: Archive, as_of: datetime, depths: Depths = Depths()) -> ShopperTables:
         """All three tables, computed from an archive."""
-        return replace(cls.browsing_in(archive, as_of), profiles=archive.profiles())
+        return replace(cls.browsing_in(archive, as_of, depths), profiles=archive.profiles())
 
 
 def identify(requests: DataFrame, pattern: str = CUSTOMER_ID_PATTERN) -> DataFrame:
@@ -63,7 +77,7 @@ def _with_empty_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.array()) for name in _LISTS if name in rows.columns})
 
 
-def customer_context(customers: DataFrame, sources: ShopperTables) -> DataFrame:
+def customer_context(customers: DataFrame, sources: ShopperTables, depths: Depths = Depths()) -> DataFrame:
     """For each distinct ``customer_id``: a ``profile`` record, and the lists ``categories`` and ``activity``.
 
     The three are independent, so a customer without a profile can still have activity.
@@ -73,16 +87,25 @@ def customer_context(customers: DataFrame, sources: ShopperTables) -> DataFrame:
         profiles = current_profiles(sources.profiles)
         parts.append(profiles.select("customer_id", F.struct(*PROFILE_FIELDS).alias("profile")))
     if sources.interest is not None:
-        parts.append(collect_ranked(top_categories(sources.interest), "customer_id", INTEREST_FIELDS, "categories"))
+        top = top_categories(sources.interest, depths.top_n)
+        parts.append(collect_ranked(top, "customer_id", INTEREST_FIELDS, "categories"))
     if sources.enriched is not None:
-        recent = recent_activity(sources.enriched, sources.as_of)
+        recent = recent_activity(sources.enriched, sources.as_of, depths.period)
         parts.append(collect_ranked(recent, "customer_id", ACTIVITY_FIELDS, "activity"))
     for part in parts:
         customers = customers.join(part, "customer_id", "left")
     return _with_empty_lists(customers)
 
 
-def context_of_askers(identified: DataFrame, sources: ShopperTables) -> DataFrame:
+def context_of_customer(customer_id: str, sources: ShopperTables, depths: Depths = Depths()) -> DataFrame:
+    """One row of ``customer_context``. The filter reaches the scans, which skip most of the stored tables."""
+    given = {name: rows for name, rows in vars(sources).items() if isinstance(rows, DataFrame)}
+    own = {name: rows.where(F.col("customer_id") == customer_id) for name, rows in given.items()}
+    customer = next(iter(given.values())).sparkSession.range(1).select(F.lit(customer_id).alias("customer_id"))
+    return customer_context(customer, replace(sources, **own), depths)
+
+
+def context_of_askers(identified: DataFrame, sources: ShopperTables, depths: Depths = Depths()) -> DataFrame:
     """``customer_context`` for just the customers that the requests name.
 
     Events and profiles aren't trimmed to them first: that would shuffle a busy account's rows before their cut.
@@ -90,7 +113,7 @@ def context_of_askers(identified: DataFrame, sources: ShopperTables) -> DataFram
     askers = identified.select("customer_id").dropna().distinct()
     if sources.interest is not None:
         sources = replace(sources, interest=sources.interest.join(askers, "customer_id", "left_semi"))
-    return customer_context(askers, sources)
+    return customer_context(askers, sources, depths)
 
 
 def attach_context(identified: DataFrame, context: DataFrame) -> DataFrame:

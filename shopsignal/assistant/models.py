@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopsignal.assistant.prompts import PRODUCTS_HEADING
 from shopsignal.assistant.template_reply import FEWEST_PICKS
 from shopsignal.functions.chat import chat_message, chat_response
-from shopsignal.functions.parsing import json_type, parse_json_object
+from shopsignal.functions.parsing import json_type, with_json_object
 from shopsignal.session import materialize, spread
 
 # Takes a batch of requests, each with ``messages``, ``max_tokens`` and ``temperature``, and returns a
@@ -26,26 +26,40 @@ _FIRST_CONTENT = "$.choices[0].message.content"
 
 @dataclass(frozen=True)
 class ChatModel:
-    """A language model and its settings. ``load`` is called once per task and returns the model."""
+    """A language model and its settings. ``load`` is called once per task and returns the model.
+
+    After ``max_failures`` calls in a row have raised, the model is taken to be down and the task fails.
+    """
 
     load: Callable[[], Completer]
     max_tokens: int = 1024
     temperature: float = 0.7
     batch_size: int = 32
+    max_failures: int = 20
+
+
+class _Caller:
+    """One task's loaded model, which tells faulty requests from an outage."""
 
+    def __init__(self, model: ChatModel) -> None:
+        self._complete, self._max_failures, self._failures = model.load(), model.max_failures, 0
 
-def _complete(complete: Completer, requests: list[dict[str, Any]]) -> list[str]:
-    """Raw responses to ``requests``. A batch that raises is halved until only the requests at fault fail."""
-    try:
-        responses = complete(requests)
-    except Exception as error:
-        if len(requests) == 1:
-            return [json.dumps({"error": {"type": type(error).__name__, "detail": str(error)}})]
-        middle = len(requests) // 2
-        return _complete(complete, requests[:middle]) + _complete(complete, requests[middle:])
-    if len(responses) != len(requests):
-        raise ValueError("The model must return one response per request.")
-    return [response if isinstance(response, str) else json.dumps(response) for response in responses]
+    def responses(self, requests: list[dict[str, Any]]) -> list[str]:
+        """Raw responses to ``requests``. A batch that raises is halved until only the requests at fault fail."""
+        try:
+            responses = self._complete(requests)
+        except Exception as error:
+            self._failures += 1
+            if self._failures >= self._max_failures:
+                raise RuntimeError(f"The model failed {self._failures} calls in a row.") from error
+            if len(requests) == 1:
+                return [json.dumps({"error": {"type": type(error).__name__, "detail": str(error)}})]
+            middle = len(requests) // 2
+            return self.responses(requests[:middle]) + self.responses(requests[middle:])
+        if len(responses) != len(requests):
+            raise ValueError("The model must return one response per request.")
+        self._failures = 0
+        return [response if isinstance(response, str) else json.dumps(response) for response in responses]
 
 
 def generate_replies(prompts: DataFrame, model: ChatModel) -> DataFrame:
@@ -53,16 +67,16 @@ def generate_replies(prompts: DataFrame, model: ChatModel) -> DataFrame:
 
     Responses cost money and differ from call to call, so they are written to scratch space at once.
     """
-    load, batch_size = model.load, model.batch_size
+    batch_size = model.batch_size
     settings = {"max_tokens": model.max_tokens, "temperature": model.temperature}
 
     @F.arrow_udf("string")
     def respond(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        complete = load()
+        caller = _Caller(model)
         for chats in batches:
             for start in range(0, len(chats), batch_size):
                 requests = [{"messages": chat, **settings} for chat in chats[start : start + batch_size].to_pylist()]
-                yield pa.array(_complete(complete, requests), pa.string())
+                yield pa.array(caller.responses(requests), pa.string())
 
     messages = F.array(chat_message("system", F.col("system_message")), chat_message("user", F.col("user_message")))
     return materialize(spread(prompts).withColumn("response", respond(messages)))
@@ -85,7 +99,7 @@ def extract_replies(calls: DataFrame) -> DataFrame:
         .otherwise("no_content")
     )
     choices = F.when(reply.isNotNull(), chat_response(reply)).otherwise(F.array())
-    parsed = calls.withColumn("_document", parse_json_object(F.col("response"))).withColumn("reply", content)
+    parsed = with_json_object(calls, "response", "_document").withColumn("reply", content)
     return parsed.withColumns({"status": status, "choices": choices}).drop("_document")
 
 

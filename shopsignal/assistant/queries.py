@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal import tables
-from shopsignal.assistant import context, models, prompts, recommend, reply_log
-from shopsignal.assistant.context import ShopperTables
+from shopsignal.assistant import backtest, context, models, price_audit, prompts, recommend, reply_log
+from shopsignal.assistant.context import Depths, ShopperTables
 from shopsignal.assistant.models import DRY_RUN_MODEL, ChatModel
 from shopsignal.catalog.descriptions import product_catalog
 from shopsignal.catalog.history import catalog_history
@@ -19,13 +21,15 @@ from shopsignal.functions.chat import FIVE_DIGIT_ID_PATTERN, extract_customer_id
 from shopsignal.interest.scores import category_interest
 from shopsignal.operators.joins import lookup
 from shopsignal.schemas import PROFILE
+from shopsignal.search.embedders import Embedder, TokenCounts
 from shopsignal.search.index import ProductIndex, build_index, transient_index
 from shopsignal.search.text_search import attach_hits, search_products
 from shopsignal.session import materialize
-from shopsignal.sources.archive import SNAPSHOT_TIME, Archive
+from shopsignal.sources.archive import SNAPSHOT_TIME, TRAINING_CUTOFF, Archive
 from shopsignal.sources.warehouse import Warehouse
 
 RETRIES = "assistant_retries"
+TRIAL_DEPTHS = tuple(starmap(Depths, product((1, 5), (48, 168), (5, 10, 20))))
 
 
 def _index(archive: Archive) -> ProductIndex:
@@ -143,12 +147,29 @@ def recommend_batch(
     target: str | None = None,
     as_of: datetime = SNAPSHOT_TIME,
     model: ChatModel | None = None,
+    embedder: Embedder = TokenCounts(),
+    top_n: int = Depths.top_n,
+    hours: int = Depths.hours,
+    num_results: int = Depths.num_results,
 ) -> DataFrame:
     """Answer every waiting request and store one response for each, offline unless ``model`` is given."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse(spark, target)
-    index = build_index(warehouse, product_catalog(archive.products()))
-    responses = recommend.recommend(archive.requests(), ShopperTables.derived_from(archive, as_of), index, model)
-    return warehouse.replace(recommend.RESPONSES, responses).drop("search_text", "system_message", "user_message")
+    archive, warehouse, depths = Archive(spark, data_dir), Warehouse(spark, target), Depths(top_n, hours, num_results)
+    index = build_index(warehouse, product_catalog(archive.products()), embedder)
+    sources = ShopperTables.derived_from(archive, as_of, depths)
+    responses = recommend.recommend(archive.requests(), sources, index, model, depths)
+    return warehouse.replace(recommend.RESPONSES, responses).drop(*recommend.AUDIT_COLUMNS)
+
+
+def retrieval_depth_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Sequence[Depths] = TRIAL_DEPTHS,
+    cutoff: datetime = TRAINING_CUTOFF,
+    as_of: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """For several context and search depths, how many later cart additions retrieval would have found."""
+    archive = Archive(spark, data_dir)
+    return backtest.retrieval_backtest(archive.events(), _index(archive), cutoff, as_of, settings)
 
 
 def model_replies_generate(
@@ -183,6 +204,12 @@ def reply_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reply_log.audit_replies(archive.replies(), archive.products(), archive.profiles())
 
 
+def reply_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each price in a logged reply was its product's price when the reply was served."""
+    archive = Archive(spark, data_dir)
+    return price_audit.audit_prices(archive.replies(), archive.products(), archive.uploads())
+
+
 def offer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often offered products reached the cart within a day, by serving day and list position."""
     archive = Archive(spark, data_dir)

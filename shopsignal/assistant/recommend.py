@@ -5,62 +5,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.assistant.context import ShopperTables, attach_context, context_of_askers, identify, with_search_text
+from shopsignal.assistant.context import (
+    Depths,
+    ShopperTables,
+    attach_context,
+    context_of_askers,
+    identify,
+    with_search_text,
+)
 from shopsignal.assistant.models import ChatModel, extract_replies, generate_replies
 from shopsignal.assistant.prompts import build_prompts
+from shopsignal.assistant.reply_rules import check_replies
 from shopsignal.assistant.template_reply import choose_picks, has_perks, write_reply
 from shopsignal.functions.chat import chat_response
-from shopsignal.functions.text import has_text
 from shopsignal.search.index import ProductIndex
 from shopsignal.search.text_search import attach_hits
 from shopsignal.session import materialize
 
 RESPONSES = "assistant_responses"
 
+# What a stored response holds besides the answer itself.
+AUDIT_COLUMNS = ("search_text", "origin", "broken_rule", "system_message", "user_message")
 
-def grounded_prompts(identified: DataFrame, context: DataFrame, index: ProductIndex) -> DataFrame:
-    """Requests with their context, the ``hits`` of their expanded query, and the prompt built from both."""
+
+def grounded_prompts(identified: DataFrame, context: DataFrame, index: ProductIndex, k: int = 10) -> DataFrame:
+    """Requests with their context, the ``k`` ``hits`` of their expanded query, and the prompt built from both."""
     expanded = materialize(with_search_text(attach_context(identified, context)))
-    return build_prompts(attach_hits(expanded, "search_text", index))
+    return build_prompts(attach_hits(expanded, "search_text", index, k))
 
 
 def _with_replies(prompts: DataFrame, model: ChatModel | None) -> DataFrame:
-    hits, reply = F.col("hits"), F.col("reply")
-    picks = choose_picks(hits)
-    offline = write_reply(picks, F.col("profile"), F.col("categories"), F.col("activity"))
+    picks = choose_picks(F.col("hits"))
+    reply = write_reply(picks, F.col("profile"), F.col("categories"), F.col("activity"))
+    offline = {"picks": picks, "reply": reply, "origin": F.lit("offline")}
     if model is None:
-        return prompts.withColumns({"picks": picks, "reply": offline})
-    named = F.filter(hits, lambda hit: has_text(hit["product_name"]) & reply.contains(hit["product_name"]))
-    return extract_replies(generate_replies(prompts, model)).withColumns(
-        {"picks": F.when(reply.isNull(), picks).otherwise(named), "reply": F.coalesce(reply, offline)}
-    )
+        return prompts.withColumns({**offline, "broken_rule": F.lit(None).cast("string")})
+    checked = check_replies(extract_replies(generate_replies(prompts, model))).withColumn("origin", F.lit("model"))
+    is_sound = F.col("broken_rule").isNull()
+    return checked.withColumns({name: F.when(is_sound, F.col(name)).otherwise(offline[name]) for name in offline})
 
 
-def answer(identified: DataFrame, context: DataFrame, index: ProductIndex, model: ChatModel | None = None) -> DataFrame:
+def answer(
+    identified: DataFrame, context: DataFrame, index: ProductIndex, model: ChatModel | None = None, k: int = 10
+) -> DataFrame:
     """Exactly one response for each identified request, from a ready ``customer_context`` table.
 
-    ``retrieved`` lists the search hits and ``recommended`` those that the reply names. Without a ``model``,
-    and wherever a call to it fails, the offline wording is used. The prompt is kept for audits.
+    ``retrieved`` lists the ``k`` search hits and ``recommended`` those that the reply offers. A ``model``'s reply
+    is used only if it passes ``check_replies``. Otherwise ``origin`` is ``offline`` and ``broken_rule`` says why.
     """
     choice = chat_response(F.col("reply"))[0]
-    return _with_replies(grounded_prompts(identified, context, index), model).select(
+    return _with_replies(grounded_prompts(identified, context, index, k), model).select(
         "request_id",
         "customer_id",
-        "search_text",
         F.col("hits.product_id").alias("retrieved"),
         F.col("picks.product_id").alias("recommended"),
         has_perks(F.col("profile")).alias("perks"),
         choice["index"].alias("choice_index"),
         choice["message"]["role"].alias("role"),
         "reply",
-        "system_message",
-        "user_message",
+        *AUDIT_COLUMNS,
     )
 
 
 def recommend(
-    requests: DataFrame, sources: ShopperTables, index: ProductIndex, model: ChatModel | None = None
+    requests: DataFrame,
+    sources: ShopperTables,
+    index: ProductIndex,
+    model: ChatModel | None = None,
+    depths: Depths = Depths(),
 ) -> DataFrame:
     """``answer`` raw ``(request_id, messages)`` rows, anonymous and empty ones included."""
     identified = identify(requests)
-    return answer(identified, context_of_askers(identified, sources), index, model)
+    return answer(identified, context_of_askers(identified, sources, depths), index, model, depths.num_results)

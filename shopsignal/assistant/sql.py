@@ -3,7 +3,7 @@
 from shopsignal.browsing.sql import RECENT_ACTIVITY, RECENT_BRANDS_AND_STYLES
 from shopsignal.catalog.sql import VERSION_TIMES, VERSIONED_PRODUCTS
 from shopsignal.customers.sql import CURRENT_PROFILES, KNOWN_CUSTOMERS
-from shopsignal.interest.sql import TOP_CATEGORIES
+from shopsignal.interest.sql import RANKED_INTEREST_OF, TOP_CATEGORIES
 from shopsignal.search.sql import TEXT_HITS, TEXT_HITS_OF, TOKEN_INDEX
 from shopsignal.sources.sql import TIMED_EVENTS
 
@@ -151,12 +151,14 @@ FROM ({_CALLS}) LEFT JOIN named USING (reply_id) LEFT JOIN ({CURRENT_PROFILES})
 WHERE reply IS NOT NULL
 """
 
-OFFERS = """
+EVERY_OFFER = """
 SELECT reply_id, served_at, customer_id, product_id, min(place)::INT AS position
 FROM (SELECT *, unnest(offered) AS product_id, generate_subscripts(offered, 1) AS place FROM served_replies)
-WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+WHERE product_id IS NOT NULL GROUP BY ALL
 """
 
+OFFERS = f"FROM ({EVERY_OFFER}) WHERE customer_id IS NOT NULL"
+
 CARTS = f"""
 SELECT DISTINCT event_id, customer_id, product_id, event_timestamp AS carted_at
 FROM ({TIMED_EVENTS}) WHERE event_type = 'add_to_cart'
@@ -178,6 +180,67 @@ FROM shown LEFT JOIN credits USING (reply_id, product_id) GROUP BY served_day, p
 STALE_OFFERS_BY_DAY = f"""
 SELECT served_at::DATE AS served_day, count(*) AS offers, count(*) - count(p.v) AS stale_offers,
        stale_offers / offers AS stale_share
-FROM (SELECT *, (SELECT count(*) FROM ({VERSION_TIMES}) WHERE uploaded_at <= served_at) AS v FROM ({OFFERS})) o
+FROM (SELECT *, (SELECT count(*) FROM ({VERSION_TIMES}) WHERE uploaded_at <= served_at) AS v FROM ({EVERY_OFFER})) o
 LEFT JOIN ({VERSIONED_PRODUCTS}) p ON p.product_id = o.product_id AND p.v = o.v GROUP BY served_day
 """
+
+_AMOUNT = r"\$([0-9]+(?:,[0-9][0-9][0-9])*(?:\.[0-9]+)?)"
+
+QUOTED_PRICE_CHECKS = f"""
+WITH quotes AS (
+  SELECT reply_id, offered, (SELECT count(*) FROM ({VERSION_TIMES}) WHERE uploaded_at <= served_at) AS v, quote_no,
+         replace(amounts[quote_no], ',', '')::DOUBLE AS quoted_price,
+         string_split(string_split_regex(reply, '{_AMOUNT}')[quote_no], chr(10))[-1] AS lead
+  FROM (SELECT *, generate_subscripts(amounts, 1)::INT AS quote_no
+        FROM (SELECT *, regexp_extract_all(reply, '{_AMOUNT}', 1) AS amounts FROM ({_CALLS})))),
+names AS (
+  SELECT product_id, product_name AS name, 0 AS since FROM products_catalog
+  UNION SELECT product_id, product_name, v FROM catalog_uploads JOIN ({VERSION_TIMES}) USING (uploaded_at)),
+meant AS (
+  SELECT reply_id, quote_no, q.product_id, price, p.v IS NOT NULL AS listed,
+         coalesce(abs(price - quoted_price) < 0.005, false) AS agrees
+  FROM (SELECT *, unnest(offered) AS product_id FROM quotes) q JOIN names USING (product_id)
+  LEFT JOIN ({VERSIONED_PRODUCTS}) p ON p.product_id = q.product_id AND p.v = q.v
+  WHERE since <= q.v AND name <> '' AND contains(lead, name)
+  QUALIFY row_number() OVER (PARTITION BY reply_id, quote_no
+                             ORDER BY length(name) DESC, agrees DESC, list_position(offered, q.product_id)) = 1)
+SELECT reply_id, quote_no, product_id, quoted_price, price AS catalog_price,
+       CASE WHEN product_id IS NULL THEN 'unidentified' WHEN NOT listed THEN 'unlisted'
+            WHEN price IS NULL THEN 'unpriced' WHEN agrees THEN 'correct' ELSE 'wrong' END AS status
+FROM quotes LEFT JOIN meant USING (reply_id, quote_no)
+"""
+
+_HISTORY = f"FROM ({TIMED_EVENTS}) WHERE event_timestamp < TIMESTAMP '2024-01-29'"
+_REPLAYED_HITS = TEXT_HITS_OF.format(
+    searches="SELECT DISTINCT text AS wording, text FROM requests", key="wording", index=TOKEN_INDEX, k=20
+)
+
+RECALL_BY_DEPTH = f"""
+WITH carted AS MATERIALIZED (
+  SELECT DISTINCT customer_id, product_id, 1 AS hit FROM ({CARTS}) SEMI JOIN products_catalog USING (product_id)
+  WHERE customer_id IS NOT NULL AND carted_at >= TIMESTAMP '2024-01-29' AND carted_at < TIMESTAMP '2024-01-31'),
+grid AS (FROM (VALUES (1), (5)) a(top_n), (VALUES (48), (168)) b(hours), (VALUES (5), (10), (20)) c(num_results)),
+interests AS (
+  SELECT customer_id, list(category ORDER BY rank, category) AS categories
+  FROM ({RANKED_INTEREST_OF.format(events=_HISTORY)}) GROUP BY customer_id),
+browsing AS (
+  SELECT customer_id, hours,
+         list((brand, subcategory) ORDER BY event_timestamp DESC, event_id DESC, event_type, product_id)[:10] AS seen
+  FROM ({_HISTORY}) LEFT JOIN products_catalog USING (product_id), (SELECT DISTINCT hours FROM grid)
+  WHERE event_timestamp >= TIMESTAMP '2024-01-29' - to_hours(hours) GROUP BY customer_id, hours),
+requests AS MATERIALIZED (
+  SELECT *, concat(customer_id, '. Interests: ' || list_aggr(categories[:least(top_n, 3)], 'string_agg', ', '),
+    '. Brands: ' || list_aggr(list_filter(b, lambda x, i: x <> '' AND list_position(b, x) = i)[:5], 'string_agg', ', '),
+    '. Styles: ' || list_aggr(list_filter(s, lambda x, i: x <> '' AND list_position(s, x) = i)[:5], 'string_agg', ', ')
+  ) AS text
+  FROM (SELECT *, [x[1] FOR x IN seen] AS b, [x[2] FOR x IN seen] AS s
+        FROM (SELECT DISTINCT customer_id FROM carted) CROSS JOIN grid
+        LEFT JOIN interests USING (customer_id) LEFT JOIN browsing USING (customer_id, hours))),
+retrieved AS (
+  FROM requests JOIN ({_REPLAYED_HITS}) ON wording = text AND position <= num_results
+  LEFT JOIN carted USING (customer_id, product_id))
+SELECT top_n, hours, num_results, (SELECT count(DISTINCT customer_id) FROM carted) AS requests,
+       (SELECT count(*) FROM carted) AS targets, count(hit) AS hits, count(DISTINCT product_id) AS products,
+       count(hit) / (SELECT nullif(count(*), 0) FROM carted) AS recall
+FROM grid LEFT JOIN retrieved USING (top_n, hours, num_results) GROUP BY top_n, hours, num_results
+"""

@@ -6,18 +6,20 @@ import argparse
 import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal import schemas
-from shopsignal.assistant.context import ShopperTables
+from shopsignal.assistant.context import Depths, ShopperTables, context_of_customer
 from shopsignal.assistant.recommend import RESPONSES, recommend
 from shopsignal.plans.refresh import refresh_interest
 from shopsignal.plans.scheduled import run_scheduled_job
 from shopsignal.plans.search_setup import set_up_search
-from shopsignal.search.index import open_index
+from shopsignal.search.embedders import TokenCounts
+from shopsignal.search.index import open_index, switch_embedder
 from shopsignal.session import build_session
 from shopsignal.sources.warehouse import Warehouse
 
@@ -44,18 +46,28 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _search_setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return set_up_search(_warehouse(spark, args), args.landing, multiline=args.multiline)
+    return set_up_search(_warehouse(spark, args), args.landing, args.embedder, multiline=args.multiline)
 
 
 def _scheduled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_scheduled_job(_warehouse(spark, args), args.landing, args.full, multiline=args.multiline)
+    return run_scheduled_job(_warehouse(spark, args), args.landing, args.full, args.embedder, args.multiline)
+
+
+def _switch_embedder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return switch_embedder(_warehouse(spark, args), args.embedder).rows
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = _warehouse(spark, args)
+    warehouse, depths = _warehouse(spark, args), Depths(args.top_n, args.hours, args.num_results)
     requests = spark.read.schema(schemas.CHAT_REQUEST).format(args.format).load(args.requests)
-    responses = recommend(requests, ShopperTables.stored_in(warehouse, args.as_of), open_index(warehouse))
-    return warehouse.replace(RESPONSES, responses).select("request_id", "customer_id", "recommended", "reply")
+    sources, index = ShopperTables.stored_in(warehouse, args.as_of), open_index(warehouse, args.embedder)
+    responses = warehouse.replace(RESPONSES, recommend(requests, sources, index, args.model, depths))
+    return responses.select("request_id", "customer_id", "recommended", "origin", "reply")
+
+
+def _customer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    sources = ShopperTables.stored_in(_warehouse(spark, args), args.as_of)
+    return context_of_customer(args.customer_id, sources, Depths(args.top_n, args.hours))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,9 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     setup = command("search-setup", _search_setup, "load profiles, then publish and index the stored products")
     scheduled = command("scheduled", _scheduled, "run refresh, then search-setup")
     answer = command("recommend", _recommend, "answer chat requests from the scheduled job's tables")
+    switch = command("switch-embedder", _switch_embedder, "embed the stored index anew with another model")
+    customer = command("customer", _customer, "read one customer's profile, top categories and recent activity")
     query = command("query", _query, "run one query over an archive")
 
-    for sub in (refresh, setup, scheduled, answer):
+    for sub in (refresh, setup, scheduled, answer, switch, customer):
         sub.add_argument("--target", required=True, help="root folder of the stored tables")
         sub.add_argument("--namespace", help="schema under which to enter the tables in Spark's catalog")
     for sub in (refresh, setup, scheduled):
@@ -87,9 +101,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     for sub in (refresh, scheduled):
         sub.add_argument("--full", action="store_true", help="rebuild from all files as they are now")
+    importable = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
+    for sub in (setup, scheduled, answer, switch):
+        sub.add_argument("--embedder", default=TokenCounts(), help="an Embedder; default: token counts", **importable)
+    for sub in (answer, customer):
+        sub.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to look back from; default: now")
+        sub.add_argument("--top-n", type=int, default=Depths.top_n, help="top categories to read per customer")
+        sub.add_argument("--hours", type=int, default=Depths.hours, help="hours of activity to read")
+    customer.add_argument("customer_id")
+    answer.add_argument("--model", help="a ChatModel; default: the offline wording", **importable)
+    answer.add_argument("--num-results", type=int, default=Depths.num_results, help="products to retrieve per request")
     answer.add_argument("--requests", required=True, help="file or folder of (request_id, messages) rows")
     answer.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    answer.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to look back from; default: now")
     query.add_argument("name", choices=archive_queries(), metavar="name", help="one of those that 'list' shows")
     query.add_argument("--archive", required=True, help="folder with one Parquet table per raw source")
     return parser

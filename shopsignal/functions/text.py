@@ -8,6 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A dollar amount in running text, such as $19.9 or $1,234.50.
+PRICE_QUOTE = r"\$([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?)"
+
 
 def join_text(separator: str, *parts: Column | str) -> Column:
     """Join columns and literal strings. A null part is left out with its separator; empty text stays."""
@@ -44,6 +47,17 @@ def _format_decimal(number: Column, pattern: str) -> Column:
     return F.call_function("format_number", number, F.lit(pattern))
 
 
+def quoted_prices(text: Column) -> Column:
+    """The values of the dollar amounts in ``text``, in order."""
+    amounts = F.regexp_extract_all(text, F.lit(PRICE_QUOTE), 1)
+    return F.transform(amounts, lambda amount: F.translate(amount, ",", "").cast("double"))
+
+
+def same_price(one: Column, other: Column) -> Column:
+    """Whether two prices are less than half a cent apart; false if either is null."""
+    return F.coalesce(F.abs(one - other) < 0.005, F.lit(False))
+
+
 def format_price(price: Column) -> Column:
     """A shelf price such as ``$1,234.50``; a bare ``$`` for null."""
     return join_text("", "$", F.format_number(price, 2))

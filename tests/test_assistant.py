@@ -6,12 +6,24 @@ import json
 
 import pytest
 
+from shopsignal import schemas, tables
 from shopsignal.assistant import queries
-from shopsignal.assistant.models import ChatModel
+from shopsignal.assistant.context import ShopperTables, customer_context
+from shopsignal.assistant.models import ChatModel, extract_replies, generate_replies
+from shopsignal.assistant.price_audit import audit_prices
+from shopsignal.assistant.recommend import RESPONSES, recommend
+from shopsignal.assistant.reply_log import stale_offers
 from shopsignal.assistant.sql import EXTRACTED_REPLIES, IDENTIFIED_REQUESTS
+from shopsignal.browsing.enrichment import enrich_clickstream
+from shopsignal.catalog.descriptions import product_catalog
+from shopsignal.catalog.history import catalog_history
 from shopsignal.customers.sql import CURRENT_PROFILES
+from shopsignal.interest.scores import category_interest
+from shopsignal.search.index import build_index
+from shopsignal.sources.replay import Replay
 from shopsignal.streaming.queries import recommend_stream
-from tests.helpers import assert_same_rows, run_sql
+from shopsignal.streaming.serving import answer_requests
+from tests.helpers import assert_same_rows, at, raw_events, rows_of, run_sql
 
 
 def by_id(data_dir: str, sql: str) -> dict:
@@ -73,14 +85,101 @@ def test_a_model_gets_every_prompt_and_only_faulty_calls_are_set_aside(spark, od
     assert_same_rows(warehouse.read("model_retries").select("request_id"), rejected)
 
 
-def test_a_failed_call_falls_back_to_the_offline_reply(spark, odd_dir):
-    offline = {row.request_id: row for row in queries.recommend_batch(spark, odd_dir).collect()}
-    requests = by_id(odd_dir, IDENTIFIED_REQUESTS)
-    responses = queries.recommend_batch(spark, odd_dir, model=moody_model()).collect()
-    assert len(responses) == len(offline)
-    for response in responses:
-        assert (response == offline[response.request_id]) == ("c_00001" in requests[response.request_id]["message"])
-        assert set(response.recommended) <= set(response.retrieved)
+def test_a_failed_call_falls_back_to_the_offline_reply(spark, odd_dir, warehouse):
+    responses = queries.recommend_batch(spark, odd_dir, warehouse.root, model=moody_model())
+    assert_same_rows(responses, queries.recommend_batch(spark, odd_dir))
+    for stored in warehouse.read(RESPONSES).collect():
+        assert stored.origin == "offline"
+        assert (stored.broken_rule == "no_reply") == ("c_00001" in stored.user_message)
+
+
+def test_an_outage_fails_the_job(spark):
+    prompts = spark.range(400).selectExpr("'' AS system_message", "'c_00001' AS user_message")
+    with pytest.raises(Exception, match="20 calls in a row"):
+        generate_replies(prompts, moody_model())
+
+
+SHELF = [
+    *(("Polo", 10.0), ("Polo", 20.0), ("Polo (new)", 1234.5), ("Boots", None)),
+    *(("Cap", 5.0), ("Belt", 6.0), ("Hat", 7.0), ("Tie", 8.0)),
+]
+GREETING, THREE = "Hi Ann, gold members get perks! ", "Polo (new) at $1,234.50, Polo at $20 and Boots."
+# Each made-up reply, with the products that it offers or else the rule that it breaks.
+REPLIES = [
+    (GREETING + THREE, ["p_2", "p_1", "p_3"]),
+    (GREETING + "Polo $20.00 or Polo $10, with the Hat ($7); the Hat suits Polos.", ["p_1", "p_0", "p_6"]),
+    ("Sorry.", "product_count"),
+    (GREETING + "Hat $7, Tie $8", "product_count"),
+    (GREETING + ", ".join(f"{name} ${price or ''}" for name, price in SHELF), "product_count"),
+    (GREETING + THREE.replace("$20", "$15"), "price"),
+    (GREETING + THREE + " Or a Cape for $99.", "other_product"),
+    (GREETING.replace("Ann", "you") + THREE, "first_name"),
+    (GREETING.replace("gold", "our") + THREE, "tier"),
+    (GREETING.replace("perks", "nothing") + THREE, "perks"),
+    (None, "no_reply"),
+]
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_a_models_reply_is_used_only_if_it_keeps_the_rules(spark, warehouse, streamed):
+    texts = {f"c_00001 {number}": text for number, (text, _) in enumerate(REPLIES)}
+
+    def complete(requests):
+        return [{"choices": [{"message": {"content": texts[call["messages"][1]["content"]]}}]} for call in requests]
+
+    shelf = [(f"p_{number}", name, "tops", None, None, price) for number, (name, price) in enumerate(SHELF)]
+    products = spark.createDataFrame(shelf, schemas.PRODUCT)
+    member = {"customer_id": "c_00001", "first_name": "Ann", "loyalty_tier": "gold"}
+    events = enrich_clickstream(raw_events(spark, []), products)
+    sources = ShopperTables(spark.createDataFrame([member], schemas.PROFILE), category_interest(events), events)
+    chats = [(number, at(f"30 23:{number:02d}"), [("user", message)]) for number, message in enumerate(texts)]
+    requests, model = spark.createDataFrame(chats, schemas.CHAT_REQUEST), ChatModel(lambda: complete)
+    index = build_index(warehouse, product_catalog(products))
+    if streamed:
+        warehouse.replace(tables.CUSTOMER_CONTEXT, customer_context(sources.profiles.select("customer_id"), sources))
+        replay = Replay(requests, "requested_at")
+        responses = answer_requests(warehouse, replay.stream, model=model).follow(replay)
+    else:
+        responses = recommend(requests, sources, index, model)
+
+    for response, (text, outcome) in zip(sorted(responses.collect()), REPLIES, strict=True):
+        if isinstance(outcome, list):
+            assert (response.origin, response.reply, response.recommended) == ("model", text, outcome)
+        else:
+            assert (response.origin, response.broken_rule) == ("offline", outcome)
+            assert response.recommended == response.retrieved[:3] and response.reply.startswith("Hello Ann!")
+
+
+def test_repeated_keys_that_are_ignored_do_not_spoil_a_response(spark):
+    response = '{"usage": {"n": 1, "n": 2}, "choices": [{"message": {"content": "hi"}}]}'
+    extracted = extract_replies(spark.createDataFrame([(response,)], "response string"))
+    assert rows_of(extracted.select("status", "reply")) == [("ok", "hi")]
+
+
+@pytest.fixture
+def changing_catalog(spark):
+    before = [("p_1", "Polo", 10.0), ("p_2", "Polo", 20.0), ("p_3", "Polo Neck", None), ("p_4", "Hat", 7.0)]
+    after = [("p_1", "Shirt", 1200.0), *before[1:3]]
+    products = [(key, name, None, None, None, price) for key, name, price in before]
+    uploads = [(key, name, None, None, None, price, at("20 00:00")) for key, name, price in after]
+    return spark.createDataFrame(products, schemas.PRODUCT), spark.createDataFrame(uploads, schemas.UPLOADED_PRODUCT)
+
+
+def test_stale_offers_to_anonymous_shoppers_count(spark, changing_catalog):
+    rows = [(1, at("21 10:00"), None, ["p_4", "p_1"], None), (2, at("21 11:00"), "c_00001", ["p_2", "p_3"], None)]
+    report = stale_offers(spark.createDataFrame(rows, schemas.SERVED_REPLY), catalog_history(*changing_catalog))
+    assert rows_of(report) == [(at("21 00:00").date(), 4, 1, 0.25)]
+
+
+def test_quoted_prices_are_judged_by_the_catalog_of_their_time(spark, changing_catalog):
+    text = "Polo $20.00, Polo $10. Polo Neck $5\nHat\n$7 Hat $7 Shirt $1,200.004"
+    response = json.dumps({"choices": [{"message": {"content": text}}]})
+    rows = [(day, at(f"{day} 00:00"), None, ["p_1", "p_2", "p_3", "p_4"], response) for day in (19, 20)]
+    audit = rows_of(audit_prices(spark.createDataFrame(rows, schemas.SERVED_REPLY), *changing_catalog))
+    assert [f"{product} {status}" for _, _, product, _, _, status in audit] == [
+        *("p_2 correct", "p_1 correct", "p_3 unpriced", "None unidentified", "p_4 correct", "None unidentified"),
+        *("p_2 correct", "p_1 wrong", "p_3 unpriced", "None unidentified", "p_4 unlisted", "p_1 correct"),
+    ]
 
 
 def test_the_dry_run_model_answers_every_request(spark, sample_dir):
