@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsignal.browsing import activity, enrichment, quality, sessions, sketches, visits
+from shopsignal.browsing import activity, enrichment, quality, sessions, sketches, stitching, visits
 from shopsignal.functions.intent import intent_score, is_type
 from shopsignal.sources.archive import SNAPSHOT_TIME, Archive
 from shopsignal.sources.warehouse import Warehouse
@@ -37,10 +37,18 @@ def session_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's shopping mission, where adding something to the cart ends one."""
+    """The shopping mission of each signed-in, timed event row, where adding something to the cart ends one."""
     events = Archive(spark, data_dir).events().dropna(subset=["customer_id", "event_timestamp"])
     order = ["event_timestamp", "event_id", "event_type"]
-    return visits.number_sessions(events.select("customer_id", *order).distinct(), is_type("add_to_cart"), order)
+    return visits.number_sessions(events.select("customer_id", *order), is_type("add_to_cart"), order)
+
+
+def shopper_journey_stitch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every shopper's events as one ordered journey, including their browsing before they signed in."""
+    journeys = stitching.stitch_journeys(Archive(spark, data_dir).events())
+    who = ("event_id", "session_id", "customer_id", "shopper_id", "stitched", "step_no")
+    what = ("event_type", "product_id", "category", "event_timestamp", "duration_seconds")
+    return Warehouse(spark, target).replace("shopper_journeys", journeys.select(*who, *what))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,13 +56,27 @@ FROM ({EVENTS_WITH_VISIT_NUMBERS})
 """
 
 SESSIONS_BY_CART = f"""
-SELECT *,
-       count(*) FILTER (event_type = 'add_to_cart')
-         OVER (PARTITION BY customer_id ORDER BY event_timestamp, event_id, event_type NULLS FIRST
-               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS session_no,
+SELECT customer_id, event_timestamp, event_id, event_type,
+       count(DISTINCT (event_timestamp, event_id)) FILTER (event_type = 'add_to_cart')
+         OVER (PARTITION BY customer_id ORDER BY event_timestamp, event_id, event_type NULLS FIRST)
+         - (event_type IS NOT DISTINCT FROM 'add_to_cart')::INT AS session_no,
        printf('s_%s_%04d', customer_id, session_no) AS session_label
-FROM (SELECT DISTINCT customer_id, event_timestamp, event_id, event_type FROM ({TIMED_EVENTS}))
-WHERE customer_id IS NOT NULL AND event_timestamp IS NOT NULL
+FROM ({TIMED_EVENTS}) WHERE customer_id IS NOT NULL AND event_timestamp IS NOT NULL
+"""
+
+STITCHED_JOURNEYS = f"""
+WITH timed AS MATERIALIZED ({TIMED_EVENTS}),
+credited AS (
+  SELECT *, customer_id AS shopper_id FROM timed WHERE customer_id IS NOT NULL
+  UNION ALL
+  SELECT *, (SELECT arg_min(customer_id, (event_timestamp, customer_id)) FROM timed
+             WHERE customer_id IS NOT NULL AND session_id = e.session_id AND event_timestamp >= e.event_timestamp)
+  FROM timed e WHERE customer_id IS NULL)
+SELECT event_id, session_id, customer_id, shopper_id, customer_id IS NULL AND shopper_id IS NOT NULL AS stitched,
+       CASE WHEN shopper_id IS NOT NULL AND event_timestamp IS NOT NULL
+            THEN dense_rank() OVER (PARTITION BY shopper_id ORDER BY event_timestamp) END AS step_no,
+       event_type, product_id, category, event_timestamp, duration_seconds
+FROM credited
 """
 
 SESSION_SUMMARIES = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from shopsignal.customers.profiles import current_profiles
 from shopsignal.functions.intent import as_score
 from shopsignal.functions.times import instant, utc_day
 from shopsignal.interest.scores import INTEREST_KEY, interest_totals
-from shopsignal.operators.joins import lookup
+from shopsignal.operators.joins import lookup, with_group_size
 from shopsignal.operators.ordered import running
 from shopsignal.operators.topk import leader
 from shopsignal.session import materialize
@@ -56,3 +57,28 @@ def winback_audience(profiles: DataFrame, events: DataFrame, as_of: datetime, la
         )
     )
     return members.where(F.col("days_since_purchase") >= lapsed_days).join(browsing, "customer_id")
+
+
+def loyalty_scores(profiles: DataFrame, grades: int = 5) -> DataFrame:
+    """Each member's exact quantile, from 1 to ``grades``, in recency, frequency and value of purchases.
+
+    Equal values share a score, and a missing or non-finite one has none. ``cell_size`` counts the members with
+    the same three scores. Members aren't sorted: scores come from a running sum over each measure's histogram.
+    """
+    measures = {
+        "recency_score": F.unix_date("last_purchase_date"),
+        "frequency_score": F.col("total_purchases"),
+        "value_score": F.when(F.abs("ltv") < math.inf, F.col("ltv")),
+    }
+    measured = [value.cast("double").alias(name) for name, value in measures.items()]
+    values = materialize(current_profiles(profiles).unpivot(["customer_id", "loyalty_tier"], measured, "name", "value"))
+    known = values.dropna(subset="value")
+    histogram = known.groupBy("name", "value").agg(F.count("*").alias("tied"), F.count("*").alias("reached"))
+    three_totals = F.broadcast(known.groupBy("name").count())
+    ladder = running(histogram, ["name"], ["value"], ["reached"]).join(three_totals, "name")
+    graded = ladder.selectExpr("name", "value", f"int(1 + {grades:d} * (reached - tied) DIV count) AS score")
+
+    scores = (F.max(F.when(F.col("name") == name, F.col("score"))).alias(name) for name in measures)
+    members = lookup(values, graded, "name", "value").groupBy("customer_id", "loyalty_tier")
+    cells = with_group_size(materialize(members.agg(F.struct(*scores).alias("cell"))), "cell", "cell_size")
+    return cells.select("customer_id", "loyalty_tier", "cell.*", "cell_size")

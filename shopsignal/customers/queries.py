@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from shopsignal.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SECRET_SETTING = "spark.shopsignal.masking.secret"
-_TRIAL_PHRASE = "for trial runs only"
+_TRIAL_SECRET = secrets.token_hex(32)
 
 
 def profiles_masked(
@@ -24,14 +25,14 @@ def profiles_masked(
     """Store a profile table for analysts, without names or email addresses.
 
     The email tokens depend on ``secret``, or else on the setting ``spark.shopsignal.masking.secret``. Only a
-    trial run, one without a ``target``, may go without.
+    trial run, one without a ``target``, may go without; it gets a random one that lasts as long as the process.
     """
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret:
         if target:
             raise ValueError(f"Pass a secret or set {SECRET_SETTING} to publish masked profiles.")
-        log.warning("No masking secret is set, so anybody can reproduce these tokens.")
-    masked = profiles.mask_profiles(Archive(spark, data_dir).profiles(), secret or _TRIAL_PHRASE)
+        log.warning("No masking secret is set, so these tokens will not match those of another run.")
+    masked = profiles.mask_profiles(Archive(spark, data_dir).profiles(), secret or _TRIAL_SECRET)
     return Warehouse(spark, target).replace("analyst_customer_profiles", masked)
 
 
@@ -52,6 +53,11 @@ def winback_audience(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     return audiences.winback_audience(archive.profiles(), archive.events(as_of - RECENT), as_of)
 
 
+def loyalty_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member scored from 1 to 5 on how recently, how often and for how much they have bought."""
+    return audiences.loyalty_scores(Archive(spark, data_dir).profiles())
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of customers, learned from the mix of categories that they browse."""
     return segments.customer_segments(Archive(spark, data_dir).raw_events())

@@ -65,3 +65,13 @@ SELECT a.customer_id, b.customer_id AS lookalike_id, count(*) AS shared_products
 FROM sets a JOIN sets b ON a.product_id = b.product_id AND a.customer_id <> b.customer_id
 GROUP BY a.customer_id, b.customer_id, a.size, b.size
 """
+
+_FIFTH = "CASE WHEN {0} IS NOT NULL THEN 1 + 5 * (rank() OVER (ORDER BY {0}) - 1) // count({0}) OVER () END::INT"
+
+PURCHASE_QUINTILES = f"""
+SELECT *, count(*) OVER (PARTITION BY recency_score, frequency_score, value_score) AS cell_size
+FROM (SELECT customer_id, loyalty_tier, {_FIFTH.format("last_purchase_date")} AS recency_score,
+             {_FIFTH.format("total_purchases")} AS frequency_score,
+             {_FIFTH.format("if(isfinite(ltv), ltv, NULL)")} AS value_score
+      FROM ({CURRENT_PROFILES}))
+"""

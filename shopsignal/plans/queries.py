@@ -1,22 +1,31 @@
 """The scheduled jobs, rehearsed on an archive folder.
 
-Each function delivers the archived tables as CSV files to a new landing folder and runs its job into scratch
-space. Archived text may hold line breaks, so the files are read as multiline CSV.
+Each function delivers the archived tables as files to a new landing folder and runs its job into scratch
+space. Archived text may hold line breaks, so CSV files are read as multiline.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsignal import tables
+from shopsignal.assistant.context import ShopperTables, context_of_customer
+from shopsignal.browsing.silver import EVENT_DATE
 from shopsignal.catalog.uploads import latest_upload
-from shopsignal.plans.refresh import refresh_interest
+from shopsignal.plans.refresh import refresh_interest, update_silver_and_gold
 from shopsignal.plans.scheduled import run_scheduled_job
 from shopsignal.plans.search_setup import set_up_search
-from shopsignal.sources.archive import Archive
-from shopsignal.sources.replay import LandingFolder
+from shopsignal.sources.archive import SNAPSHOT_TIME, Archive
+from shopsignal.sources.replay import LandingFolder, Replay
 from shopsignal.sources.warehouse import Warehouse
-from shopsignal.streaming.ingest import CLOCK_AHEAD
+from shopsignal.streaming.jobs import append_stream
+
+SAMPLE_CUSTOMERS = tuple(f"c_{number:05d}" for number in (*range(1, 11), 42, 99_999))
 
 
 def _landed_at_once(archive: Archive) -> LandingFolder:
@@ -42,7 +51,21 @@ def interest_refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_interest(warehouse, landing.path, multiline=True)
     landing.put_products(latest_upload(archive.uploads()).drop("uploaded_at"))
     refresh_interest(warehouse, landing.path, full_refresh=True, multiline=True)
-    return warehouse.read(tables.SILVER_EVENTS).drop(CLOCK_AHEAD)
+    return warehouse.read(tables.SILVER_EVENTS).drop(EVENT_DATE)
+
+
+def customer_point_reads(
+    spark: SparkSession, data_dir: str, customer_ids: Sequence[str] = SAMPLE_CUSTOMERS, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Refresh silver and gold for everybody, then read single customers' top categories and recent activity."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse(spark)
+    events = Replay(archive.raw_events(), "landed_at")
+    bronze = append_stream(warehouse, tables.BRONZE_EVENTS, events.stream)
+    silver = update_silver_and_gold(warehouse, archive.products()).follow(bronze.run() for _ in events)
+    gold = warehouse.read(tables.GOLD_INTEREST)
+    reads = (context_of_customer(customer, ShopperTables(None, gold, silver, as_of)) for customer in customer_ids)
+    sizes = {"silver_rows": F.lit(silver.count()).cast("long"), "gold_rows": F.lit(gold.count()).cast("long")}
+    return reduce(DataFrame.union, reads).withColumns(sizes)
 
 
 def search_setup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

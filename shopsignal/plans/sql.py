@@ -1,5 +1,6 @@
 """What the scheduled jobs return, in DuckDB SQL over the archive's tables. Tests compare the two."""
 
+from shopsignal.assistant.sql import CONTEXT_RECORDS
 from shopsignal.browsing.sql import ENRICHED_COLUMNS
 from shopsignal.interest.sql import RANKED_INTEREST_OF
 from shopsignal.search.sql import TEXT_HITS_OF, TOKEN_INDEX
@@ -35,3 +36,11 @@ UNION ALL SELECT 'bronze_products', 1, count(*), count(*) FROM products_catalog
 UNION ALL SELECT unnest(['gold_product_catalog', 'product_index']), 2, count(*), count(*) FROM products_catalog
 UNION ALL SELECT 'bronze_customer_profiles', 2, count(*), count(DISTINCT nullif(customer_id, '')) FROM customer_profiles
 """
+
+CONTEXT_OF_SAMPLE_CUSTOMERS = f"""
+SELECT customer_id, coalesce(categories, []) AS categories, coalesce(activity, []) AS activity,
+       (SELECT count(*) FROM clickstream_events) AS silver_rows,
+       (SELECT count(DISTINCT (customer_id, category)) FROM clickstream_events) AS gold_rows
+FROM (SELECT printf('c_%05d', unnest(range(1, 11) || [42, 99999])) AS customer_id)
+LEFT JOIN ({CONTEXT_RECORDS}) USING (customer_id)
+"""

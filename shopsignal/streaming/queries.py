@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal import tables
 from shopsignal.assistant.queries import customer_context
+from shopsignal.browsing.silver import EVENT_DATE, repair_unknown_products
 from shopsignal.catalog.descriptions import product_catalog
 from shopsignal.search.index import build_index
 from shopsignal.sources.archive import SNAPSHOT_TIME, Archive
-from shopsignal.sources.replay import LandingFolder, Replay
+from shopsignal.sources.replay import LandingFolder, Replay, with_archived_names
 from shopsignal.sources.warehouse import Warehouse
-from shopsignal.streaming import ingest, live, serving
+from shopsignal.streaming import ingest, live, reminders, serving
 from shopsignal.streaming.jobs import append_stream
 
 
@@ -31,22 +32,29 @@ def clickstream_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after ingesting the event CSV files of a mixed landing folder, each once."""
     landing = LandingFolder(spark)
     deliveries = landing.deliver_text_files(Archive(spark, data_dir).landing_lines())
-    return ingest.ingest_csv(Warehouse(spark), landing.path).follow(deliveries)
+    return with_archived_names(ingest.ingest_csv(Warehouse(spark), landing.path).follow(deliveries))
 
 
 def clickstream_ingest_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after ingesting the landing folder's JSON Lines files, with broken lines set aside."""
     landing = LandingFolder(spark)
     deliveries = landing.deliver_text_files(Archive(spark, data_dir).landing_lines())
-    return ingest.ingest_json_lines(Warehouse(spark), landing.path).follow(deliveries)
+    return with_archived_names(ingest.ingest_json_lines(Warehouse(spark), landing.path).follow(deliveries))
 
 
-def clickstream_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def clickstream_enrich_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The silver table after following a growing bronze table and adding product details to each event."""
-    warehouse, events = Warehouse(spark), _replayed_events(spark, data_dir)
+    warehouse, events = Warehouse(spark, target), _replayed_events(spark, data_dir)
     bronze = append_stream(warehouse, tables.BRONZE_EVENTS, events.stream)
     silver = ingest.enrich_bronze(warehouse, Archive(spark, data_dir).products())
-    return silver.follow(bronze.run() for _ in events).drop(ingest.CLOCK_AHEAD)
+    return silver.follow(bronze.run() for _ in events).drop(EVENT_DATE)
+
+
+def late_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table after events of unknown products got their details from later catalog uploads."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse(spark)
+    clickstream_enrich_stream(spark, data_dir, warehouse.root)
+    return repair_unknown_products(warehouse, archive.products(), archive.uploads()).drop(EVENT_DATE)
 
 
 def enrich_changing_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +112,12 @@ def offer_cart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.follow(zip(replies, events))
 
 
+def wishlist_reminder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminders, raised as events arrive, for wished products that hadn't reached the cart a day later."""
+    events = _replayed_events(spark, data_dir)
+    return reminders.remind_of_wishes(Warehouse(spark), events.stream).follow(events)
+
+
 def index_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index after following every catalog upload, with when each row was last embedded."""
     archive, warehouse = Archive(spark, data_dir), Warehouse(spark)

@@ -73,3 +73,25 @@ SELECT reply_id, event_id, product_id, carted_at, customer_id, served_at, positi
 FROM ({OFFERS}) JOIN ({CARTS}) USING (customer_id, product_id)
 WHERE carted_at BETWEEN served_at AND served_at + INTERVAL 1 HOUR
 """
+
+REPAIRED_EVENTS = f"""
+WITH listings AS (
+  FROM (FROM products_catalog UNION ALL BY NAME FROM catalog_uploads)
+  QUALIFY row_number() OVER (PARTITION BY product_id
+                             ORDER BY uploaded_at NULLS FIRST, product_name, category, subcategory, brand, price) = 1)
+SELECT {ENRICHED_COLUMNS}, uploaded_at AS repaired_at FROM ({TIMED_EVENTS}) e LEFT JOIN listings USING (product_id)
+"""
+
+WISHES_NOT_CARTED_IN_A_DAY = f"""
+WITH wishes AS (
+  SELECT customer_id, product_id, event_timestamp AS wished_at,
+         greatest(min(landed_at), event_timestamp + INTERVAL 24 HOUR) AS due_at
+  FROM ({TIMED_EVENTS})
+  WHERE event_type = 'wishlist' AND customer_id || product_id IS NOT NULL AND event_timestamp IS NOT NULL
+  GROUP BY customer_id, product_id, event_timestamp)
+SELECT customer_id, product_id, wished_at, reminded_at
+FROM wishes w ASOF JOIN (SELECT DISTINCT landed_at AS reminded_at FROM clickstream_events) ON due_at <= reminded_at
+WHERE NOT EXISTS (
+  FROM ({TIMED_EVENTS}) c WHERE event_type = 'add_to_cart' AND c.customer_id = w.customer_id
+  AND c.product_id = w.product_id AND event_timestamp >= wished_at AND landed_at <= reminded_at)
+"""

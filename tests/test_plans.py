@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shopsignal import cli, tables
+from shopsignal import cli, schemas, tables
+from shopsignal.assistant.context import Depths, ShopperTables, context_of_customer
+from shopsignal.browsing.activity import filter_recent
+from shopsignal.browsing.silver import repair_unknown_products
 from shopsignal.catalog.history import published_changes
 from shopsignal.plans.refresh import refresh_interest
 from shopsignal.plans.scheduled import run_scheduled_job
+from shopsignal.sources.warehouse import Warehouse
 from shopsignal.streaming.jobs import CheckpointMismatch, StreamJob
-from tests.helpers import assert_same_rows, at, rows_of
+from tests.helpers import assert_same_rows, at, final_plan, rows_of, settings
 
 PRODUCTS = """\
 product_id,product_name,category,subcategory,brand,price
@@ -78,15 +83,15 @@ def silver_prices(warehouse):
 
 def stop_before(table, job):
     """Run ``job`` until it is about to update ``table``."""
-    run = StreamJob.run
+    run, append = StreamJob.run, Warehouse.append
 
-    def run_or_stop(self):
-        if self.table == table:
-            raise InterruptedError
-        return run(self)
+    def stop_at(name):
+        if name == table:
+            raise InterruptedError("stopped")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StreamJob, "run", run_or_stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(StreamJob, "run", lambda self: stop_at(self.table) or run(self))
+        patch.setattr(Warehouse, "append", lambda *args, **notes: stop_at(args[1]) or append(*args, **notes))
         job()
 
 
@@ -132,11 +137,59 @@ def test_the_next_run_completes_a_stopped_one(warehouse, landing, table, full_re
     assert_same_rows(refresh_interest(warehouse, landing), RANKED)
 
 
-def test_future_dated_events_count_but_are_stored_apart(spark, warehouse, landing):
-    (landing / "clickstream_events_2.csv").write_text(HEADER + "e_9,c_00003,s,click,,tops,2999-01-01 00:00:00,0\n")
+def test_far_off_events_count_but_share_a_partition_and_recent_reads_skip_older_days(spark, warehouse, landing):
+    odd_times = "e_9,c_00003,s,click,,tops,2999-01-01 00:00:00,0\ne_10,,s,click,,tops,junk,0\n"
+    (landing / "clickstream_events.csv").write_text(HEADER + FIRST_EVENTS * 300 + odd_times)
     assert ("c_00003", "tops", 2.0, 1, datetime(2999, 1, 1), 1) in rows_of(refresh_interest(warehouse, landing))
+    days = [(None, 2), (date(2024, 1, 28), 300), (date(2024, 1, 29), 300), (date(2024, 1, 30), 600)]
     for silver in (warehouse.read(tables.SILVER_EVENTS), spark.table(f"{warehouse.namespace}.{tables.SILVER_EVENTS}")):
-        assert rows_of(silver.groupBy("clock_ahead").count()) == [(False, 4), (True, 1)]
+        assert rows_of(silver.groupBy("event_date").count()) == days
+        recent = filter_recent(silver, at("31 00:00"))
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-29", final_plan(recent))
+        assert recent.count() == 901
+
+
+def test_a_delivery_for_one_customer_ranks_and_writes_only_that_customer(spark, warehouse, landing):
+    (landing / "clickstream_events_2.csv").write_text(HEADER + LATER_EVENTS + "e_0,,s,click,,,,0\n")
+    refresh_interest(warehouse, landing)
+    (landing / "clickstream_events_3.csv").write_text(HEADER + "e_9,c_00002,s,wishlist,,footwear,,0\n")
+    gold = refresh_interest(warehouse, landing)
+    reranked = [("c_00002", "footwear", 4.0, 2, at("30 09:00"), 1), (*RANKED[3][:-1], 2)]
+    written = spark.read.parquet(f"{warehouse.root}/{warehouse.version(tables.GOLD_INTEREST)}")
+    assert_same_rows(written.drop("points"), reranked)
+    for table in (gold, spark.table(f"{warehouse.namespace}.{tables.GOLD_INTEREST}").drop("points")):
+        assert_same_rows(table, [*RANKED[:3], *reranked, (None, None, 2.0, 1, None, 1)])
+
+
+def test_one_customer_is_read_from_one_bucket_and_shows_new_rows(spark, warehouse, landing):
+    run_scheduled_job(warehouse, landing)
+    land_later_events(landing)
+    refresh_interest(warehouse, landing)
+    sources = ShopperTables.stored_in(warehouse, at("30 12:00"))
+    context = context_of_customer("c_00001", sources, Depths(top_n=1, hours=1))
+    found = context.select("profile.first_name", "categories.category", "activity.product_id")
+    assert rows_of(found) == [("Ann", ("denim",), ("p_99999", "p_00001"))]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 5000}):
+        plan = final_plan(context)
+    assert "SelectedBucketsCount: 1 out of" in plan and plan.count("EqualTo(customer_id,c_00001)") == 3
+
+
+def test_repaired_events_stay_repaired_while_enrichment_goes_on(spark, warehouse, landing):
+    land_later_events(landing)
+    refresh_interest(warehouse, landing)
+    listings = [("p_99999", 7.0, at("24 00:00")), ("p_99999", 8.0, at("20 00:00")), ("p_00003", 9.0, at("20 00:00"))]
+    uploads = spark.createDataFrame([(key, *[None] * 4, *rest) for key, *rest in listings], schemas.UPLOADED_PRODUCT)
+    repair_unknown_products(warehouse, warehouse.read(tables.BRONZE_PRODUCTS), uploads)
+    version = warehouse.version(tables.SILVER_EVENTS)
+    repair_unknown_products(warehouse, warehouse.read(tables.BRONZE_PRODUCTS), uploads)
+    assert warehouse.version(tables.SILVER_EVENTS) == version
+
+    (landing / "clickstream_events_3.csv").write_text(HEADER + "e_9,c_00003,s,click,p_99999,tops,,0\n")
+    refresh_interest(warehouse, landing)
+    silver = warehouse.read(tables.SILVER_EVENTS)
+    unbranded = silver.where("brand IS NULL").select("event_id", "price", "repaired_at")
+    assert rows_of(unbranded) == [("e_5", 8.0, at("20 00:00")), ("e_6", None, None), ("e_9", None, None)]
+    assert silver.count() == 9
 
 
 def test_a_gold_table_replaced_from_outside_is_noticed_until_a_full_refresh(warehouse, landing):
@@ -149,14 +202,10 @@ def test_a_gold_table_replaced_from_outside_is_noticed_until_a_full_refresh(ware
     assert_same_rows(refresh_interest(warehouse, landing, full_refresh=True), RANKED)
 
 
-def test_a_file_name_that_would_make_spark_double_rows_is_refused(warehouse, landing):
-    awkward = landing / "clickstream_events[2].csv"
-    awkward.write_text(HEADER + LATER_EVENTS)
-    with pytest.raises(StreamingQueryException, match="without glob characters"):
-        refresh_interest(warehouse, landing)
-    assert warehouse.read(tables.BRONZE_EVENTS).isEmpty()
-    awkward.rename(landing / "clickstream_events_2.csv")
-    assert_same_rows(refresh_interest(warehouse, landing, full_refresh=True), RANKED)
+def test_files_with_glob_characters_in_their_names_and_their_companions_load_once(warehouse, landing):
+    (landing / "clickstream_events[2].csv").write_text(HEADER + LATER_EVENTS)
+    (landing / "clickstream_events{3}.csv").write_text(HEADER)
+    assert_same_rows(refresh_interest(warehouse, landing), RANKED)
 
 
 def test_a_missing_product_file_stops_the_job(warehouse, tmp_path):
@@ -196,6 +245,24 @@ def test_command_line_from_landing_files_to_a_reply(spark, warehouse, landing, t
     assert response.reply.startswith("Hello Ann!")
 
 
+def test_command_line_with_the_callers_models_and_depths(spark, warehouse, landing, tmp_path):
+    requests = tmp_path / "requests.json"
+    requests.write_text(json.dumps({"request_id": 1, "messages": [{"role": "user", "content": "c_00001 jeans"}]}))
+    scheduled = ["scheduled", f"--landing={landing}", f"--target={warehouse.root}"]
+    embedder = "--embedder=shopsignal.search.embedders:TRIGRAM_MODEL"
+    cli.main(scheduled)
+    cli.main(["switch-embedder", scheduled[-1], embedder])
+    cli.main([*scheduled, embedder])
+    answer = ["recommend", scheduled[-1], f"--requests={requests}", "--format=json", "--as-of=2024-01-31"]
+    with pytest.raises(ValueError, match="cannot be used with token-counts"):
+        cli.main(answer)
+    model = "--model=shopsignal.assistant.models:DRY_RUN_MODEL"
+    cli.main([*answer, embedder, model, "--top-n=1", "--hours=24", "--num-results=2"])
+    response = warehouse.read("assistant_responses").first()
+    assert response.search_text == "c_00001 jeans. Interests: denim. Brands: Acme. Styles: Wide Leg"
+    assert (len(response.retrieved), response.origin, response.broken_rule) == (2, "offline", "first_name")
+
+
 def test_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "top_categories" in capsys.readouterr().out

@@ -32,6 +32,7 @@ FULLY_STATED = [
     (plans.interest_refresh_full, plans_sql.EVENTS_WITH_LATEST_UPLOAD),
     (plans.search_setup, plans_sql.TEST_SEARCH_HITS),
     (plans.refresh_then_index, plans_sql.TABLE_SIZES),
+    (plans.customer_point_reads, plans_sql.CONTEXT_OF_SAMPLE_CUSTOMERS),
     (sources.products_load, sources_sql.LANDED_PRODUCTS),
     (sources.profiles_load, sources_sql.LANDED_PROFILES),
     (sources.profiles_export_csv, sources_sql.EXPORTED_PROFILES),
@@ -41,12 +42,14 @@ FULLY_STATED = [
     (streaming.clickstream_enrich_stream, browsing_sql.ENRICHED_EVENTS),
     (streaming.enrich_changing_catalog_stream, streaming_sql.EVENTS_ENRICHED_AS_LANDED),
     (streaming.event_dedup_stream, streaming_sql.FIRST_DELIVERIES),
+    (streaming.late_product_backfill, streaming_sql.REPAIRED_EVENTS),
     (streaming.live_interest_stream, streaming_sql.SIGNED_IN_INTEREST),
     (streaming.live_activity_stream, streaming_sql.NEWEST_RAW_EVENTS),
     (streaming.visit_windows_stream, streaming_sql.VISITS),
     (streaming.category_traffic_stream, streaming_sql.SLIDING_TRAFFIC),
     (streaming.session_recommendations_stream, streaming_sql.SESSION_SUGGESTIONS),
     (streaming.offer_cart_stream, streaming_sql.OFFERS_CARTED_WITHIN_AN_HOUR),
+    (streaming.wishlist_reminder_stream, streaming_sql.WISHES_NOT_CARTED_IN_A_DAY),
     (streaming.index_sync_stream, search_sql.INDEX_AFTER_EVERY_UPLOAD),
     (interest.category_interest_ranked, interest_sql.RANKED_INTEREST),
     (interest.top_categories, interest_sql.TOP_CATEGORIES),
@@ -62,6 +65,7 @@ FULLY_STATED = [
     (browsing.recent_brands_styles, browsing_sql.RECENT_BRANDS_AND_STYLES),
     (browsing.session_numbering, browsing_sql.SESSIONS_BY_SILENCE),
     (browsing.number_sessions, browsing_sql.SESSIONS_BY_CART),
+    (browsing.shopper_journey_stitch, browsing_sql.STITCHED_JOURNEYS),
     (browsing.session_summary, browsing_sql.SESSION_SUMMARIES),
     (browsing.category_funnel, browsing_sql.CATEGORY_FUNNEL),
     (browsing.clickstream_validate, browsing_sql.FAULTS_PER_DAY),
@@ -74,6 +78,7 @@ FULLY_STATED = [
     (search.product_index_build, search_sql.TOKEN_INDEX),
     (search.product_index_sync, search_sql.INDEX_AFTER_LATEST_UPLOAD),
     (search.product_search, search_sql.TEXT_HITS),
+    (search.embedding_model_switch, search_sql.HITS_BEFORE_AND_AFTER_SWITCH),
     (search.vector_topk, search_sql.VECTOR_HITS),
     (search.similar_products, search_sql.NEIGHBOURS_IN_CATEGORY),
     (search.duplicate_listing_groups, search_sql.LISTING_GROUPS),
@@ -86,17 +91,20 @@ FULLY_STATED = [
     (assistant.request_context, assistant_sql.REQUESTS_IN_CONTEXT),
     (assistant.expanded_queries, assistant_sql.EXPANDED_QUERIES),
     (assistant.personalized_search, assistant_sql.PERSONALIZED_HITS),
+    (assistant.retrieval_depth_backtest, assistant_sql.RECALL_BY_DEPTH),
     (assistant.profile_texts, assistant_sql.PROFILE_BLOCKS),
     (assistant.category_texts, assistant_sql.CATEGORY_BLOCKS),
     (assistant.activity_texts, assistant_sql.ACTIVITY_BLOCKS),
     (assistant.product_match_texts, assistant_sql.HIT_BLOCKS),
     (assistant.model_reply_extract, assistant_sql.EXTRACTED_REPLIES),
     (assistant.reply_rule_audit, assistant_sql.RULE_CHECKS),
+    (assistant.reply_price_audit, assistant_sql.QUOTED_PRICE_CHECKS),
     (assistant.offer_attribution, assistant_sql.CONVERSION_BY_DAY_AND_POSITION),
     (assistant.stale_offer_report, assistant_sql.STALE_OFFERS_BY_DAY),
     (customers.customer_identity_groups, customers_sql.HOUSEHOLDS),
     (customers.category_audiences, customers_sql.CATEGORY_AUDIENCES),
     (customers.winback_audience, customers_sql.LAPSED_MEMBERS_BROWSING),
+    (customers.loyalty_rfm_scores, customers_sql.PURCHASE_QUINTILES),
     (merchandising.category_picks, merchandising_sql.UNCARTED_FAVOURITES),
     (merchandising.taste_vector_recommendations, merchandising_sql.NEAREST_TO_TASTE),
     (merchandising.cobrowsed_products, merchandising_sql.SESSION_PARTNERS),

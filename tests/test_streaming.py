@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopsignal import schemas
+from shopsignal.search.index import ProductIndex
 from shopsignal.sources.archive import Archive
 from shopsignal.sources.replay import LandingFolder, Replay, Timetable
 from shopsignal.sources.versions import VersionedFolder
-from shopsignal.streaming import ingest, live, queries, sql
-from shopsignal.streaming.jobs import LARGE_STATE_SETTINGS, StreamJob
-from tests.helpers import assert_same_rows, at, event, raw_events, rows_of, run_sql, settings
+from shopsignal.streaming import ingest, live, queries, serving, sql
+from shopsignal.streaming.jobs import LARGE_STATE_SETTINGS, StreamJob, with_stored
+from tests.helpers import assert_same_rows, at, event, final_plan, raw_events, rows_of, run_sql, settings
 from tests.test_sql_agreement import FULLY_STATED, PARTLY_STATED
 
 BATCH_BY_BATCH = [
@@ -24,6 +25,9 @@ BATCH_BY_BATCH = [
     queries.visit_windows_stream,
     queries.category_traffic_stream,
     queries.session_recommendations_stream,
+    queries.offer_cart_stream,
+    queries.wishlist_reminder_stream,
+    queries.clickstream_enrich_stream,
     queries.index_sync_stream,
     queries.recommend_stream,
 ]
@@ -73,7 +77,7 @@ def test_arrival_order_does_not_matter(spark, odd_dir, warehouse, track, expecte
     assert_same_rows(track(warehouse, replay.stream).follow(replay), run_sql(odd_dir, expected))
 
 
-@pytest.mark.parametrize("query", [queries.live_interest_stream, queries.offer_cart_stream], ids=["sums", "join"])
+@pytest.mark.parametrize("query", [queries.live_interest_stream, queries.event_dedup_stream], ids=["sums", "ids"])
 def test_state_can_live_on_disk_as_on_a_cluster(spark, odd_dir, query):
     with settings(spark, LARGE_STATE_SETTINGS):
         assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, dict(FULLY_STATED)[query]))
@@ -101,3 +105,42 @@ def test_every_json_line_is_either_ingested_or_quarantined(spark, odd_dir, wareh
     good, broken = job.run(), rows_of(warehouse.read(ingest.QUARANTINED_LINES))
     assert good.count() + len(broken) == lines.where("file_name LIKE '%.jsonl' AND trim(line_text) <> ''").count()
     assert ("clickstream_events_a.jsonl", "{} {}") in broken
+
+
+def test_a_delivery_writes_only_the_visits_that_it_touches(spark, warehouse):
+    events = [event(day, f"{day} 10:00", landed_at=at("25 00:00")) for day in range(20, 25)]
+    replay = Replay(raw_events(spark, [*events, event(9, "22 09:45", landed_at=at("30 00:00"))]), "landed_at")
+    assert live.track_visits(warehouse, replay.stream).follow(replay).count() == 5
+    written = spark.read.parquet(f"{warehouse.root}/{warehouse.version(live.LIVE_VISITS)}").drop("customer_id")
+    assert rows_of(written) == [(at("22 09:45"), at("22 10:00"), 2, 0, False), (*[at("22 10:00")] * 2, 1, 0, True)]
+    assert spark.table(f"{warehouse.namespace}.{live.LIVE_VISITS}").count() == 5
+
+
+def test_merging_with_a_keyed_table_shuffles_only_the_batch(spark, warehouse):
+    for start in (0, 500):
+        warehouse.upsert("numbers", spark.range(start, start + 1000), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged = with_stored(spark.range(498, 502), warehouse.read("numbers"), "id")
+        assert final_plan(merged).count("Exchange hashpartitioning") == 1
+    assert merged.count() == 8
+
+
+def test_an_offer_and_its_cart_match_once_whichever_comes_late_or_again(spark, warehouse):
+    def cart(number, time, landed):
+        return event(number, time, event_type="add_to_cart", landed_at=at(landed))
+
+    carts = [cart(1, "21 00:30", "17 00:00"), cart(2, "19 00:30", "24 00:00"), cart(2, "19 00:30", "31 00:00")]
+    served = [(1, "20 23:45", "24 00:00"), (1, "20 23:45", "31 00:00"), (2, "18 23:30", "17 00:00")]
+    rows = [(key, at(time), "c_00001", [None, "p_00001"], None, at(logged)) for key, time, logged in served]
+    events = Replay(raw_events(spark, carts), "landed_at")
+    logged = spark.createDataFrame(rows, f"{schemas.SERVED_REPLY.toDDL()}, logged_at timestamp")
+    replies = Replay(logged, "logged_at", events.timetable)
+    matches = serving.match_offers_to_carts(warehouse, replies.stream, events.stream).follow(zip(replies, events))
+    assert rows_of(matches.select("reply_id", "event_id", "position")) == [(1, "e_000001", 2), (2, "e_000002", 2)]
+
+
+def test_a_stream_of_requests_prepares_the_index_once(spark, odd_dir, monkeypatch):
+    prepare, depths = ProductIndex._prepare, []
+    monkeypatch.setattr(ProductIndex, "_prepare", lambda *args: depths.append(args[1]) or prepare(*args))
+    assert len({file.split("/")[-2] for file in queries.recommend_stream(spark, odd_dir).inputFiles()}) == 3
+    assert depths == [10]
