@@ -46,8 +46,12 @@ _CAPTURE = pa.schema(
 _ORDER = _CAPTURE.names[:4]
 _RUN = _CAPTURE.append(pa.field("run", pa.int64())).append(pa.field("position", pa.int64()))
 
-_URL = re.compile(r"(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?", re.S)
+# The groups are scheme, host, port, path and query. User and fragment are left out.
+_URL = re.compile(
+    r"(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?", re.DOTALL
+)
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
+_CAPTURE_TYPES = ("response", "revisit")
 _PAGE_FIELDS = ("warc-page-id", "warc-refers-to-page-id")
 
 
@@ -120,7 +124,7 @@ def build_capture_index(spark: SparkSession, folder: str, run_length: int = 100_
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             with pa.BufferedInputStream(open_file(join_path(folder, "archives"), name), 1 << 22) as file:
-                records = (found for found in read_records(file) if found.fields["warc-type"] in ("response", "revisit"))
+                records = (found for found in read_records(file) if found.fields["warc-type"] in _CAPTURE_TYPES)
                 captures = (_capture(name, record) for record in records)
                 for number, run in enumerate(iter(lambda: sorted(islice(captures, run_length)), [])):
                     yield pa.record_batch([*zip(*run), [number] * len(run), range(len(run))], _RUN)

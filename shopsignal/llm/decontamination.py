@@ -21,14 +21,13 @@ from shopsignal.llm.words import (
     covered_runs,
     group_sums,
     owners_of,
-    ranges,
     run_heads,
     span_lists,
     split_words,
     weighed_slices,
     window_hashes,
 )
-from shopsignal.operators.arrays import to_numpy
+from shopsignal.operators.arrays import ranges, to_numpy
 from shopsignal.session import materialize
 
 _SPANS, _ITEMS = "array<struct<start: long, end: long>>", "array<string>"

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.frames import describe_texts
 from shopsignal.llm.histograms import histogram
-from shopsignal.llm.words import SLICE_BYTES, bounds_of, owners_of, ranges, run_heads, span_lists, text_slices
-from shopsignal.operators.arrays import to_numpy
+from shopsignal.llm.words import SLICE_BYTES, bounds_of, owners_of, run_heads, span_lists, text_slices
+from shopsignal.operators.arrays import ranges, to_numpy
 
 UNDETERMINED = "und"
 

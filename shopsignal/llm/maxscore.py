@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.frames import share_count
-from shopsignal.llm.words import owners_of, ranges
-from shopsignal.operators.arrays import to_numpy
+from shopsignal.llm.words import owners_of
+from shopsignal.operators.arrays import ranges, to_numpy
 from shopsignal.operators.topk import first_per_key, top_per_key
 from shopsignal.session import materialize
 

@@ -19,6 +19,7 @@ from shopsignal.llm.tokens import Encoder, Vocabulary
 from shopsignal.llm.words import bounds_of, to_binary
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordered import running
+from shopsignal.session import materialize
 from shopsignal.sources.files import join_path
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary, writer int, place long, length long"
@@ -77,9 +78,8 @@ def pack_documents(documents: DataFrame, folder: str, vocabulary: Vocabulary, ma
     buckets = texts.mapInArrow(cut, _PIECES).write.option("parquet.block.size", 16 << 20).partitionBy("length")
     buckets.parquet(join_path(folder, "buckets"))
 
-    counts = _stored_pieces(spark, folder).groupBy("length", "writer").count()
-    counts = counts.withColumns({"corpus": F.lit(0), "so_far": F.col("count")})
-    firsts = running(counts, ["corpus"], [F.desc("length"), "writer"], ["so_far"])
+    counts = _stored_pieces(spark, folder).groupBy("length", "writer").count().withColumn("so_far", F.col("count"))
+    firsts = running(materialize(counts), [], [F.desc("length"), "writer"], ["so_far"])
     firsts = firsts.selectExpr("length", "writer", "so_far - count AS first_id")
     bucket_firsts = firsts.groupBy("length").agg(F.min("first_id").alias("first_in_bucket"))
     firsts.join(F.broadcast(bucket_firsts), "length").write.parquet(join_path(folder, "offsets"))

@@ -19,13 +19,13 @@ from shopsignal.llm.words import (
     bounds_of,
     group_sums,
     mix,
-    ranges,
     run_heads,
     split_words,
     text_slices,
     weighed_slices,
     window_hashes,
 )
+from shopsignal.operators.arrays import ranges
 
 CELLS = 3
 

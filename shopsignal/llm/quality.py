@@ -63,7 +63,8 @@ def _prior_strengths(groups: DataFrame, parent: Column) -> dict[str, float]:
     n = F.col("n").cast("double")
     sums = [F.sum(label).alias(label) for label in LABELS]
     squares = [F.sum(F.col(label) ** 2 / n).alias(f"{label}_squares") for label in LABELS]
-    sizes = [F.sum(n).alias("n"), (F.count("*") - 1).alias("freedom"), (F.sum(n) - F.sum(n * n) / F.sum(n)).alias("room")]
+    room = F.sum(n) - F.sum(n * n) / F.sum(n)
+    sizes = [F.sum(n).alias("n"), (F.count("*") - 1).alias("freedom"), room.alias("room")]
     parents = groups.groupBy(parent.alias("parent")).agg(*sizes, *sums, *squares)
 
     def correlation(label: str) -> Column:
@@ -103,7 +104,9 @@ def _with_site_priors(evidence: DataFrame) -> DataFrame:
     return rows
 
 
-def _judged(documents: DataFrame, classifier: TextClassifier, host: Column, path: Column, carried: list[str]) -> DataFrame:
+def _judged(
+    documents: DataFrame, classifier: TextClassifier, host: Column, path: Column, carried: list[str]
+) -> DataFrame:
     """The ``carried`` columns as the record ``document``, beside the priors, the posteriors and ``keep``."""
 
     def classify(texts: pa.Array) -> list:

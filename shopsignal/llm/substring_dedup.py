@@ -26,13 +26,13 @@ from shopsignal.llm.words import (
     bounds_of,
     covered_runs,
     group_sums,
-    ranges,
     span_lists,
     split_words,
     text_slices,
     to_binary,
     window_hashes,
 )
+from shopsignal.operators.arrays import ranges
 
 _ADDED = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 

@@ -115,7 +115,7 @@ def write_token_store(
 
     index = spark.read.schema(_INDEX).parquet(join_path(folder, "index"))
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("own"), F.sum("n_tokens").alias("so_far"))
-    totals = running(totals.withColumn("store", F.lit(0)), ["store"], ["shard"], ["so_far"])
+    totals = running(totals, [], ["shard"], ["so_far"])
     totals.selectExpr("shard", "so_far - own AS first_token").write.parquet(join_path(folder, "shards"))
 
     digest = hashlib.sha256(dictionary).hexdigest()

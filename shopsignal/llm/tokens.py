@@ -18,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shopsignal.llm.words import Texts, bounds_of, ranges, text_slices, to_binary, utf8
+from shopsignal.llm.words import Texts, bounds_of, text_slices, to_binary, utf8
+from shopsignal.operators.arrays import ranges
 
 TOKEN = np.dtype("<u4")
 
@@ -42,7 +43,10 @@ _WIDE_SPACE_MARKS = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 # The letters of Latin-1, which stay single letters under any change of case.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
-_TRIAL_TEXT = "It's a test.\n\nTwo  spaces, e.g.,3.5 or 1,000... (ok)! A&b;  \nNaïve café,   end.\n 'x' y.z of the 世界 "
+_TRIAL_TEXT = (
+    "It's a test.\n\nTwo  spaces, e.g.,3.5 or 1,000... (ok)! A&b;"
+    "  \nNaïve café,   end.\n 'x' y.z of the 世界 "
+)
 
 
 @dataclass(frozen=True)

@@ -43,12 +43,6 @@ def owners_of(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
-def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """``counts[i]`` consecutive numbers from each ``starts[i]``, one range after another."""
-    bounds = bounds_of(counts)
-    return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
-
-
 def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between consecutive ``bounds``; 0 for an empty group."""
     running = np.cumsum(values)

@@ -13,9 +13,8 @@ from tests.llm.corpora import frame, odd_rows
 LABELS = "doc_id long, quality int, toxic int"
 
 
-def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, sample_dir):
-    larger = sample_dir.removesuffix("0.01") + "0.1"
-    documents, labels = (read_table(spark, larger, name) for name in ("documents", "labels"))
+def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, samples):
+    documents, labels = (read_table(spark, samples / "sf0.1", name) for name in ("documents", "labels"))
     classifier = fit_quality_classifier(documents, labels.where("doc_id % 3 > 0"), max_examples=2000)
     held_out = documents.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kinds = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")

@@ -39,7 +39,9 @@ def test_covers_hold_every_difference_and_are_small():
         assert len(cover) <= 2 * period**0.5
 
 
-@pytest.mark.parametrize(("window", "layout"), [(13, Layout()), (13, Layout(200_000, 3)), (1, Layout()), (30, Layout())])
+@pytest.mark.parametrize(
+    ("window", "layout"), [(13, Layout()), (13, Layout(200_000, 3)), (1, Layout()), (30, Layout())]
+)
 def test_removal_equals_that_by_all_windows(spark, window, layout):
     rows = corpus_with_copies(seed=window)
     assert removal(spark, rows, window, layout) == plain_removal(rows, window)

@@ -50,7 +50,8 @@ def test_encoding_in_remembered_pieces_equals_encoding_whole_texts(name, monkeyp
     monkeypatch.setattr(tokens, "_LOOKUP_BYTES", 3000)
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 20_000)
     chance = np.random.default_rng(2)
-    texts = [None, "", *("".join(FRAGMENTS[at] for at in chance.integers(len(FRAGMENTS), size=n % 40)) for n in range(4000))]
+    draws = (chance.integers(len(FRAGMENTS), size=number % 40) for number in range(4000))
+    texts = [None, "", *("".join(FRAGMENTS[at] for at in draw) for draw in draws)]
     vocabulary = Vocabulary.load(name, end_id=2)
     encoder = Encoder(vocabulary)
     assert encoder._cuts_safely
