@@ -152,3 +152,8 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
     captures = index.where(is_response).withColumn("stored", stored).unionByName(revisits)
     sources = ("stored.file AS payload_file", "stored.offset AS payload_offset", "stored.stored_bytes AS payload_bytes")
     return captures.selectExpr(*index.columns, *sources)
+
+
+def capture_history(index: DataFrame, url: str) -> DataFrame:
+    """The captures of ``url`` under any spelling, oldest first. The index is sorted, so other files are skipped."""
+    return index.where(F.col("url_key") == url_key(url)).orderBy("range", "position")

@@ -12,7 +12,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm.capture_index import build_capture_index, merge_runs, resolve_revisits, url_key
+from shopsignal.llm.capture_index import build_capture_index, capture_history, merge_runs, resolve_revisits, url_key
 from shopsignal.llm.warc import read_records, write_archives
 from tests.llm.corpora import frame
 
@@ -67,6 +67,12 @@ def test_the_index_is_in_global_order_and_a_hot_url_spans_ranges(collection):
     assert len({row.range for row in collection[1] if row.url_key == "example,shop)/hot"}) > 3
 
 
+def test_a_history_holds_every_capture_of_its_address_in_time_order(spark, collection):
+    index = spark.read.parquet(str(collection[0] / "index"))
+    history = capture_history(index, "shop.example/hot#top").collect()
+    assert [row.captured_at.second for row in history] == sorted(at for _, url, _, at in PAGES if "hot" in (url or ""))
+
+
 def test_every_capture_leads_to_its_record_and_its_payload(collection):
     folder, captures = collection
     archives = {file.name: file.read_bytes() for file in (folder / "archives").iterdir()}
