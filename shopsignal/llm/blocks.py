@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopsignal.llm.frames import share_count, total_bytes
+from shopsignal.llm.frames import row_bytes, share_count
 from shopsignal.llm.words import bounds_of, hash_order, mix, run_heads
+from shopsignal.session import materialize
 
 _PARCEL = "block long, sender long, keys binary, values binary, routes binary"
 _ANSWER = "block long, sender long, totals binary"
@@ -182,14 +183,21 @@ class Blocks:
     """Documents, with at least ``doc_id`` and ``text``, dealt into blocks by a hash of both.
 
     A block's content depends only on the rows, so a retried task finds the same features. The passes over
-    the blocks within one action share a single shuffle of the text.
+    the blocks within one action share a single shuffle of the text. If one row repeats so often that it would
+    overfill a block, the rows are numbered, written down, and dealt by number instead.
     """
 
     def __init__(self, documents: DataFrame, layout: Layout = Layout()) -> None:
-        wanted = share_count(documents, total_bytes(documents), layout.block_bytes)
+        identity = F.xxhash64("doc_id", "text")
+        copies = documents.groupBy(identity).agg(F.sum(row_bytes()).alias("bytes"), F.count("*").alias("n"))
+        size, repeated = copies.selectExpr("sum(bytes)", "max(if(n > 1, bytes, 0))").first()
+        if size and repeated > layout.block_bytes:
+            documents = materialize(documents.withColumn("block", F.monotonically_increasing_id()))
+            identity = F.xxhash64("block")
+        wanted = share_count(documents, size or 0, layout.block_bytes)
         self._levels = max(1, math.ceil(math.log(wanted, layout.fan_out)))
         self._fan = math.ceil(wanted ** (1 / self._levels))
-        self._rows = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._fan**self._levels)))
+        self._rows = documents.withColumn("block", F.pmod(identity, F.lit(self._fan**self._levels)))
 
     def apply(self, function: Callable[..., pa.Table], schema: StructType | str, *given: Tally) -> DataFrame:
         """The rows of ``function(block, *totals)`` for every block, with one ``Totals`` for each given tally."""

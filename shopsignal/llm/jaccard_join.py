@@ -32,7 +32,7 @@ from shopsignal.operators.joins import lookup
 from shopsignal.operators.topk import first_per_key
 from shopsignal.session import materialize
 
-_SIGNED = "doc_id long, n_shingles long, digest binary, pivots array<long>, text string"
+_SIGNED = "doc_id long, n_shingles long, digest binary, block long, pivots array<long>, text string"
 _TILE = ("pivot", "first_piece", "second_piece")
 
 # A piece holds about this many members at most, which bounds the matrix of their overlaps.
@@ -87,6 +87,7 @@ class _SignedBlock:
                 "doc_id": self._block["doc_id"],
                 "n_shingles": self._sizes,
                 "digest": to_binary(self._digests.ravel(), 2 * np.arange(len(bounds))),
+                "block": self._block["block"],
                 "pivots": pa.ListArray.from_arrays(bounds, seats["pivot"].combine_chunks()),
                 "text": self._block["text"].take(seated),
             }
@@ -145,8 +146,8 @@ def _links(seats: DataFrame, signed: DataFrame, similarity: Similarity, layout:
     # Most tiles hold two or three documents, so a task takes them by the bundle.
     size = seats.agg(F.sum("weight")).first()[0] or 0
     bundle = F.pmod(F.xxhash64(*_TILE), F.lit(share_count(seats, size, max(1, layout.block_bytes // 8))))
-    texts = signed.where(F.col("text").isNotNull()).select("doc_id", "digest", "text")
-    seated = lookup(seats, texts, "doc_id", "digest", how="inner").select(*_TILE, "doc_id", "text")
+    texts = signed.where(F.col("text").isNotNull()).select("block", "digest", "text")
+    seated = lookup(seats, texts, "block", "digest", how="inner").select(*_TILE, "doc_id", "text")
     bundles = seated.withColumn("bundle", bundle).groupBy("bundle")
     return bundles.applyInArrow(link_tiles, "doc_id long, component_id long")
 
@@ -165,7 +166,7 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _members(signed: DataFrame, piece_bytes: int) -> DataFrame:
     """The distinct sets of each neighbourhood that has several, with the number of ``pieces`` it needs."""
     weight = F.least(F.greatest("bytes", F.lit(piece_bytes // _PIECE_MEMBERS)), F.lit(piece_bytes))
-    candidates = signed.where(F.size("pivots") > 0).select("digest", "doc_id", weight.alias("weight"), "pivots")
+    candidates = signed.select("digest", "doc_id", "block", weight.alias("weight"), "pivots").where("size(pivots) > 0")
     members = first_per_key(candidates, ["digest"]).withColumn("pivot", F.explode("pivots")).drop("pivots")
     sizes = members.groupBy("pivot").agg(F.count("*").alias("n"), F.ceil(F.sum("weight") / piece_bytes).alias("pieces"))
     return materialize(lookup(members, sizes.where("n > 1").drop("n"), "pivot", how="inner"))
@@ -195,7 +196,7 @@ def _seats_across_pieces(members: DataFrame, piece_bytes: int) -> DataFrame:
     others = F.sequence(F.lit(0).cast("long"), F.when(is_outside, outer + inner).otherwise(outer) - 1)
     seats = lookup(members, plans.where(outer > 0), "pivot", how="inner").withColumn("other", F.explode(others))
     tile = {"first_piece": F.least(own, "other"), "second_piece": F.greatest(own, "other")}
-    return materialize(seats.withColumns(tile).select(*_TILE, "doc_id", "digest", "weight"))
+    return materialize(seats.withColumns(tile).select(*_TILE, "doc_id", "block", "digest", "weight"))
 
 
 def near_duplicate_groups(

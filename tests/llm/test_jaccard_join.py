@@ -60,3 +60,10 @@ def test_one_row_of_each_group_stays_with_all_of_its_columns(spark):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert bag(kept, "doc_id", "text") == Counter([(1, seven), (4, "a b"), (5, None), (6, None), (None, ten)])
+
+
+def test_hundreds_of_identical_rows_each_come_back_in_their_group(spark):
+    text = " ".join(f"w{number}" for number in range(30))
+    rows = [(7, text)] * 300 + [(3, f"{text} more"), (9, "other")]
+    found = bag(near_duplicate_groups(frame(spark, rows), layout=Layout(block_bytes=10_000)), *COLUMNS)
+    assert found == {(7, 26, 3): 300, (3, 27, 3): 1, (9, 1, 9): 1}

@@ -85,3 +85,10 @@ def test_tallies_bring_corpus_totals_back_through_any_number_of_levels(spark, fa
     found = blocks.apply(report, "doc_id long, n long, least long", counts, blocks.tally(holders, np.minimum, counts))
     totals, firsts = Counter(text for _, text in rows), {text: doc_id for doc_id, text in reversed(rows)}
     assert sorted(map(tuple, found.collect())) == [(doc_id, totals[text], firsts[text]) for doc_id, text in rows]
+
+
+def test_a_row_that_repeats_very_often_is_spread_over_the_blocks(spark):
+    documents = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'some text' AS text")
+    sizes = Blocks(documents, Layout(block_bytes=5000)).apply(lambda block: pa.table({"n": [len(block)]}), "n long")
+    total, largest = sizes.selectExpr("sum(n)", "max(n)").first()
+    assert total == 900 and largest < 120
