@@ -72,8 +72,8 @@ def test_lookalikes_reach_nine_tenths_of_the_best_similarity(spark, data_dir):
     assert checked_share_of_best(frame(customers.lookalike_customers_approx(spark, data_dir)), data_dir) >= 0.9
 
 
-def test_lookalike_overlaps_stay_exact_when_buckets_and_sets_are_cut(spark, sample_dir):
-    found = lookalike_customers(Archive(spark, sample_dir).raw_events(), bucket_size=32, sketch_size=24)
+def test_lookalike_overlaps_stay_exact_when_buckets_are_cut_and_sets_too_large_to_list(spark, sample_dir):
+    found = lookalike_customers(Archive(spark, sample_dir).raw_events(), bucket_size=32, longest_list=24)
     assert checked_share_of_best(frame(found), sample_dir) >= 0.9
 
 
