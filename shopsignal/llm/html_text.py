@@ -55,6 +55,14 @@ _FURNITURE_NAMES = set(
     "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe tags "
     "teaser toolbar topbar widget".split()
 )
+# A whole class, id or role with which they mark their article.
+_ARTICLE_NAME = re.compile(r"(?<![\w-])(?:[-_]?(?:article|body|content|entry|main|post|story|text))+(?![\w-])")
+# Captions with which parts that have no telling name announce themselves.
+_FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*(?:advertisement|(?:reader )?comments?|leave a \w+|related(?: \w+)?|replies|share this|sponsored)[\W\d]*",
+    re.IGNORECASE,
+)
+_LONGEST_CAPTION = 40
 
 
 @dataclass(frozen=True)
@@ -77,11 +85,23 @@ class _Element:
     is_leaf: bool = True
     is_furniture: bool = False
     has_headline: bool = False
+    has_text: bool = False
     weight: int = 0
 
     def resembles(self, other: _Element) -> bool:
         return self.parent is other.parent and (self.tag, self.names) == (other.tag, other.names)
 
+    def looks_like_article(self) -> bool:
+        is_named = self.tag not in _FURNITURE and bool(_ARTICLE_NAME.search(self.names))
+        return is_named or self.tag == "form" or (self.has_headline and self.tag != "header")
+
+    def with_wrappers(self) -> _Element:
+        """For a paragraph, the outermost element below the top level that holds no other text."""
+        element = self
+        while self.tag == "p" and element.parent.depth > 1 and element.parent.weight == element.weight > 0:
+            element = element.parent
+        return element
+
 
 @dataclass(slots=True, eq=False)
 class _Line:
@@ -116,7 +136,12 @@ class _Page:
             element, is_link = self._open[-1], self._open_tags.get("a", 0) > 0
             self._runs.append((self._line, text, element, is_link, self._shallowest))
             self._shallowest = element.depth
-            element.weight += 0 if is_link else len(text.strip())
+            length, container = len(text.strip()), element.container
+            element.weight += 0 if is_link else length
+            if length and not container.has_text:
+                container.has_text = True
+                if length <= _LONGEST_CAPTION and _FURNITURE_CAPTION.fullmatch(text) and container.parent:
+                    container.is_furniture |= not is_link and container.tag != "article" and element.block.tag != "h1"
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
@@ -152,17 +177,17 @@ class _Page:
         self._shallowest = min(self._shallowest, self._open[-1].depth)
 
     def _mark_furniture(self) -> None:
-        """Pass marks down to descendants, except from a wrapper around the headline and most of the text."""
+        """Pass marks down to descendants, except from what holds most of the text and looks like the article."""
         for element in reversed(self._elements):
             element.parent.weight += element.weight
             element.parent.has_headline |= element.has_headline
         total = self._open[0].weight
         for element in self._elements:
             parent = element.parent
-            wraps_article = (element.has_headline or element.tag == "form") and 2 * element.weight > total
+            wraps_article = 2 * element.weight > total and element.looks_like_article()
             titles_article = element.tag in _HEADINGS and parent.tag == "header" and parent.article is not None
             inherited = (parent.parent if titles_article else parent).is_furniture
-            element.is_furniture = inherited or element.is_furniture and not (wraps_article and element.tag != "header")
+            element.is_furniture = inherited or element.is_furniture and not wraps_article
 
     def lines(self) -> list[_Line]:
         """The page's blocks of text outside furniture. Two line breaks in a row also end a block."""
@@ -187,7 +212,7 @@ class _Page:
 def _blank_lines(previous: _Line, line: _Line) -> int:
     """One for each container that ends or begins in between, unless those are just paragraphs or data cells."""
     blocks = previous.block, line.block
-    if all(block.is_leaf for block in blocks) and line.block.resembles(previous.block):
+    if all(block.is_leaf for block in blocks) and line.block.with_wrappers().resembles(previous.block.with_wrappers()):
         return 0
     one, other = ((block.parent if block.is_leaf and block.tag == "td" else block).container for block in blocks)
     return 0 if one is other else line.distance
@@ -221,7 +246,8 @@ def main_text(markup: str, settings: LineBlocks = LineBlocks()) -> str:
         return ""
     headline = next((line for _, body in bodies for line in body if line.block.tag == "h1"), None)
     if headline and headline.block.article:
-        inside = ((peak, [line for line in body if line.block.article is headline.block.article]) for peak, body in bodies)
+        article = headline.block.article
+        inside = ((peak, [line for line in body if line.block.article is article]) for peak, body in bodies)
         bodies = [(peak, body) for peak, body in inside if body]
     surge = min(settings.surge, max(peak for peak, _ in bodies))
     surging = [place for place, (peak, _) in enumerate(bodies) if peak >= surge]
@@ -233,14 +259,15 @@ def main_text(markup: str, settings: LineBlocks = LineBlocks()) -> str:
 
     core = max(surging, key=weight)
     anchor = max(bodies[core][1], key=lambda line: line.weight).block
+    home = anchor.container
+    is_section = home.tag == "section" or home.depth > 1 and headline and headline.block.container is home.parent
 
     def belongs(place: int) -> bool:
-        home = anchor.container
-        has_twins = bodies[place][0] >= surge and (home.tag == "section" or home.names)
+        has_twins = bodies[place][0] >= surge and (is_section or home.names)
         return any(
             line.block.container is home
             or (anchor.article is not None and line.block.article is anchor.article)
-            or (has_twins and line.block.container.resembles(home))
+            or (has_twins and line.block.container.resembles(home) and line.block.tag not in _HEADINGS)
             for line in bodies[place][1]
         )
 

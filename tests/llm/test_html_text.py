@@ -42,9 +42,17 @@ LAYOUTS = {
     f"<section><p>{TWO}</p></section><section><p>End.</p></section><footer>{OTHER}</footer>"
     f"<article><p>{OTHER * 9}</p></article></article><article><p>{OTHER}</p></article>",
     "headline apart": f"<div><div><h1>Title</h1></div><div>{BODY}</div></div><div><p>{OTHER}</p></div>",
+    "wrapped paragraphs": f"<div>{OTHER}</div><div><h1>Title</h1><div><p>{ONE}</p></div><div><p>{TWO}</p></div>"
+    f"<div><p>End.</p></div></div><div><p>{OTHER}</p></div>",
+    "unnamed sections": f"<div><h1>Title</h1><div><p>{ONE}</p></div><div><p>{TWO}</p><p>End.</p></div>"
+    f"<div><h3>Readers</h3>{REMARK * 3}</div></div><div><p>{OTHER}</p></div>",
+    "captioned": f"<article><h1>Title</h1><p>{ONE}</p><div><small>Advertisement</small><p>{OTHER}</p></div><p>{TWO}</p>"
+    f"<p>End.</p><section><h2>3 comments</h2><p>{OTHER * 9}</p></section></article>",
+    "misleading class": f"<div><h1>Title</h1><div class='post-body comments-open'>{BODY}</div></div><div>{OTHER}</div>",
     "form around all": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "scripts": f"<head><title>{OTHER}</title><style>p>a{{}}</style></head><div title='a>b'><h1>Title</h1><p>{ONE}</p>"
-    f"<script>x='</p><p>{OTHER}'</script><!-- <p>{OTHER}</p> --><blockquote><p>{TWO}</blockquote><ul><li>End.</ul></div>",
+    f"<script>x='</p><p>{OTHER}'</script><!-- <p>{OTHER}</p> --><blockquote><p>{TWO}</blockquote>"
+    "<ul><li>End.</ul></div>",
 }
 
 
@@ -73,7 +81,8 @@ def test_odd_pages_have_defined_results(spark):
 
 
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
-    found = page_main_texts(spark, sample_dir).join(read_table(spark, sample_dir, "pages"), ["page_id", "url"]).collect()
+    pages = read_table(spark, sample_dir, "pages")
+    found = page_main_texts(spark, sample_dir).join(pages, ["page_id", "url"]).collect()
     assert len(found) == 250
     for row in found:
         blocks = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", row.html, re.DOTALL)[1])
