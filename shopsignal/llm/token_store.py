@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.frames import share_count, total_bytes
 from shopsignal.llm.storage import attempt_name, create_file, new_folder, open_file
-from shopsignal.llm.tokens import TOKEN, Encoder, Vocabulary
+from shopsignal.llm.tokens import TOKEN, Encoder, Vocabulary, encoding_batches
 from shopsignal.llm.words import bounds_of, run_heads, to_binary
 from shopsignal.operators.arrays import to_numpy
 from shopsignal.operators.joins import lookup
@@ -39,7 +39,9 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, size long, ids binary"
 # The dictionary matters most to short documents, so it is trained on those.
 _SHORT_TEXT_BYTES = 8192
 _TOKENS_PER_READ = 1 << 20
-_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_TASK = 32 << 20
+# Beyond this many shards they grow instead. They are streamed, so that takes no more memory.
+_MOST_SHARDS = 200_000
 
 
 def _serialized(encoder: Encoder, texts: pa.Array, id_type: str) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -78,7 +80,7 @@ def write_token_store(
     ``dictionary_samples`` short documents; it affects only the size of the files.
 
     A null or empty text is stored as the end id alone. Every row is stored: rows that share an id are ordered
-    by text, and null ids come first. Other columns are ignored, and no rows give an empty store.
+    by their text's MD5, and null ids come first. Other columns are ignored, and no rows give an empty store.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, folder)
@@ -106,12 +108,14 @@ def write_token_store(
                     frame = {"file": pa.repeat(name, len(frames)), "offset": offsets[:-1], "size": np.diff(offsets)}
                     yield pa.record_batch(keys | frame | {"place": places[:-1], "n_tokens": np.diff(places)})
 
-    # The last key lets a range end inside a run of identical rows, whose order makes no difference.
-    order = ["doc_id", "text", "copy"]
-    shards = share_count(texts, total_bytes(texts), shard_bytes)
-    ordered = texts.withColumn("copy", F.spark_partition_id()).repartitionByRange(shards, *order)
-    ordered = ordered.sortWithinPartitions(*order).select("doc_id", "text", F.spark_partition_id().alias("shard"))
-    ordered.mapInArrow(write_shard, _INDEX).write.parquet(join_path(folder, "index"))
+    # Range bounds are chosen from collected keys, so no text is among them. The last key lets a range end inside
+    # a run of identical rows, whose order makes no difference.
+    order = {"doc_id": F.col("doc_id"), "digest": F.md5("text"), "copy": F.spark_partition_id()}
+    shards = min(share_count(texts, total_bytes(texts), shard_bytes), _MOST_SHARDS)
+    ordered = texts.withColumns(order).repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    sharded = ordered.select("doc_id", "text", F.spark_partition_id().alias("shard"))
+    with encoding_batches(spark):
+        sharded.mapInArrow(write_shard, _INDEX).write.parquet(join_path(folder, "index"))
 
     index = spark.read.schema(_INDEX).parquet(join_path(folder, "index"))
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("own"), F.sum("n_tokens").alias("so_far"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import md5
 from itertools import accumulate
 
 import numpy as np
@@ -15,7 +16,8 @@ from shopsignal.llm.tokens import Vocabulary
 from tests.llm.corpora import corpus_with_copies, frame, plain_ids, unpacked
 
 ROWS = sorted(
-    corpus_with_copies(seed=6), key=lambda row: (row[0] is not None, row[0] or 0, row[1] is not None, row[1] or "")
+    corpus_with_copies(seed=6),
+    key=lambda row: (row[0] is not None, row[0] or 0, b"" if row[1] is None else md5(row[1].encode()).digest()),
 )
 
 
