@@ -1,7 +1,7 @@
 """Yes-or-no judgements of a text, such as "is of good quality" or "is toxic", learned from labelled examples.
 
 Each label gets a logistic regression over the text's shape (case, symbols, repetition, word lengths) and over
-what its words say: how often the labelled documents that hold each word had the label's rarer value.
+what its words say: how often the labelled documents that hold each word, or its stem, had the label's rarer value.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from shopsignal.llm.frames import describe_texts
 from shopsignal.llm.histograms import histogram
 from shopsignal.llm.words import ALPHANUMERIC, group_sums, owners_of, run_heads, split_words, text_slices
-from shopsignal.operators.arrays import to_lists, to_matrix, to_numpy
+from shopsignal.operators.arrays import ranges, to_lists, to_matrix, to_numpy
 from shopsignal.operators.topk import first_per_key
 from shopsignal.session import materialize
 
-_WORD_BITS = 20
+_TERM_BITS = 20
+_TERM_MASK = (1 << _TERM_BITS) - 1
+# A word's beginnings of these lengths stand for its stem, so that forms never seen with a label are recognised.
+_STEM_BYTES = range(4, 9)
 
 # Kinds of byte whose shares of a text are features. Everything else in ASCII is a symbol.
 _KINDS = (bytes.islower, bytes.isupper, bytes.isdigit, b" ".__contains__, b"\n".__contains__, b".,".__contains__)
@@ -44,16 +47,24 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 class _Bag:
-    """The distinct hashed words of each of some texts."""
+    """The distinct hashed terms of each of some texts, in two groups: its words, and their stems."""
 
     def __init__(self, texts: pa.Array) -> None:
         self._words = split_words(texts, ALPHANUMERIC)
         lowered = self._words._replace(data=np.frombuffer(self._words.data.tobytes().lower(), np.uint8))
-        self._sequence = (lowered.hashes() >> np.uint64(64 - _WORD_BITS)).view(np.int64)
-        pairs = np.sort(owners_of(self._words.counts) << _WORD_BITS | self._sequence)
-        pairs = pairs[run_heads(pairs)]
-        self.owners, self.slots = pairs >> _WORD_BITS, pairs & (1 << _WORD_BITS) - 1
-        self.bounds = np.searchsorted(self.owners, np.arange(len(texts) + 1))
+        self._sequence = (lowered.hashes() >> np.uint64(64 - _TERM_BITS)).view(np.int64)
+        groups = 2 * owners_of(self._words.counts)
+        terms = [groups << _TERM_BITS | self._sequence]
+        for length in _STEM_BYTES:
+            long_enough = np.flatnonzero(lowered.ends - lowered.starts >= length)
+            stems = lowered._replace(starts=lowered.starts[long_enough], ends=lowered.starts[long_enough] + length)
+            terms.append(groups[long_enough] + 1 << _TERM_BITS | stems.hashes().view(np.int64) & _TERM_MASK)
+        terms = np.sort(np.concatenate(terms))
+        # Once may be chance, so a stem's second and third use in a text are terms of their own.
+        earlier_uses = ranges(0, np.diff(np.flatnonzero(run_heads(terms)), append=len(terms)))
+        kept = np.flatnonzero(earlier_uses <= 2 * (terms >> _TERM_BITS & 1))
+        self._groups, self.slots = terms[kept] >> _TERM_BITS, (terms + earlier_uses)[kept] & _TERM_MASK
+        self._sizes, self.owners = np.bincount(self._groups, minlength=2 * len(texts)), self._groups >> 1
 
     def shape(self) -> list[np.ndarray]:
         """Features that don't depend on which words a text uses."""
@@ -62,21 +73,21 @@ class _Bag:
         cells = np.repeat((_WIDE + 1) * np.arange(len(sizes)), sizes) + kinds
         shares = np.bincount(cells, minlength=(_WIDE + 1) * len(sizes)).reshape(-1, _WIDE + 1).T / sizes
         lengths, per_word = words.ends - words.starts, 1 / np.maximum(words.counts, 1)
-        variety, log_words = np.diff(self.bounds) * per_word, np.log1p(words.counts)
+        variety, log_words = self._sizes[::2] * per_word, np.log1p(words.counts)
         tests = (~run_heads(self._sequence), lengths <= 3, lengths > 20, np.minimum(lengths, 20))
         averages = [group_sums(values, words.bounds) * per_word for values in tests]
         return [*shares, *averages, variety, log_words, variety * log_words]
 
     def wording(self, signals: np.ndarray) -> list[np.ndarray]:
-        """Features of how far each of the distinct words points to a label's rarer value."""
-        per_word = 1 / np.maximum(np.diff(self.bounds), 1)
-        strongest = np.zeros(len(per_word))
-        np.maximum.at(strongest, self.owners, signals.astype(np.float64))
-        features = [strongest, np.bincount(self.owners, signals, len(per_word)) * per_word]
+        """Features of how far the words, and apart from them the stems, point to a label's rarer value."""
+        per_term = 1 / np.maximum(self._sizes, 1)
+        strongest = np.zeros(len(per_term))
+        np.maximum.at(strongest, self._groups, signals.astype(np.float64))
+        features = [strongest, np.bincount(self._groups, signals, len(per_term)) * per_term]
         for level in _TELLING:
-            telling = np.bincount(self.owners[signals > level], minlength=len(per_word))
-            features += [np.log1p(telling), np.sqrt(telling * per_word)]
-        return features
+            telling = np.bincount(self._groups[signals > level], minlength=len(per_term))
+            features += [np.log1p(telling), np.sqrt(telling * per_term)]
+        return [feature[group::2] for feature in features for group in range(2)]
 
 
 def _word_signals(with_rarer: np.ndarray, with_any: np.ndarray, overall: float) -> np.ndarray:
@@ -151,9 +162,9 @@ def fit_text_classifier(
             bag, values = _Bag(batch["text"][part]), to_matrix(batch["labels"][part]).astype(np.int64)
             for label in learned:
                 own = values[bag.owners, label]
-                yield ((2 * label + own << _WORD_BITS) + bag.slots)[own >= 0]
+                yield ((2 * label + own << _TERM_BITS) + bag.slots)[own >= 0]
 
-    counts = histogram(examples, cells, 2 * len(names) << _WORD_BITS).astype(np.int32).reshape(len(names), 2, -1)
+    counts = histogram(examples, cells, 2 * len(names) << _TERM_BITS).astype(np.int32).reshape(len(names), 2, -1)
 
     def features(texts: pa.Array, values: pa.Array) -> list:
         bag, values = _Bag(texts), to_matrix(values)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.llm.corpus import document_site, read_table
 from shopsignal.llm.quality import drop_low_quality, fit_quality_classifier, score_quality, site_of
-from tests.llm.corpora import frame, odd_rows
+from tests.llm.corpora import frame, odd_rows, prose
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -20,7 +22,20 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, samples
     kinds = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
     scored = score_quality(held_out, classifier, *document_site())
     kept = dict(scored.groupBy(kinds).agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept["clean"] > 0.99 and kept["junk"] < 0.03 and kept["toxic"] < 0.03
+    assert kept["clean"] > 0.99 and kept["junk"] < 0.03 and kept["toxic"] < 0.02
+
+
+def test_unseen_forms_of_a_telling_stem_are_recognised(spark):
+    chance = random.Random(13)
+
+    def text(number, is_toxic):
+        # "grobble" is a made-up insult, which never occurs twice with the same ending.
+        return " ".join(prose(chance, 40, 300) + [f"grobble{number}a", f"grobble{number}b"] * is_toxic)
+
+    documents = frame(spark, [(number, text(number, number % 5 == 0)) for number in range(400)])
+    labels = frame(spark, [(number, 1, int(number % 5 == 0)) for number in range(300)], LABELS)
+    scored = score_quality(documents, fit_quality_classifier(documents, labels), F.lit("host"), F.lit("path"))
+    assert all(row.keep == (row.doc_id % 5 > 0) for row in scored.collect())
 
 
 def test_sites_tip_doubtful_documents_and_sparse_sites_are_shrunk_most(spark):
