@@ -63,19 +63,25 @@ def _segments(count: int) -> Iterator[slice]:
 
 
 def _competitive(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Query, item and score wherever the score passes the query's threshold. ``postings`` is terms by items."""
+    """Query, item and score wherever the score passes the query's threshold. ``postings`` is terms by items.
+
+    A query without essential terms skips the segment, and a term that is essential to none isn't traversed.
+    """
     bounds = np.maximum(np.maximum(weights * postings.max(axis=1), weights * postings.min(axis=1)), 0)
+    hopeful = np.flatnonzero(bounds.sum(axis=1) > thresholds)
+    weights, bounds, thresholds = weights[hopeful], bounds[hopeful], thresholds[hopeful]
     terms = np.argsort(bounds, axis=1)
     reach = np.cumsum(np.take_along_axis(bounds, terms, axis=1), axis=1)
     is_essential = np.empty(terms.shape, bool)
     np.put_along_axis(is_essential, terms, reach > thresholds[:, None], axis=1)
-    partial = np.where(is_essential, weights, 0) @ postings
+    traversed = np.flatnonzero(is_essential.any(axis=0))
+    partial = np.where(is_essential, weights, 0)[:, traversed] @ postings[traversed]
 
     # With its first n terms still to probe, an item must have passed needed[query, n].
     needed = np.column_stack([thresholds, thresholds[:, None] - reach])
     everyone, unprobed = np.arange(len(weights)), (~is_essential).sum(axis=1)
-    alive = np.flatnonzero(partial > needed[everyone, unprobed, None])
-    (queries, items), scores = np.divmod(alive, postings.shape[1]), partial.ravel()[alive]
+    queries, items = np.nonzero(partial > needed[everyone, unprobed, None])
+    scores = partial[queries, items]
     while len(scores) and unprobed.any():
         term = terms[everyone, unprobed - 1]
         weight = np.where(unprobed > 0, weights[everyone, term], 0)
@@ -83,7 +89,7 @@ def _competitive(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarr
         scores += weight[queries] * postings.take((term * postings.shape[1])[queries] + items)
         alive = np.flatnonzero(scores > needed[everyone, unprobed][queries])
         queries, items, scores = queries[alive], items[alive], scores[alive]
-    return queries, items, scores
+    return hopeful[queries], items, scores
 
 
 def _best(

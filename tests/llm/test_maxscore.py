@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from shopsignal.llm.maxscore import integer_vectors, top_inner_products
+from shopsignal.llm.maxscore import _competitive, integer_vectors, top_inner_products
 from tests.llm.corpora import frame
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -37,6 +37,27 @@ def test_hits_equal_those_of_all_pairs_with_ties_and_negative_scores(spark, shar
     assert searched(spark, rows, shard_bytes=shard_bytes) == plain_search(rows)
 
 
+def test_only_essential_postings_are_traversed_and_only_competitive_items_probed():
+    traversed, probed = [], []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, terms):
+            traversed.extend(terms)
+            return np.asarray(self)[terms]
+
+        def take(self, places):
+            probed.extend(places)
+            return np.asarray(self).take(places)
+
+        def __array_wrap__(self, result, *_):
+            return np.asarray(result)
+
+    postings = np.array([[9.0, 1, 0, 7], [1, 1, 1, 0], [0, 1, 1, 1]]).view(Watched)
+    found = _competitive(np.array([[1.0, 1, 1], [0, 1, 1]]), postings, thresholds=np.array([8.0, 2]))
+    assert [column.tolist() for column in found] == [[0], [0], [10]]
+    assert traversed == [0] and {place % 4 for place in probed} == {0, 3}
+
+
 def test_unusable_rows_take_no_part_and_huge_scores_stay_exact(spark):
     usable = [(0, [4e6, 1 / 256]), (1, [4e6, 3 / 256]), (2, [4e6, 4 / 256]), (5, [-1.0, 0.3])]
     unusable = [(10, None), (15, [1.0, None]), (20, [math.nan, 1.0]), (25, [-math.inf, 1.0]), (30, [1e30, 0.0])]
