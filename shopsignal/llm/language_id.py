@@ -183,14 +183,17 @@ class LanguageModel:
         ]
 
 
-def fit_language_model(examples: DataFrame) -> LanguageModel:
-    """Count the features of every whole ``text`` under its ``lang``, which must be a modest set of labels.
+def fit_language_model(examples: DataFrame, max_languages: int = 8192) -> LanguageModel:
+    """Count the features of every whole ``text`` under its ``lang``.
 
     Rows with a null in either are left out, and repeated rows count again. The more languages there are, the
-    fewer hashed features each gets, so the model stays within a fixed size.
+    fewer hashed features each gets, so the model stays within a fixed size. Their names are part of it, so more
+    than ``max_languages``, by default more than are spoken, are refused as a wrong column.
     """
     examples = examples.selectExpr("string(text) AS text", "string(lang) AS lang").where("lang IS NOT NULL")
-    languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
+    languages = sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"The column lang has over {max_languages} values.")
     bits = min(18, max(1, (_MODEL_CELLS // max(1, len(languages))).bit_length() - 1))
     width, alphabet = (1 << bits) + _SCRIPTS, Alphabet.of_unicode()
 

@@ -69,3 +69,8 @@ def test_odd_rows_all_come_back_and_only_those_without_letters_are_undetermined(
 def test_a_model_without_examples_determines_nothing(spark):
     found = identify_languages(frame(spark, [(1, "kaki")]), fit_language_model(frame(spark, [], EXAMPLES))).first()
     assert (found.lang_pred, found.score, found.spans) == ("und", 0, [])
+
+
+def test_a_label_column_with_too_many_values_is_refused(spark):
+    with pytest.raises(ValueError, match="over 2 values"):
+        fit_language_model(frame(spark, [("text", label) for label in "abc"], EXAMPLES), max_languages=2)
