@@ -40,10 +40,12 @@ def _long_session_partners(memberships: DataFrame, n: int, min_shared: int) -> D
         .withColumns({"counts": F.array_repeat(F.lit(1), F.size("tokens")), "norm": F.lit(1.0)})
     )
     searched = sparse_topk(vectors.withColumnRenamed("item", "query"), vectors, n + 1).select("query", "item")
-    # The few products with too many sessions to list are simply tried against everything that they meet.
+    # The few products with too many sessions to list are counted against all that they meet, in both directions.
     everywhere = eligible.where(~is_listable).select(F.col("owner").alias("query"), "element")
-    met = lookup(eligible, everywhere, "element", how="inner").select("query", "owner")
-    return searched.union(met).where("query <> item").select(F.least("query", "item"), F.greatest("query", "item"))
+    met = lookup(eligible, everywhere, "element", how="inner").groupBy("query", "owner").count()
+    for own, other in (("query", "owner"), ("owner", "query")):
+        searched = searched.union(top_per_key(met, [own], [F.desc("count"), other], n + 1).select(own, other))
+    return searched.where("query <> item").select(F.least("query", "item"), F.greatest("query", "item"))
 
 
 def _with_long_sessions(counts: DataFrame, members: DataFrame, n: int, min_shared: int) -> DataFrame:
