@@ -12,6 +12,7 @@ corpus size, and no group gets more than ``fan_out`` copies of even the most com
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,16 +22,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopsignal.llm.frames import row_bytes, share_count
+from shopsignal.llm.frames import dealt_out, numbered_groups, row_bytes, share_count
 from shopsignal.llm.words import bounds_of, hash_order, mix, run_heads
 from shopsignal.session import materialize
 
-_PARCEL = "block long, sender long, keys binary, values binary, routes binary"
-_ANSWER = "block long, sender long, totals binary"
+_PARCEL = "block int, sender int, keys binary, values binary, routes binary"
+_ANSWER = "block int, sender int, totals binary"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def _opened(parcels: pa.Table) -> tuple[Features, list[int]]:
 
 
 def _addressed(receivers: Sequence[int], sender: int, **contents: list[bytes]) -> pa.Table:
-    address = {"block": pa.array(receivers, pa.int64()), "sender": pa.array([sender] * len(receivers), pa.int64())}
+    address = {"block": pa.array(receivers, pa.int32()), "sender": pa.array([sender] * len(receivers), pa.int32())}
     return pa.table(address | {name: pa.array(packed, pa.binary()) for name, packed in contents.items()})
 
 
@@ -161,20 +162,19 @@ class _Aggregation:
         def pass_back(key, received, answers):
             return reply(key, received, functools.partial(self.receive, answers))
 
-        if level == self.levels:
-            return parcels.groupBy("block").applyInArrow(total, _ANSWER)
-        answers = self.answer(parcels.groupBy("block").applyInArrow(pass_on, _PARCEL), level + 1)
-        return _renewed(parcels).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWER)
-
+        def groups(rows: DataFrame) -> GroupedData:
+            return numbered_groups(rows, "block", self.fan**self.levels)
 
-def _renewed(rows: DataFrame) -> DataFrame:
-    """The same rows under new column ids, so that Spark can cogroup them with something derived from them."""
-    return rows.toDF(*rows.columns)
+        if level == self.levels:
+            return groups(parcels).applyInArrow(total, _ANSWER)
+        answers = self.answer(groups(parcels).applyInArrow(pass_on, _PARCEL), level + 1)
+        return groups(parcels).cogroup(groups(answers)).applyInArrow(pass_back, _ANSWER)
 
 
 class Tally(NamedTuple):
     """The corpus-wide totals of the features that each block sent."""
 
+    number: int
     answers: DataFrame
     aggregation: _Aggregation
 
@@ -197,22 +197,22 @@ class Blocks:
         wanted = share_count(documents, size or 0, layout.block_bytes)
         self._levels = max(1, math.ceil(math.log(wanted, layout.fan_out)))
         self._fan = math.ceil(wanted ** (1 / self._levels))
-        self._rows = documents.withColumn("block", F.pmod(identity, F.lit(self._fan**self._levels)))
+        self._count, self._tally_numbers = self._fan**self._levels, itertools.count()
+        self._rows = documents.withColumn("block", F.pmod(identity, F.lit(self._count)).cast("int"))
 
     def apply(self, function: Callable[..., pa.Table], schema: StructType | str, *given: Tally) -> DataFrame:
         """The rows of ``function(block, *totals)`` for every block, with one ``Totals`` for each given tally."""
-        blocks = _renewed(self._rows).groupBy("block")
+        blocks = numbered_groups(self._rows, "block", self._count)
         if not given:
             return blocks.applyInArrow(lambda block: function(block), schema)
-        aggregations = [tally.aggregation for tally in given]
+        receivers = {tally.number: tally.aggregation.receive for tally in given}
 
         def with_totals(block, answers):
-            own = (answers.filter(pc.field("tally") == number) for number in range(len(aggregations)))
-            return function(block, *(functools.partial(how.receive, rows) for how, rows in zip(aggregations, own)))
+            own = {number: answers.filter(pc.field("tally") == number) for number in receivers}
+            return function(block, *(functools.partial(receivers[number], own[number]) for number in receivers))
 
-        numbered = (tally.answers.withColumn("tally", F.lit(number)) for number, tally in enumerate(given))
-        answers = functools.reduce(DataFrame.union, numbered)
-        return blocks.cogroup(_renewed(answers).groupBy("block")).applyInArrow(with_totals, schema)
+        answers = functools.reduce(DataFrame.union, (tally.answers for tally in given))
+        return blocks.cogroup(numbered_groups(answers, "block", self._count)).applyInArrow(with_totals, schema)
 
     def tally(self, features_of: Callable[..., Features], how: np.ufunc, *given: Tally, key_bits: int = 64) -> Tally:
         """Total ``features_of(block, *totals)`` over the corpus with ``how``, such as ``np.add``.
@@ -225,6 +225,7 @@ class Blocks:
         def send(block: pa.Table, *totals: Totals) -> pa.Table:
             return aggregation.send(block["block"][0].as_py(), 0, features_of(block, *totals))
 
-        # The small extra shuffle lets several later passes read the answers without totalling again.
-        answers = aggregation.answer(self.apply(send, _PARCEL, *given)).repartition("block", "sender")
-        return Tally(answers, aggregation)
+        number = next(self._tally_numbers)
+        answers = aggregation.answer(self.apply(send, _PARCEL, *given)).withColumn("tally", F.lit(number))
+        # A shuffle of their own lets several later passes read the answers without totalling again.
+        return Tally(number, dealt_out(answers, "block", self._count), aggregation)

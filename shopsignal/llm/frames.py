@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ _ROW_BYTES = 64
 
 # Less text than this isn't worth a task of its own.
 _LEAST_TASK_BYTES = 1 << 18
+_MOST_TASKS = 1 << 15
 
 
 def quoted(name: str) -> Column:
@@ -46,6 +47,16 @@ def share_count(rows: DataFrame, size: int, share_bytes: int) -> int:
     return max(1, -(-size // share_bytes), min(cores, size // _LEAST_TASK_BYTES))
 
 
+def dealt_out(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give tasks the values of the int column ``number``, which lie below ``count``, in turn. Hashes would collide."""
+    return rows.repartitionById(min(count, _MOST_TASKS), number)
+
+
+def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """The groups of ``dealt_out``, under new column ids so that they can be cogrouped with what derives from them."""
+    return dealt_out(rows.toDF(*rows.columns), number, count).groupBy(number)
+
+
 def describe_texts(
     rows: DataFrame,
     describe: Callable[..., list],

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.blocks import Blocks, Features, Layout, Totals
-from shopsignal.llm.frames import row_bytes, share_count
+from shopsignal.llm.frames import numbered_groups, row_bytes, share_count
 from shopsignal.llm.partenum import ShingleSets, Signatures, shingle_sets
 from shopsignal.llm.words import hash_order, owners_of, run_heads, to_binary
 from shopsignal.operators.arrays import row_chunks
@@ -32,7 +32,7 @@ from shopsignal.operators.joins import lookup
 from shopsignal.operators.topk import first_per_key
 from shopsignal.session import materialize
 
-_SIGNED = "doc_id long, n_shingles long, digest binary, block long, pivots array<long>, text string"
+_SIGNED = "doc_id long, n_shingles long, digest binary, block int, pivots array<long>, text string"
 _TILE = ("pivot", "first_piece", "second_piece")
 
 # A piece holds about this many members at most, which bounds the matrix of their overlaps.
@@ -144,12 +144,12 @@ def _links(seats: DataFrame, signed: DataFrame, similarity: Similarity, layout:
         return pa.table({"doc_id": ids[ids != roots], "component_id": roots[ids != roots]})
 
     # Most tiles hold two or three documents, so a task takes them by the bundle.
-    size = seats.agg(F.sum("weight")).first()[0] or 0
-    bundle = F.pmod(F.xxhash64(*_TILE), F.lit(share_count(seats, size, max(1, layout.block_bytes // 8))))
+    count = share_count(seats, seats.agg(F.sum("weight")).first()[0] or 0, layout.block_bytes)
+    bundle = F.pmod(F.xxhash64(*_TILE), F.lit(count)).cast("int")
     texts = signed.where(F.col("text").isNotNull()).select("block", "digest", "text")
     seated = lookup(seats, texts, "block", "digest", how="inner").select(*_TILE, "doc_id", "text")
-    bundles = seated.withColumn("bundle", bundle).groupBy("bundle")
-    return bundles.applyInArrow(link_tiles, "doc_id long, component_id long")
+    bundles = numbered_groups(seated.withColumn("bundle", bundle), "bundle", count)
+    return materialize(bundles.applyInArrow(link_tiles, "doc_id long, component_id long"))
 
 
 def _components(links: DataFrame) -> DataFrame:
