@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +20,8 @@ _ROW_BYTES = 64
 _LEAST_TASK_BYTES = 1 << 18
 _MOST_TASKS = 1 << 15
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 
 def quoted(name: str) -> Column:
     """The column called ``name``, even if that holds dots or backticks."""
@@ -57,6 +60,17 @@ def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
     return dealt_out(rows.toDF(*rows.columns), number, count).groupBy(number)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For actions in the block, hand Python a few megabytes at a time. Both sides buffer each batch off the heap."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def describe_texts(
     rows: DataFrame,
     describe: Callable[..., list],

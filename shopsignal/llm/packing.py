@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.llm.frames import small_batches
 from shopsignal.llm.storage import new_folder
-from shopsignal.llm.tokens import Encoder, Vocabulary, encoding_batches
+from shopsignal.llm.tokens import Encoder, Vocabulary
 from shopsignal.llm.words import bounds_of, to_binary
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordered import running
@@ -76,7 +77,7 @@ def pack_documents(documents: DataFrame, folder: str, vocabulary: Vocabulary, ma
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "spark_partition_id() AS writer")
     # Small row groups keep the writer's and the reader's buffers small, although rows hold up to 8 KB.
     buckets = texts.mapInArrow(cut, _PIECES).write.option("parquet.block.size", 16 << 20).partitionBy("length")
-    with encoding_batches(spark):
+    with small_batches(spark):
         buckets.parquet(join_path(folder, "buckets"))
 
     counts = _stored_pieces(spark, folder).groupBy("length", "writer").count().withColumn("so_far", F.col("count"))

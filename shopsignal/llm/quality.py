@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.frames import describe_texts, other_columns, quoted
+from shopsignal.llm.frames import describe_texts, other_columns, quoted, small_batches
 from shopsignal.llm.text_classifier import TextClassifier, fit_text_classifier
 from shopsignal.llm.words import ALPHANUMERIC, split_words
 from shopsignal.operators.joins import lookup
@@ -42,7 +42,8 @@ def site_of(source: Column) -> tuple[Column, Column]:
 
 def fit_quality_classifier(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> TextClassifier:
     """Learn ``quality`` and ``toxic`` from at most ``max_examples`` labelled documents."""
-    return fit_text_classifier(documents, labels, LABELS, max_examples)
+    with small_batches(documents.sparkSession):
+        return fit_text_classifier(documents, labels, LABELS, max_examples)
 
 
 def _probability(log_odds: Column) -> Column:
@@ -118,7 +119,8 @@ def _judged(
     site = [F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")]
     rows = documents.select(F.struct(*map(quoted, carried)).alias("document"), *site, "text")
     schema = ", ".join(["has_words boolean", *(f"{label} double" for label in LABELS)])
-    evidence = materialize(describe_texts(rows, classify, schema, F.col("text").cast("string")).drop("text"))
+    with small_batches(documents.sparkSession):
+        evidence = materialize(describe_texts(rows, classify, schema, F.col("text").cast("string")).drop("text"))
     return _with_site_priors(evidence).withColumn("keep", F.expr("quality_posterior >= 0.5 AND toxic_posterior < 0.5"))
 
 

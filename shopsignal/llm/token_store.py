@@ -23,9 +23,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm.frames import share_count, total_bytes
+from shopsignal.llm.frames import share_count, small_batches, total_bytes
 from shopsignal.llm.storage import attempt_name, create_file, new_folder, open_file
-from shopsignal.llm.tokens import TOKEN, Encoder, Vocabulary, encoding_batches
+from shopsignal.llm.tokens import TOKEN, Encoder, Vocabulary
 from shopsignal.llm.words import bounds_of, run_heads, to_binary
 from shopsignal.operators.arrays import to_numpy
 from shopsignal.operators.joins import lookup
@@ -114,7 +114,7 @@ def write_token_store(
     shards = min(share_count(texts, total_bytes(texts), shard_bytes), _MOST_SHARDS)
     ordered = texts.withColumns(order).repartitionByRange(shards, *order).sortWithinPartitions(*order)
     sharded = ordered.select("doc_id", "text", F.spark_partition_id().alias("shard"))
-    with encoding_batches(spark):
+    with small_batches(spark):
         sharded.mapInArrow(write_shard, _INDEX).write.parquet(join_path(folder, "index"))
 
     index = spark.read.schema(_INDEX).parquet(join_path(folder, "index"))

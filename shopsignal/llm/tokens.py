@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -17,7 +16,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shopsignal.llm.words import Texts, bounds_of, text_slices, to_binary, utf8
@@ -28,7 +26,6 @@ TOKEN = np.dtype("<u4")
 # Text whose pieces are looked up together, and the memory that remembered pieces may take.
 _LOOKUP_BYTES = 8 << 20
 _MEMORY_BYTES = 24 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Kinds of byte. A text is cut between a visible character and white space, and between a letter and a stop.
 _LETTER, _VISIBLE, _STOP, _SPACE = 1, 2, 4, 8
@@ -69,17 +66,6 @@ class Vocabulary:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
 
-@contextmanager
-def encoding_batches(spark: SparkSession) -> Iterator[None]:
-    """Within the block, hand tasks no more text at once than an encoder looks up. Both sides buffer each batch."""
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, _LOOKUP_BYTES * 3 // 4)
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
-
-
 def _pieces(texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:
     """The texts cut at word ends, and the bounds of each text among the pieces."""
     data, text_bounds = utf8(texts)
