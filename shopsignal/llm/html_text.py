@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -50,8 +51,8 @@ _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 # Words in a class, id or role with which pages mark what isn't their article.
 _FURNITURE_NAMES = set(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright discussion disqus footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "comments complementary consent contentinfo cookie cookies copyright discussion disqus footer gdpr header "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
     "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe tags "
     "teaser toolbar topbar widget".split()
 )
@@ -62,7 +63,11 @@ _FURNITURE_CAPTION = re.compile(
     r"[\W\d]*(?:advertisement|(?:reader )?comments?|leave a \w+|related(?: \w+)?|replies|share this|sponsored)[\W\d]*",
     re.IGNORECASE,
 )
-_LONGEST_CAPTION = 40
+_LONGEST_CAPTION, _LONGEST_ADVERT = 40, 300
+_COPYRIGHT_SIGNS = ("©", "&copy;", "&#169;", "Copyright ©", "Copyright &copy;")
+
+# How many times a body counts: under the headline, in an element marked as the article, and under a subheading.
+_UNDER_HEADLINE, _IN_ARTICLE, _UNDER_SUBHEADING = 8, 4, 2
 
 
 @dataclass(frozen=True)
@@ -73,6 +78,11 @@ class LineBlocks:
     surge: int = 80
 
 
+def _announces_furniture(opening: str) -> bool:
+    is_caption = len(opening) <= _LONGEST_CAPTION and _FURNITURE_CAPTION.fullmatch(opening)
+    return bool(is_caption) or opening.startswith(_COPYRIGHT_SIGNS)
+
+
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
@@ -84,16 +94,30 @@ class _Element:
     depth: int = 0
     is_leaf: bool = True
     is_furniture: bool = False
+    is_header: bool = False
     has_headline: bool = False
     has_text: bool = False
+    ends_in_link: bool = False
     weight: int = 0
 
+    def kind(self) -> tuple:
+        return self.parent, self.tag, self.names
+
     def resembles(self, other: _Element) -> bool:
-        return self.parent is other.parent and (self.tag, self.names) == (other.tag, other.names)
+        return self.kind() == other.kind()
+
+    def is_named_article(self) -> bool:
+        return self.tag not in _FURNITURE and bool(_ARTICLE_NAME.search(self.names))
 
     def looks_like_article(self) -> bool:
-        is_named = self.tag not in _FURNITURE and bool(_ARTICLE_NAME.search(self.names))
-        return is_named or self.tag == "form" or (self.has_headline and self.tag != "header")
+        return self.is_named_article() or self.tag == "form" or (self.has_headline and self.tag != "header")
+
+    def heads_article(self) -> bool:
+        """Whether this is the header of an article, as opposed to that of the site."""
+        if not self.is_header:
+            return False
+        owner, is_named = self.parent, bool(_ARTICLE_NAME.search(self.names.replace("-header", "")))
+        return is_named or self.article is not None or owner.tag in ("main", "section") or owner.is_named_article()
 
     def with_wrappers(self) -> _Element:
         """For a paragraph, the outermost element below the top level that holds no other text."""
@@ -113,6 +137,22 @@ class _Line:
     distance: int
 
 
+class _Body:
+    """Consecutive lines of text, with their total weight and the highest window sum among them."""
+
+    def __init__(self, peak: int, lines: list[_Line]) -> None:
+        self.peak, self.lines, self.weight = peak, lines, sum(line.weight for line in lines)
+
+    def heaviest_block(self) -> _Element:
+        return max(self.lines, key=lambda line: line.weight).block
+
+    def prominence(self) -> int:
+        first, block = self.lines[0].block, self.heaviest_block()
+        if block.article is not None or block.container.is_named_article():
+            return _IN_ARTICLE
+        return _UNDER_SUBHEADING if first.tag == "h2" and first.container is block.container else 1
+
+
 class _Page:
     """Reads markup forgivingly, in one pass, into runs of text that each know their element."""
 
@@ -138,10 +178,10 @@ class _Page:
             self._shallowest = element.depth
             length, container = len(text.strip()), element.container
             element.weight += 0 if is_link else length
-            if length and not container.has_text:
-                container.has_text = True
-                if length <= _LONGEST_CAPTION and _FURNITURE_CAPTION.fullmatch(text) and container.parent:
+            if length:
+                if not container.has_text and container.parent and _announces_furniture(text.strip()):
                     container.is_furniture |= not is_link and container.tag != "article" and element.block.tag != "h1"
+                container.has_text, container.ends_in_link = True, is_link
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
@@ -163,7 +203,8 @@ class _Page:
         element.container = element if is_container else parent.container
         element.article = element if tag == "article" else parent.article
         parent.block.is_leaf &= not is_block
-        is_named = not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
+        words = set(map(str.lower, _NAME_PARTS.findall(names)))
+        element.is_header, is_named = tag == "header" or "header" in words, bool(words & _FURNITURE_NAMES)
         element.is_furniture = is_named or tag in _FURNITURE or tag in _CONTROLS or bool(_HIDDEN.search(attributes))
         self._elements.append(element)
         self._open.append(element)
@@ -185,7 +226,7 @@ class _Page:
         for element in self._elements:
             parent = element.parent
             wraps_article = 2 * element.weight > total and element.looks_like_article()
-            titles_article = element.tag in _HEADINGS and parent.tag == "header" and parent.article is not None
+            titles_article = element.tag in _HEADINGS and parent.heads_article()
             inherited = (parent.parent if titles_article else parent).is_furniture
             element.is_furniture = inherited or element.is_furniture and not wraps_article
 
@@ -203,7 +244,9 @@ class _Page:
                 decoded = html.unescape(_OVERLONG_NUMBER.sub("\ufffd", paragraph.replace("<br>", " ")))
                 if text := " ".join(decoded.split()):
                     block = runs[0][2].block
-                    weight = 0 if linked > 4 * plain else max(1, len(text) * plain // max(1, plain + linked))
+                    is_title = block.tag == "h1" and (block.article is not None or block.container.weight > 0)
+                    is_link = linked > 4 * plain and not is_title
+                    weight = 0 if is_link else max(1, len(text) * plain // max(1, plain + linked))
                     lines.append(_Line(text, weight, block, depth + block.depth - 2 * shallowest))
                     depth = shallowest = block.depth
         return lines
@@ -218,8 +261,8 @@ def _blank_lines(previous: _Line, line: _Line) -> int:
     return 0 if one is other else line.distance
 
 
-def _bodies(lines: list[_Line], settings: LineBlocks) -> list[tuple[int, list[_Line]]]:
-    """The lines between each rise of the window sums and their next dive to zero, with the highest sum."""
+def _bodies(lines: list[_Line], settings: LineBlocks) -> list[_Body]:
+    """The lines between each rise of the window sums and their next dive to zero."""
     column: list[_Line | None] = []
     for previous, line in zip([None, *lines], lines):
         column += [None] * (_blank_lines(previous, line) if previous else 0) + [line]
@@ -230,49 +273,83 @@ def _bodies(lines: list[_Line], settings: LineBlocks) -> list[tuple[int, list[_L
     for is_text, group in groupby(zip(sums, column), lambda entry: entry[0] > 0):
         if is_text:
             peaks, members = zip(*group)
-            bodies.append((max(peaks), [line for line in members if line and line.weight]))
+            bodies.append(_Body(max(peaks), [line for line in members if line and line.weight]))
     return bodies
 
 
-def main_text(markup: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The article in one page: its blocks in page order, with references decoded, joined by blank lines.
+def _headline(bodies: list[_Body]) -> tuple[_Line | None, _Body | None]:
+    """The ``h1`` with the most text under it, within an article element if possible, and the body of that text."""
+    titled = [
+        (line, following if line is body.lines[-1] else body)
+        for body, following in zip(bodies, [*bodies[1:], bodies[-1]])
+        for line in body.lines
+        if line.block.tag == "h1"
+    ]
+    return max(titled, key=lambda pair: (pair[0].block.article is not None, pair[1].weight), default=(None, None))
 
-    The heaviest body that surges is the article, and the one under the headline counts several times its
-    weight. Other bodies join it if they are the same container's, as after an advert, or sections beside it.
-    On a page where nothing reaches ``surge``, the highest sum counts as one.
-    """
-    bodies = _bodies(_Page(markup).lines(), settings)
-    if not bodies:
-        return ""
-    headline = next((line for _, body in bodies for line in body if line.block.tag == "h1"), None)
-    if headline and headline.block.article:
-        article = headline.block.article
-        inside = ((peak, [line for line in body if line.block.article is article]) for peak, body in bodies)
-        bodies = [(peak, body) for peak, body in inside if body]
-    surge = min(settings.surge, max(peak for peak, _ in bodies))
-    surging = [place for place, (peak, _) in enumerate(bodies) if peak >= surge]
-    titled = next((place for place, (_, body) in enumerate(bodies) if headline in body), len(bodies))
-    under_headline = titled + (titled < len(bodies) and bodies[titled][1][-1] is headline)
-
-    def weight(place: int) -> int:
-        return sum(line.weight for line in bodies[place][1]) * (8 if place == under_headline else 1)
-
-    core = max(surging, key=weight)
-    anchor = max(bodies[core][1], key=lambda line: line.weight).block
+
+def _core(bodies: list[_Body], titled: _Body | None, surge: int) -> _Body:
+    """The heaviest body that surges. An unmarked one counts half if its box is one of a series, as comments are."""
+    factors = {body: _UNDER_HEADLINE if body is titled else body.prominence() for body in bodies}
+    series = Counter(box.kind() for box in {body.heaviest_block().container for body in bodies})
+
+    def weight(body: _Body) -> float:
+        is_repeated = factors[body] == 1 and series[body.heaviest_block().container.kind()] > 1
+        return body.weight * (0.5 if is_repeated else factors[body])
+
+    return max((body for body in bodies if factors[body] * body.peak >= surge), key=weight)
+
+
+def _article(bodies: list[_Body], surge: int) -> tuple[set[_Line], _Element]:
+    """The lines of the bodies that make up the article, and the container of its heaviest line."""
+    headline, titled = _headline(bodies)
+    if headline and (article := headline.block.article):
+        inside = (_Body(body.peak, [line for line in body.lines if line.block.article is article]) for body in bodies)
+        bodies = [body for body in inside if body.lines]
+        headline, titled = _headline(bodies)
+    surge = min(surge, max(body.peak for body in bodies))
+    core = _core(bodies, titled, surge)
+    anchor = core.heaviest_block()
     home = anchor.container
     is_section = home.tag == "section" or home.depth > 1 and headline and headline.block.container is home.parent
 
-    def belongs(place: int) -> bool:
-        has_twins = bodies[place][0] >= surge and (is_section or home.names)
+    def belongs(body: _Body) -> bool:
+        has_twins = body.peak >= surge and (is_section or home.names)
         return any(
             line.block.container is home
+            or (line is headline and core is titled)
             or (anchor.article is not None and line.block.article is anchor.article)
             or (has_twins and line.block.container.resembles(home) and line.block.tag not in _HEADINGS)
-            for line in bodies[place][1]
+            for line in body.lines
         )
 
-    kept = [place for place in range(len(bodies)) if belongs(place) or (place, core) == (titled, under_headline)]
-    return "\n\n".join(line.text for place in kept for line in bodies[place][1])
+    return {line for body in bodies if belongs(body) for line in body.lines}, home
+
+
+def main_text(markup: str, settings: LineBlocks = LineBlocks()) -> str:
+    """The article in one page: its blocks in page order, with references decoded, joined by blank lines.
+
+    The heaviest body that surges is the article, and one that the page presents as such counts several times.
+    Other bodies join it if they are the same container's, as after an advert, or sections beside it. On a page
+    where nothing reaches ``surge``, the highest sum counts as one.
+
+    Between the article's first and last line, a paragraph stays even if it is all link, and a small box that
+    leads to a link goes as an advert.
+    """
+    lines = _Page(markup).lines()
+    if not (bodies := _bodies(lines, settings)):
+        return ""
+    chosen, home = _article(bodies, settings.surge)
+    places = [place for place, line in enumerate(lines) if line in chosen]
+
+    def stays(line: _Line) -> bool:
+        box = line.block.container
+        if line not in chosen:
+            return box is home and line.block.parent is not None and line.block.parent.weight > 0
+        is_small = box.weight < min(_LONGEST_ADVERT, home.weight - box.weight)
+        return not (box.tag == "div" and box.parent is home and box.ends_in_link and is_small)
+
+    return "\n\n".join(line.text for line in lines[places[0] : places[-1] + 1] if stays(line))
 
 
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:

@@ -12,6 +12,7 @@ from shopsignal.llm.corpus import read_table
 from shopsignal.llm.html_text import extract_main_text, main_text
 from shopsignal.llm.queries import page_main_texts
 from tests.llm.corpora import bag, frame
+from tests.llm.layouts import STYLES, Site
 
 ONE, TWO = "The first paragraph runs on for a while. " * 4 + "Yes.", "A second one follows it, at length. " * 5 + "No."
 OTHER = "These words are somebody else's and no part of the article, though there are quite a few of them."
@@ -49,6 +50,11 @@ LAYOUTS = {
     "captioned": f"<article><h1>Title</h1><p>{ONE}</p><div><small>Advertisement</small><p>{OTHER}</p></div><p>{TWO}</p>"
     f"<p>End.</p><section><h2>3 comments</h2><p>{OTHER * 9}</p></section></article>",
     "misleading class": f"<div><h1>Title</h1><div class='post-body comments-open'>{BODY}</div></div><div>{OTHER}</div>",
+    "two headlines": f"<div><h1>Site</h1><p>A motto</p></div><div>{LINKS}</div><div>{STORY}</div><div>{OTHER * 9}</div>",
+    "linked headline": f"<div>{LINKS}</div><div><h1><a href=/story>Title</a></h1>{BODY}</div><div>{OTHER}</div>",
+    "named headers": f"<div id=header><h1>Site</h1>{OTHER}</div><div><div class=entry-header><h1>Title</h1>"
+    f"<p>By somebody</p></div>{BODY}</div>",
+    "copyright": f"<div>{STORY}<div>&copy; 2024 {OTHER}</div></div>",
     "form around all": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "scripts": f"<head><title>{OTHER}</title><style>p>a{{}}</style></head><div title='a>b'><h1>Title</h1><p>{ONE}</p>"
     f"<script>x='</p><p>{OTHER}'</script><!-- <p>{OTHER}</p> --><blockquote><p>{TWO}</blockquote>"
@@ -61,6 +67,28 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == f"Title\n\n{ONE}\n\n{TWO}\n\nEnd."
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_generated_pages_give_the_article_that_they_were_built_around(style):
+    pages = [Site(seed, style).page() for seed in range(200)]
+    exact = sum(main_text(page) == article for page, article in pages)
+    assert exact == len(pages) if style in ("semantic", "named") else exact >= 0.97 * len(pages)
+
+
+@pytest.mark.parametrize("style", ["semantic", "named"])
+def test_a_page_of_links_has_no_article(style):
+    assert {main_text(Site(seed, style).page(has_article=False)[0]) for seed in range(20)} == {""}
+
+
+def test_links_among_the_articles_blocks_stay_but_a_list_of_links_goes():
+    link = "<a href=/source>The source</a>"
+    page = f"<div><p>{ONE}</p><p>{link}</p>{LINKS}<ul><li>An item<li>{link}</ul><p>{TWO}</p></div>"
+    assert main_text(page).split("\n\n") == [ONE, "The source", "An item", "The source", TWO]
+
+
+def test_a_tiny_article_under_the_headline_beats_a_longer_notice():
+    assert main_text(f"<div>{OTHER}</div><div><h1>Title</h1><p>Just a word.</p></div>") == "Title\n\nJust a word."
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p>\n Fish &amp;\tch<i>ip</i>s &lt;br&gt; cost<br>&#163;3&nbsp;at <a href=/shop>the shop</a>, 1 < 2 </p>"
     assert main_text(page) == "Fish & chips <br> cost £3 at the shop, 1 < 2"
