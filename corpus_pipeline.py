@@ -15,9 +15,9 @@ from shopsignal.llm.decontamination import drop_contaminated
 from shopsignal.llm.frames import other_columns, quoted
 from shopsignal.llm.jaccard_join import drop_near_duplicates
 from shopsignal.llm.quality import drop_low_quality, fit_quality_classifier
-from shopsignal.llm.queries import sequence_report
+from shopsignal.llm.queries import training_sequences
 from shopsignal.llm.substring_dedup import remove_repeated_passages
-from shopsignal.session import materialize, widen
+from shopsignal.session import scratch_path, short_lived_steps, widen
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into power-of-two sequences, and list those. A null or empty text is the end id alone."""
-    return sequence_report(spark, docs)
+    """Pack every row into power-of-two sequences of token ids. A null or empty text is the end id alone."""
+    return training_sequences(spark, docs)
 
 
 STAGES = [
@@ -69,8 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    A stage's intermediate steps are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with short_lived_steps():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

@@ -38,20 +38,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-def sequence_report(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Pack ``documents`` into sequences of at most 2,048 tokens: each piece's place and checksum.
+def training_sequences(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Pack ``documents`` into sequences of at most 2,048 tokens: each piece's place, ``ids`` and their checksum.
 
     A piece is a whole sequence, so its offset there is 0.
     """
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=1)
-    return pack_documents(widen(documents), scratch_path(spark, "sequences"), vocabulary).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "batch"
-    )
+    pieces = pack_documents(widen(documents), scratch_path(spark, "sequences"), vocabulary)
+    in_document = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pieces.selectExpr(*in_document, "sequence_id", "0L AS offset", "batch", "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``sequence_report`` of all documents."""
-    return sequence_report(spark, read_table(spark, data_dir, "documents"))
+    """The ``training_sequences`` of all documents, without the ids themselves."""
+    return training_sequences(spark, read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

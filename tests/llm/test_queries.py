@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shopsignal.llm import queries, sql
@@ -74,6 +75,18 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+def test_the_pipelines_sequences_spell_out_what_is_left_of_each_document(spark, samples):
+    folder, ids = str(samples / "sf0.001"), defaultdict(list)
+    for piece in corpus_pipeline.run(spark, folder).orderBy("doc_id", "start").collect():
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_str(Vocabulary.load("byte_bpe_50k.json", end_id=1).definition)
+    originals = {row["doc_id"]: row["text"] for row in sample_table(folder, "documents").to_pylist()}
+    assert len(originals) / 2 < len(ids) < len(originals)
+    for doc_id, (*tokens, end) in ids.items():
+        words = iter(originals[doc_id].split())
+        assert end == 1 and all(word in words for word in tokenizer.decode(tokens).split())
+
+
 def test_each_stage_acts_on_its_planted_case_and_copes_with_odd_rows(spark, sample_dir):
     table = sample_table(sample_dir, "documents")
     clean = table.join(sample_table(sample_dir, "labels"), "doc_id").to_pylist()
