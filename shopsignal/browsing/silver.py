@@ -45,5 +45,4 @@ def repair_unknown_products(warehouse: Warehouse, products: DataFrame, uploads:
     repaired = materialize(lookup(silver.where(is_open).drop(*details.columns[1:]), details, "product_id"))
     if repaired.dropna(subset="repaired_at").isEmpty():
         return silver
-    rows, progress = silver.where(~is_open).unionByName(repaired), warehouse.properties(tables.SILVER_EVENTS)
-    return warehouse.replace(tables.SILVER_EVENTS, rows, SILVER_LAYOUT, **progress)
+    return warehouse.rewrite(tables.SILVER_EVENTS, silver.where(~is_open).unionByName(repaired))

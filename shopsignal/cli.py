@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal import schemas
 from shopsignal.assistant.context import Depths, ShopperTables, context_of_customer
 from shopsignal.assistant.recommend import RESPONSES, recommend
+from shopsignal.plans.erasure import erase_customers
 from shopsignal.plans.refresh import refresh_interest
 from shopsignal.plans.scheduled import run_scheduled_job
 from shopsignal.plans.search_setup import set_up_search
@@ -70,6 +71,10 @@ def _customer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return context_of_customer(args.customer_id, sources, Depths(args.top_n, args.hours))
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return erase_customers(_warehouse(spark, args), spark.read.parquet(args.customers))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return archive_queries()[args.name](spark, args.archive)
 
@@ -91,9 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     answer = command("recommend", _recommend, "answer chat requests from the scheduled job's tables")
     switch = command("switch-embedder", _switch_embedder, "embed the stored index anew with another model")
     customer = command("customer", _customer, "read one customer's profile, top categories and recent activity")
+    erase = command("erase", _erase, "erase customers from the stored tables, and list the old files to delete")
     query = command("query", _query, "run one query over an archive")
 
-    for sub in (refresh, setup, scheduled, answer, switch, customer):
+    for sub in (refresh, setup, scheduled, answer, switch, customer, erase):
         sub.add_argument("--target", required=True, help="root folder of the stored tables")
         sub.add_argument("--namespace", help="schema under which to enter the tables in Spark's catalog")
     for sub in (refresh, setup, scheduled):
@@ -109,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--top-n", type=int, default=Depths.top_n, help="top categories to read per customer")
         sub.add_argument("--hours", type=int, default=Depths.hours, help="hours of activity to read")
     customer.add_argument("customer_id")
+    erase.add_argument("--customers", required=True, help="Parquet file or folder with a customer_id column")
     answer.add_argument("--model", help="a ChatModel; default: the offline wording", **importable)
     answer.add_argument("--num-results", type=int, default=Depths.num_results, help="products to retrieve per request")
     answer.add_argument("--requests", required=True, help="file or folder of (request_id, messages) rows")

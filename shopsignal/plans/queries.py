@@ -7,7 +7,7 @@ space. Archived text may hold line breaks, so CSV files are read as multiline.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,14 @@ from shopsignal import tables
 from shopsignal.assistant.context import ShopperTables, context_of_customer
 from shopsignal.browsing.silver import EVENT_DATE
 from shopsignal.catalog.uploads import latest_upload
+from shopsignal.customers.suppression import load_table
+from shopsignal.plans.erasure import CUSTOMER_TABLES, erase_customers
 from shopsignal.plans.refresh import refresh_interest, update_silver_and_gold
 from shopsignal.plans.scheduled import run_scheduled_job
 from shopsignal.plans.search_setup import set_up_search
 from shopsignal.sources.archive import SNAPSHOT_TIME, Archive
-from shopsignal.sources.replay import LandingFolder, Replay
+from shopsignal.sources.inspection import row_count
+from shopsignal.sources.replay import LandingFolder, Replay, Timetable
 from shopsignal.sources.warehouse import Warehouse
 from shopsignal.streaming.jobs import append_stream
 
@@ -68,6 +71,25 @@ def customer_point_reads(
     return reduce(DataFrame.union, reads).withColumns(sizes)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Erase the members who haven't bought for a year, then take in the last day's events: each table's sizes."""
+    archive, landing, warehouse = Archive(spark, data_dir), LandingFolder(spark), Warehouse(spark)
+    landing.put_products(archive.products())
+    deliveries = landing.deliver_events(archive.raw_events(), Timetable.split_at(as_of - timedelta(days=1)))
+    next(deliveries)
+    refresh_interest(warehouse, landing.path, multiline=True)
+    load_table(warehouse, tables.REPLY_LOG, archive.replies().replace("", None))
+    profiles = load_table(warehouse, tables.BRONZE_PROFILES, archive.profiles().replace("", None))
+
+    last_purchases = profiles.groupBy("customer_id").agg(F.max("last_purchase_date").alias("day"))
+    report = erase_customers(warehouse, last_purchases.where(F.col("day") < (as_of - timedelta(days=365)).date()))
+    next(deliveries)
+    refresh_interest(warehouse, landing.path, multiline=True)
+    sizes = (row_count(warehouse.read(name), "customer_id").select(F.lit(name), "*") for name in CUSTOMER_TABLES)
+    final = reduce(DataFrame.union, sizes).toDF("table_name", "rows_final", "customers_final")
+    return report.drop("left_to_remove").join(final, "table_name")
+
+
 def search_setup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set up search for the archived products and profiles under ``target``, and return the test hits."""
     archive, landing, warehouse = Archive(spark, data_dir), LandingFolder(spark), Warehouse(spark, target)

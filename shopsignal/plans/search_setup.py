@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsignal import schemas, tables
 from shopsignal.catalog.descriptions import publish_catalog
+from shopsignal.customers.suppression import load_table
 from shopsignal.search.embedders import Embedder, TokenCounts
 from shopsignal.search.index import build_index, sync_index
 from shopsignal.search.text_search import search_products
@@ -32,7 +33,7 @@ def set_up_search(
     spark = warehouse.spark
     csv_files.require_files(spark, landing, csv_files.PROFILE_FILES)
     profiles = csv_files.load_profiles(spark, landing, schemas.PROFILE, multiline)
-    report_size(tables.BRONZE_PROFILES, warehouse.replace(tables.BRONZE_PROFILES, profiles))
+    report_size(tables.BRONZE_PROFILES, load_table(warehouse, tables.BRONZE_PROFILES, profiles))
 
     catalog = publish_catalog(warehouse, warehouse.read(tables.BRONZE_PRODUCTS))
     bring_level = sync_index if warehouse.exists(tables.PRODUCT_INDEX) else build_index

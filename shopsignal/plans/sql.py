@@ -37,6 +37,31 @@ UNION ALL SELECT unnest(['gold_product_catalog', 'product_index']), 2, count(*),
 UNION ALL SELECT 'bronze_customer_profiles', 2, count(*), count(DISTINCT nullif(customer_id, '')) FROM customer_profiles
 """
 
+SIZES_AROUND_ERASURE = """
+WITH events AS (
+  SELECT nullif(customer_id, '') AS customer_id, nullif(category, '') AS category,
+         landed_at < TIMESTAMP '2024-01-30' AS was_stored
+  FROM clickstream_events),
+names AS (
+  SELECT unnest(['bronze_clickstream', 'silver_clickstream_enriched', 'gold_category_interest',
+                 'bronze_customer_profiles', 'reply_log']) AS table_name),
+delivered AS (
+  SELECT unnest(['bronze_clickstream', 'silver_clickstream_enriched']) AS table_name, customer_id, was_stored
+  FROM events
+  UNION ALL SELECT 'gold_category_interest', customer_id, bool_or(was_stored) FROM events GROUP BY customer_id, category
+  UNION ALL SELECT 'bronze_customer_profiles', nullif(customer_id, ''), true FROM customer_profiles
+  UNION ALL SELECT 'reply_log', nullif(customer_id, ''), true FROM served_replies),
+lapsed AS (
+  SELECT customer_id, true AS is_erased FROM customer_profiles
+  GROUP BY customer_id HAVING max(last_purchase_date) < DATE '2023-01-31')
+SELECT table_name, count(*) FILTER (was_stored) AS rows_before,
+       count(is_erased) FILTER (was_stored) AS rows_erased,
+       count(was_stored) FILTER (is_erased IS NULL) AS rows_final,
+       count(DISTINCT customer_id) FILTER (is_erased IS NULL) AS customers_final
+FROM names LEFT JOIN delivered USING (table_name) LEFT JOIN lapsed USING (customer_id)
+GROUP BY table_name
+"""
+
 CONTEXT_OF_SAMPLE_CUSTOMERS = f"""
 SELECT customer_id, coalesce(categories, []) AS categories, coalesce(activity, []) AS activity,
        (SELECT count(*) FROM clickstream_events) AS silver_rows,

@@ -1,4 +1,4 @@
-"""The few file operations that jobs need, on any Hadoop-compatible file system. Nothing here deletes."""
+"""The few file operations that jobs need, on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
@@ -64,6 +64,16 @@ class FileSystem:
         for place in sorted(range(len(found)), reverse=reverse):
             yield found[place].getPath().toString()
 
+    def modified(self, pattern: str) -> dict[str, int]:
+        """When each file that matches ``pattern`` was written, in Unix milliseconds."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return {status.getPath().toString(): status.getModificationTime() for status in found}
+
+    def discard(self, path: str) -> None:
+        """Remove a file or folder that this run made."""
+        if not self._system.delete(self._path(path), True) and self.exists(path):
+            raise OSError(f"Could not remove {path}.")
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         destination = self._path(target)

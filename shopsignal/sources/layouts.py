@@ -1,7 +1,8 @@
-"""How a stored table's rows lie in its folders: partitioned and sorted for skipping, or bucketed for joining."""
+"""How a stored table's rows lie in its folders: sorted for skipping, streamed, or bucketed for joining."""
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopsignal.functions.times import utc_day
+from shopsignal.sources.files import join_path
 
 # In a keyed table, a row with this column set to true takes its key's rows away.
 REMOVED = "_removed"
@@ -57,6 +59,42 @@ class Plain:
             spark.catalog.createTable(table, folders, "parquet", schema, ENTRY_COMMENT, **_SEVERAL_FOLDERS)
 
 
+@dataclass(frozen=True)
+class Streamed(Plain):
+    """Spark's file sink appends to the folder named ``sink``, so that other streams can follow it.
+
+    The sink's log never forgets a file. Once the table is rewritten, its new folder therefore stands in for the
+    sink's files up to the time ``settled``, in Unix milliseconds, and scans pass over those without opening them.
+    """
+
+    sink: str = ""
+    settled: int | None = None
+
+    def read(self, spark: SparkSession, table: str, folders: str, schema: StructType) -> DataFrame:
+        rows = super().read(spark, table, folders, schema)
+        if self.settled is None:
+            return rows
+        return rows.union(super().read(spark, table, self._sink_beside(folders), schema).where(self._is_later()))
+
+    def register(self, spark: SparkSession, table: str, folders: str, schema: StructType) -> None:
+        if self.settled is None:
+            super().register(spark, table, folders, schema)
+            return
+        super().register(spark, f"{table}_settled", folders, schema)
+        super().register(spark, f"{table}_sink", self._sink_beside(folders), schema)
+        query = f"SELECT * FROM {table}_settled UNION ALL SELECT * FROM {table}_sink WHERE {self._is_later()}"
+        if _can_reuse(spark, table, "VIEW", schema):
+            spark.sql(f"ALTER VIEW {table} AS {query}")
+        else:
+            spark.sql(f"CREATE VIEW {table} COMMENT '{ENTRY_COMMENT}' AS {query}")
+
+    def _sink_beside(self, folders: str) -> str:
+        return join_path(posixpath.dirname(folders), self.sink)
+
+    def _is_later(self) -> str:
+        return f"_metadata.file_modification_time > timestamp_millis({self.settled})"
+
+
 @dataclass(frozen=True)
 class Keyed:
     """A later folder's rows replace those with the same ``keys``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopsignal import schemas, tables
+from shopsignal.customers.suppression import load_table
 from shopsignal.session import scratch_path, widen
 from shopsignal.sources import csv_files, json_lines
 from shopsignal.sources.archive import Archive, as_event_file
@@ -46,7 +47,7 @@ def profiles_load(
 ) -> DataFrame:
     """Replace the bronze profile table with the landed profile files, and log its size."""
     profiles = csv_files.load_profiles(spark, _restored_landing(spark, data_dir, csv_files.PROFILE_FILES), schema)
-    stored = Warehouse(spark, target).replace(tables.BRONZE_PROFILES, profiles)
+    stored = load_table(Warehouse(spark, target), tables.BRONZE_PROFILES, profiles)
     report_size(tables.BRONZE_PROFILES, stored)
     return stored
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -36,6 +37,12 @@ class Timetable(NamedTuple):
         first, last = rows.agg(F.unix_seconds(F.min(arrival)), F.unix_seconds(F.max(arrival))).first()
         return cls(first or 0, last or 0, deliveries)
 
+    @classmethod
+    def split_at(cls, moment: datetime) -> Timetable:
+        """Two deliveries: what arrives before the second that begins at ``moment``, and the rest."""
+        second = int(moment.timestamp())
+        return cls(second - 1, second, 2)
+
     def delivery(self, arrival: str) -> Column:
         """The number of the delivery that brings a row; times outside the span go with the nearest."""
         elapsed = (F.unix_seconds(arrival) - self.first) / (self.last - self.first + 1)
@@ -62,13 +69,13 @@ class LandingFolder:
         """Deliver raw events as CSV, all at once."""
         self._put(as_event_file(widen(events)), csv_files.EVENT_FILES)
 
-    def deliver_events(self, events: DataFrame, deliveries: int = DELIVERIES) -> Iterator[int]:
+    def deliver_events(self, events: DataFrame, timetable: Timetable | None = None) -> Iterator[int]:
         """Deliver raw events as CSV, in the order in which they landed."""
-        timetable = Timetable.spanning(events, "landed_at", deliveries)
+        timetable = timetable or Timetable.spanning(events, "landed_at")
         numbered = as_event_file(widen(events).withColumn(_DELIVERY, timetable.delivery("landed_at")))
         staging = scratch_path(self._spark, "staging")
         numbered.write.partitionBy(_DELIVERY).options(**csv_files.WRITE_OPTIONS).csv(staging)
-        return self._hand_over(staging, csv_files.EVENT_FILES, deliveries)
+        return self._hand_over(staging, csv_files.EVENT_FILES, timetable.deliveries)
 
     def deliver_rows(self, rows: DataFrame, arrival: str, timetable: Timetable) -> Iterator[int]:
         """Deliver any rows as Parquet, in the order of the timestamp ``arrival``."""

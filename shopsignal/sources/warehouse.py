@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shopsignal.session import scratch_path, task_count
 from shopsignal.sources.files import FileSystem, join_path
-from shopsignal.sources.layouts import REMOVED, Keyed, Plain
+from shopsignal.sources.layouts import REMOVED, Keyed, Plain, Streamed
 from shopsignal.sources.versions import Version, VersionedFolder
 
 # Whenever this many of a table's folders hold equally many writes, they are rewritten as one. A million writes
@@ -32,7 +32,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, namespace: str | None = None) -> None:
         root = str(root or scratch_path(spark, "tables"))
         self.spark = spark
-        self.root = FileSystem(spark, root).absolute(root)
+        self._files = FileSystem(spark, root)
+        self._written: set[str] = set()
+        self.root = self._files.absolute(root)
         self.namespace = namespace or f"shop_{_fingerprint(self.root)}"
 
     def exists(self, name: str) -> bool:
@@ -43,6 +45,10 @@ class Warehouse:
         """The folder of the table's current version, relative to the root."""
         return posixpath.join(name, posixpath.basename(self._current(name).path))
 
+    def sink(self, name: str) -> str:
+        """The folder that the table's ``stream_writer`` appends to, relative to the root. Only a reset changes it."""
+        return posixpath.join(name, _layout(self._current(name).notes).sink)
+
     def properties(self, name: str) -> dict[str, Any]:
         """What the last write recorded with the table; empty if there is no table."""
         version = self._folder(name).current()
@@ -63,8 +69,7 @@ class Warehouse:
 
     def read_stream(self, name: str) -> DataFrame:
         """The rows that a ``stream_writer`` appends to the table, as a stream."""
-        version = self._current(name)
-        return self.spark.readStream.schema(_schema(version)).parquet(version.path)
+        return self.spark.readStream.schema(_schema(self._current(name))).parquet(join_path(self.root, self.sink(name)))
 
     def replace(self, name: str, rows: DataFrame, layout: Plain = Plain(), **properties: Any) -> DataFrame:
         """Make ``rows`` the table's whole content and return the stored table. They may derive from it."""
@@ -72,6 +77,17 @@ class Warehouse:
         self._register(name, version)
         return self._load(name, version)
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """``replace`` the rows but keep the layout and properties, so that the table's streams go on as before.
+
+        Streams that follow the table must have caught up with it.
+        """
+        notes = self._current(name).notes
+        layout = _layout(notes)
+        if isinstance(layout, Streamed):
+            layout = Streamed(sink=layout.sink, settled=max([layout.settled or 0, *self._sink_files(name).values()]))
+        return self.replace(name, rows, layout, **notes["properties"])
+
     def append(
         self, name: str, rows: DataFrame, layout: Plain | Keyed = Plain(), afresh: bool = False, **properties: Any
     ) -> None:
@@ -96,11 +112,13 @@ class Warehouse:
         """
         folder = self._folder(name)
         version = folder.current()
-        if reset or version is None or not version.notes["properties"].get("streamed"):
-            path, notes = folder.next_path(), _new_notes(stream.schema, Plain(), {"streamed": True})
-            version = folder.publish(path, **notes | {"parts": {posixpath.basename(path): 0}})
+        if reset or version is None or not isinstance(_layout(version.notes), Streamed):
+            path = self._new_path(folder)
+            layout = Streamed(sink=posixpath.basename(path))
+            version = folder.publish(path, **_new_notes(stream.schema, layout, {}) | {"parts": {layout.sink: 0}})
         self._register(name, version)
-        options = {"path": version.path, "checkpointLocation": join_path(version.path, "_checkpoint")}
+        sink = join_path(self.root, self.sink(name))
+        options = {"path": sink, "checkpointLocation": join_path(sink, "_checkpoint")}
         return stream.writeStream.format("parquet").options(**options)
 
     def attach(self, *names: str) -> None:
@@ -109,10 +127,32 @@ class Warehouse:
             self._register(name, self._current(name))
 
     def superseded(self, name: str) -> list[str]:
-        """The table's folders that its current version no longer needs, for your retention job to remove."""
+        """The folders and files that the table's current version no longer needs, for your retention job."""
         version = self._current(name)
+        layout, needed, settled = _layout(version.notes), set(version.notes["parts"]), []
+        if isinstance(layout, Streamed) and layout.settled is not None:
+            needed.add(layout.sink)
+            settled = [path for path, time in self._sink_files(name).items() if time <= layout.settled]
         older = (path for path in self._folder(name).paths() if path < version.path)
-        return [path for path in older if posixpath.basename(path) not in version.notes["parts"]]
+        return [path for path in older if posixpath.basename(path) not in needed] + settled
+
+    def expire(self, name: str) -> list[str]:
+        """Remove what is ``superseded`` and was written through this object. The rest stays, and is returned."""
+        others = []
+        for path in self.superseded(name):
+            if path in self._written or posixpath.dirname(path) in self._written:
+                self._files.discard(path)
+            else:
+                others.append(path)
+        return others
+
+    def _new_path(self, folder: VersionedFolder) -> str:
+        path = folder.next_path()
+        self._written.add(path)
+        return path
+
+    def _sink_files(self, name: str) -> dict[str, int]:
+        return self._files.modified(join_path(self.root, self.sink(name), "part-*"))
 
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, join_path(self.root, name))
@@ -135,7 +175,7 @@ class Warehouse:
     def _write(self, name: str, rows: DataFrame, notes: dict[str, Any], writes: int) -> Version:
         """Publish ``rows`` as one more of the parts in ``notes``, standing for that many ``writes``."""
         folder = self._folder(name)
-        path = folder.next_path()
+        path = self._new_path(folder)
         _layout(notes).write(rows, self._entry(name), path)
         return folder.publish(path, **notes | {"parts": notes["parts"] | {posixpath.basename(path): writes}})
 
@@ -156,7 +196,8 @@ def _new_notes(schema: StructType, layout: Plain | Keyed, properties: dict[str,
 
 
 def _layout(notes: dict[str, Any]) -> Plain | Keyed:
-    return (Keyed if "keys" in notes["layout"] else Plain)(**notes["layout"])
+    fields = notes["layout"]
+    return (Keyed if "keys" in fields else Streamed if "sink" in fields else Plain)(**fields)
 
 
 def _schema(version: Version) -> StructType:

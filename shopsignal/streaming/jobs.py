@@ -89,8 +89,7 @@ class StreamJob:
 
 def append_stream(warehouse: Warehouse, table: str, stream: DataFrame, reset: bool = False) -> StreamJob:
     """Append a stream to a table with Spark's file sink, so that other streams can follow the table."""
-    refresh = partial(warehouse.spark.catalog.refreshTable, f"{warehouse.namespace}.{table}")
-    return StreamJob(warehouse, table, warehouse.stream_writer(table, stream, reset), refresh)
+    return StreamJob(warehouse, table, warehouse.stream_writer(table, stream, reset), partial(warehouse.attach, table))
 
 
 def for_each_batch(

@@ -8,3 +8,5 @@ GOLD_INTEREST = "gold_category_interest"
 GOLD_CATALOG = "gold_product_catalog"
 PRODUCT_INDEX = "product_index"
 CUSTOMER_CONTEXT = "gold_customer_context"
+REPLY_LOG = "reply_log"
+ERASED_CUSTOMERS = "erased_customers"

@@ -11,6 +11,7 @@ import pytest
 
 from shopsignal.session import build_session
 from shopsignal.sources.warehouse import Warehouse
+from tests.landing_files import write_landing
 from tests.odd_archive import write_empty_archive, write_odd_archive
 
 
@@ -63,6 +64,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    return write_landing(tmp_path / "landing")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "tables")

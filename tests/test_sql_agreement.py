@@ -33,6 +33,7 @@ FULLY_STATED = [
     (plans.search_setup, plans_sql.TEST_SEARCH_HITS),
     (plans.refresh_then_index, plans_sql.TABLE_SIZES),
     (plans.customer_point_reads, plans_sql.CONTEXT_OF_SAMPLE_CUSTOMERS),
+    (plans.customer_erasure, plans_sql.SIZES_AROUND_ERASURE),
     (sources.products_load, sources_sql.LANDED_PRODUCTS),
     (sources.profiles_load, sources_sql.LANDED_PROFILES),
     (sources.profiles_export_csv, sources_sql.EXPORTED_PROFILES),
