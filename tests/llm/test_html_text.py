@@ -50,7 +50,8 @@ LAYOUTS = {
     "captioned": f"<article><h1>Title</h1><p>{ONE}</p><div><small>Advertisement</small><p>{OTHER}</p></div><p>{TWO}</p>"
     f"<p>End.</p><section><h2>3 comments</h2><p>{OTHER * 9}</p></section></article>",
     "misleading class": f"<div><h1>Title</h1><div class='post-body comments-open'>{BODY}</div></div><div>{OTHER}</div>",
-    "two headlines": f"<div><h1>Site</h1><p>A motto</p></div><div>{LINKS}</div><div>{STORY}</div><div>{OTHER * 9}</div>",
+    "two headlines": f"<div><h1>Site</h1><p>A motto</p></div><div>{LINKS}</div><div>{STORY}</div>"
+    f"<div>{OTHER * 9}</div>",
     "linked headline": f"<div>{LINKS}</div><div><h1><a href=/story>Title</a></h1>{BODY}</div><div>{OTHER}</div>",
     "named headers": f"<div id=header><h1>Site</h1>{OTHER}</div><div><div class=entry-header><h1>Title</h1>"
     f"<p>By somebody</p></div>{BODY}</div>",

@@ -55,9 +55,10 @@ def test_sites_tip_doubtful_documents_and_sparse_sites_are_shrunk_most(spark):
         None: (0, 0),
     }
     rows = [(url, text) for url, (good, bad) in sites.items() for text in ["9"] * good + ["-9"] * bad + ["0"]]
-    scored = score_quality(frame(spark, rows, "url string, text string"), Stated(), *site_of(F.col("url"))).collect()
-    assert all(row.keep == (row.text == "9") for row in scored if row.text != "0")
-    doubtful = {row.url: row for row in scored if row.text == "0"}
+    documents = frame(spark, rows, "url string, text string").withColumn("odds", F.col("text"))
+    scored = score_quality(documents, Stated(), *site_of(F.col("url"))).collect()
+    assert all(row.keep == (row.odds == "9") for row in scored if row.odds != "0")
+    doubtful = {row.url: row for row in scored if row.odds == "0"}
     good, forum, _, new, bad, sparse, unknown = (doubtful[url] for url in sites)
     assert [row.keep for row in (good, new, forum, bad)] == [True, True, False, False]
     priors = [row.quality_prior for row in (bad, sparse, unknown, new, good)]

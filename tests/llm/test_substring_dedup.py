@@ -60,9 +60,9 @@ def test_a_shortest_repeat_is_found_at_every_pair_of_shifts_and_a_shorter_one_ne
 
 
 def test_what_stays_keeps_its_white_space_and_its_other_columns(spark):
-    texts = ["a b c", " x\n a b\tc  y\n", "x\n\na b c\n", "a b c a b c", "a b c", "z z z z z", None]
+    texts = ["a b c", " x\n a b\tc  y\n", "w\n\na b c\n", "a b c a b c", "a b c", "z z z z z", None]
     cleaned = remove_repeated_passages(frame(spark, list(enumerate(texts))), window=3).orderBy("doc_id").collect()
-    assert [row.text for row in cleaned] == ["a b c", " x\n y\n", "x", "", "", "z z z z z", None]
+    assert [row.text for row in cleaned] == ["a b c", " x\n y\n", "w", "", "", "z z z z z", None]
     assert [list(map(tuple, row.removed)) for row in cleaned] == [[], [(1, 4)], [(1, 4)], [(0, 6)], [(0, 3)], [], []]
     assert {(row["block"], row["odd.`name"]) for row in cleaned} == {("extra", "extra")}
     assert "N_WORDS" not in cleaned[0]
