@@ -139,7 +139,9 @@ def _requests(draw: random.Random) -> list[tuple]:
 
 
 def _response(draw: random.Random) -> str | None:
-    text = " ".join(draw.sample(["Ann", "Bo", "gold", "ann@a.example", *filter(None, _NAMES)], 8))
+    words = draw.sample(["Ann", "Bo", "gold", "ann@a.example", *filter(None, _NAMES)], 8)
+    quotes = ["$19.90", "$1,234.50", "$0", "$", "\n$7", "$1,23", "$5.", "$.5"]
+    text = " ".join(f"{word} {quote}" for word, quote in zip(words, quotes))
     good = json.dumps({"choices": [{"index": 3, "message": {"content": text}}, {"message": {"content": "other"}}]})
     odd = [
         *(None, "", "null", f"[{good}]", good[:-9], good + " x", good + good, f"{good}, {good}", f" \n{good} "),
