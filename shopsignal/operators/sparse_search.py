@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.arrays import ranges, row_chunks, to_numpy
+from shopsignal.operators.families import FamilyKernel, in_families
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.tiles import (
     NO_FLOOR,
     SCORE_STEP,
     Items,
+    Kernel,
     Tiling,
     best_hits,
     hit_schema,
@@ -99,9 +101,9 @@ def _weighed(rows: DataFrame, tiling: Tiling) -> Items:
     return Items(rows, F.octet_length(F.array_join("tokens", "")) + 16 * F.size("tokens"), tiling)
 
 
-def _visit(visits: DataFrame, items: Items, depth: int) -> DataFrame:
+def _visit(visits: DataFrame, items: Items, depth: int, kernel: Kernel = _postings_kernel) -> DataFrame:
     asked = visits.select("query", *_VECTOR, "cell", "floor", F.lit(depth).alias("depth"))
-    return items.match(asked, _postings_kernel, hit_schema(asked, items.rows))
+    return items.match(asked, kernel, hit_schema(asked, items.rows))
 
 
 def _peaks(placed: DataFrame) -> DataFrame:
@@ -115,19 +117,23 @@ def _peaks(placed: DataFrame) -> DataFrame:
 class SparseSearch:
     """Items made ready, once, for any number of searches for the best ``k``.
 
-    Many items are sorted into cells: runs of similar ones, none of which can outscore the cell's ``_peaks`` (the
-    block-max bound of Ding and Suel, 2011). So finding the cells to visit is itself a search, over far fewer
-    vectors. If the ``only_queries`` are known beforehand, tokens that they lack are left out.
+    Many items are grouped ``in_families`` if they mostly repeat one another. Otherwise they are sorted into cells:
+    runs of similar ones, none of which can outscore the cell's ``_peaks`` (the block-max bound of Ding and Suel,
+    2011). So finding the cells to visit is itself a search, over far fewer vectors. If the ``only_queries`` are
+    known beforehand, tokens that they lack are left out of the cells.
     """
 
     def __init__(
         self, items: DataFrame, k: int, tiling: Tiling = Tiling(), only_queries: DataFrame | None = None
     ) -> None:
-        self._k, self._peaks = k, None
+        self._k, self._kernel, self._peaks = k, _postings_kernel, None
         self._items = _weighed(items.select("item", *_VECTOR, F.lit(0).alias("cell")), tiling)
         if self._items.count <= tiling.scan_items:
             return
         items = materialize(spread(self._items.rows, "item"))
+        if families := in_families(items, self._items.count, tiling):
+            self._items, self._kernel = families, FamilyKernel
+            return
         # A query with too few matches is filled up with the least ids, so every query visits those.
         fillers = materialize(items.orderBy("item").limit(k).withColumn("cell", F.lit(_FILLER_CELL)))
         askers = items if only_queries is None else only_queries
@@ -145,8 +151,9 @@ class SparseSearch:
         Hits are ordered by score rounded to six decimals, then by item id; items scoring 0 are not left out.
         """
         asked = queries.select("query", *_VECTOR, F.lit(0).alias("cell"), F.lit(NO_FLOOR).alias("floor"))
-        hits = self._search_cells(materialize(asked)) if self._peaks else _visit(asked, self._items, self._k)
-        return rank_hits(hits, self._k)
+        if self._peaks:
+            return rank_hits(self._search_cells(materialize(asked)), self._k)
+        return rank_hits(_visit(asked, self._items, self._k, self._kernel), self._k)
 
     def _search_cells(self, queries: DataFrame) -> DataFrame:
         """Search each query's most promising cells first, then only the cells that could beat their result."""

@@ -8,6 +8,7 @@ number of items and of queries, so neither a crowded nor a popular cell ends up
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextvars import copy_context
 from dataclasses import dataclass
@@ -15,16 +16,17 @@ from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shopsignal.operators.arrays import split_by, to_numpy
+from shopsignal.operators.arrays import ranges, split_by, to_numpy
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.topk import top_per_key
 from shopsignal.schemas import record
-from shopsignal.session import materialize, share, spread
+from shopsignal.session import materialize, share, spread, task_count
 
 # A kernel prepares one cell's items, sorted by id, and returns the function that answers queries.
 Kernel = Callable[[pa.Table], Callable[[pa.Table], Iterator[pa.Table]]]
@@ -34,18 +36,26 @@ SCORE_SCALE = 1e6
 SCORE_STEP = 1 / SCORE_SCALE
 NO_FLOOR = float("-inf")
 
+_MOST_GROWTH = 12
+_MOST_TASKS = 1 << 15
+# Tiles with fewer rows than this share tasks.
+_LEAST_TASK_ROWS = 1 << 15
+
 
 @dataclass(frozen=True)
 class Tiling:
     """Limits that decide how a search is cut up, never what it returns.
 
-    Up to ``scan_items`` items are simply all scored. Beyond that it pays to sort them into cells to skip.
+    Up to ``scan_items`` items are simply all scored. Beyond that it may pay to sort them into groups to skip.
+    Tiles outgrow their numbers of items and queries only in a search with more tiles than tasks, and never hold
+    much over ``tile_bytes`` of items.
     """
 
     scan_items: int = 100_000
     broadcast_bytes: int = 128 << 20
     items_per_tile: int = 32_768
     queries_per_tile: int = 16_384
+    tile_bytes: int = 96 << 20
 
 
 class Items:
@@ -59,6 +69,7 @@ class Items:
         self.rows, self.tiling = rows, tiling
         self.count, total = rows.agg(F.count("*"), F.sum(size)).first()
         self.is_small = (total or 0) <= tiling.broadcast_bytes
+        self._most_per_tile = max(1, tiling.tile_bytes * self.count // (total or 1))
         # The broadcast is made on first use, but belongs to whoever owns what is made now.
         self._shared = cache(partial(copy_context().run, lambda: share(rows.sparkSession, rows.toArrow())))
 
@@ -66,7 +77,7 @@ class Items:
         """The kernel's output for every visit. Both sides may be read twice, so they should be cheap to compute."""
         if self.is_small:
             return _match_broadcast(visits, self._shared(), kernel, schema)
-        return _match_tiled(visits, self.rows, kernel, schema, self.tiling)
+        return _match_tiled(visits, self.rows, kernel, schema, self.tiling, self._most_per_tile)
 
 
 def _match_broadcast(visits: DataFrame, shared: Broadcast, kernel: Kernel, schema: T.StructType) -> DataFrame:
@@ -82,26 +93,42 @@ def _match_broadcast(visits: DataFrame, shared: Broadcast, kernel: Kernel, schem
     return spread(visits, "query").sortWithinPartitions("cell").mapInArrow(answer, schema)
 
 
-def _match_tiled(
-    visits: DataFrame, items: DataFrame, kernel: Kernel, schema: T.StructType, tiling: Tiling
-) -> DataFrame:
-    """Split each cell's items into racks and its queries into lanes; a tile is one rack with one lane."""
+def _grid(visits: DataFrame, items: DataFrame, tiling: Tiling, most_items: int) -> DataFrame:
+    """One row per cell, with its numbers of ``racks``, ``lanes`` and ``rows_sent``, and that of its ``first_tile``.
 
-    def pieces(rows: DataFrame, per_piece: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / per_piece).alias(f"{name}s"))
+    Every rack is sent all of its cell's queries and every lane all of its items. So rather than multiply, tiles
+    grow for as long as they fit in memory and there is one for every task.
+    """
+    racked, laned = (rows.groupBy("cell").count() for rows in (items, visits))
+    sizes = materialize(racked.toDF("cell", "items").join(laned.toDF("cell", "queries"), "cell"))
+    pairs = sizes.agg(F.sum(F.col("items").cast("double") * F.col("queries"))).first()[0] or 0
+    tiles_per_task = pairs / (tiling.items_per_tile * tiling.queries_per_tile * task_count(items.sparkSession))
+    growth = min(math.sqrt(max(1, tiles_per_task)), _MOST_GROWTH)
+    racks = F.ceil(F.col("items") / min(growth * tiling.items_per_tile, most_items))
+    lanes = F.ceil(F.col("queries") / (growth * tiling.queries_per_tile))
+    first_tile = F.sum(racks * lanes).over(Window.orderBy("cell")) - racks * lanes
+    grid = sizes.select("cell", racks, lanes, first_tile, racks * F.col("queries") + lanes * F.col("items"))
+    return materialize(grid.toDF("cell", "racks", "lanes", "first_tile", "rows_sent"))
 
-    grid = materialize(
-        pieces(items, tiling.items_per_tile, "rack").join(
-            pieces(visits, tiling.queries_per_tile, "lane"), "cell"
-        )
-    )
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return lookup(rows, grid, "cell", how="inner").select(
-            *(F.col(name).alias(name) for name in rows.columns),
+def _match_tiled(
+    visits: DataFrame, items: DataFrame, kernel: Kernel, schema: T.StructType, tiling: Tiling, most_items: int
+) -> DataFrame:
+    """Split each cell's items into racks and its queries into lanes; a tile is one rack with one lane."""
+    visits = materialize(visits)
+    grid = _grid(visits, items, tiling, most_items)
+    tiles, rows_sent = grid.agg(F.sum(F.col("racks") * F.col("lanes")), F.sum("rows_sent")).fillna(1).first()
+    tasks = min(tiles, max(task_count(items.sparkSession), rows_sent // _LEAST_TASK_ROWS), _MOST_TASKS)
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        placed = lookup(rows, grid, "cell", how="inner").select(
+            "*",
             F.pmod(F.xxhash64(key), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
+        tile = (F.col("first_tile") + F.col("rack") * F.col("lanes") + F.col("lane")).cast("int")
+        numbered = placed.select(*(F.col(name).alias(name) for name in rows.columns), tile.alias("tile"))
+        return numbered.repartitionById(tasks, "tile").groupBy("tile")
 
     nothing = to_arrow_schema(schema).empty_table()
 
@@ -110,9 +137,7 @@ def _match_tiled(
             return nothing
         return pa.concat_tables(kernel(rack.sort_by("item"))(queries.combine_chunks()))
 
-    tile = ("cell", "rack", "lane")
-    query_tiles = spread(tiled(visits, "query", "lane", "rack"), *tile).groupBy(*tile)
-    item_tiles = spread(tiled(items, "item", "rack", "lane"), *tile).groupBy(*tile)
+    query_tiles, item_tiles = tiled(visits, "query", "lane", "rack"), tiled(items, "item", "rack", "lane")
     return query_tiles.cogroup(item_tiles).applyInArrow(answer, schema)
 
 
@@ -160,6 +185,27 @@ def best_hits(scores: np.ndarray, queries: pa.Table, item_ids: pa.ChunkedArray)
     )
 
 
+def in_steps(scores: np.ndarray) -> np.ndarray:
+    """Scores rounded to whole numbers of ``SCORE_STEP``."""
+    return np.floor(scores * SCORE_SCALE + 0.5).astype(np.int64)
+
+
+def leading(hits: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best ``hits`` down to its depth, and whether each is in that last place.
+
+    ``hits`` holds three rows: the queries' numbers, the items' numbers in order of id, and scores ``in_steps``.
+    """
+    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+    places_left = depths[hits[0]] - ranges(1, np.bincount(hits[0]))
+    return hits[:, places_left >= 0], places_left[places_left >= 0] == 0
+
+
+def hit_table(hits: np.ndarray, is_last: np.ndarray, queries: pa.Table, item_ids: pa.Array) -> pa.Table:
+    """The result of ``leading`` in the columns of ``best_hits``."""
+    named = {"query": queries["query"].take(hits[0]), "item": item_ids.take(hits[1])}
+    return pa.table({**named, "score": hits[2] / SCORE_SCALE, "is_last": is_last})
+
+
 def with_floors(queries: DataFrame, last_hits: DataFrame) -> DataFrame:
     """Set each query's ``floor`` to the best score among its hits that are known to be in the last place."""
     floors = last_hits.groupBy("query").agg(F.max("score").alias("floor"))
