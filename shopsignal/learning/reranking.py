@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.assistant.reply_log import OFFER_KEY, signed_in_offers
@@ -12,7 +13,7 @@ from shopsignal.functions.times import instant, shifted
 from shopsignal.learning.logistic import fit_logistic, log_counts
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordered import MAX, as_of_join
-from shopsignal.session import materialize
+from shopsignal.session import materialize, shuffles_sized_for
 
 OPENING_WINDOW = timedelta(hours=24)
 
@@ -25,23 +26,25 @@ _FAMILIARITY = {
 }
 
 
-def _counters() -> Column:
-    """Generator: for each feature, a row that names it and the values that it counts by."""
-    counters = (
-        F.struct(F.lit(name).alias("feature"), F.array(*columns).alias("subject"))
-        for name, columns in _FAMILIARITY.items()
-    )
-    return F.inline(F.array(*counters))
+def _while_offered(facts: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``facts`` that count for an offer with their keys. All those before its first offer get that one's time."""
+    spans = materialize(offers.groupBy(*keys).agg(F.min("time").alias("first"), F.max("time").alias("last")))
+    timed = lookup(facts, spans, *keys, how="inner").withColumn("time", F.greatest("time", "first"))
+    return timed.where(F.col("time") <= F.col("last")).drop("first", "last")
 
 
 def _with_features(shown: DataFrame, events: DataFrame) -> DataFrame:
-    counter = ("feature", "subject")
-    probes = shown.select("reply_id", "position", F.col("served_at").alias("time"), _counters())
-    facts = events.select(F.col("landed_at").alias("time"), _counters()).groupBy(*counter, "time").count()
-    relevant = lookup(facts, probes.select(*counter).distinct(), *counter, how="left_semi")
-    counts = as_of_join(probes, relevant, counter, "time").groupBy("reply_id", "position")
-    features = (F.sum(F.when(F.col("feature") == name, F.col("count"))).alias(name) for name in _FAMILIARITY)
-    return shown.join(counts.agg(*features), ["reply_id", "position"])
+    # Inside a struct, a null category matches itself.
+    category = F.struct("category").alias("category")
+    offers = shown.withColumns({"time": F.col("served_at"), "category": category})
+    landed = events.select(*OFFER_KEY, category, F.col("landed_at").alias("time"))
+    own = materialize(_while_offered(landed, offers, ["customer_id"]))
+    for name, keys in _FAMILIARITY.items():
+        facts = _while_offered((own if "customer_id" in keys else landed).select(*keys, "time"), offers, keys)
+        probes = offers.select("reply_id", "position", *keys, "time")
+        counts = as_of_join(probes, facts.withColumn(name, F.lit(1)), keys, "time")
+        shown = shown.join(counts.select("reply_id", "position", name), ["reply_id", "position"])
+    return shown
 
 
 def _with_outcomes(shown: DataFrame, events: DataFrame) -> DataFrame:
@@ -60,11 +63,11 @@ def rerank_offers(replies: DataFrame, events: DataFrame, products: DataFrame, cu
     Features only count events that had landed when an offer was served, so neither step has hindsight.
     """
     shown = lookup(signed_in_offers(replies), products.select("product_id", "category"), "product_id")
-    described = materialize(_with_features(materialize(shown), events))
-    is_past = F.col("served_at") < instant(cutoff)
-    training = _with_outcomes(described.where(is_past), events.where(F.col("landed_at") < instant(cutoff)))
-    features = log_counts("position", *_FAMILIARITY)
-    model = fit_logistic(training, features, F.col("opened"))
+    is_past, features = F.col("served_at") < instant(cutoff), log_counts("position", *_FAMILIARITY)
+    with shuffles_sized_for(events):
+        described = materialize(_with_features(materialize(shown), events))
+        training = _with_outcomes(described.where(is_past), events.where(F.col("landed_at") < instant(cutoff)))
+        model = fit_logistic(training, features, F.col("opened"))
 
     scored = described.where(~is_past).select(
         "reply_id",
