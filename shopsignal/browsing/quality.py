@@ -12,13 +12,14 @@ from shopsignal.functions.intent import INTENT_WEIGHTS, is_type
 from shopsignal.functions.times import HOUR_SECONDS, utc_day
 from shopsignal.operators.joins import lookup
 from shopsignal.schemas import LANDED_EVENT
+from shopsignal.session import materialize
 
 
 def _rules() -> dict[str, Column]:
     """Each rule's name, and the condition under which a row breaks it."""
     return {
         "no_customer": F.col("customer_id").isNull(),
-        "unknown_customer": F.col("customer_id").isNotNull() & F.col("has_profile").isNull(),
+        "unknown_customer": F.col("lacks_profile").isNotNull(),
         "unknown_product": F.col("product_id").isNotNull() & F.col("in_catalog").isNull(),
         "unknown_type": F.col("event_type").isNull() | ~is_type(*INTENT_WEIGHTS),
         "no_category": F.col("category").isNull(),
@@ -30,13 +31,18 @@ def _rules() -> dict[str, Column]:
 
 
 def faulty_events(events: DataFrame, products: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The events that would distort interest scores, each once, with the list ``broken_rules``."""
-    members = profiles.select("customer_id", F.lit(True).alias("has_profile")).distinct()
+    """The events that would distort interest scores, each once, with the list ``broken_rules``.
+
+    Unknown customers and repeated ids are listed first. They are usually few, and then no event is shuffled for them.
+    """
+    browsing = events.select("customer_id", F.lit(True).alias("lacks_profile"))
+    customers = browsing.union(profiles.select("customer_id", F.lit(False))).dropna().groupBy("customer_id")
+    strangers = materialize(customers.agg(F.bool_and("lacks_profile").alias("lacks_profile")).where("lacks_profile"))
     listed = products.select(
         "product_id", F.col("category").alias("product_category"), F.lit(True).alias("in_catalog")
     )
-    repeated = events.groupBy("event_id").agg(F.count("*").alias("copies")).where("copies > 1")
-    checked = lookup(lookup(lookup(events, members, "customer_id"), listed, "product_id"), repeated, "event_id")
+    repeated = materialize(events.groupBy("event_id").agg(F.count("*").alias("copies")).where("copies > 1"))
+    checked = lookup(lookup(lookup(events, strangers, "customer_id"), listed, "product_id"), repeated, "event_id")
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in _rules().items())))
     return checked.where(reduce(or_, _rules().values())).select(*LANDED_EVENT.names, broken.alias("broken_rules"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.browsing import activity, enrichment, quality, sessions, sketches, stitching, visits
 from shopsignal.functions.intent import intent_score, is_type
+from shopsignal.session import shuffles_sized_for
 from shopsignal.sources.archive import SNAPSHOT_TIME, Archive
 from shopsignal.sources.warehouse import Warehouse
 
@@ -64,8 +65,9 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def clickstream_validate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine faulty events, and count them per landing day and rule."""
     archive = Archive(spark, data_dir)
-    faulty = quality.faulty_events(archive.events(), archive.products(), archive.profiles())
-    quarantined = Warehouse(spark, target).replace("quarantine_clickstream", faulty)
+    with shuffles_sized_for(archive.raw_events()):
+        faulty = quality.faulty_events(archive.events(), archive.products(), archive.profiles())
+        quarantined = Warehouse(spark, target).replace("quarantine_clickstream", faulty)
     return quality.fault_report(archive.raw_events(), quarantined)
 
 
