@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shopsignal import tables
 from shopsignal.customers.suppression import suppress, without_erased
 from shopsignal.plans.refresh import update_silver_and_gold
+from shopsignal.session import shuffles_sized_for
 from shopsignal.sources.warehouse import Warehouse
 
 CUSTOMER_TABLES = (
@@ -25,8 +26,9 @@ _REPORT = "table_name string, rows_before long, rows_erased long, left_to_remove
 def _erase_from(warehouse: Warehouse, name: str) -> tuple[str, int, int, list[str]]:
     stored = warehouse.read(name)
     kept, before = without_erased(warehouse, stored), stored.count()
-    if erased := before - kept.count():
-        warehouse.rewrite(name, kept)
+    with shuffles_sized_for(stored):
+        if erased := before - kept.count():
+            warehouse.rewrite(name, kept)
     return name, before, erased, warehouse.expire(name)
 
 
