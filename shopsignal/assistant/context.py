@@ -112,7 +112,8 @@ def context_of_askers(identified: DataFrame, sources: ShopperTables, depths: Dep
     """
     askers = identified.select("customer_id").dropna().distinct()
     if sources.interest is not None:
-        sources = replace(sources, interest=sources.interest.join(askers, "customer_id", "left_semi"))
+        # Spark would move a semi join below the sums of a derived table, and shuffle every event for it.
+        sources = replace(sources, interest=sources.interest.join(askers, "customer_id"))
     return customer_context(askers, sources, depths)
 
 
