@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.times import in_utc, instant
 from shopsignal.schemas import PRODUCT_COLUMNS
 from shopsignal.search.embedders import Embedder, Search, TokenCounts
-from shopsignal.session import materialize, owned_by
+from shopsignal.session import materialize, owned_by, widen
 from shopsignal.sources.warehouse import Warehouse
 from shopsignal.tables import PRODUCT_INDEX
 
@@ -43,8 +43,8 @@ class ProductIndex:
 
 
 def transient_index(catalog: DataFrame, embedder: Embedder = TokenCounts()) -> ProductIndex:
-    """An index for a single job, which isn't stored."""
-    return ProductIndex(embedder.embed_text(catalog, "description"), embedder)
+    """An index for a single job. It is kept in scratch space, since a search reads it several times."""
+    return ProductIndex(materialize(embedder.embed_text(widen(catalog), "description")), embedder)
 
 
 def open_index(warehouse: Warehouse, embedder: Embedder = TokenCounts()) -> ProductIndex:
