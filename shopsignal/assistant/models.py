@@ -62,10 +62,11 @@ class _Caller:
         return [response if isinstance(response, str) else json.dumps(response) for response in responses]
 
 
-def generate_replies(prompts: DataFrame, model: ChatModel) -> DataFrame:
+def generate_replies(prompts: DataFrame, model: ChatModel, *keys: str) -> DataFrame:
     """Add the model's raw ``response`` to rows with a ``system_message`` and a ``user_message``.
 
-    Responses cost money and differ from call to call, so they are written to scratch space at once.
+    Responses cost money and differ from call to call, so they are written to scratch space at once. Rows are dealt to
+    tasks by the ``keys`` that identify them. Without any, Spark has to sort the whole prompts to deal them out.
     """
     batch_size = model.batch_size
     settings = {"max_tokens": model.max_tokens, "temperature": model.temperature}
@@ -79,7 +80,7 @@ def generate_replies(prompts: DataFrame, model: ChatModel) -> DataFrame:
                 yield pa.array(caller.responses(requests), pa.string())
 
     messages = F.array(chat_message("system", F.col("system_message")), chat_message("user", F.col("user_message")))
-    return materialize(spread(prompts).withColumn("response", respond(messages)))
+    return materialize(spread(prompts, *keys).withColumn("response", respond(messages)))
 
 
 def extract_replies(calls: DataFrame) -> DataFrame:

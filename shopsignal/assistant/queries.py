@@ -185,7 +185,8 @@ def model_replies_generate(
     """
     warehouse = Warehouse(spark, target)
     asked = assistant_prompts(spark, data_dir, as_of).select("request_id", "system_message", "user_message")
-    calls = warehouse.replace("model_replies", models.extract_replies(models.generate_replies(asked, model)))
+    responses = models.generate_replies(asked, model, "request_id")
+    calls = warehouse.replace("model_replies", models.extract_replies(responses))
     warehouse.replace("model_retries", calls.where("status <> 'ok'").drop("reply", "choices"))
     return calls.select("request_id", "status", "reply")
 

@@ -40,7 +40,8 @@ def _with_replies(prompts: DataFrame, model: ChatModel | None) -> DataFrame:
     offline = {"picks": picks, "reply": reply, "origin": F.lit("offline")}
     if model is None:
         return prompts.withColumns({**offline, "broken_rule": F.lit(None).cast("string")})
-    checked = check_replies(extract_replies(generate_replies(prompts, model))).withColumn("origin", F.lit("model"))
+    replies = extract_replies(generate_replies(prompts, model, "request_id"))
+    checked = check_replies(replies).withColumn("origin", F.lit("model"))
     is_sound = F.col("broken_rule").isNull()
     return checked.withColumns({name: F.when(is_sound, F.col(name)).otherwise(offline[name]) for name in offline})
 
