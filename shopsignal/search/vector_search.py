@@ -35,7 +35,8 @@ def nearest_products(searches: DataFrame, vectors: DataFrame, k: int = 10, tilin
 def similar_products(vectors: DataFrame, products: DataFrame, k: int = 10, tiling: Tiling = Tiling()) -> DataFrame:
     """For every product page, the ``k`` most similar other products of the same category."""
     categories = products.select("product_id", "category").dropna()
-    items = usable_vectors(vectors, "product_id").join(categories.toDF("item", "category"), "item")
+    # The search reads its items up to five times, and each would shuffle the vectors for this join again.
+    items = materialize(usable_vectors(vectors, "product_id").join(categories.toDF("item", "category"), "item"))
     hits = nearest_others(items, k, within="category", tiling=tiling)
     named = hits.toDF("product_id", "position", "similar_id", "score").join(categories, "product_id")
     return named.select("product_id", "position", "similar_id", "category", "score")
