@@ -17,7 +17,7 @@ from shopsignal.functions.times import during, instant
 from shopsignal.interest.scores import category_interest
 from shopsignal.operators.joins import lookup
 from shopsignal.search.index import ProductIndex
-from shopsignal.search.text_search import search_products
+from shopsignal.search.text_search import attach_hits
 from shopsignal.session import materialize
 
 
@@ -45,7 +45,7 @@ def retrieval_backtest(
     """
     time, pair = F.col("event_timestamp"), ["customer_id", "product_id"]
     carted = events.where(is_type("add_to_cart") & during(time, cutoff, end)).select(*pair).dropna().distinct()
-    targets = materialize(lookup(carted, index.rows, "product_id", how="left_semi").withColumn("is_hit", F.lit(True)))
+    targets = materialize(lookup(carted, index.rows, "product_id", how="left_semi"))
     request_count, target_count = targets.agg(F.count_distinct("customer_id"), F.count("*")).first()
 
     most, history = Depths(*map(max, zip(*map(astuple, settings)))), events.where(time < instant(cutoff))
@@ -54,13 +54,18 @@ def retrieval_backtest(
     deepest = materialize(customer_context(targets.select("customer_id").distinct(), sources, most))
     contexts = {replace(depths, num_results=most.num_results) for depths in settings}
     texts = materialize(reduce(DataFrame.union, (_search_texts(deepest, cutoff, depths) for depths in contexts)))
-    hits = search_products(texts, "search_text", index, most.num_results, ["product_id"]).join(targets, pair, "left")
+    found = attach_hits(texts, "search_text", index, most.num_results, ["product_id"])
+    found = materialize(found.select("customer_id", "top_n", "hours", F.col("hits.product_id").alias("ids")))
 
     grid = events.sparkSession.createDataFrame(map(astuple, set(settings)), "top_n int, hours int, num_results int")
-    retrieved = hits.join(F.broadcast(grid), ["top_n", "hours"]).where("position <= num_results")
-    counts = retrieved.groupBy(*grid.columns).agg(
-        F.count("is_hit").alias("hits"), F.count_distinct("product_id").alias("products")
-    )
+
+    def count_within_depth(ranked: DataFrame, name: str) -> DataFrame:
+        retrieved = ranked.join(F.broadcast(grid), ["top_n", "hours"]).where("place < num_results")
+        return retrieved.groupBy(*grid.columns).agg(F.count("*").alias(name))
+
+    ranked = found.select("customer_id", "top_n", "hours", F.posexplode("ids").alias("place", "product_id"))
+    best = ranked.groupBy("top_n", "hours", "product_id").agg(F.min("place").alias("place"))
+    hits, products = count_within_depth(ranked.join(targets, pair), "hits"), count_within_depth(best, "products")
     totals = {"requests": F.lit(request_count).cast("long"), "targets": F.lit(target_count).cast("long")}
-    report = grid.withColumns(totals).join(counts, grid.columns, "left").fillna(0)
+    report = grid.withColumns(totals).join(hits, grid.columns, "left").join(products, grid.columns, "left").fillna(0)
     return report.withColumn("recall", F.try_divide("hits", "targets"))

@@ -16,7 +16,7 @@ _TEXT_KEY = "_text_key"
 
 
 def _keyed(queries: DataFrame, text: str) -> DataFrame:
-    return queries.withColumn(_TEXT_KEY, F.sha2(F.coalesce(text, F.lit("")), 224))
+    return queries.withColumn(_TEXT_KEY, F.unhex(F.sha2(F.coalesce(text, F.lit("")), 224)))
 
 
 def _hits(keyed: DataFrame, text: str, index: ProductIndex, k: int, columns: Sequence[str]) -> DataFrame:
@@ -24,7 +24,9 @@ def _hits(keyed: DataFrame, text: str, index: ProductIndex, k: int, columns: Seq
     texts = keyed.select(F.col(_TEXT_KEY).alias("query"), F.coalesce(text, F.lit("")).alias("text")).distinct()
     hits = index.nearest(index.embedder.embed_text(texts, "text"), k)
     named = hits.withColumnsRenamed({"query": _TEXT_KEY, "item": "product_id"})
-    return lookup(named, index.rows, "product_id").select(_TEXT_KEY, "position", *columns, "score")
+    if set(columns) - {"product_id"}:
+        named = lookup(named, index.rows, "product_id")
+    return named.select(_TEXT_KEY, "position", *columns, "score")
 
 
 def search_products(
@@ -38,11 +40,13 @@ def search_products(
     return lookup(keyed, _hits(keyed, text, index, k, columns), _TEXT_KEY, how="inner").drop(_TEXT_KEY)
 
 
-def attach_hits(queries: DataFrame, text: str, index: ProductIndex, k: int = 10) -> DataFrame:
+def attach_hits(
+    queries: DataFrame, text: str, index: ProductIndex, k: int = 10, columns: Sequence[str] = PRODUCT_COLUMNS
+) -> DataFrame:
     """Add ``hits``, the result of ``search_products`` as one ordered list of records per row."""
     keyed = _keyed(queries, text)
-    hits = _hits(keyed, text, index, k, PRODUCT_COLUMNS)
-    listed = lookup(keyed, collect_ranked(hits, _TEXT_KEY, [*PRODUCT_COLUMNS, "score"], "hits"), _TEXT_KEY)
+    hits = _hits(keyed, text, index, k, columns)
+    listed = lookup(keyed, collect_ranked(hits, _TEXT_KEY, [*columns, "score"], "hits"), _TEXT_KEY)
     return listed.withColumn("hits", F.coalesce("hits", F.array())).drop(_TEXT_KEY)
 
 
