@@ -23,6 +23,8 @@ from shopsignal.session import materialize
 
 # A family that outweighs this is dealt into several rows.
 _FAMILY_BYTES = 1 << 17
+# While a kernel sorts families into postings, it needs about this many times their size.
+_WORKING_SPACE = 3
 # A token in at least this share of the families is cheaper in a matrix product than as postings.
 _DENSE_SHARE = 1 / 100
 _DENSE_TOKENS = 128
@@ -67,7 +69,7 @@ def in_families(items: DataFrame, count: int, tiling: Tiling) -> Items | None:
         .agg(F.min("item").alias("item"), members.alias("members"), F.sum("bytes").alias("bytes"))
         .select("item", "core", "norm", "members", "bytes", F.lit(0).alias("cell"))
     )
-    return Items(rows, F.col("bytes") + _bytes(F.col("core")), tiling)
+    return Items(rows, _WORKING_SPACE * (F.col("bytes") + _bytes(F.col("core"))), tiling)
 
 
 def _owners(lists: pa.ListArray) -> np.ndarray:
