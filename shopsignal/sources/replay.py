@@ -24,6 +24,8 @@ DELIVERIES = 3
 _DELIVERY = "delivery"
 _MOST_OPEN_FILES = 8
 _EVENT_OPTIONS = {**csv_files.WRITE_OPTIONS, "compression": "gzip"}
+# A writer holds a row group in memory for each open file, and no reading task can take less than one.
+_ROW_OPTIONS = {"parquet.block.size": 4 << 20}
 
 
 class Timetable(NamedTuple):
@@ -80,7 +82,8 @@ class LandingFolder:
 
     def deliver_rows(self, rows: DataFrame, arrival: str, timetable: Timetable) -> Iterator[int]:
         """Deliver any rows as Parquet, in the order of the timestamp ``arrival``."""
-        staging = self._stage(widen(rows).withColumn(_DELIVERY, timetable.delivery(arrival)).write.format("parquet"))
+        numbered = widen(rows).withColumn(_DELIVERY, timetable.delivery(arrival))
+        staging = self._stage(numbered.write.format("parquet").options(**_ROW_OPTIONS))
         return self._hand_over(staging, "rows*", timetable.deliveries)
 
     def deliver_text_files(self, lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[int]:

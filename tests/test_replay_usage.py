@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+
 from shopsignal.sources.replay import LandingFolder, Timetable
 from tests.usage import stages_of
 
@@ -11,3 +15,13 @@ def test_rows_are_dealt_to_deliveries_without_being_held_in_memory(spark):
     stages = stages_of(spark, lambda: list(landing.deliver_rows(rows, "landed_at", Timetable(0, 8, 3))))
     assert max(stage.memory for stage in stages) == 0
     assert [spark.read.parquet(f"{landing.path}/rows_{number:04d}").count() for number in range(3)] == [300] * 3
+
+
+def test_a_large_delivery_is_written_in_small_row_groups(spark):
+    landing = LandingFolder(spark)
+    rows = spark.range(800_000).selectExpr("timestamp_seconds(0) AS landed_at", "sha2(string(id), 256) AS event_id")
+    list(landing.deliver_rows(rows, "landed_at", Timetable(0, 0, 1)))
+    files = [pq.read_metadata(urlparse(file).path) for file in spark.read.parquet(f"{landing.path}/*").inputFiles()]
+    groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 800_000
+    assert max(group.total_byte_size for group in groups) < 6 << 20
