@@ -31,6 +31,9 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Events take ten times their stored size in a task's sorts and sums, so the usual 128 MB would be too much.
+_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 _BEFORE_FIRST_BATCH = -1
 _SO_FAR = "_rows_so_far"
 
@@ -64,7 +67,9 @@ class StreamJob:
 
     def run(self) -> DataFrame:
         """Process whatever has arrived, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        # File sources read their settings from this session at every batch, not from the stream's copy of it.
+        with default_settings(self.warehouse.spark, _SCAN_SETTINGS):
+            self._start(availableNow=True).awaitTermination()
         self.after_run()
         return self.warehouse.read(self.table)
 
