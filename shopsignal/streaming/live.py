@@ -21,11 +21,11 @@ from shopsignal.operators.dense_search import nearest_others
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.topk import first_per_key, list_by_position
 from shopsignal.search.vector_search import usable_vectors
-from shopsignal.session import materialize
+from shopsignal.session import materialize, shuffles_sized_for
 from shopsignal.sources.archive import with_event_timestamp
 from shopsignal.sources.layouts import REMOVED
 from shopsignal.sources.warehouse import Warehouse
-from shopsignal.streaming.jobs import StreamJob, upsert_batches, with_stored
+from shopsignal.streaming.jobs import StreamJob, for_each_batch, upsert_batches, upsert_once, with_stored
 
 LIVE_INTEREST = "live_category_interest"
 LIVE_ACTIVITY = "live_activity"
@@ -46,12 +46,17 @@ def track_interest(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 def track_activity(warehouse: Warehouse, events: DataFrame, as_of: datetime | None = None) -> StreamJob:
     """Keep each customer's twenty newest events, of those that were recent at ``as_of`` or on arrival."""
 
-    def newest(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        recent = filter_recent(with_event_timestamp(batch), as_of).select("customer_id", *_ACTIVITY_COLUMNS)
+    def newest(recent: DataFrame, stored: DataFrame | None) -> DataFrame:
         merged = newest_events(with_stored(materialize(newest_events(recent)), stored, "customer_id"))
         return merged.select("customer_id", "position", *_ACTIVITY_COLUMNS)
 
-    return upsert_batches(warehouse, LIVE_ACTIVITY, events, ["customer_id"], newest)
+    def handle(batch: DataFrame, number: int) -> None:
+        recent = filter_recent(with_event_timestamp(batch), as_of)
+        recent = materialize(recent.select("customer_id", *_ACTIVITY_COLUMNS))
+        with shuffles_sized_for(recent):
+            upsert_once(warehouse, LIVE_ACTIVITY, ["customer_id"], newest)(recent, number)
+
+    return for_each_batch(warehouse, [LIVE_ACTIVITY], events, handle)
 
 
 def track_visits(warehouse: Warehouse, events: DataFrame) -> StreamJob:
